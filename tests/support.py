@@ -1,4 +1,4 @@
-"""Helpers for comparing tables."""
+"""Helpers for writing and comparing tables."""
 
 import os
 from pathlib import Path
@@ -7,13 +7,37 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "DATE": pa.date32(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
 
 def sample_dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
+    columns = [column.split() for column in schema.split(",")]
+    arrow_schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def write_table(path: Path, schema: str, rows: list[tuple]) -> None:
+    pq.write_table(arrow_table(schema, rows), path)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with the dataset's tables as views."""
     with duckdb.connect() as connection:
@@ -23,14 +47,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
-    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -8,7 +8,7 @@ from wattledger.session import build_session
 from wattledger.sources.dataset import read_model
 from wattledger.sources.http import PagedSource
 from wattledger.sources.warehouse import Warehouse
-from wattledger.views.pages import query_page, result_size
+from wattledger.views.pages import fetch_page, query_page
 from wattledger.views.requests import ViewRequest
 
 __all__ = [
@@ -21,8 +21,8 @@ __all__ = [
     "build_model",
     "build_model_with_quarantine",
     "build_session",
+    "fetch_page",
     "query_page",
     "read_model",
     "refresh_feeds",
-    "result_size",
 ]

@@ -12,7 +12,7 @@ from wattledger.operators.components import connected_components
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import keep_last
 from wattledger.operators.ranking import with_lower_median
-from wattledger.operators.runs import long_value_runs, value_runs
+from wattledger.operators.runs import crowded_keys, long_value_runs, value_runs
 from wattledger.operators.staging import stage
 from wattledger.schemas import MEASURES, PULL_ORDER, READING_KEY
 from wattledger.sources import responses
@@ -38,7 +38,8 @@ def reliability(attempts: DataFrame) -> DataFrame:
 def reading_versions(landed: DataFrame) -> DataFrame:
     """Every version of each reading's measures, with the pulls in which it held and how often it came."""
     key = ["feed_id", *READING_KEY]
-    return long_value_runs(usable_rows(landed), key, PULL_ORDER, MEASURES).select(
+    crowded = crowded_keys(with_identity(landed), ["feed_id", "generator_id"])
+    return long_value_runs(usable_rows(landed), key, PULL_ORDER, MEASURES, crowded).select(
         *key,
         F.col("run_no").cast("int").alias("version_no"),
         *MEASURES,

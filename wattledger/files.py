@@ -28,12 +28,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark.sparkContext, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    return next((f"{folder}/{name}" for name in child_names(spark, folder)), None)
 
 
 def fit_within(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:

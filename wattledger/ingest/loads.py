@@ -9,16 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.files import scratch_scope
 from wattledger.ingest import scan
 from wattledger.ingest.progress import FULL, INCREMENTAL, REJECT, parse_progress, plan_loads, watermarks
 from wattledger.ingest.pulls import Pull
 from wattledger.ingest.validation import missing_fields
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import differences, keep_last
-from wattledger.operators.staging import stage
+from wattledger.operators.staging import side_by_side, stage
 from wattledger.schemas import ARRIVAL_ORDER, PAGE_KEY, PULL_KEY, RAW_COLUMNS, RAW_KEY
 from wattledger.sources import responses
-from wattledger.sources.warehouse import Warehouse, new_run_id
+from wattledger.sources.warehouse import FEED_SHARDS, Warehouse, new_run_id
 
 LOAD_LOG = "loads"
 REJECT_LOG = "rejected_rows"
@@ -64,8 +65,11 @@ def extract(plan: DataFrame, pull: Pull) -> Extract:
 
 def adopt(warehouse: Warehouse, raw: DataFrame, feeds: DataFrame) -> None:
     """Take over a raw table that was kept elsewhere, with the progress in the feeds' ``state_json``."""
-    warehouse.raw.overwrite(raw)
-    warehouse.progress.overwrite(parse_progress(feeds))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.raw.overwrite(raw),
+        lambda: warehouse.progress.overwrite(parse_progress(feeds)),
+    )
 
 
 def plan_full_loads(feeds: DataFrame) -> DataFrame:
@@ -92,11 +96,15 @@ def run_loads(warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | N
     so a run that dies in between is repeated, which changes nothing that it had already stored.
     """
     run_id = run_id or new_run_id()
-    read = extract(plan, pull)
-    read = Extract(warehouse.log(LOAD_LOG).write(run_id, read.summary), read.entries)
-    warehouse.log(REJECT_LOG).write(run_id, read.rejects())
-    warehouse.raw.replace_groups(read.replaced_feeds(), read.rows(), upsert_order=ARRIVAL_ORDER)
-    warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.read()))
+    with scratch_scope(warehouse.spark):
+        read = extract(plan, pull)
+        read = Extract(warehouse.log(LOAD_LOG).write(run_id, read.summary), read.entries)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.raw.replace_groups(read.replaced_feeds(), read.rows(), ARRIVAL_ORDER),
+            lambda: warehouse.log(REJECT_LOG).write(run_id, read.rejects()),
+        )
+        warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.read()), partitions=FEED_SHARDS)
     return read.summary
 
 

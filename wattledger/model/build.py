@@ -11,7 +11,7 @@ from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import keep_last
 from wattledger.operators.ranking import keep_first
-from wattledger.operators.staging import stage
+from wattledger.operators.staging import side_by_side, stage
 from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, RAW_KEY, READING_KEY
 from wattledger.sources.warehouse import Warehouse, new_run_id
 
@@ -45,8 +45,11 @@ def build_model(warehouse: Warehouse, raw: DataFrame | None = None, run_id: str
 
 def write_model(warehouse: Warehouse, feeds: DataFrame, model: Model) -> None:
     """Replace the stored model of ``feeds``. Dimensions go first, so no new reading is ever without its unit."""
-    warehouse.facilities.replace_groups(feeds, model.facilities)
-    warehouse.generators.replace_groups(feeds, model.generators)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.facilities.replace_groups(feeds, model.facilities),
+        lambda: warehouse.generators.replace_groups(feeds, model.generators),
+    )
     warehouse.outages.replace_groups(feeds, model.outages)
 
 

@@ -48,7 +48,8 @@ class Model:
         The dimensions are joined first. The readings then meet one table on the unit's id, which no facility
         can make a hot key, and a search over names and ids is applied before that join.
         """
-        readings = self.outages.join(broadcast_if_small(self.units()), [*self.scope, "generator_id"])
+        # With the units on the left the joined id is theirs, which lets a filter on it move to their side.
+        readings = broadcast_if_small(self.units()).join(self.outages, [*self.scope, "generator_id"])
         return readings.select(*self.scope, *GENERATOR_VIEW_COLUMNS)
 
     def facility_view(self) -> DataFrame:

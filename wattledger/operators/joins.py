@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.files import fit_within
@@ -55,22 +55,17 @@ def _salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
-    """Pair every row of ``texts`` with the rows of ``terms`` whose term occurs in its text.
+def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str) -> DataFrame:
+    """Pair each row once with every row of ``terms`` whose term occurs in one of its array of ``texts``.
 
-    A text can only contain a term if it contains the term's opening characters. Every short fragment of the
-    whole text is therefore equi-joined to those openings and the candidates are checked in full, which is
-    exact and never compares all pairs.
+    A text can only contain a term if it contains the term's opening characters. So every short fragment of the
+    whole texts is equi-joined to those openings and the candidates are checked in full, which is exact and
+    never compares all pairs.
     """
-
-    def fragments(length: int):
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice("_characters", start, length), ""))
-
-    every_fragment = F.concat(*(fragments(length) for length in range(ANCHOR_LENGTH + 1)))
-    anchored_texts = texts.withColumn("_characters", F.split(text, "")).select(
-        *texts.columns, F.explode(F.array_distinct(every_fragment)).alias("_anchor")
-    )
-    anchored_terms = terms.withColumn("_anchor", F.substring(term, 1, ANCHOR_LENGTH))
-    candidates = lookup_join(anchored_texts, anchored_terms, ["_anchor"], spread_by=texts.columns)
-    return candidates.where(F.col(text).contains(F.col(term))).drop("_anchor")
+    # A look-ahead finds the fragment that starts at every position, overlapping ones included.
+    patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in range(ANCHOR_LENGTH + 1))
+    fragments = F.concat(*(F.regexp_extract_all(F.array_join("_texts", " "), pattern) for pattern in patterns))
+    anchored = rows.withColumn("_texts", texts).withColumn("_anchor", F.explode(F.array_distinct(fragments)))
+    openings = terms.withColumn("_anchor", F.substring(term, 1, ANCHOR_LENGTH))
+    candidates = lookup_join(anchored, openings, ["_anchor"], spread_by=rows.columns)
+    return candidates.where(F.exists("_texts", lambda text: text.contains(F.col(term)))).drop("_texts", "_anchor")

@@ -79,44 +79,40 @@ def slice_rows(rows: DataFrame, order: Sequence[ColumnOrName], skip: int, take:
 
 
 def slice_groups(
-    rows: DataFrame, group: str, band: str, order: Sequence[ColumnOrName], spread_by: Sequence[str]
+    rows: DataFrame, bounds: DataFrame, group: str, order: Sequence[ColumnOrName], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Cut a different slice out of each sorted group; return the slices and every group's ``total_rows``.
 
-    ``rows`` carry the bounds of their group's slice as ``first_row`` and ``last_row``, counted from 1.
-    ``band`` is a coarse form of ``order`` with few values: a row in a lower band always sorts earlier.
-    Counting rows per band tells which bands each slice touches, and only their rows are sorted.
+    ``bounds`` has each group's ``first_row`` and ``last_row``, counted from 1. ``rows`` need a ``band``, which
+    is a coarse form of ``order`` with few values: a row in a lower band always sorts earlier. Counting rows
+    per band tells which bands each slice touches, and only their rows are sorted.
     """
-    by_band = Window.partitionBy(group).orderBy(band)
-    counts = rows.groupBy(group, "first_row", "last_row", band).agg(F.count("*").alias("_rows"))
-    counts = counts.withColumns(
-        {
-            "_through": F.sum("_rows").over(by_band),
-            "_before": F.sum("_rows").over(by_band) - F.col("_rows"),
-        }
-    )
-    touched = (F.col("_through") >= F.col("first_row")) & (F.col("_before") < F.col("last_row"))
-    spans = counts.groupBy(group).agg(
-        F.sum("_rows").alias("total_rows"),
-        F.sum(F.when(touched, F.col("_rows"))).alias("_candidates"),
-        F.min(F.when(touched, F.col("_before"))).alias("_skipped"),
-        F.min(F.when(touched, F.col(band))).alias("_low"),
-        F.max(F.when(touched, F.col(band))).alias("_high"),
-    )
-    spans = stage(spans, "slice-spans")
-
-    candidates = lookup_join(rows, spans, [group], spread_by)
-    candidates = candidates.where(F.col(band).between(F.col("_low"), F.col("_high")))
+    spans = stage(_band_spans(rows, bounds, group), "band-spans")
+    candidates = lookup_join(rows, spans, [group], spread_by).where("band BETWEEN _low AND _high")
     if spans.where(F.col("_candidates") > GROUP_ROW_LIMIT).isEmpty():
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         numbered = candidates.withColumn("row_no", place)
     else:
         numbered = number_rows(candidates, order, [group])
-    numbered = numbered.select(*rows.columns, (F.col("row_no") + F.col("_skipped")).alias("row_no"))
-    slices = numbered.where(F.col("row_no").between(F.col("first_row"), F.col("last_row")))
+    numbered = numbered.withColumn("row_no", F.col("row_no") + F.col("_skipped"))
+    slices = numbered.where("row_no BETWEEN first_row AND last_row").select(*rows.columns, "row_no")
     return slices, spans.select(group, "total_rows")
 
 
+def _band_spans(rows: DataFrame, bounds: DataFrame, group: str) -> DataFrame:
+    """Per group: the lowest and highest band that its slice touches, and the rows in and before those bands."""
+    through = F.sum("count").over(Window.partitionBy(group).orderBy("band"))
+    bands = rows.groupBy(group, "band").count().withColumn("before", through - F.col("count")).join(bounds, group)
+    touched = (F.col("before") + F.col("count") >= F.col("first_row")) & (F.col("before") < F.col("last_row"))
+    return bands.groupBy(group, "first_row", "last_row").agg(
+        F.sum("count").alias("total_rows"),
+        F.sum(F.when(touched, F.col("count"))).alias("_candidates"),
+        F.min(F.when(touched, F.col("before"))).alias("_skipped"),
+        F.min(F.when(touched, F.col("band"))).alias("_low"),
+        F.max(F.when(touched, F.col("band"))).alias("_high"),
+    )
+
+
 def with_lower_median(histogram: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
     """Add each group's exact ``median``, the lower of two, to a table of values and their counts."""
     whole = Window.partitionBy(*group)

@@ -46,25 +46,30 @@ def value_runs(rows: DataFrame, key: Sequence[str], order: Sequence[str], values
     )
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` that have more rows than one task should sort."""
+    sizes = rows.groupBy(*key).count()
+    return stage(sizes.where(F.col("count") > ranking.GROUP_ROW_LIMIT).select(*key), "crowded-keys")
+
+
 def long_value_runs(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
     """``value_runs`` for series of any length, in which copies of a row count once.
 
-    Series are counted first. The few that are too long for one task take a slower path that spreads them
-    over all tasks; the rest need a single shuffle.
+    ``crowded`` is the result of ``crowded_keys`` for ``key`` or a part of it. Those series take a slower path
+    that spreads them over all tasks; the rest need a single shuffle.
     """
-    rows = rows.select(*key, *order, *values).withColumn("_series", F.xxhash64(*key))
-    lengths = rows.groupBy("_series").count()
-    long_series = stage(lengths.where(F.col("count") > ranking.GROUP_ROW_LIMIT).select("_series"), "long-series")
 
-    def part(how: str) -> DataFrame:
-        return lookup_join(rows, long_series, ["_series"], order, how).drop("_series")
+    def in_one_task(series: DataFrame) -> DataFrame:
+        return value_runs(series.repartition(*key).distinct(), key, order, values)
 
-    runs = value_runs(part("left_anti").repartition(*key).distinct(), key, order, values)
-    if long_series.isEmpty():
-        return runs
-    return runs.unionByName(_spread_value_runs(part("left_semi").distinct(), key, order, values))
+    rows = rows.select(*key, *order, *values)
+    if crowded.isEmpty():
+        return in_one_task(rows)
+    short = lookup_join(rows, crowded, crowded.columns, order, "left_anti")
+    long = lookup_join(rows, crowded, crowded.columns, order, "left_semi")
+    return in_one_task(short).unionByName(_spread_value_runs(long.distinct(), key, order, values))
 
 
 def _spread_value_runs(

@@ -1,7 +1,11 @@
 """Intermediate results that outlive executors."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.files import scratch_path
@@ -23,5 +27,15 @@ def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> D
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognises as empty and removes from unions and joins."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().to(schema).limit(0)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at the same time, so that a small write does not leave the cluster idle.
+
+    Returns when all have ended, and raises the first error among them.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

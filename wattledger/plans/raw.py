@@ -9,7 +9,7 @@ from wattledger.operators.merge import LAST_CHANGE, union_as_text
 from wattledger.operators.ranking import number_rows
 from wattledger.schemas import DELIVERY_KEY, PULL_ORDER, RAW_COLUMNS, RAW_FIELDS
 from wattledger.sources import warehouse as layouts
-from wattledger.sources.dataset import read_landed, read_raw, read_table
+from wattledger.sources.dataset import read_landed, read_raw
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -58,7 +58,7 @@ def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def relaxed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows and a batch with numeric column types together, all fields as text."""
     stored = read_raw(spark, data_dir).select(F.lit("stored").alias("origin"), "*")
-    batch = read_table(spark, data_dir, "typed_rows", RAW_COLUMNS).select(F.lit("batch").alias("origin"), *RAW_COLUMNS)
+    batch = read_raw(spark, data_dir, "typed_rows").select(F.lit("batch").alias("origin"), "*")
     return union_as_text(stored, batch, RAW_FIELDS)
 
 

@@ -41,6 +41,14 @@ ATTEMPT_SCHEMA = (
     "feed_id BIGINT, pull_no INT, kind STRING, page_offset BIGINT, attempt INT, "
     "fetched_at TIMESTAMP, status INT, body STRING, error_text STRING"
 )
+FEED_SCHEMA = "feed_id BIGINT, endpoint STRING, page_size INT, requested_mode STRING, state_json STRING"
+FACILITY_SCHEMA = "facility_id STRING, facility_name STRING"
+GENERATOR_SCHEMA = "generator_id STRING, facility_id STRING, generator_code STRING"
+OUTAGE_SCHEMA = f"period_date DATE, generator_id STRING, {MEASURES_DDL}"
+VIEW_REQUEST_SCHEMA = (
+    "request_id BIGINT, view_name STRING, on_date STRING, search_text STRING, page_no BIGINT, page_size INT, "
+    "sort_by STRING, sort_order STRING"
+)
 LOG_LINE_SCHEMA = (
     "line_id BIGINT, logged_at TIMESTAMP, feed_id BIGINT, severity STRING, logger STRING, message STRING"
 )

@@ -9,14 +9,17 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One refresh alone generates more classes than the default of 100, which would all be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
-    # Readings compress to a few bytes each, so even a file of one megabyte is worth splitting.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # Readings compress to a few bytes each, so even one megabyte of a file or shuffle is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -1,49 +1,59 @@
-"""A dataset: a folder that holds each input table as ``NAME.parquet``, either one file or a folder of files."""
-
-from collections.abc import Sequence
+"""A dataset: a folder that holds each input table as ``NAME.parquet``, one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger import files
+from wattledger import files, schemas
 from wattledger.errors import MissingTableError, ModelNotBuiltError
 from wattledger.model.tables import Model
-from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, RAW_COLUMNS, require_columns
+
+DECLARED_SCHEMAS = {
+    "feeds": schemas.FEED_SCHEMA,
+    "feed_pages": schemas.ATTEMPT_SCHEMA,
+    "facilities": schemas.FACILITY_SCHEMA,
+    "generators": schemas.GENERATOR_SCHEMA,
+    "outages": schemas.OUTAGE_SCHEMA,
+    "view_requests": schemas.VIEW_REQUEST_SCHEMA,
+    "app_logs": schemas.LOG_LINE_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
-    """Scan one table. Columns are checked in the files, as an imposed schema would read absent ones as null."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table with its declared schema, or else with the one in its files."""
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise MissingTableError(f"There is no table {name} at {path}")
-    return require_columns(spark.read.parquet(path), required, f"Table {name}")
+    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
+    return reader.parquet(path)
+
 
+def read_raw(spark: SparkSession, data_dir: str, name: str = "raw_readings") -> DataFrame:
+    """The feed id and seven fields of a table of raw rows.
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw table, with its feed id and the seven fields."""
-    return read_table(spark, data_dir, "raw_readings", RAW_COLUMNS).select(*RAW_COLUMNS)
+    Sources shape these tables, so the columns are checked in the files: an imposed schema would read an absent
+    one as null.
+    """
+    rows = schemas.require_columns(read_table(spark, data_dir, name), schemas.RAW_COLUMNS, f"Table {name}")
+    return rows.select(*schemas.RAW_COLUMNS)
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unchecked rows of daily pulls, as they landed."""
-    return read_table(spark, data_dir, "landed_rows", RAW_COLUMNS)
+    """The unchecked rows of daily pulls as they landed, with any extra fields."""
+    rows = read_table(spark, data_dir, "landed_rows")
+    return schemas.require_columns(rows, [*schemas.DELIVERY_KEY, *schemas.RAW_FIELDS], "Table landed_rows")
 
 
 def read_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily readings of the stored model, orphans included."""
-    return read_table(spark, data_dir, "outages", OUTAGE_COLUMNS)
+    return read_table(spark, data_dir, "outages")
 
 
 def read_model(spark: SparkSession, data_dir: str) -> Model:
     """The stored model. A missing table raises ``ModelNotBuiltError``, which tells the caller to refresh."""
     try:
-        return Model(
-            facilities=read_table(spark, data_dir, "facilities", FACILITY_COLUMNS),
-            generators=read_table(spark, data_dir, "generators", GENERATOR_COLUMNS),
-            outages=read_outages(spark, data_dir),
-        )
+        return Model(*(read_table(spark, data_dir, name) for name in ("facilities", "generators", "outages")))
     except MissingTableError as error:
         raise ModelNotBuiltError(f"The model has not been built. {error}") from error

@@ -68,18 +68,8 @@ class PagedSource:
         body = F.when(responses.is_delivered(), redact_json_keys("body")).otherwise(redact_keys("body"))
         return attempts.withColumns({"body": body, "error_text": redact_keys("error_text")})
 
-    def _fetch_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                key = {name: request[name] for name in REQUEST_KEY}
-                yield pd.DataFrame([key | attempt for attempt in self._attempts(self._url(request))])
-
-    def _url(self, request: Mapping) -> str:
-        window = {"offset": request["page_offset"], "length": request["length"]}
-        separator = "&" if "?" in request["endpoint"] else "?"
-        return request["endpoint"] + separator + urlencode({"api_key": self.api_key, **self.parameters, **window})
-
-    def _attempts(self, url: str) -> Iterator[dict]:
+    def attempts(self, url: str) -> Iterator[dict]:
+        """Call ``url`` until the result is not worth retrying or the retries are used up."""
         for attempt in range(responses.MAX_RETRIES + 1):
             time.sleep(self.backoff_seconds * attempt)
             result = {"attempt": attempt, "status": None, "body": None, "error_text": None}
@@ -90,3 +80,14 @@ class PagedSource:
             yield result | {"fetched_at": datetime.now(timezone.utc)}
             if result["status"] is not None and result["status"] not in responses.SERVER_ERRORS:
                 return
+
+    def _fetch_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for request in batch.to_dict("records"):
+                key = {name: request[name] for name in REQUEST_KEY}
+                yield pd.DataFrame([key | attempt for attempt in self.attempts(self._url(request))])
+
+    def _url(self, request: Mapping) -> str:
+        window = {"offset": request["page_offset"], "length": request["length"]}
+        separator = "&" if "?" in request["endpoint"] else "?"
+        return request["endpoint"] + separator + urlencode({"api_key": self.api_key, **self.parameters, **window})

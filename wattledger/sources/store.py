@@ -83,18 +83,16 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique per key, the whole table."""
-        stale = self._stored_partitions()
-        if stale:
-            stale -= self._partitions_of(rows)
         self._schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
-        self.overwrite_partitions(rows)
-        self._truncate(stale)
+        self.overwrite_partitions(rows, self._stored_partitions())
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in.
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in.
 
         Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks.
         """
+        folders = [f"{self.path}/{self._partition}={partition}" for partition in partitions]
+        old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
         file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
         (
             self._conform(rows)
@@ -106,26 +104,31 @@ class KeyedTable:
             .partitionBy(self._partition)
             .parquet(self.path)
         )
+        # A dynamic overwrite passes over a partition for which there are no rows.
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
 
-    def merge(self, batch: DataFrame, combine: Combine, partitions: Collection[int] | None = None) -> set[int]:
-        """Rewrite the partitions that ``batch`` falls in as ``combine(stored, batch)``, and return them.
+    def merge(self, batch: DataFrame, combine: Combine, partitions: Collection[int] | None = None) -> None:
+        """Rewrite the partitions that ``batch`` falls in as ``combine(stored, batch)``.
 
-        A caller that knows all these ``partitions`` saves a pass over the batch by naming them.
+        A caller that can name ``partitions`` that include all of these saves a pass over the batch.
         """
-        touched = self._partitions_of(batch) if partitions is None else set(partitions)
-        if touched:
-            self.overwrite_partitions(combine(self.read(touched), self._conform(batch)))
-        return touched
+        partitions = self.partitions_of(batch) if partitions is None else partitions
+        if partitions:
+            self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)))
 
     def upsert(
         self, batch: DataFrame, order: Sequence[str] = (), partitions: Collection[int] | None = None
-    ) -> set[int]:
+    ) -> None:
         """Replace or add each key of ``batch`` with its last row by ``order``. Safe to repeat."""
-        return self.merge(batch, partial(upsert_rows, key=self.layout.key, order=order), partitions)
+        self.merge(batch, partial(upsert_rows, key=self.layout.key, order=order), partitions)
 
-    def keep_newest(self, batch: DataFrame, order: Sequence[str]) -> set[int]:
+    def keep_newest(
+        self, batch: DataFrame, order: Sequence[str], partitions: Collection[int] | None = None
+    ) -> None:
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
-        return self.merge(batch, lambda stored, new: keep_last(stored.unionByName(new), self.layout.key, order))
+        self.merge(batch, lambda stored, new: keep_last(stored.union(new), self.layout.key, order), partitions)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
         """Drop the stored rows that match a row of ``groups``, such as some feeds, and store ``rows``.
@@ -133,51 +136,34 @@ class KeyedTable:
         ``rows`` must be unique per key and belong to those groups, unless ``upsert_order`` is given: then
         they are upserted in that order and may revise other groups in the same write.
         """
-        if not self._stored_partitions():
-            self.overwrite_partitions(keep_last(rows, self.layout.key, upsert_order) if upsert_order else rows)
-            return
-
-        groups = groups.withColumn("_dropped", F.lit(True))
-        stored = lookup_join(self.scan(), groups, groups.columns[:-1], self.layout.key, "left")
-        found = stored.select(self._partition, "_dropped").distinct().collect()
-        losing = {partition for partition, dropped in found if dropped}
-        keeping = {partition for partition, dropped in found if not dropped}
-        gaining = self._partitions_of(rows)
-
-        in_reach = F.col(self._partition).isin(*(losing | gaining))
-        kept, new = self._conform(stored.where(in_reach & F.col("_dropped").isNull())), self._conform(rows)
-        merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.union(new)
-        self.overwrite_partitions(merged)
-        self._truncate(losing - keeping - gaining)
+        touched, kept = self._stored_partitions(), self.read([])
+        if touched:
+            matching = partial(lookup_join, lookup=groups, on=groups.columns, spread_by=self.layout.key)
+            losing = self.partitions_of(matching(self.read(), how="left_semi"))
+            if losing != touched:
+                touched &= losing | self.partitions_of(rows)
+            kept = matching(self.read(touched), how="left_anti")
+        new = self._conform(rows)
+        merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.unionByName(new)
+        self.overwrite_partitions(merged, touched)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which ``rows`` belong."""
+        return {row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()} - {None}
 
     def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
         declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))
         known = {*declared.names, self._partition}
-        return StructType([*declared, *(field for field in other_fields if field.name.lower() not in known)])
+        extras = [StructField(field.name, field.dataType) for field in other_fields if field.name.lower() not in known]
+        return StructType([*declared, *extras])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, StructType.fromDDL(self.layout.columns).names, f"A write to {self.layout.name}")
-        present = {name.lower() for name in rows.columns}
-
-        def conformed(field: StructField) -> Column:
-            value = F.col(f"`{field.name}`") if field.name.lower() in present else F.lit(None)
-            return value.cast(field.dataType).alias(field.name)
-
-        return rows.select(*map(conformed, self.schema))
-
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()}
+        """``rows`` with exactly the table's columns; optional ones that they lack are null."""
+        required = StructType.fromDDL(self.layout.columns).names
+        return require_columns(rows, required, f"A write to {self.layout.name}").to(self.schema)
 
     def _stored_partitions(self) -> set[int]:
-        prefix = f"{self._partition}="
-        names = files.child_names(self.spark, self.path)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-    def _truncate(self, partitions: Collection[int]) -> None:
-        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
-        for partition in partitions:
-            folder = f"{self.path}/{self._partition}={partition}"
-            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+        return set(map(int, _partition_values(self.spark, self.path, self._partition)))
 
 
 class RunLog:
@@ -195,8 +181,7 @@ class RunLog:
         return write_and_read(rows, f"{self.path}/run_id={run_id}", mode="overwrite")
 
     def run_ids(self) -> list[str]:
-        names = files.child_names(self.spark, self.path)
-        return sorted(name.removeprefix("run_id=") for name in names if name.startswith("run_id="))
+        return sorted(_partition_values(self.spark, self.path, "run_id"))
 
     def read(self, run_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given runs, by default of all, with their ``run_id``."""
@@ -223,3 +208,8 @@ class Journal:
     def read(self, partitions: Collection[int]) -> DataFrame:
         folders = (f"{self.path}/{self._partition}={partition}" for partition in partitions)
         return self.spark.read.option("basePath", self.path).parquet(*folders)
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    names = (name.partition("=") for name in files.child_names(spark, path))
+    return [value for name, _, value in names if name == column]

@@ -11,17 +11,24 @@ from wattledger.functions.casts import strict_date
 from wattledger.functions.dates import month_code
 from wattledger.model.tables import MONTH_PARTITION, Model
 from wattledger.operators.merge import LAST_CHANGE
-from wattledger.schemas import MEASURES_DDL, RAW_FIELDS_DDL, RAW_KEY, READING_KEY
+from wattledger.schemas import (
+    FACILITY_SCHEMA,
+    GENERATOR_SCHEMA,
+    OUTAGE_SCHEMA,
+    RAW_FIELDS_DDL,
+    RAW_KEY,
+    READING_KEY,
+)
 from wattledger.sources.store import KeyedTable, Layout, Partitioning, RunLog
 
-FEED_SHARDS = 4
+FEED_SHARDS = range(4)
 UNDATED_MONTH = 0
 
 BY_MONTH = Partitioning(MONTH_PARTITION, lambda: month_code("period_date"))
 BY_PERIOD_MONTH = Partitioning(
     MONTH_PARTITION, lambda: F.coalesce(month_code(strict_date("period")), F.lit(UNDATED_MONTH))
 )
-BY_FEED = Partitioning("feed_shard", lambda: F.pmod("feed_id", F.lit(FEED_SHARDS)).cast("int"))
+BY_FEED = Partitioning("feed_shard", lambda: F.pmod("feed_id", F.lit(len(FEED_SHARDS))).cast("int"))
 
 
 def storage_order() -> list[Column | str]:
@@ -45,29 +52,16 @@ PROGRESS = Layout(
     ("feed_id",),
     BY_FEED,
 )
-FACILITIES = Layout(
-    "facilities", "feed_id BIGINT, facility_id STRING, facility_name STRING", ("feed_id", "facility_id"), BY_FEED
-)
+FACILITIES = Layout("facilities", f"feed_id BIGINT, {FACILITY_SCHEMA}", ("feed_id", "facility_id"), BY_FEED)
 GENERATORS = Layout(
     "generators",
-    "feed_id BIGINT, generator_id STRING, facility_id STRING, generator_code STRING",
+    f"feed_id BIGINT, {GENERATOR_SCHEMA}",
     ("feed_id", "generator_id"),
     BY_FEED,
     file_order=lambda: ["feed_id", "facility_id", "generator_code"],
 )
-OUTAGES = Layout(
-    "outages",
-    f"feed_id BIGINT, period_date DATE, generator_id STRING, {MEASURES_DDL}",
-    ("feed_id", *READING_KEY),
-    BY_MONTH,
-)
-ARCHIVE = Layout(
-    "outage_archive",
-    f"period_date DATE, generator_id STRING, {MEASURES_DDL}",
-    READING_KEY,
-    BY_MONTH,
-    optional=f"{LAST_CHANGE} STRING",
-)
+OUTAGES = Layout("outages", f"feed_id BIGINT, {OUTAGE_SCHEMA}", ("feed_id", *READING_KEY), BY_MONTH)
+ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, BY_MONTH, optional=f"{LAST_CHANGE} STRING")
 
 
 class Warehouse:

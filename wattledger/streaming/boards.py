@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattledger.functions.casts import strict_date
+from wattledger.functions.columns import computed_once
 from wattledger.functions.measures import in_outage, is_down, outage_totals
 from wattledger.model.normalize import usable_rows
 from wattledger.operators.merge import keep_last
 from wattledger.schemas import MEASURES, MEASURES_DDL, PULL_ORDER, READING_KEY
-from wattledger.sources.store import Layout
-from wattledger.sources.warehouse import BY_FEED, BY_MONTH, Warehouse
+from wattledger.sources.store import KeyedTable, Layout
+from wattledger.sources.warehouse import BY_FEED, BY_MONTH, FEED_SHARDS, Warehouse
 from wattledger.streaming.landing import for_each_batch
 
 UNIT_READINGS = Layout(
@@ -58,12 +60,12 @@ def track_facility_totals(warehouse: Warehouse, landed: DataFrame) -> DataStream
     readings, totals = warehouse.table(UNIT_READINGS), warehouse.table(FACILITY_TOTALS)
 
     def apply(batch: DataFrame, _: str) -> None:
-        months = readings.keep_newest(batch, PULL_ORDER)
+        months = _months_of(batch, readings)
+        readings.keep_newest(usable_rows(batch), PULL_ORDER, months)
         facility_days = readings.read(months).groupBy(*FACILITY_TOTALS.key)
         totals.overwrite_partitions(facility_days.agg(F.count("*").alias("units"), *outage_totals()))
 
-    stream = usable_rows(landed).select(*UNIT_READINGS.key, *PULL_ORDER, *MEASURES)
-    return for_each_batch(warehouse, "facility-totals", stream, apply)
+    return for_each_batch(warehouse, "facility-totals", landed, apply)
 
 
 def track_unit_status(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
@@ -75,7 +77,11 @@ def track_unit_status(warehouse: Warehouse, landed: DataFrame) -> DataStreamWrit
     board = warehouse.table(UNIT_STATUS)
     rows = usable_rows(landed).select(*UNIT_STATUS.key, "period_date", *PULL_ORDER, "facility_name", *MEASURES)
     newest = keep_last(rows, UNIT_STATUS.key, ["period_date", *PULL_ORDER]).withColumn("in_outage", in_outage())
-    return for_each_batch(warehouse, "unit-status", newest, lambda batch, _: board.upsert(batch)).outputMode("update")
+
+    def apply(batch: DataFrame, _: str) -> None:
+        board.upsert(batch, partitions=FEED_SHARDS)
+
+    return for_each_batch(warehouse, "unit-status", newest, apply).outputMode("update")
 
 
 def track_outage_alerts(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
@@ -90,13 +96,15 @@ def track_outage_alerts(warehouse: Warehouse, landed: DataFrame) -> DataStreamWr
         return keep_last(stored.unionByName(new), ALERT_STATE.key, PULL_ORDER, first_pull=F.min("first_pull"))
 
     def apply(batch: DataFrame, _: str) -> None:
-        raised = state.read(state.merge(batch, combine)).where(F.col("first_pull").isNotNull())
+        months = _months_of(batch, state)
+        reports = usable_rows(batch).withColumn("first_pull", F.when(is_down(), F.col("pull_no")))
+        state.merge(reports.withColumnRenamed("percent_outage", "latest_percent"), combine, months)
+        raised = state.read(months).where(F.col("first_pull").isNotNull())
         alerts.overwrite_partitions(raised.withColumn("withdrawn", ~is_down("latest_percent")))
 
-    stream = usable_rows(landed).select(
-        *ALERT_STATE.key,
-        *PULL_ORDER,
-        F.col("percent_outage").alias("latest_percent"),
-        F.when(is_down(), F.col("pull_no")).alias("first_pull"),
-    )
-    return for_each_batch(warehouse, "alerts", stream, apply)
+    return for_each_batch(warehouse, "alerts", landed, apply)
+
+
+def _months_of(landed: DataFrame, table: KeyedTable) -> set[int]:
+    """The partitions of ``table`` that landed rows can touch, found without parsing their measures."""
+    return table.partitions_of(landed.select(computed_once(period_date=strict_date("period"))))

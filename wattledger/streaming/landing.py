@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger import files
-from wattledger.operators.staging import stage
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -28,13 +27,13 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A job that calls ``apply(batch, run_id)``, checkpointed in the warehouse beside the tables that it keeps.
 
-    The batch is computed once, however often ``apply`` reads it. One that is replayed after a failure has the
-    same rows and the same run id.
+    A batch that is replayed after a failure has the same rows and the same run id. What ``apply`` stages is
+    removed when it returns.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with files.scratch_scope(warehouse.spark):
-            apply(stage(batch, "batch"), f"{name}-{batch_id:012d}")
+            apply(batch, f"{name}-{batch_id:012d}")
 
     return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(apply_batch)
 

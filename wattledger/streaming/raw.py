@@ -1,15 +1,17 @@
 """Streams into the raw table. Rows are stored with their arrival order, so the table is its own state."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.ingest import overlap
 from wattledger.ingest.validation import split_valid
-from wattledger.operators.staging import stage
+from wattledger.operators.staging import side_by_side, stage
 from wattledger.schemas import ARRIVAL_ORDER, DELIVERY_KEY, PAGE_KEY, PULL_KEY, PULL_ORDER
 from wattledger.sources import responses
 from wattledger.sources.store import Layout
-from wattledger.sources.warehouse import BY_FEED, Warehouse
+from wattledger.sources.warehouse import BY_FEED, FEED_SHARDS, Warehouse
 from wattledger.streaming.landing import for_each_batch
 
 LANDED_REJECT_LOG = "rejected_landed_rows"
@@ -22,10 +24,10 @@ PULL_PERIODS = Layout("pull_periods", "feed_id BIGINT, pull_no INT, newest_perio
 def upsert_landed_rows(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
     """Keep each raw key's last valid row in pull order, in whatever order the pulls land."""
 
-    def apply(batch: DataFrame, run_id: str) -> None:
-        warehouse.raw.keep_newest(_log_rejects(warehouse, batch, run_id), PULL_ORDER)
+    def store(valid: DataFrame) -> None:
+        warehouse.raw.keep_newest(valid, PULL_ORDER)
 
-    return for_each_batch(warehouse, "upsert", landed, apply)
+    return _for_valid_rows(warehouse, "upsert", landed, store)
 
 
 def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
@@ -37,16 +39,15 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
     """
     periods = warehouse.table(PULL_PERIODS)
 
-    def apply(batch: DataFrame, run_id: str) -> None:
-        valid = _log_rejects(warehouse, batch, run_id)
+    def store(valid: DataFrame) -> None:
         newest = overlap.newest_per_pull(valid)
         if periods.read().isEmpty():
             newest = overlap.newest_stored(warehouse.raw.read()).union(newest)
-        periods.keep_newest(stage(newest, "pull-periods"), ["newest_period"])
+        periods.keep_newest(newest, ["newest_period"], FEED_SHARDS)
         accepted = overlap.with_pull_cutoff(valid, periods.read()).where(overlap.reaches_cutoff())
         warehouse.raw.keep_newest(accepted, PULL_ORDER)
 
-    return for_each_batch(warehouse, "incremental", landed, apply)
+    return _for_valid_rows(warehouse, "incremental", landed, store)
 
 
 def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
@@ -56,17 +57,28 @@ def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
     entries = responses.page_entries(pages, *position, responses.failure().alias("failure"), keep_empty=True)
 
     def apply(batch: DataFrame, run_id: str) -> None:
-        bad_pages = batch.where("failure IS NOT NULL").select(*position, "failure")
-        warehouse.log(BAD_PAGE_LOG).write(run_id, bad_pages.distinct())
+        batch = stage(batch, "entries")
+        bad_pages = batch.where("failure IS NOT NULL").select(*position, "failure").distinct()
         valid, rejects = split_valid(batch.where("row_index IS NOT NULL"), *position, "row_index")
-        warehouse.log(PAGE_REJECT_LOG).write(run_id, rejects)
-        warehouse.raw.keep_newest(valid, ARRIVAL_ORDER)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.raw.keep_newest(valid, ARRIVAL_ORDER),
+            lambda: warehouse.log(BAD_PAGE_LOG).write(run_id, bad_pages),
+            lambda: warehouse.log(PAGE_REJECT_LOG).write(run_id, rejects),
+        )
 
     return for_each_batch(warehouse, "pages", entries, apply)
 
 
-def _log_rejects(warehouse: Warehouse, batch: DataFrame, run_id: str) -> DataFrame:
-    """Log the batch's invalid rows and return the valid ones."""
-    valid, rejects = split_valid(batch, *DELIVERY_KEY)
-    warehouse.log(LANDED_REJECT_LOG).write(run_id, rejects)
-    return valid
+def _for_valid_rows(
+    warehouse: Warehouse, name: str, landed: DataFrame, store: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A job that gives each batch's valid rows to ``store`` and logs the others."""
+
+    def apply(batch: DataFrame, run_id: str) -> None:
+        valid, rejects = split_valid(batch, *DELIVERY_KEY)
+        side_by_side(
+            warehouse.spark, lambda: store(valid), lambda: warehouse.log(LANDED_REJECT_LOG).write(run_id, rejects)
+        )
+
+    return for_each_batch(warehouse, name, landed, apply)

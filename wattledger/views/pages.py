@@ -25,14 +25,6 @@ def matching_rows(model: Model, request: ViewRequest) -> DataFrame:
     return rows
 
 
-def sort_order(model: Model, request: ViewRequest) -> list[ColumnOrName]:
-    """The request's column in its direction, then the view's tie-breakers, which always ascend."""
-    view, name = VIEWS[request.view], request.sort_column
-    first = F.round(name, SUM_DECIMALS) if name in view.sums else F.col(name)
-    tie_breakers = (other for other in view.tie_breakers if other != name)
-    return [first.desc() if request.sort_order == "desc" else first.asc(), *tie_breakers, *model.scope]
-
-
 def page_of(row_no: ColumnOrName, page_size: Column | int) -> Column:
     """The page on which a row falls. For a row count it is the number of pages; an empty result has one."""
     return F.greatest(F.ceil(as_column(row_no) / page_size), F.lit(1))
@@ -40,9 +32,8 @@ def page_of(row_no: ColumnOrName, page_size: Column | int) -> Column:
 
 def page_items(model: Model, request: ViewRequest) -> DataFrame:
     """The rows of the requested page with their ``row_no`` in the whole result; none past the end."""
-    rows = matching_rows(model, request)
-    skip = (request.page - 1) * request.page_size
-    return slice_rows(rows, sort_order(model, request), skip, request.page_size).select("row_no", *rows.columns)
+    page = slice_rows(*_sortable(model, request), (request.page - 1) * request.page_size, request.page_size)
+    return page.select("row_no", *model.scope, *VIEWS[request.view].columns)
 
 
 def result_size(model: Model, request: ViewRequest) -> DataFrame:
@@ -60,11 +51,21 @@ def query_page(model: Model, request: ViewRequest) -> DataFrame:
     )
 
 
+def fetch_page(model: Model, request: ViewRequest) -> dict:
+    """The requested page as plain values for a client. Its totals are there even when it has no items."""
+    return {
+        "view": request.view,
+        "page": request.page,
+        "page_size": request.page_size,
+        **result_size(model, request).first().asDict(),
+        "items": [row.asDict() for row in page_items(model, request).drop("row_no").collect()],
+    }
+
+
 def all_pages(model: Model, request: ViewRequest) -> DataFrame:
     """Every row of the sorted result with its ``row_no`` and ``page_no``, for a complete export."""
-    rows = matching_rows(model, request)
-    numbered = number_rows(rows, sort_order(model, request))
-    return numbered.select("row_no", page_of("row_no", request.page_size).alias("page_no"), *rows.columns)
+    numbered = number_rows(*_sortable(model, request)).withColumn("page_no", page_of("row_no", request.page_size))
+    return numbered.select("row_no", "page_no", *model.scope, *VIEWS[request.view].columns)
 
 
 def search_readings(model: Model, searches: Sequence[str]) -> DataFrame:
@@ -90,3 +91,15 @@ def with_display_text(rows: DataFrame) -> DataFrame:
             "in_outage": in_outage(),
         }
     )
+
+
+def _sortable(model: Model, request: ViewRequest) -> tuple[DataFrame, list[ColumnOrName]]:
+    """The matching rows and their order: the request's column, then tie-breakers that always ascend.
+
+    The key is a column of its own, because a sort evaluates an expression anew for every comparison.
+    """
+    view, name = VIEWS[request.view], request.sort_column
+    key = F.round(name, SUM_DECIMALS) if name in view.sums else F.col(name)
+    first = F.desc("sort_key") if request.sort_order == "desc" else F.asc("sort_key")
+    tie_breakers = (other for other in view.tie_breakers if other != name)
+    return matching_rows(model, request).withColumn("sort_key", key), [first, *tie_breakers, *model.scope]

@@ -1,18 +1,19 @@
 """Answering a whole table of saved requests in one job.
 
-The number of passes over the readings does not depend on the number of requests. Searches are matched once
-per unit, rows meet the requests that want them through equi-joins, and of each request's rows only those
-near its page are sorted.
+The number of passes over the readings does not depend on the number of requests. Searches are matched once per
+unit or facility, readings meet the requests that want them in one equi-join, and of each request's rows only
+those near its page are sorted.
 """
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.measures import outage_totals
 from wattledger.model.tables import Model
-from wattledger.operators.joins import broadcast_if_small, lookup_join, substring_join
+from wattledger.operators.joins import broadcast_if_small, substring_join
 from wattledger.operators.ranking import slice_groups
 from wattledger.operators.staging import stage
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
@@ -21,13 +22,13 @@ from wattledger.views.requests import MAX_PAGE_SIZE, SUM_DECIMALS, VIEWS, check_
 
 logger = logging.getLogger(__name__)
 
-NO_SEARCH = ""
 ANY_DAY = -(2**31)
 # No result has this many pages, and the row numbers of a later page would not fit 64 bits.
 LAST_POSSIBLE_PAGE = 2**62 // MAX_PAGE_SIZE
 
 TEXT_COLUMNS = ("generator_id", "generator_code", *FACILITY_COLUMNS)
-ROW_IDENTITY = ("period_date", "facility_id", "generator_id")
+# Both views' tie-breakers in one list: a facility row has no unit id, and a unit's id fixes its facility.
+TIE_BREAKERS = ("facility_name", "generator_id", "period_date", "facility_id")
 BANDS_PER_E_FOLD = 256
 CODE_POINTS = 0x110000
 
@@ -40,19 +41,13 @@ def answer_requests(model: Model, saved_requests: DataFrame) -> DataFrame:
     """
     requests = _allowed(saved_requests)
     rows = _with_sort_keys(_requested_rows(model, requests))
-    order = ["number_key", "text_up", F.desc("text_down"), "facility_name", "generator_id", "period_date"]
-    pages, totals = slice_groups(rows, "request_id", "band", [*order, "facility_id", *model.scope], ROW_IDENTITY)
-    pages = pages.select("request_id", "row_no", *model.scope, *GENERATOR_VIEW_COLUMNS)
-    return (
-        _with_totals(requests, totals)
-        .join(pages, "request_id", "left")
-        .select(
-            "request_id",
-            F.coalesce("row_no", F.lit(0)).alias("row_no"),
-            "total_items",
-            "total_pages",
-            *pages.columns[2:],
-        )
+    bounds = requests.select("request_id", "first_row", "last_row")
+    order = ["number_key", "text_up", F.desc("text_down"), *TIE_BREAKERS, *model.scope]
+    pages, totals = slice_groups(rows, bounds, "request_id", order, spread_by=TIE_BREAKERS)
+
+    answered = _with_totals(requests, totals).join(pages, "request_id", "left").fillna({"row_no": 0})
+    return answered.select(
+        "request_id", "row_no", "total_items", "total_pages", *model.scope, *GENERATOR_VIEW_COLUMNS
     )
 
 
@@ -69,13 +64,14 @@ def _allowed(saved_requests: DataFrame) -> DataFrame:
         logger.warning("Refused %d saved requests as %s; check_requests names them", count, verdict)
 
     last_row = F.least("page_no", F.lit(LAST_POSSIBLE_PAGE)) * F.col("page_size")
+    sort_name = F.regexp_replace("sort_by", "^total_", "")
     return checked.where(F.col("verdict") == "ok").select(
         "request_id",
         "view_name",
-        F.coalesce(F.lower("search_text"), F.lit(NO_SEARCH)).alias("term"),
+        F.coalesce(F.lower("search_text"), F.lit("")).alias("term"),
         F.coalesce(F.unix_date("on_date"), F.lit(ANY_DAY)).alias("day"),
-        F.regexp_replace("sort_by", "^total_", "").alias("sort_by"),
-        (F.col("sort_order") == "desc").alias("descending"),
+        (F.array_position(F.lit(list(GENERATOR_VIEW_COLUMNS)), sort_name) - 1).alias("sort_column"),
+        F.when(F.col("sort_order") == "desc", -1).otherwise(1).alias("direction"),
         "page_size",
         (last_row - F.col("page_size") + 1).alias("first_row"),
         last_row.alias("last_row"),
@@ -84,62 +80,73 @@ def _allowed(saved_requests: DataFrame) -> DataFrame:
 
 def _with_totals(requests: DataFrame, totals: DataFrame) -> DataFrame:
     total_items = F.coalesce("total_rows", F.lit(0))
-    return requests.join(totals, "request_id", "left").select(
-        "request_id", total_items.alias("total_items"), page_of(total_items, F.col("page_size")).alias("total_pages")
-    )
-
-
-def _wanted_units(model: Model, requests: DataFrame) -> DataFrame:
-    """Every unit once per view and search ``term`` that finds it. The empty term finds every unit."""
-    units = model.units().select(*model.scope, *TEXT_COLUMNS)
-    searched = F.array(
-        *(
-            F.struct(F.lit(name).alias("view_name"), F.lower(column).alias("text"))
-            for name, view in VIEWS.items()
-            for column in view.searched
-        )
-    )
-    terms = requests.select(F.col("view_name").alias("term_view"), "term").distinct()
-    found = substring_join(units.select("*", F.inline(searched)), "text", terms, "term")
-    return found.where(F.col("view_name") == F.col("term_view")).select(*units.columns, "view_name", "term").distinct()
+    total_pages = page_of(total_items, F.col("page_size"))
+    counted = requests.join(totals, "request_id", "left")
+    return counted.select("request_id", total_items.alias("total_items"), total_pages.alias("total_pages"))
 
 
 def _requested_rows(model: Model, requests: DataFrame) -> DataFrame:
     """The rows of both views, once for every request whose view, date and search they match."""
-    wanted = stage(_wanted_units(model, requests), "wanted-units")
+    day = F.explode(F.array(F.unix_date("period_date"), F.lit(ANY_DAY)))
+    wanted = broadcast_if_small(stage(_wanted_entities(model, requests), "wanted"))
+    return _daily_measures(model).withColumn("day", day).join(wanted, [*model.scope, "is_unit", "entity_id", "day"])
 
-    def readings(view_name: str) -> DataFrame:
-        units = broadcast_if_small(wanted.where(F.col("view_name") == view_name))
-        rows = model.outages.join(units, [*model.scope, "generator_id"])
-        return rows.select(*model.scope, *GENERATOR_VIEW_COLUMNS, "view_name", "term")
 
-    totals = readings("facility").groupBy(*model.scope, "period_date", *FACILITY_COLUMNS, "view_name", "term")
-    totals = totals.agg(*outage_totals()).withColumnsRenamed(dict(zip(FACILITY_MEASURES, MEASURES)))
-    # Staged because later passes must see the very same sums, down to their last bit.
-    rows = readings("generator").unionByName(stage(totals, "facility-days"), allowMissingColumns=True)
-    rows = rows.withColumn("day", F.explode(F.array(F.unix_date("period_date"), F.lit(ANY_DAY))))
-    return lookup_join(rows, requests, ["view_name", "term", "day"], ROW_IDENTITY)
+def _wanted_entities(model: Model, requests: DataFrame) -> DataFrame:
+    """Every request with each unit or facility that its search finds. The empty search finds all of them."""
 
+    def found_in(view_name: str, entities: DataFrame) -> DataFrame:
+        asking = requests.where(F.col("view_name") == view_name)
+        asking = asking.select("request_id", "term", "day", "sort_column", "direction")
+        return substring_join(entities, F.array(*map(F.lower, VIEWS[view_name].searched)), asking, "term")
 
-def _with_sort_keys(rows: DataFrame) -> DataFrame:
-    """Express every request's sort column and direction in the same three keys, and coarsely as a ``band``."""
+    units, facilities = found_in("generator", model.units()), found_in("facility", model.facilities)
+    text = _sort_value({name: F.col(name) for name in TEXT_COLUMNS})
+    return units.unionByName(facilities, allowMissingColumns=True).withColumns(
+        {
+            "is_unit": F.col("generator_id").isNotNull(),
+            "entity_id": F.coalesce("generator_id", "facility_id"),
+            "text_up": F.when(F.col("direction") > 0, text),
+            "text_down": F.when(F.col("direction") < 0, text),
+            "alphabet_band": F.ascii(text).cast("long") * CODE_POINTS + F.ascii(F.substring(text, 2, 1)),
+        }
+    )
+
+
+def _daily_measures(model: Model) -> DataFrame:
+    """The measures of every unit and facility per day, each also as the ``_key`` by which it is compared."""
+
+    def series(rows: DataFrame, entity_id: str, measures: Sequence[str], as_key: Callable) -> DataFrame:
+        return rows.select(
+            *model.scope,
+            F.lit(entity_id == "generator_id").alias("is_unit"),
+            F.col(entity_id).alias("entity_id"),
+            "period_date",
+            *(F.col(measure).alias(name) for measure, name in zip(measures, MEASURES)),
+            *(as_key(measure).alias(f"{name}_key") for measure, name in zip(measures, MEASURES)),
+        )
 
-    def chosen(names: tuple[str, ...]) -> Column:
-        return F.coalesce(*(F.when(F.col("sort_by") == name, F.col(name)) for name in names))
+    totals = series(model.facility_view(), "facility_id", FACILITY_MEASURES, partial(F.round, scale=SUM_DECIMALS))
+    # Staged because every pass must see the very same sums, down to their last bit.
+    return series(model.outages, "generator_id", MEASURES, F.col).union(stage(totals, "facility-days"))
 
-    measure, text, day = chosen(MEASURES), chosen(TEXT_COLUMNS), F.unix_date(chosen(("period_date",)))
-    measure = F.when(F.col("view_name") == "facility", F.round(measure, SUM_DECIMALS)).otherwise(measure)
-    rows = rows.withColumns({"measure_key": measure, "text_key": text, "day_key": day})
 
-    measure, text, day = F.col("measure_key"), F.col("text_key"), F.col("day_key")
-    direction = F.when(F.col("descending"), -1).otherwise(1)
-    size_band = F.floor(F.signum(measure) * F.log1p(F.abs(measure)) * BANDS_PER_E_FOLD)
-    alphabet_band = F.ascii(text).cast("long") * CODE_POINTS + F.ascii(F.substring(text, 2, 1))
+def _with_sort_keys(rows: DataFrame) -> DataFrame:
+    """Add ``number_key``, which ascends in the request's direction, and any sort key coarsely as a ``band``."""
+    measure = _sort_value({name: F.col(f"{name}_key") for name in MEASURES})
+    day = _sort_value({"period_date": F.unix_date("period_date")})
+    size_band = F.floor(F.signum(measure) * F.log(1 + F.abs(measure)) * BANDS_PER_E_FOLD)
     return rows.withColumns(
         {
-            "number_key": F.coalesce(measure, day) * direction,
-            "text_up": F.when(~F.col("descending"), text),
-            "text_down": F.when(F.col("descending"), text),
-            "band": F.coalesce(day, size_band, alphabet_band) * direction,
+            "number_key": F.coalesce(measure, day) * F.col("direction"),
+            "band": F.coalesce("alphabet_band", day, size_band) * F.col("direction"),
         }
     )
+
+
+def _sort_value(candidates: Mapping[str, Column]) -> Column:
+    """The candidate whose name is the request's sort column; null if there is none."""
+    choice = F.col("sort_column")
+    return F.coalesce(
+        *(F.when(choice == GENERATOR_VIEW_COLUMNS.index(name), value) for name, value in candidates.items())
+    )
