@@ -53,3 +53,4 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
     monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", 5)
     monkeypatch.setattr(ranking, "TOP_K_LIMIT", 0)
+    monkeypatch.setattr(ranking, "GROUP_TOP_K_LIMIT", 0)

@@ -1,5 +1,7 @@
 """Judging responses and reading their rows. The bodies, corrupted ones included, are made up for the tests."""
 
+import random
+
 import pytest
 
 from tests.support import frame, rows_of
@@ -19,20 +21,17 @@ def test_only_one_whole_strict_json_value_is_json(spark):
             "",
             " ",
             '{"response": {}',
-            '{"response": {}} x',
-            '{"response": {}}{}',
-            '{"response": {}},1',
-            '{"response": {}}]',
-            '{"response": {},}',
-            "{'response': {}}",
-            '{"response": {"total": NaN}}',
+            *('{"response": {"data": []}}' + rest for rest in (" x", "{}", ",1", ",{}", "]", "]}")),
+            '{"response": {"data": []},}',
+            "{'response': {'data': []}}",
+            *(f'{{"response": {{"data": [], "other": {value}}}}}' for value in ("NaN", "01", '"\\x"', '"\t"')),
             '{"response": {"data": [{"outage": 01.50}]}}',
             '{"response": {"data": [{"outage": [1 2]}]}}',
             '{"response": {"data": [{"period": "a\tb"}]}}',
         ],
-        "not_object": ["null", "5", '"{}"', '[{"response": {}}]'],
+        "not_object": ["null", "5", '"{}"', '[{"response": {"data": []}}]'],
         "no_response": ["{}", '{"Response": {}}', '{"response": null}', '{"response": []}', '{"response": "{}"}'],
-        "bad_data": [f'{{"response": {{"data": {data}}}}}' for data in ("null", '"[]"', "{}", "0")],
+        "bad_data": [f'{{"response": {{"data": {data}}}}}' for data in ("null", '"[]"', '""', "{}", "0")],
         "ok": ['\n {"response": {}} ', '{"response": {"total": "many", "data": []}}', '{"r\\u0065sponse": {}}'],
     }
     expected = {body: verdict for verdict, bodies in cases.items() for body in bodies}
@@ -51,6 +50,8 @@ def test_a_total_is_up_to_eighteen_digits_as_written(spark):
 def test_values_that_are_no_strings_keep_their_spelling(spark, colon):
     written = ["1200", "1.50", "1e3", "1E+3", "-0", "-0.0", "100.0", "0.0000001", "1e999", "9" * 45, "true"]
     written += ["1" + "0" * 20, "123456789012345678.123456789012345678", '{"b": 1.0, "a": ["]\\"", {}]}', "[ ]"]
+    rng = random.Random(2)
+    written += [f"{rng.uniform(-1, 1) * 10 ** rng.randint(-5, 9):.{rng.randint(0, 9)}f}" for _ in range(3000)]
     bodies = [f'{{"response": {{"data": [{{"outage"{colon}{text}, "period": "é"}}]}}}}' for text in written]
     entries = responses.page_entries(judged(spark, bodies), "page_offset")
     assert rows_of(entries, "page_offset", "outage", "period") == [(n, text, "é") for n, text in enumerate(written)]

@@ -19,15 +19,18 @@ def strict_double(value: ColumnOrName) -> Column:
     """Decimal digits with optional sign, point and exponent as a finite double. Padding is an error."""
     text = as_column(value).cast("string")
     number = text.try_cast("double")
-    # An everyday number cannot overflow, so it is converted once instead of tested and converted.
-    return F.when(text.rlike(EVERYDAY_NUMBER), number).when(
-        text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number
+    # Most outages are zero and need no parsing, and an everyday number needs no test for overflow.
+    return (
+        F.when(text == "0", 0.0)
+        .when(text.rlike(EVERYDAY_NUMBER), number)
+        .when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
     )
 
 
 def strict_date(value: ColumnOrName) -> Column:
     """A real day written year-month-day. Padding and one-digit months and days are accepted."""
-    return F.regexp_extract(as_column(value).cast("string"), PADDED_DATE, 1).try_cast("date")
+    text = as_column(value).cast("string")
+    return F.coalesce(iso_date(text), F.regexp_extract(text, PADDED_DATE, 1).try_cast("date"))
 
 
 def iso_date(value: ColumnOrName) -> Column:

@@ -1,8 +1,12 @@
-"""Strict reading of JSON text, on top of Spark's variant type.
+"""Strict reading of JSON text.
 
-``from_json`` alone cannot judge a response: it accepts a list in place of an object and text after the
-end of the value, takes ``null`` for an absent key, and loses a whole list over one odd entry. A variant
-keeps these differences, and one parse serves every question about the document.
+``from_json`` alone cannot judge a response: it accepts a list in place of an object and text after the end of
+the value, takes ``null`` for an absent key, and loses a whole list over one odd entry. So ``parse_expected``
+trusts it only with documents that fit their schema, and ``parse_document`` reads any other as a variant, which
+is slower but keeps these differences.
+
+Both of Spark's parsers stop after the first value. The text is therefore parsed as the first entry of a list
+whose second entry holds its hash, which is only reached when the text is exactly one value.
 """
 
 from collections.abc import Sequence
@@ -12,19 +16,31 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, as_column
 
+_NO_EXTENSIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_NESTING = 16
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+\d[\d.eE+-]*+"
-# Numbers that Spark prints just as they were written: no exponent, no final zero, no negative zero.
-_STABLE_NUMBER = r"(?:-?+\d{1,18}+\.\d{1,18}+(?<!0)|(?!-0)-?+\d{1,18}+)[\s,}]"
+# Numbers that both parsers print just as they were written: integers but -0, and short decimals from 0.001 to
+# ten million that do not end in a zero.
+_STABLE_NUMBER = r"(?:-?+(?!0\.000)\d{1,7}+\.\d{1,7}+(?<!0)|(?!-0)-?+\d{1,18}+)[\s,}]"
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse text for ``is_complete``, ``member`` and the other readers here.
+def parse_expected(text: ColumnOrName, fields: str) -> Column:
+    """A struct of the declared ``fields``; null unless the text is one JSON object whose values all fit them."""
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    schema = f"parts ARRAY<STRUCT<{fields}, seal BIGINT>>, misfit STRING"
+    parsed = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "misfit", **_NO_EXTENSIONS})
 
-    Spark stops reading after the first value. So the text is parsed as the first entry of a list whose
-    second entry is its hash, which is only reached when the text is exactly one value.
-    """
+    def if_whole(result: Column) -> Column:
+        return F.when(result.misfit.isNull() & (F.get(result.parts, 1).seal == seal), F.get(result.parts, 0))
+
+    # Passing the result through a lambda parses once, although the result is mentioned three times.
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def parse_document(text: ColumnOrName) -> Column:
+    """Parse any text for ``is_complete``, ``member`` and the other readers here."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 

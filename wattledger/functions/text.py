@@ -24,14 +24,16 @@ KEY_IN_DOUBLE_QUOTES = r'("(?i:api_key)":\p{IsWhite_Space}*+")[^"]*+"'
 
 def clean_text(value: ColumnOrName) -> Column:
     """The value as text, without Unicode white space at either end."""
-    return F.trim(as_column(value).cast("string"), F.lit(WHITE_SPACE))
+    text = as_column(value).cast("string")
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_clean = _starts_visibly(text) & _starts_visibly(last_byte)
+    return F.when(is_clean, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def is_present(value: ColumnOrName) -> Column:
     """Whether the value is neither null nor blank. Never null; zero is present."""
     text = as_column(value).cast("string")
-    # The range test settles nearly every value by its first byte and spares the slower trim.
-    return text.isNotNull() & (text.between("!", "~") | (F.ltrim(text, F.lit(BLANK_CHARACTERS)) != ""))
+    return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(BLANK_CHARACTERS)) != ""))
 
 
 def composite_key(facility_id: ColumnOrName, generator_code: ColumnOrName) -> Column:
@@ -54,3 +56,8 @@ def redact_keys(text: ColumnOrName) -> Column:
     text = F.regexp_replace(text, KEY_IN_URL, f"$1{KEY_MASK}")
     text = F.regexp_replace(text, KEY_IN_SINGLE_QUOTES, f"$1{KEY_MASK}'")
     return redact_json_keys(text)
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A cheap test that settles nearly every value and spares the trim, which is several times slower."""
+    return text.between("!", "~")

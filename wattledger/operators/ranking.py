@@ -14,6 +14,8 @@ from wattledger.operators.staging import stage, write_and_read
 # The most rows that one task is given to sort as a single group, and to keep in a top-k heap.
 GROUP_ROW_LIMIT = 1_000_000
 TOP_K_LIMIT = 5_000
+# Up to this count Spark applies a limit per group before the shuffle as well.
+GROUP_TOP_K_LIMIT = 1_000
 
 # monotonically_increasing_id puts the partition number above this many bits of row position.
 _POSITION_BITS = 33
@@ -24,8 +26,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark plans this filter as a group limit on both sides of the shuffle, so each task passes on at most
-    ``count`` rows of a group.
+    Up to ``GROUP_TOP_K_LIMIT``, Spark plans this filter as a group limit on both sides of the shuffle, so each
+    task passes on at most ``count`` rows of a group, however large it is.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
@@ -89,9 +91,10 @@ def slice_groups(
     """
     spans = stage(_band_spans(rows, bounds, group), "band-spans")
     candidates = lookup_join(rows, spans, [group], spread_by).where("band BETWEEN _low AND _high")
-    if spans.where(F.col("_candidates") > GROUP_ROW_LIMIT).isEmpty():
-        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        numbered = candidates.withColumn("row_no", place)
+    needed = F.least("_candidates", F.col("last_row") - F.col("_skipped"))
+    depth, largest = spans.agg(F.max(needed), F.max("_candidates")).fillna(0).first()
+    if depth <= GROUP_TOP_K_LIMIT or largest <= GROUP_ROW_LIMIT:
+        numbered = top_per_group(candidates, [group], order, depth, "row_no")
     else:
         numbered = number_rows(candidates, order, [group])
     numbered = numbered.withColumn("row_no", F.col("row_no") + F.col("_skipped"))

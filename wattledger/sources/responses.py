@@ -66,45 +66,41 @@ def answers(attempts: DataFrame) -> DataFrame:
 def judge(attempts: DataFrame) -> DataFrame:
     """Add each attempt's ``verdict``, the ``entries`` of a good page and the ``total`` of a good count.
 
-    Each body is parsed once. Entries are read with a declared schema that keeps every field as text; an
-    entry that is no object is null.
+    Entries are read with a declared schema that keeps every field as text; an entry that is no object is null.
+    An ordinary page is parsed once. Only counts and unusual pages get the closer look that names a fault.
     """
-    text = F.when(is_delivered(), documents.keep_spelling("body", ["total", *SOURCE_FIELDS]))
-    parsed = attempts.select("*", computed_once(_text=text))
-    parsed = parsed.select("*", computed_once(_document=documents.parse_document("_text")))
-    parsed = parsed.select(
-        *attempts.columns,
-        computed_once(
-            _is_json=documents.is_complete("_document", "_text"),
-            _is_object=documents.is_object("_document"),
-            _has_response=documents.is_object("_document", ".response"),
-            _entries=documents.member("_document", ".response.data", ENTRIES_DDL),
-            _total=documents.member("_document", ".response.total", "string"),
-        ),
-        "_document",
-    )
-
     is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
-    bad_data = F.col("_entries").isNull() & documents.has_member("_document", ".response.data")
-    is_digits = F.coalesce(F.col("_total").rlike(TOTAL_PATTERN), F.lit(False))
-    bad_total = ~is_digits & documents.has_member("_document", ".response.total")
+    ordinary_page = documents.parse_expected("_text", f"response STRUCT<data {ENTRIES_DDL}>")
+    steps = {
+        "_text": F.when(is_delivered(), documents.keep_spelling("body", ["total", *SOURCE_FIELDS])),
+        "_ordinary": F.when(is_page, ordinary_page.response.data),
+        "_document": F.when(F.col("_ordinary").isNull(), documents.parse_document("_text")),
+    }
+    parsed = attempts
+    for name, value in steps.items():
+        parsed = parsed.select("*", computed_once(**{name: value}))
+
+    entries = F.coalesce("_ordinary", documents.member("_document", ".response.data", ENTRIES_DDL))
+    total_text = documents.member("_document", ".response.total", "string")
+    total = F.when(total_text.rlike(TOTAL_PATTERN), total_text.cast("long"))
     verdict = (
-        F.when(F.col("status").isNull(), "network")
+        F.when(F.col("_ordinary").isNotNull(), GOOD)
+        .when(F.col("status").isNull(), "network")
         .when(is_denied(), DENIED)
         .when(is_retryable(), "server")
         .when(~is_delivered(), "http_error")
-        .when(~F.col("_is_json"), "bad_json")
-        .when(~F.col("_is_object"), "not_object")
-        .when(~F.col("_has_response"), "no_response")
-        .when(is_page & bad_data, "bad_data")
-        .when(is_count & bad_total, "bad_total")
+        .when(~documents.is_complete("_document", "_text"), "bad_json")
+        .when(~documents.is_object("_document"), "not_object")
+        .when(~documents.is_object("_document", ".response"), "no_response")
+        .when(is_page & entries.isNull() & documents.has_member("_document", ".response.data"), "bad_data")
+        .when(is_count & total.isNull() & documents.has_member("_document", ".response.total"), "bad_total")
         .otherwise(GOOD)
     )
     return parsed.withColumn("verdict", verdict).select(
         *attempts.columns,
         "verdict",
-        F.when(is_good() & is_page, F.coalesce("_entries", F.array().cast(ENTRIES_DDL))).alias("entries"),
-        F.when(is_good() & is_count, F.coalesce(F.col("_total").try_cast("long"), F.lit(0))).alias("total"),
+        F.when(is_good() & is_page, F.coalesce(entries, F.array().cast(ENTRIES_DDL))).alias("entries"),
+        F.when(is_good() & is_count, F.coalesce(total, F.lit(0))).alias("total"),
     )
 
 

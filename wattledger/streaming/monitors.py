@@ -43,18 +43,13 @@ def track_hourly_quality(warehouse: Warehouse, landed: DataFrame) -> DataStreamW
     def apply(batch: DataFrame, run_id: str) -> None:
         months, first, last = batch.agg(F.collect_set("landed_month"), F.min("hour"), F.max("hour")).first()
         if months:
-            journal.append(run_id, batch)
+            verdicts = (is_valid().alias("valid"), is_usable().alias("usable"))
+            journal.append(run_id, normalize(batch).select("landed_month", "hour", *DELIVERY_KEY, *verdicts))
             counts = _hourly_counts(journal.read(months).where(F.col("hour").between(first, last)))
             hourly.upsert(counts, partitions=months)
 
-    deliveries = normalize(landed).select(
-        month_code(utc_day("landed_at")).alias("landed_month"),
-        time_slot("landed_at", SECONDS_PER_HOUR).alias("hour"),
-        *DELIVERY_KEY,
-        is_valid().alias("valid"),
-        is_usable().alias("usable"),
-    )
-    return for_each_batch(warehouse, "hourly-quality", deliveries, apply)
+    times = {"landed_month": month_code(utc_day("landed_at")), "hour": time_slot("landed_at", SECONDS_PER_HOUR)}
+    return for_each_batch(warehouse, "hourly-quality", landed.withColumns(times), apply)
 
 
 def _hourly_counts(deliveries: DataFrame) -> DataFrame:
