@@ -13,7 +13,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # The data is tiny, so the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         # No result may depend on the time zone; this one is not even a whole number of hours from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -51,6 +51,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_huge(monkeypatch):
     """Send small data down the paths meant for lookups, groups and pages that are too large for one task."""
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", 5)
     monkeypatch.setattr(ranking, "TOP_K_LIMIT", 0)
     monkeypatch.setattr(ranking, "GROUP_TOP_K_LIMIT", 0)

@@ -19,6 +19,7 @@ from wattledger.ingest.pulls import LivePull, Pull, RecordedPull
 from wattledger.model import build, gates
 from wattledger.plans import analytics, learning, loads, model, pages, raw, streams, views
 from wattledger.refresh import SUCCESS, refresh_feeds
+from wattledger.reporting import count_by
 from wattledger.session import build_session
 from wattledger.sources.dataset import read_model
 from wattledger.sources.http import PagedSource
@@ -70,7 +71,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.mode:
         feeds = feeds.withColumn("requested_mode", F.lit(arguments.mode))
     report = refresh_feeds(Warehouse(spark, arguments.warehouse), feeds, _pull(spark, arguments))
-    return _print_counts(dict(report.groupBy("run_status").count().collect()), SUCCESS)
+    return _print_counts(count_by(report, "run_status"), SUCCESS)
 
 
 def _pull(spark: SparkSession, arguments: argparse.Namespace) -> Pull:
@@ -86,9 +87,9 @@ def _build_model(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.quarantine:
         set_aside = build.build_model_with_quarantine(warehouse)
-        print(json.dumps({"rows_set_aside": dict(set_aside.groupBy("reason").count().collect())}))
+        print(json.dumps({"rows_set_aside": count_by(set_aside, "reason")}))
         return 0
-    return _print_counts(dict(build.build_model(warehouse).groupBy("verdict").count().collect()), gates.PASSED)
+    return _print_counts(count_by(build.build_model(warehouse), "verdict"), gates.PASSED)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -127,7 +128,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _print_counts(feeds: dict[str, int], good: str) -> int:
-    print(json.dumps({"feeds": feeds}, sort_keys=True))
+    print(json.dumps({"feeds": feeds}))
     return 0 if set(feeds) <= {good} else 1
 
 

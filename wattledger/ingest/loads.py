@@ -17,9 +17,10 @@ from wattledger.ingest.validation import missing_fields
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import differences, keep_last
 from wattledger.operators.staging import side_by_side, stage
+from wattledger.reporting import warn_about
 from wattledger.schemas import ARRIVAL_ORDER, PAGE_KEY, PULL_KEY, RAW_COLUMNS, RAW_KEY
 from wattledger.sources import responses
-from wattledger.sources.warehouse import FEED_SHARDS, Warehouse, new_run_id
+from wattledger.sources.warehouse import FEED_SHARDS, Warehouse, new_run_id, rows_of_feeds
 
 LOAD_LOG = "loads"
 REJECT_LOG = "rejected_rows"
@@ -103,6 +104,7 @@ def run_loads(warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | N
             warehouse.spark,
             lambda: warehouse.raw.replace_groups(read.replaced_feeds(), read.rows(), ARRIVAL_ORDER),
             lambda: warehouse.log(REJECT_LOG).write(run_id, read.rejects()),
+            lambda: warn_about(read.summary.where("error IS NOT NULL"), "outcome", "Loads that failed"),
         )
         warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.read()), partitions=FEED_SHARDS)
     return read.summary
@@ -135,6 +137,6 @@ def compare_with_source(feeds: DataFrame, raw: DataFrame, pull: Pull) -> DataFra
     read = extract(plan_full_loads(feeds), pull)
     readable = (F.col("outcome") == scan.COMPLETE) & (F.col("total_rows_valid") > 0)
     read = Extract(stage(read.summary.where(readable), "readable-feeds"), read.entries)
-    stored = lookup_join(raw, read.summary.select("feed_id"), ["feed_id"], RAW_KEY, "left_semi")
+    stored = rows_of_feeds(raw, read.summary)
     values = [name for name in RAW_COLUMNS if name not in RAW_KEY]
     return differences(stored, keep_last(read.rows(), RAW_KEY, ARRIVAL_ORDER), RAW_KEY, values)

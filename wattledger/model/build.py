@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import MissingTableError
+from wattledger.files import scratch_scope
 from wattledger.functions.casts import strict_date
 from wattledger.model import gates
 from wattledger.model.normalize import is_usable, normalize, spelling_precedence, with_identity
@@ -12,8 +13,9 @@ from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import keep_last
 from wattledger.operators.ranking import keep_first
 from wattledger.operators.staging import side_by_side, stage
-from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, RAW_KEY, READING_KEY
-from wattledger.sources.warehouse import Warehouse, new_run_id
+from wattledger.reporting import logger, warn_about
+from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, READING_KEY
+from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
 
 GATE_LOG = "gate_verdicts"
 QUARANTINE_LOG = "quarantined_rows"
@@ -33,13 +35,15 @@ def build_model(warehouse: Warehouse, raw: DataFrame | None = None, run_id: str
     feed that fails one keeps the model that it had.
     """
     raw = _stored_raw(warehouse) if raw is None else raw
-    catalog = stage(gates.unit_catalog(normalize(raw)), "catalog")
-    verdicts = warehouse.log(GATE_LOG).write(run_id or new_run_id(), gates.feed_verdicts(catalog))
-
-    passed = _passed_feeds(verdicts)
-    units = lookup_join(catalog, passed, ["feed_id"], ["generator_id"], "left_semi")
-    readings = unique_readings(normalize(lookup_join(raw, passed, ["feed_id"], RAW_KEY, "left_semi")))
-    write_model(warehouse, passed, Model(gates.distinct_facilities(units), units, readings))
+    with scratch_scope(warehouse.spark):
+        catalog = stage(gates.unit_catalog(normalize(raw)), "catalog")
+        verdicts = warehouse.log(GATE_LOG).write(run_id or new_run_id(), gates.feed_verdicts(catalog))
+        warn_about(verdicts.where(F.col("verdict") != gates.PASSED), "verdict", "Feeds that failed a gate")
+
+        passed = _passed_feeds(verdicts)
+        units = lookup_join(catalog, passed, ["feed_id"], ["generator_id"], "left_semi")
+        readings = unique_readings(normalize(rows_of_feeds(raw, passed)))
+        write_model(warehouse, passed, Model(gates.distinct_facilities(units), units, readings))
     return verdicts
 
 
@@ -56,7 +60,7 @@ def write_model(warehouse: Warehouse, feeds: DataFrame, model: Model) -> None:
 def preview_build(raw: DataFrame) -> DataFrame:
     """The verdicts that ``build_model`` would give and the sizes of the tables it would write."""
     verdicts = stage(gates.feed_verdicts(gates.unit_catalog(normalize(raw))), "verdicts")
-    rows = lookup_join(raw, _passed_feeds(verdicts), ["feed_id"], RAW_KEY, "left_semi")
+    rows = rows_of_feeds(raw, _passed_feeds(verdicts))
     keys = with_identity(rows).select("feed_id", strict_date("period"), "generator_id").distinct()
     return with_reading_counts(verdicts, keys)
 
@@ -77,44 +81,53 @@ def build_model_with_quarantine(
     that it had on its latest date.
     """
     raw = _stored_raw(warehouse) if raw is None else raw
+    with scratch_scope(warehouse.spark):
+        feeds, model, set_aside = _sound_model(raw)
+        set_aside = warehouse.log(QUARANTINE_LOG).write(run_id or new_run_id(), set_aside)
+        write_model(warehouse, feeds, model)
+    return set_aside
+
+
+def merge_into_archive(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Upsert raw rows into the archive of readings, rewriting only their months; log and return the counts.
+
+    The archive has no feeds, so where several report the same reading the greatest feed id wins. Rows that are
+    not usable are skipped and counted per feed.
+    """
+    rows = normalize(raw)
+    with scratch_scope(warehouse.spark):
+        batch = keep_first(rows.where(is_usable()), READING_KEY, [F.desc("feed_id"), *spelling_precedence()])
+        warehouse.archive.upsert(stage(batch.select(*OUTAGE_COLUMNS), "archive-batch"))
+
+    counts = rows.groupBy("feed_id").agg(F.count("*").alias("raw_rows"), F.count_if(~is_usable()).alias("skipped_rows"))
+    counts = warehouse.log(MERGE_LOG).write(run_id or new_run_id(), counts)
+    if skipped := counts.agg(F.sum("skipped_rows")).first()[0]:
+        logger.warning("Raw rows skipped by the archive merge: %d", skipped)
+    return counts
+
+
+def _sound_model(raw: DataFrame) -> tuple[DataFrame, Model, DataFrame]:
+    """The feeds in ``raw``, the model of their sound rows, and their other rows with a ``reason``."""
+    unit_key = ["feed_id", "generator_id"]
     rows = normalize(raw).withColumn("usable", is_usable())
     catalog = rows.groupBy("feed_id", "usable", *GENERATOR_COLUMNS, "facility_name").agg(
         F.count("*").alias("raw_rows"), F.max("period_date").alias("last_date")
     )
     catalog = stage(catalog, "catalog")
-    unit_key = ["feed_id", "generator_id"]
-    ambiguous = stage(gates.generator_conflicts(catalog.where("usable")).select(*unit_key).distinct(), "ambiguous")
+    conflicts = gates.generator_conflicts(catalog.where("usable"))
+    ambiguous = stage(conflicts.select(*unit_key, F.lit(True).alias("ambiguous")).distinct(), "ambiguous")
 
-    rows = lookup_join(rows, ambiguous.withColumn("ambiguous", F.lit(True)), unit_key, ["period"], "left")
     reason = F.when(~F.col("usable"), "bad_value").when(F.col("ambiguous"), "generator_conflict")
-    rows = rows.withColumn("reason", reason)
-    set_aside = rows.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    set_aside = warehouse.log(QUARANTINE_LOG).write(run_id or new_run_id(), set_aside)
-
+    rows = lookup_join(rows, ambiguous, unit_key, ["period"], "left").withColumn("reason", reason)
     units = lookup_join(catalog.where("usable"), ambiguous, unit_key, ["facility_name"], "left_anti")
     names = units.select("feed_id", *FACILITY_COLUMNS, "last_date")
     model = Model(
         facilities=keep_last(names, ["feed_id", "facility_id"], ["last_date", "facility_name"]),
         generators=gates.distinct_generators(units),
-        outages=unique_readings(rows.where(F.col("reason").isNull())),
-    )
-    write_model(warehouse, catalog.select("feed_id").distinct(), model)
-    return set_aside
-
-
-def merge_into_archive(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Upsert raw rows into the archive of readings, rewriting only their months; log and return the counts.
-
-    The archive has no feeds, so where several report the same reading the greatest feed id wins. Rows that are
-    not usable are skipped and counted per feed.
-    """
-    rows = normalize(raw)
-    batch = keep_first(rows.where(is_usable()), READING_KEY, [F.desc("feed_id"), *spelling_precedence()])
-    warehouse.archive.upsert(stage(batch.select(*OUTAGE_COLUMNS), "archive-batch"))
-    counts = rows.groupBy("feed_id").agg(
-        F.count("*").alias("raw_rows"), F.count_if(~is_usable()).alias("skipped_rows")
+        outages=unique_readings(rows.where("reason IS NULL")),
     )
-    return warehouse.log(MERGE_LOG).write(run_id or new_run_id(), counts)
+    set_aside = rows.where("reason IS NOT NULL").select(*raw.columns, "reason")
+    return catalog.select("feed_id").distinct(), model, set_aside
 
 
 def _passed_feeds(verdicts: DataFrame) -> DataFrame:

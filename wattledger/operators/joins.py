@@ -9,7 +9,9 @@ from wattledger.files import fit_within
 from wattledger.operators.staging import stage
 
 BROADCAST_FILE_BYTES = 10 * 1024 * 1024
-SALTS = 32
+ROWS_PER_SALT = 1_000_000
+# Any key beyond this many of the largest holds less than a ten-thousandth of the rows and needs no salt.
+HOT_KEYS = 10_000
 ANCHOR_LENGTH = 3
 
 
@@ -34,9 +36,9 @@ def lookup_join(
     """Join many ``rows`` to a ``lookup`` with few rows per key, however unevenly the keys are used.
 
     A lookup that is computed from large inputs is written first to learn its real size. A small one is
-    broadcast. A large one is copied ``SALTS`` times, and each row picks a copy by the hash of its
-    ``spread_by`` columns, which should vary within a key. The hash gives a retried task the same choice,
-    and adaptive execution splits further whatever is still too large.
+    broadcast. A large one is shuffled, with each hot key salted in proportion to its rows: its lookup rows are
+    copied once per salt, and each row picks a copy by the hash of its ``spread_by`` columns. These should vary
+    within a key; unlike a random number, their hash gives a retried task the same choice.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -50,9 +52,15 @@ def lookup_join(
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    hot_keys = F.broadcast(stage(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str) -> DataFrame:

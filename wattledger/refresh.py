@@ -8,9 +8,7 @@ from wattledger.ingest.pulls import Pull
 from wattledger.ingest.scan import COMPLETE
 from wattledger.model.build import build_model, with_reading_counts
 from wattledger.model.gates import PASSED
-from wattledger.operators.joins import lookup_join
-from wattledger.schemas import RAW_KEY
-from wattledger.sources.warehouse import Warehouse, new_run_id
+from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
 
 REFRESH_LOG = "refreshes"
 SUCCESS = "success"
@@ -27,8 +25,7 @@ def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull) -> DataFra
     loads = run_loads(warehouse, plan_next_loads(warehouse, feeds), pull, run_id)
 
     raw = warehouse.raw.read()
-    loaded = loads.where(F.col("outcome") == COMPLETE).select("feed_id")
-    verdicts = build_model(warehouse, lookup_join(raw, loaded, ["feed_id"], RAW_KEY, "left_semi"), run_id)
+    verdicts = build_model(warehouse, rows_of_feeds(raw, loads.where(F.col("outcome") == COMPLETE)), run_id)
     builds = with_reading_counts(verdicts.drop("raw_rows"), warehouse.outages.read())
 
     stored = raw.groupBy("feed_id").agg(F.count("*").alias("raw_rows"))

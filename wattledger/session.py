@@ -17,6 +17,8 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs want throughput rather than short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     # Readings compress to a few bytes each, so even one megabyte of a file or shuffle is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.errors import ModelNotBuiltError
@@ -10,6 +10,7 @@ from wattledger.files import scratch_path
 from wattledger.functions.casts import strict_date
 from wattledger.functions.dates import month_code
 from wattledger.model.tables import MONTH_PARTITION, Model
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import LAST_CHANGE
 from wattledger.schemas import (
     FACILITY_SCHEMA,
@@ -100,5 +101,10 @@ class Warehouse:
         return Model(self.facilities.read(), self.generators.read(), self.outages.scan(), scope=("feed_id",))
 
 
+def rows_of_feeds(raw: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The raw rows whose feed is among ``feeds``."""
+    return lookup_join(raw, feeds.select("feed_id"), ["feed_id"], RAW_KEY, "left_semi")
+
+
 def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

@@ -5,7 +5,6 @@ unit or facility, readings meet the requests that want them in one equi-join, an
 those near its page are sorted.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -16,12 +15,11 @@ from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small, substring_join
 from wattledger.operators.ranking import slice_groups
 from wattledger.operators.staging import stage
+from wattledger.reporting import warn_about
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
 from wattledger.views.pages import page_of
 from wattledger.views.requests import MAX_PAGE_SIZE, SUM_DECIMALS, VIEWS, check_requests
 
-logger = logging.getLogger(__name__)
-
 ANY_DAY = -(2**31)
 # No result has this many pages, and the row numbers of a later page would not fit 64 bits.
 LAST_POSSIBLE_PAGE = 2**62 // MAX_PAGE_SIZE
@@ -60,8 +58,7 @@ def count_results(model: Model, saved_requests: DataFrame) -> DataFrame:
 
 def _allowed(saved_requests: DataFrame) -> DataFrame:
     checked = stage(check_requests(saved_requests), "requests")
-    for verdict, count in checked.where(F.col("verdict") != "ok").groupBy("verdict").count().collect():
-        logger.warning("Refused %d saved requests as %s; check_requests names them", count, verdict)
+    warn_about(checked.where(F.col("verdict") != "ok"), "verdict", "Saved requests refused by check_requests")
 
     last_row = F.least("page_no", F.lit(LAST_POSSIBLE_PAGE)) * F.col("page_size")
     sort_name = F.regexp_replace("sort_by", "^total_", "")
