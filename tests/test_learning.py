@@ -49,7 +49,8 @@ def test_next_day_probabilities(spark, data_dir, outages):
     backtest = backtest_next_day(read_outages(spark, data_dir))
     rows = matched(backtest, examples[examples.period_date >= SPLIT], "generator_id")
     assert rows.in_outage.equals(rows.label) and rows.probability.between(0, 1).all()
-    assert_errors(backtest, *(((guess - rows.label) ** 2).mean() for guess in (rows.probability, rows.before.map(shares))))
+    guesses = (rows.probability, rows.before.map(shares))
+    assert_errors(backtest, *(((guess - rows.label) ** 2).mean() for guess in guesses))
 
 
 def test_week_ahead_forecasts(spark, data_dir):
@@ -80,7 +81,8 @@ def test_remaining_days(spark, data_dir, outages):
     backtest = backtest_duration(read_outages(spark, data_dir))
     rows = matched(backtest, examples[examples.period_date >= SPLIT], "generator_id")
     assert (rows.remaining_days == rows.left).all() and (rows.predicted_days >= 1).all()
-    assert_errors(backtest, *((guess - rows.left).abs().mean() for guess in (rows.predicted_days, rows.down.map(medians))))
+    guesses = (rows.predicted_days, rows.down.map(medians))
+    assert_errors(backtest, *((guess - rows.left).abs().mean() for guess in guesses))
 
 
 @pytest.mark.parametrize(
@@ -94,7 +96,8 @@ def test_remaining_days(spark, data_dir, outages):
 )
 def test_predictions_do_not_look_ahead(spark, awkward_dir, backtest, days_unaffected):
     model, changed_from = read_model(spark, awkward_dir), date(2024, 8, 1)
-    quiet = {name: F.when(F.col("period_date") < changed_from, F.col(name)).otherwise(0) for name in ("outage_mw", "percent_outage")}
+    unchanged = F.col("period_date") < changed_from
+    quiet = {name: F.when(unchanged, F.col(name)).otherwise(0) for name in ("outage_mw", "percent_outage")}
 
     def predictions(outages) -> dict:
         result = backtest(Model(model.facilities, model.generators, outages))
@@ -158,9 +161,8 @@ def test_planted_errors_rank_above_a_units_habitual_trips(spark):
         steady[day] = (*steady[day][:2], *measures)
     steady[300] = (*steady[300][:2], 100.0, -5.0, -5.0)
 
-    ranked = rows_of(
-        score_suspects(frame(spark, OUTAGE_SCHEMA, steady + flaky + planned)), "rank_no", "generator_id", "period_date", "reason"
-    )
+    scores = score_suspects(frame(spark, OUTAGE_SCHEMA, steady + flaky + planned))
+    ranked = rows_of(scores, "rank_no", "generator_id", "period_date", "reason")
     assert [rank for rank, *_ in ranked] == list(range(1, len(ranked) + 1))
     assert {row[1:] for row in ranked[:3]} == {("steady", steady[day][0], why) for day, (_, why) in planted.items()}
     assert {unit for _, unit, *_ in ranked[3:]} == {"flaky"}

@@ -55,12 +55,16 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_huge, how):
     assert rows_of(joined) == rows_of(table.join(lookup, "key", how))
 
 
-def test_only_a_measured_table_fits_a_broadcast(spark, rows, monkeypatch):
-    table = frame(spark, SCHEMA, rows)
-    written = stage(table, "rows with spaces")
-    assert joins.fits_broadcast(written) and not joins.fits_broadcast(table)
-    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 100)
-    assert not joins.fits_broadcast(written)
+def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark):
+    assert joins.fits_broadcast(spark.range(100_000))
+    assert not joins.fits_broadcast(spark.range(100).withColumn("name", F.repeat(F.lit("x"), 1_000_000)))
+
+
+def test_a_session_can_turn_broadcasts_off(spark):
+    assert joins.fits_broadcast(stage(spark.range(1), "one row"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert not joins.fits_broadcast(stage(session.range(1), "one row"))
 
 
 def test_substring_join_finds_exactly_the_contained_terms(spark):

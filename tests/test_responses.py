@@ -58,7 +58,8 @@ def test_values_that_are_no_strings_keep_their_spelling(spark, colon):
 
 
 def test_odd_entries_keep_their_place(spark):
-    data = '[5, {"period": " a\\u00e9\\n", "Outage": "1", "capacity": 1.0}, null, "x", [], {"outage": "\\"outage\\":1.0"}]'
+    data = '[5, {"period": " a\\u00e9\\n", "Outage": "1", "capacity": 1.0}, null, "x", [], '
+    data += '{"outage": "\\"outage\\":1.0"}]'
     entries = responses.page_entries(judged(spark, [f'{{"response": {{"data": {data}}}}}']), "page_offset")
     assert rows_of(entries, "row_index", "period", "outage") == [
         (0, None, None),

@@ -39,9 +39,10 @@ def test_an_upsert_creates_the_table_rewrites_only_its_months_and_can_be_repeate
     merge_landed(warehouse, landed(spark, (1, "2025-01-31", "46", "1"), (1, "2025-02-01", "46", "2")))
     january = data_files(warehouse, 202501)
     batch = landed(spark, (1, "2025-02-01", "46", "9"), (1, "2025-02-01", "46", "3"), (1, "soon", " 46", "4"))
+    expected = [(1, "2025-01-31", "46", "1"), (1, "2025-02-01", "46", "3"), (1, "soon", " 46", "4")]
     for _ in range(2):
         merge_landed(warehouse, batch)
-        assert stored(warehouse) == [(1, "2025-01-31", "46", "1"), (1, "2025-02-01", "46", "3"), (1, "soon", " 46", "4")]
+        assert stored(warehouse) == expected
     assert january and data_files(warehouse, 202501) == january
 
 

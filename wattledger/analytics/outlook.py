@@ -32,7 +32,8 @@ def transition_chances(outages: DataFrame) -> DataFrame:
         ),
     )
     leaving = {start: sum(F.col(f"{start}_to_{end}") for end in STATES) for start in STATES}
-    chances = {f"{start}_to_{end}": F.col(f"{start}_to_{end}") / leaving[start] for start, end in product(STATES, STATES)}
+    origins = {f"{start}_to_{end}": start for start, end in product(STATES, STATES)}
+    chances = {move: F.col(move) / leaving[start] for move, start in origins.items()}
     return counts.select("generator_id", "last_date", "last_state", computed_once(**chances))
 
 

@@ -9,6 +9,9 @@ from wattledger.analytics.outlook import unit_state
 from wattledger.analytics.series import on_adjacent_day, unit_series
 from wattledger.functions.measures import in_outage
 
+# A new unit is taken to begin one outage in this many days, which its own record soon outweighs.
+PRIOR_DAYS_PER_START = 40
+
 
 def bucket(value: Column, bounds: Sequence[float]) -> Column:
     """How many of the ascending ``bounds`` the value has reached."""
@@ -36,12 +39,11 @@ def with_history(outages: DataFrame) -> DataFrame:
     was_available = F.col("state_before") == 0
     deepens = (F.col("state_before") > 0) & (F.col("trend") > 0)
     state_since = F.max(F.when(~F.col("state").eqNullSafe(F.col("state_before")), day)).over(so_far)
-    # The rate starts out as one outage in forty days, which the unit's own record soon outweighs.
-    start_rate = (F.count_if(was_available & in_outage()).over(so_far) + 1) / (F.count_if(was_available).over(so_far) + 40)
+    starts, chances = F.count_if(was_available & in_outage()).over(so_far), F.count_if(was_available).over(so_far)
     rows = rows.withColumns(
         {
             "state_days": F.datediff(day, state_since) + 1,
-            "start_rate": start_rate,
+            "start_rate": (starts + 1) / (chances + PRIOR_DAYS_PER_START),
             "all_rises": F.count_if(deepens).over(so_far),
         }
     )

@@ -65,13 +65,18 @@ def _examples(facility_days: DataFrame) -> DataFrame:
         change(1).alias("day_change"),
         change(HORIZON_DAYS).alias("week_change"),
     )
-    day_change, angle = F.col("day_change"), F.dayofyear("period_date") * (2 * math.pi / DAYS_PER_YEAR)
+    level, day_change = F.col("level"), F.col("day_change")
+    ramping = (day_change > 0) & (day_change < SLOW_RISE_PERCENT) & (level > day_change)
+    angle = F.dayofyear("period_date") * (2 * math.pi / DAYS_PER_YEAR)
     return history.where(F.col("actual_percent").isNotNull()).withColumns(
         {
-            "level_squared": F.col("level") * F.col("level"),
-            "ramping": ((day_change > 0) & (day_change < SLOW_RISE_PERCENT) & (F.col("level") > day_change)).cast("double"),
+            "level_squared": level * level,
+            "ramping": ramping.cast("double"),
             "easing": F.least(day_change, F.lit(0.0)),
-            **{f"season_{wave.__name__}_{cycles}": wave(angle * cycles) for wave in (F.sin, F.cos) for cycles in (1, 2)},
+            "yearly_sin": F.sin(angle),
+            "yearly_cos": F.cos(angle),
+            "half_yearly_sin": F.sin(angle * 2),
+            "half_yearly_cos": F.cos(angle * 2),
         }
     )
 

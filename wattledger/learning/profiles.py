@@ -84,7 +84,8 @@ def _as_column(centres: Centres) -> Column:
 
 def _squared_distances(centres: Centres) -> Column:
     def to_centre(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+        gaps = F.zip_with("profile", centre, lambda value, mean: value - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     return F.transform(_as_column(centres), to_centre)
 

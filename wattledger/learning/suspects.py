@@ -59,15 +59,12 @@ def _odd_readings(readings: DataFrame) -> DataFrame:
             "unit_readings": F.count("*").over(Window.partitionBy("generator_id")),
         }
     )
-    first_sign = F.coalesce(
-        *(
-            F.when(F.col(name) > PERCENT_TOLERANCE, F.struct(F.lit(name).alias("reason"), F.col(name).alias("deviation")))
-            for name in deviations
-        )
-    )
-    return described.withColumn("sign", first_sign).where(F.col("sign").isNotNull()).select("*", "sign.*").drop(
-        "sign", *deviations
-    )
+    signs = {name: F.col(name) > PERCENT_TOLERANCE for name in deviations}
+    first_sign = {
+        "reason": F.coalesce(*(F.when(shows, name) for name, shows in signs.items())),
+        "deviation": F.coalesce(*(F.when(shows, F.col(name)) for name, shows in signs.items())),
+    }
+    return described.where(any_of(signs.values())).withColumns(first_sign).drop(*deviations)
 
 
 def _excursion(measure: str) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.files import fit_within
 from wattledger.operators.staging import stage
 
-BROADCAST_FILE_BYTES = 10 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
+TINY_FILE_BYTES = 1024 * 1024
 ROWS_PER_SALT = 1_000_000
 # Any key beyond this many of the largest holds less than a ten-thousandth of the rows and needs no salt.
 HOT_KEYS = 10_000
@@ -16,13 +17,14 @@ ANCHOR_LENGTH = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` comes from files that are small enough to broadcast.
+    """Whether a flat table is within ``BROADCAST_BYTES``, and the session has not turned broadcasts off.
 
-    This bounds any table with no more rows than its inputs, as after filters, aggregates and key joins.
-    A table that comes from no file has an unknown size and does not fit.
+    File sizes say little about memory, so the rows are measured. That job is skipped only for a table from tiny
+    files, which presumes that it has no more rows than they do, as after filters, aggregates and key joins.
     """
-    files = table.inputFiles()
-    return bool(files) and fit_within(table.sparkSession, files, BROADCAST_FILE_BYTES)
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return _has_tiny_inputs(table) or _row_bytes(table) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -35,32 +37,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with few rows per key, however unevenly the keys are used.
 
-    A lookup that is computed from large inputs is written first to learn its real size. A small one is
+    A lookup that is computed from large inputs is written first, so that measuring it costs little. A small one is
     broadcast. A large one is shuffled, with each hot key salted in proportion to its rows: its lookup rows are
     copied once per salt, and each row picks a copy by the hash of its ``spread_by`` columns. These should vary
     within a key; unlike a random number, their hash gives a retried task the same choice.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(lookup):
+    if not _has_tiny_inputs(lookup):
         lookup = stage(lookup, "lookup")
-        if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, on, spread_by, how)
-    return rows.join(F.broadcast(lookup), list(on), how)
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-    hot_keys = F.broadcast(stage(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS), "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(on), "left").withColumn("_salt", salt).drop("_salts")
-
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(rows, lookup, on, spread_by, how)
 
 
 def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str) -> DataFrame:
@@ -77,3 +65,28 @@ def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str)
     openings = terms.withColumn("_anchor", F.substring(term, 1, ANCHOR_LENGTH))
     candidates = lookup_join(anchored, openings, ["_anchor"], spread_by=rows.columns)
     return candidates.where(F.exists("_texts", lambda text: text.contains(F.col(term)))).drop("_texts", "_anchor")
+
+
+def _has_tiny_inputs(table: DataFrame) -> bool:
+    files = table.inputFiles()
+    return bool(files) and fit_within(table.sparkSession, files, TINY_FILE_BYTES)
+
+
+def _row_bytes(table: DataFrame) -> int:
+    """The table's size in Spark's row format: a word for the null flags and for each column, plus all text."""
+    text_sizes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
+    return table.agg(F.sum(sum(text_sizes, F.lit(8 * (len(table.columns) + 1))))).first()[0] or 0
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    hot_keys = F.broadcast(stage(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -91,7 +91,8 @@ FROM numbered GROUP BY feed_id, period_date, generator_id, version_no, {MEASURES
 
 REPORTING_LAG = f"""
 WITH lags AS (
-    SELECT feed_id, period_date, floor(epoch(min(landed_at)) / 86400)::INTEGER - (period_date - DATE '1970-01-01') AS lag
+    SELECT feed_id, period_date,
+        floor(epoch(min(landed_at)) / 86400)::INTEGER - (period_date - DATE '1970-01-01') AS lag
     FROM {USABLE_LANDED} GROUP BY feed_id, period_date, generator_id)
 SELECT feed_id, count(*) AS readings, list(lag ORDER BY lag)[(count(*) + 1) // 2]::INTEGER AS median_lag_days,
     max(lag)::INTEGER AS max_lag_days, max(period_date) AS newest_date,
@@ -104,7 +105,8 @@ WITH days AS (
     {last_by("feed_id, facility_id, period_date", "pull_no, row_seq")}),
 renames AS (
     SELECT * FROM days
-    QUALIFY facility_name IS DISTINCT FROM lag(facility_name) OVER (PARTITION BY feed_id, facility_id ORDER BY period_date))
+    QUALIFY facility_name IS DISTINCT FROM
+        lag(facility_name) OVER (PARTITION BY feed_id, facility_id ORDER BY period_date))
 SELECT feed_id, facility_id, period_date AS valid_from,
     lead(period_date) OVER (PARTITION BY feed_id, facility_id ORDER BY period_date) AS valid_to, facility_name
 FROM renames"""

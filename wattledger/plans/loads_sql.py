@@ -44,7 +44,8 @@ pages_{pull_no} AS (
     GROUP BY 1, 2, 3, 4, 5),
 read_{pull_no} AS (
     SELECT * FROM pages_{pull_no}
-    QUALIFY coalesce(page_offset <= min(page_offset) FILTER (state <> 'ok' OR is_old) OVER (PARTITION BY feed_id), true)),
+    QUALIFY coalesce(
+        page_offset <= min(page_offset) FILTER (state <> 'ok' OR is_old) OVER (PARTITION BY feed_id), true)),
 summary_{pull_no} AS (
     SELECT feed_id, load_action, scans.cutoff, total AS total_rows_reported,
         CASE WHEN load_action = 'incremental' THEN 'incremental' ELSE 'full' END AS load_mode,
@@ -56,7 +57,8 @@ summary_{pull_no} AS (
     FROM scans_{pull_no} AS scans LEFT JOIN read_{pull_no} USING (feed_id) GROUP BY 1, 2, 3, 4),
 batch_{pull_no} AS (
     SELECT feed_id, {FIELDS}, pull_no, load_action
-    FROM entries JOIN read_{pull_no} AS pages USING (feed_id, pull_no, page_offset) JOIN summary_{pull_no} USING (feed_id)
+    FROM entries JOIN read_{pull_no} AS pages USING (feed_id, pull_no, page_offset)
+    JOIN summary_{pull_no} USING (feed_id)
     WHERE outcome <> 'aborted' AND valid AND (pages.cutoff IS NULL OR period >= pages.cutoff)
     {last_by(RAW_KEY, "page_offset, row_index")}),
 raw_{pull_no} AS (
