@@ -1,4 +1,4 @@
-"""Judging responses and reading their rows. The bodies, corrupted ones included, are made up for the tests."""
+"""Classifying responses and reading their rows. The bodies, corrupted ones included, are made up for the tests."""
 
 import random
 
@@ -9,9 +9,9 @@ from wattledger.schemas import ATTEMPT_SCHEMA
 from wattledger.sources import responses
 
 
-def judged(spark, bodies, kind="page"):
+def classified(spark, bodies, kind="page"):
     rows = [(1, 1, kind, offset, 0, None, 200, body, None) for offset, body in enumerate(bodies)]
-    return responses.judge(frame(spark, ATTEMPT_SCHEMA, rows))
+    return responses.classify(frame(spark, ATTEMPT_SCHEMA, rows))
 
 
 def test_only_one_whole_strict_json_value_is_json(spark):
@@ -35,7 +35,7 @@ def test_only_one_whole_strict_json_value_is_json(spark):
         "ok": ['\n {"response": {}} ', '{"response": {"total": "many", "data": []}}', '{"r\\u0065sponse": {}}'],
     }
     expected = {body: verdict for verdict, bodies in cases.items() for body in bodies}
-    assert dict(rows_of(judged(spark, expected), "body", "verdict")) == expected
+    assert dict(rows_of(classified(spark, expected), "body", "verdict")) == expected
 
 
 def test_a_total_is_up_to_eighteen_digits_as_written(spark):
@@ -43,7 +43,7 @@ def test_a_total_is_up_to_eighteen_digits_as_written(spark):
     bad = ["12.0", "1e2", "-0", "-1", '"+1"', '" 1"', '"1\\n"', '""', "null", "true", "[1]", "9" * 19]
     expected = {f'{{"response": {{"total": {text}}}}}': total for text, total in (good | dict.fromkeys(bad)).items()}
     expected['{"response": {"data": null}}'] = 0
-    assert dict(rows_of(judged(spark, expected, "count"), "body", "total")) == expected
+    assert dict(rows_of(classified(spark, expected, "count"), "body", "total")) == expected
 
 
 @pytest.mark.parametrize("colon", [":", " :\n "])
@@ -53,14 +53,14 @@ def test_values_that_are_no_strings_keep_their_spelling(spark, colon):
     rng = random.Random(2)
     written += [f"{rng.uniform(-1, 1) * 10 ** rng.randint(-5, 9):.{rng.randint(0, 9)}f}" for _ in range(3000)]
     bodies = [f'{{"response": {{"data": [{{"outage"{colon}{text}, "period": "é"}}]}}}}' for text in written]
-    entries = responses.page_entries(judged(spark, bodies), "page_offset")
+    entries = responses.page_entries(classified(spark, bodies), "page_offset")
     assert rows_of(entries, "page_offset", "outage", "period") == [(n, text, "é") for n, text in enumerate(written)]
 
 
 def test_odd_entries_keep_their_place(spark):
     data = '[5, {"period": " a\\u00e9\\n", "Outage": "1", "capacity": 1.0}, null, "x", [], '
     data += '{"outage": "\\"outage\\":1.0"}]'
-    entries = responses.page_entries(judged(spark, [f'{{"response": {{"data": {data}}}}}']), "page_offset")
+    entries = responses.page_entries(classified(spark, [f'{{"response": {{"data": {data}}}}}']), "page_offset")
     assert rows_of(entries, "row_index", "period", "outage") == [
         (0, None, None),
         (1, " aé\n", None),

@@ -95,8 +95,7 @@ def identity_groups(landed: DataFrame) -> DataFrame:
     Each id is linked only to the least id of a name, so a very common name gives as many links as it has
     ids rather than one per pair.
     """
-    spellings = valid_rows(landed).select("facility", "facilityname", "generator").distinct()
-    aliases = with_identity(spellings).select("facility_id", F.lower("facility_name").alias("name"))
+    aliases = with_identity(valid_rows(landed)).select("facility_id", F.lower("facility_name").alias("name"))
     aliases = stage(aliases.distinct(), "aliases")
     hubs = aliases.groupBy("name").agg(F.min("facility_id").alias("hub"))
     roots = connected_components(lookup_join(aliases, hubs, ["name"], ["facility_id"]), "facility_id", "hub")

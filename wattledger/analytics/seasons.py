@@ -1,11 +1,11 @@
 """Separating each unit's own outage level from the effects of dates on the whole fleet.
 
-The two are fitted by alternating means. A pass needs no percentages, only each unit's and date's plain mean
-and which units reported on which dates. A unit's dates form a few unbroken spans, so the readings are reduced
-to spans once and every pass runs over those: a span's effects are a difference of two running totals, and its
-unit's level reaches all its dates by being added where it opens and taken off where it closes.
+The two are fitted by alternating means. A pass needs no percentages, only each unit's and date's plain mean and which
+units reported on which dates. A unit's dates form a few unbroken spans, so the readings are reduced to spans once and
+every pass runs over those: a span's effects are a difference of two running totals, and its unit's level reaches all
+its dates by being added where it opens and taken off where it closes.
 
-The effects are one number per calendar day, which is all that is collected.
+Only the fitted effects, one number per date, are collected. The calendar bounds them however large the fleet is.
 """
 
 import numpy as np
@@ -19,57 +19,47 @@ from wattledger.operators.staging import stage
 
 def adjusted_rates(outages: DataFrame, passes: int = 10) -> DataFrame:
     """Per unit: its plain ``mean_percent``, and its level as ``adjusted_percent`` after ``passes`` passes."""
-    units = stage(_reporting_spans(outages), "reporting-spans")
-    dates = outages.groupBy(F.unix_date("period_date")).agg(F.count("*"), F.sum("percent_outage")).collect()
-    first_day = min((day for day, *_ in dates), default=0)
-    # One slot more than the calendar needs, for the spans that close after its last day.
-    slots = max((day for day, *_ in dates), default=0) - first_day + 2
+    by_date = outages.groupBy(F.unix_date("period_date").alias("day"))
+    dates = sorted(by_date.agg(F.count("*").alias("readings"), F.sum("percent_outage").alias("total")).collect())
+    readings, totals = np.array([date.readings for date in dates]), np.array([date.total for date in dates])
+    units = stage(_reporting_spans(outages, [date.day for date in dates]), "reporting-spans")
 
-    def by_day(pairs) -> np.ndarray:
-        values = np.zeros(slots)
-        for day, value in pairs:
-            values[day - first_day] = value
-        return values
-
-    readings = by_day((day, count) for day, count, _ in dates)
-    percent_sums = by_day((day, total) for day, _, total in dates)
-    effects = np.zeros(slots)
+    effects = np.zeros(len(dates))
     for _ in range(passes - 1):
-        level_sums = by_day(_level_steps(units, _level(effects, first_day)).collect()).cumsum()
-        effects = np.divide(percent_sums - level_sums, readings, out=np.zeros(slots), where=readings > 0)
-    level = _level(effects, first_day)
-    return units.select("generator_id", "readings", "mean_percent", level.alias("adjusted_percent"))
+        effects = (totals - _level_sums(units, effects)) / readings
+    return units.select("generator_id", "readings", "mean_percent", _level(effects).alias("adjusted_percent"))
 
 
-def _reporting_spans(outages: DataFrame) -> DataFrame:
-    """Per unit: its readings, mean, and ``spans`` of day numbers that include ``opens`` but not ``closes``."""
-    day = F.unix_date("period_date")
-    spans = (
+def _reporting_spans(outages: DataFrame, days: list[int]) -> DataFrame:
+    """Per unit: its readings, mean, and ``spans`` of positions in ``days`` from ``opens`` to before ``closes``."""
+    runs = (
         outages.withColumn("run", day_run_id(["generator_id"], "period_date"))
         .groupBy("generator_id", "run")
-        .agg(F.min(day).alias("opens"), (F.max(day) + 1).alias("closes"), F.sum("percent_outage").alias("total"))
+        .agg(
+            F.unix_date(F.min("period_date")).alias("day"),
+            F.count("*").alias("length"),
+            F.sum("percent_outage").alias("total"),
+        )
     )
-    readings = F.sum(F.col("closes") - F.col("opens"))
+    calendar = outages.sparkSession.range(1).select(F.posexplode(constant(days, "array<int>")).alias("opens", "day"))
+    spans = runs.join(calendar, "day").withColumn("closes", F.col("opens") + F.col("length").cast("int"))
     return spans.groupBy("generator_id").agg(
-        readings.alias("readings"),
-        (F.sum("total") / readings).alias("mean_percent"),
+        F.sum("length").alias("readings"),
+        (F.sum("total") / F.sum("length")).alias("mean_percent"),
         F.collect_list(F.struct("opens", "closes")).alias("spans"),
     )
 
 
-def _level(effects: np.ndarray, first_day: int) -> Column:
+def _level(effects: np.ndarray) -> Column:
     """A unit's mean percentage less the mean effect of its dates."""
     before = constant([0.0, *effects.cumsum().tolist()], "array<double>")
-    total = F.aggregate(
-        "spans",
-        F.lit(0.0),
-        lambda so_far, span: so_far + (before[span.closes - first_day] - before[span.opens - first_day]),
-    )
+    total = F.aggregate("spans", F.lit(0.0), lambda so_far, span: so_far + (before[span.closes] - before[span.opens]))
     return F.col("mean_percent") - total / F.col("readings")
 
 
-def _level_steps(units: DataFrame, level: Column) -> DataFrame:
-    """By how much the sum of the reporting units' levels changes on each day."""
-    spans = units.select(level.alias("level"), "spans").select("level", F.inline("spans"))
-    steps = spans.select(F.stack(F.lit(2), "opens", "level", "closes", -F.col("level")).alias("day", "step"))
-    return steps.groupBy("day").agg(F.sum("step"))
+def _level_sums(units: DataFrame, effects: np.ndarray) -> np.ndarray:
+    """For each date, the sum of the levels of the units that reported on it."""
+    spans = units.select(_level(effects).alias("level"), "spans").select("level", F.inline("spans"))
+    ends = spans.select(F.stack(F.lit(2), "opens", "level", "closes", -F.col("level")).alias("position", "step"))
+    steps = dict(ends.groupBy("position").sum("step").collect())
+    return np.cumsum([steps.get(position, 0.0) for position in range(len(effects))])

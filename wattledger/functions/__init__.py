@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+Building an expression takes one call into the JVM per node. Large ones without parameters are therefore cached
+wherever they are defined in this package; a column is immutable and belongs to no table.
+"""

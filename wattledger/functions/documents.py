@@ -1,6 +1,6 @@
 """Strict reading of JSON text.
 
-``from_json`` alone cannot judge a response: it accepts a list in place of an object and text after the end of
+``from_json`` alone cannot classify a response: it accepts a list in place of an object and text after the end of
 the value, takes ``null`` for an absent key, and loses a whole list over one odd entry. So ``parse_expected``
 trusts it only with documents that fit their schema, and ``parse_document`` reads any other as a variant, which
 is slower but keeps these differences.

@@ -10,6 +10,8 @@ FULL_OUTAGE_PERCENT = 100
 
 # Below this size a value's tenths fit a 64-bit integer.
 _TENTHS_LIMIT = 9e17
+# The largest double has 309 digits, which is 18 groups of 18.
+_GROUP_DIGITS = _GROUPS = 18
 
 
 def in_outage(percent: ColumnOrName = "percent_outage") -> Column:
@@ -54,5 +56,23 @@ def one_decimal(value: ColumnOrName) -> Column:
     scaled_fraction = F.floor((size - whole) * float(2**59))
     tenths = whole * 10 + F.shiftright(scaled_fraction * 10 + 2**58, 59)
     digits = (tenths.cast("decimal(19,0)") * F.lit("0.1").cast("decimal(1,1)")).cast("string")
-    unsigned = F.when(size < _TENTHS_LIMIT, digits).otherwise(F.format_string("%.1f", size))
+    unsigned = F.when(size < _TENTHS_LIMIT, digits).otherwise(F.concat(_huge_digits(size), F.lit(".0")))
     return F.concat(F.when(value < 0, "-").otherwise(""), unsigned)
+
+
+def _huge_digits(size: Column) -> Column:
+    """Every digit of a double beyond 64-bit integers, of which Spark would print only the first seventeen.
+
+    The value is scaled down to an integer and doubled back up in groups of digits.
+    """
+    base, doublings = 10**_GROUP_DIGITS, F.floor(F.log2(size)) - 55
+
+    def doubled(groups: Column, _: Column) -> Column:
+        carries = F.transform(F.slice(groups, 2, _GROUPS), lambda group: (group * 2 >= base).cast("long"))
+        return F.zip_with(groups, carries, lambda group, carry: group * 2 % base + F.coalesce(carry, F.lit(0)))
+
+    scaled_down = (size / F.pow(2.0, doublings)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1), scaled_down)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

@@ -26,10 +26,11 @@ def whole_pull_scans(feeds: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def scanned_pages(scans: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The judged answers to the pages that the scans ask for. Other bodies are neither shuffled nor parsed."""
+    """The classified answers to the pages that the scans ask for. Other bodies are neither shuffled nor parsed."""
     bounds = scans.select(*PULL_KEY, "page_size", "start_offset", "total", "cutoff")
     asked = lookup_join(responses.page_attempts(attempts), bounds, PULL_KEY, ["page_offset"])
-    return responses.judge(responses.answers(asked.where(responses.is_on_grid())))
+    asked = asked.where(responses.is_on_grid()).select(*attempts.columns, "cutoff")
+    return responses.classify(responses.answers(asked))
 
 
 def page_answers(scans: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Models learned from the readings. Each is fitted before a split date and judged after it, beside a baseline."""
+"""Models learned from the readings. Each is fitted before a split date and scored after it, beside a baseline."""

@@ -1,5 +1,7 @@
 """From raw text to model columns."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,16 @@ from wattledger.schemas import MEASURES, RAW_FIELDS, require_columns
 
 def normalize(rows: DataFrame) -> DataFrame:
     """Add the eight trimmed and typed model columns. No row is dropped; text that does not parse gives null."""
-    require_columns(rows, RAW_FIELDS, "The raw table")
-    typed = computed_once(
-        period_date=strict_date("period"),
-        capacity_mw=strict_double("capacity"),
-        outage_mw=strict_double("outage"),
-        percent_outage=strict_double("percentoutage"),
-    )
-    return with_identity(rows.select("*", typed))
+    return with_identity(require_columns(rows, RAW_FIELDS, "The raw table").select("*", _typed_columns()))
 
 
 def with_identity(rows: DataFrame) -> DataFrame:
     """Add only the model's ids and name, for work that needs neither dates nor measures."""
-    trimmed = rows.withColumns(
-        {
-            "facility_id": clean_text("facility"),
-            "facility_name": clean_text("facilityname"),
-            "generator_code": clean_text("generator"),
-        }
-    )
+    trimmed = rows.withColumns(_trimmed_columns())
     return trimmed.withColumn("generator_id", composite_key("facility_id", "generator_code"))
 
 
+@cache
 def is_usable() -> Column:
     """Whether a normalized row is valid and has a date and three numbers."""
     typed = all_of(F.col(name).isNotNull() for name in ("period_date", *MEASURES))
@@ -50,3 +40,22 @@ def spelling_precedence() -> list[Column]:
     The winner is the last in storage order, so ``46`` beats `` 46`` whichever arrived later.
     """
     return [F.asc("period"), F.desc("facility"), F.desc("generator")]
+
+
+@cache
+def _typed_columns() -> Column:
+    return computed_once(
+        period_date=strict_date("period"),
+        capacity_mw=strict_double("capacity"),
+        outage_mw=strict_double("outage"),
+        percent_outage=strict_double("percentoutage"),
+    )
+
+
+@cache
+def _trimmed_columns() -> dict[str, Column]:
+    return {
+        "facility_id": clean_text("facility"),
+        "facility_name": clean_text("facilityname"),
+        "generator_code": clean_text("generator"),
+    }

@@ -100,7 +100,7 @@ _ENTRY_FIELDS = ", ".join(
 )
 
 RESPONSES = rf"""
-judged AS (
+classified AS (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS document,
         CASE WHEN status IS NULL THEN 'network' WHEN status IN (401, 403) THEN 'auth'
             WHEN status BETWEEN 500 AND 599 THEN 'server' WHEN status >= 400 THEN 'http_error'
@@ -115,7 +115,7 @@ judged AS (
             THEN coalesce(try_cast(json_extract_string(document, '$.response.total') AS BIGINT), 0) END AS total
     FROM feed_pages),
 answers AS (
-    SELECT * FROM judged WHERE attempt BETWEEN 0 AND 3
+    SELECT * FROM classified WHERE attempt BETWEEN 0 AND 3
     WINDOW request AS (PARTITION BY feed_id, pull_no, kind, page_offset)
     QUALIFY attempt = coalesce(
         min(attempt) FILTER (verdict NOT IN ('network', 'server')) OVER request, max(attempt) OVER request)),
@@ -124,5 +124,5 @@ page_answers AS (SELECT * EXCLUDE (total) FROM answers WHERE kind = 'page'),
 all_entries AS (
     SELECT * EXCLUDE (entry), {_ENTRY_FIELDS}, {VALID} AS valid
     FROM (SELECT feed_id, pull_no, page_offset, attempt, unnest(data) AS entry,
-        (generate_subscripts(data, 1) - 1)::INTEGER AS row_index FROM judged)),
+        (generate_subscripts(data, 1) - 1)::INTEGER AS row_index FROM classified)),
 entries AS (SELECT * FROM all_entries SEMI JOIN page_answers USING (feed_id, pull_no, page_offset, attempt))"""

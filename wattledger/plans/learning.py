@@ -11,7 +11,7 @@ from wattledger.sources.dataset import read_model, read_outages
 
 
 def next_day_outage_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each held-out reading, the probability of an outage as judged on the day before."""
+    """For each held-out reading, the probability of an outage as estimated on the day before."""
     return backtest_next_day(read_outages(spark, data_dir)).report().predictions()
 
 
@@ -43,5 +43,5 @@ def unit_profile_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-range readings that look like reporting errors, ranked for review, each with its reason."""
+    """The in-range readings that look like reporting errors, ranked for a closer look, each with its reason."""
     return score_suspects(read_outages(spark, data_dir))

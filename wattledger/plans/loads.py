@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.ingest import loads, progress
 from wattledger.ingest.pulls import RecordedPull
 from wattledger.ingest.scan import COMPLETE, INTERRUPTED
-from wattledger.refresh import refresh_feeds
+from wattledger.refresh import LOAD_COUNTERS, TABLE_SIZES, refresh_feeds
 from wattledger.schemas import RAW_COLUMNS, RAW_KEY
 from wattledger.sources.dataset import read_raw, read_table
 from wattledger.sources.warehouse import Warehouse
@@ -14,8 +14,8 @@ from wattledger.sources.warehouse import Warehouse
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feed, run the load that it needs on pull 1, rebuild its model, and report both."""
-    warehouse = _stored_warehouse(spark, data_dir)
-    return refresh_feeds(warehouse, _feeds(spark, data_dir), _pull(spark, data_dir)).drop("error")
+    report = refresh_feeds(_stored_warehouse(spark, data_dir), _feeds(spark, data_dir), _pull(spark, data_dir))
+    return report.select("feed_id", "run_status", "load_mode", "total_rows_valid", "total_rows_invalid", *TABLE_SIZES)
 
 
 def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +62,8 @@ def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feed's planned load of pull 1 would end, with its row and page counters. Stores nothing."""
-    return loads.extract(_plan(spark, data_dir), _pull(spark, data_dir)).summary.select(
-        "feed_id",
-        "load_mode",
-        "outcome",
-        "total_rows_reported",
-        "total_rows_valid",
-        "total_rows_invalid",
-        "pages_processed",
-        "pages_failed",
-    )
+    summary = loads.extract(_plan(spark, data_dir), _pull(spark, data_dir)).summary
+    return summary.select("feed_id", "load_mode", "outcome", *LOAD_COUNTERS)
 
 
 def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every recorded attempt, with the rows of a good page or the total of a good count."""
-    judged = responses.judge(_attempts(spark, data_dir))
+    classified = responses.classify(_attempts(spark, data_dir))
     row_count, total = F.array_size("entries").cast("long").alias("row_count"), F.col("total").alias("reported_total")
-    return judged.select(*ATTEMPT_KEY, "verdict", row_count, total).distinct()
+    return classified.select(*ATTEMPT_KEY, "verdict", row_count, total).distinct()
 
 
 def page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every page with a good answer, as text rows with their place in the pull."""
-    pages = responses.judge(responses.answers(responses.page_attempts(_attempts(spark, data_dir))))
+    pages = responses.classify(responses.answers(responses.page_attempts(_attempts(spark, data_dir))))
     return responses.page_entries(pages, *PAGE_KEY)
 
 

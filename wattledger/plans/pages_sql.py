@@ -26,7 +26,7 @@ FROM {_GRID} LEFT JOIN page_answers USING (feed_id, pull_no, page_offset)"""
 PAGE_STATUS = f"""
 WITH {RESPONSES}
 SELECT feed_id, pull_no, kind, page_offset, attempt, verdict, len(data) AS row_count, total AS reported_total
-FROM judged"""
+FROM classified"""
 
 PAGE_ERRORS = f"""
 WITH {RESPONSES},
@@ -35,7 +35,7 @@ failures AS (
         WHEN json_type(document, '$.error') = 'VARCHAR' THEN json_extract_string(document, '$.error')
         WHEN json_type(document, '$.message') = 'VARCHAR' THEN json_extract_string(document, '$.message')
         WHEN {present("body")} THEN {trimmed("body")} END, 'without additional details') AS message
-    FROM judged WHERE status IS NULL OR status >= 400)
+    FROM classified WHERE status IS NULL OR status >= 400)
 SELECT feed_id, pull_no, kind, page_offset, attempt, status, {_redacted("message")} AS detail FROM failures"""
 
 PAGE_ROWS = f"""

@@ -13,6 +13,11 @@ from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
 REFRESH_LOG = "refreshes"
 SUCCESS = "success"
 
+LOAD_COUNTERS = ("total_rows_reported", "total_rows_valid", "total_rows_invalid", "pages_processed", "pages_failed")
+PROGRESS_COLUMNS = ("full_extract_completed", "next_offset", "last_successful_period")
+TABLE_SIZES = ("raw_rows", "facilities_rows", "generators_rows", "outages_rows")
+REPORT_COLUMNS = ("feed_id", "run_status", "error", "load_mode", *LOAD_COUNTERS, *PROGRESS_COLUMNS, *TABLE_SIZES)
+
 
 def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull) -> DataFrame:
     """Refresh ``feeds`` from ``pull``; log and return one row per feed with its ``run_status`` and any ``error``.
@@ -29,14 +34,14 @@ def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull) -> DataFra
     builds = with_reading_counts(verdicts.drop("raw_rows"), warehouse.outages.read())
 
     stored = raw.groupBy("feed_id").agg(F.count("*").alias("raw_rows"))
-    return warehouse.log(REFRESH_LOG).write(run_id, _report(feeds, loads, builds, stored))
-
-
-def _report(feeds: DataFrame, loads: DataFrame, builds: DataFrame, stored: DataFrame) -> DataFrame:
     runs = feeds.select("feed_id", "requested_mode")
-    for part in (loads, builds, stored):
+    for part in (loads, warehouse.progress.read(), stored, builds):
         runs = runs.join(part, "feed_id", "left")
+    report = _with_status(runs).fillna({"raw_rows": 0}).select(*REPORT_COLUMNS)
+    return warehouse.log(REFRESH_LOG).write(run_id, report)
 
+
+def _with_status(runs: DataFrame) -> DataFrame:
     rejected, load_failed = F.col("outcome").isNull(), F.col("outcome") != COMPLETE
     model_failed = ~F.col("verdict").eqNullSafe(PASSED)
     status = F.when(rejected, "rejected").when(load_failed, "load_failed").when(model_failed, "model_failed")
@@ -45,15 +50,4 @@ def _report(feeds: DataFrame, loads: DataFrame, builds: DataFrame, stored: DataF
         .when(load_failed, F.col("error"))
         .when(model_failed, F.coalesce("verdict", F.lit("there are no raw rows")))
     )
-    return runs.select(
-        "feed_id",
-        status.otherwise(SUCCESS).alias("run_status"),
-        "load_mode",
-        "total_rows_valid",
-        "total_rows_invalid",
-        F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
-        "facilities_rows",
-        "generators_rows",
-        "outages_rows",
-        error.alias("error"),
-    )
+    return runs.withColumns({"run_status": status.otherwise(SUCCESS), "error": error})

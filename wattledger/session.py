@@ -11,10 +11,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One refresh alone generates more classes than the default of 100, which would all be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column operation costs several JVM round trips each.
+    # Recording the Python call site of every column operation costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # Streaming state grows with the number of units, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Batch jobs want throughput rather than short pauses.
@@ -28,7 +35,9 @@ LOCAL_SETTINGS = {
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` threads, or wherever spark-submit points."""
     builder = SparkSession.builder.appName("wattledger").config(map=SETTINGS)
-    if local_cores is not None:
+    if local_cores is None:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    else:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", str(local_cores))
     return builder.config(map=dict(settings or {})).getOrCreate()

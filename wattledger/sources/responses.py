@@ -4,6 +4,8 @@ An attempt has the columns of ``ATTEMPT_SCHEMA``. A request of kind ``count`` as
 of kind ``page`` for its rows; both are answered with ``{"response": {"total": n, "data": [row, ...]}}``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,47 +65,19 @@ def answers(attempts: DataFrame) -> DataFrame:
     return keep_first(attempts.where(is_within_retry_limit()), REQUEST_KEY, [is_retryable(), preference])
 
 
-def judge(attempts: DataFrame) -> DataFrame:
+def classify(attempts: DataFrame) -> DataFrame:
     """Add each attempt's ``verdict``, the ``entries`` of a good page and the ``total`` of a good count.
 
     Entries are read with a declared schema that keeps every field as text; an entry that is no object is null.
     An ordinary page is parsed once. Only counts and unusual pages get the closer look that names a fault.
     """
-    is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
-    ordinary_page = documents.parse_expected("_text", f"response STRUCT<data {ENTRIES_DDL}>")
-    steps = {
-        "_text": F.when(is_delivered(), documents.keep_spelling("body", ["total", *SOURCE_FIELDS])),
-        "_ordinary": F.when(is_page, ordinary_page.response.data),
-        "_document": F.when(F.col("_ordinary").isNull(), documents.parse_document("_text")),
-    }
     parsed = attempts
-    for name, value in steps.items():
-        parsed = parsed.select("*", computed_once(**{name: value}))
-
-    entries = F.coalesce("_ordinary", documents.member("_document", ".response.data", ENTRIES_DDL))
-    total_text = documents.member("_document", ".response.total", "string")
-    total = F.when(total_text.rlike(TOTAL_PATTERN), total_text.cast("long"))
-    verdict = (
-        F.when(F.col("_ordinary").isNotNull(), GOOD)
-        .when(F.col("status").isNull(), "network")
-        .when(is_denied(), DENIED)
-        .when(is_retryable(), "server")
-        .when(~is_delivered(), "http_error")
-        .when(~documents.is_complete("_document", "_text"), "bad_json")
-        .when(~documents.is_object("_document"), "not_object")
-        .when(~documents.is_object("_document", ".response"), "no_response")
-        .when(is_page & entries.isNull() & documents.has_member("_document", ".response.data"), "bad_data")
-        .when(is_count & total.isNull() & documents.has_member("_document", ".response.total"), "bad_total")
-        .otherwise(GOOD)
-    )
-    return parsed.withColumn("verdict", verdict).select(
-        *attempts.columns,
-        "verdict",
-        F.when(is_good() & is_page, F.coalesce(entries, F.array().cast(ENTRIES_DDL))).alias("entries"),
-        F.when(is_good() & is_count, F.coalesce(total, F.lit(0))).alias("total"),
-    )
+    for step in _classifying_steps():
+        parsed = parsed.select("*", *step)
+    return parsed.select(*attempts.columns, "verdict", "entries", "total")
 
 
+@cache
 def error_detail() -> Column:
     """The most telling text of a failed attempt, with API keys masked so that it is safe to store."""
     document = documents.parse_document("body")
@@ -115,15 +89,16 @@ def error_detail() -> Column:
     return redact_keys(F.coalesce(detail, F.lit(NO_DETAIL)))
 
 
+@cache
 def failure() -> Column:
-    """Why a judged attempt is not good, as a line for a report; null if it is good."""
+    """Why a classified attempt is not good, as a line for a report; null if it is good."""
     detail = F.when(~is_delivered(), error_detail())
     return F.when(~is_good(), F.concat_ws(": ", "verdict", F.col("status").cast("string"), detail))
 
 
 def count_answers(attempts: DataFrame) -> DataFrame:
-    """The judged answer to each pull's count request."""
-    return judge(answers(attempts.where((F.col("kind") == "count") & (F.col("page_offset") == 0))))
+    """The classified answer to each pull's count request."""
+    return classify(answers(attempts.where((F.col("kind") == "count") & (F.col("page_offset") == 0))))
 
 
 def pull_totals(attempts: DataFrame) -> DataFrame:
@@ -136,7 +111,7 @@ def page_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def page_entries(pages: DataFrame, *carried: Column | str, keep_empty: bool = False) -> DataFrame:
-    """One row per entry of judged pages: the ``carried`` columns, ``row_index``, ``row_seq`` and the fields.
+    """One row per entry of classified pages: the ``carried`` columns, ``row_index``, ``row_seq`` and the fields.
 
     ``carried`` must include ``page_offset``. With ``keep_empty``, a failed or empty page leaves one row whose
     ``row_index`` is null.
@@ -171,6 +146,39 @@ def page_grid(scans: DataFrame) -> DataFrame:
     block_size = page_size * PAGES_PER_BLOCK
     blocks = scans.withColumn("_block", steps(F.col("start_offset"), total, block_size))
     blocks = blocks.repartition(*PULL_KEY, "_block")
-    return blocks.withColumn("page_offset", steps(block, F.least(block + block_size, total), page_size)).drop(
-        "_block"
+    return blocks.withColumn("page_offset", steps(block, F.least(block + block_size, total), page_size)).drop("_block")
+
+
+@cache
+def _classifying_steps() -> list[list[Column]]:
+    """The columns that ``classify`` adds, in groups of which each builds on those before."""
+    is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
+    text = documents.keep_spelling("body", ["total", *SOURCE_FIELDS])
+    ordinary_page = documents.parse_expected("_text", f"response STRUCT<data {ENTRIES_DDL}>")
+
+    entries = F.coalesce("_ordinary", documents.member("_document", ".response.data", ENTRIES_DDL))
+    total_text = documents.member("_document", ".response.total", "string")
+    total = F.when(total_text.rlike(TOTAL_PATTERN), total_text.cast("long"))
+    verdict = (
+        F.when(F.col("_ordinary").isNotNull(), GOOD)
+        .when(F.col("status").isNull(), "network")
+        .when(is_denied(), DENIED)
+        .when(is_retryable(), "server")
+        .when(~is_delivered(), "http_error")
+        .when(~documents.is_complete("_document", "_text"), "bad_json")
+        .when(~documents.is_object("_document"), "not_object")
+        .when(~documents.is_object("_document", ".response"), "no_response")
+        .when(is_page & entries.isNull() & documents.has_member("_document", ".response.data"), "bad_data")
+        .when(is_count & total.isNull() & documents.has_member("_document", ".response.total"), "bad_total")
+        .otherwise(GOOD)
     )
+    return [
+        [computed_once(_text=F.when(is_delivered(), text))],
+        [computed_once(_ordinary=F.when(is_page, ordinary_page.response.data))],
+        [computed_once(_document=F.when(F.col("_ordinary").isNull(), documents.parse_document("_text")))],
+        [verdict.alias("verdict")],
+        [
+            F.when(is_good() & is_page, F.coalesce(entries, F.array().cast(ENTRIES_DDL))).alias("entries"),
+            F.when(is_good() & is_count, F.coalesce(total, F.lit(0))).alias("total"),
+        ],
+    ]

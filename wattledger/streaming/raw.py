@@ -53,7 +53,7 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
 def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
     """Store the valid rows of every good page attempt; bad pages and invalid rows are logged and stop nothing."""
     position = (*PAGE_KEY, "attempt")
-    pages = responses.judge(responses.page_attempts(attempts))
+    pages = responses.classify(responses.page_attempts(attempts))
     entries = responses.page_entries(pages, *position, responses.failure().alias("failure"), keep_empty=True)
 
     def apply(batch: DataFrame, run_id: str) -> None:
