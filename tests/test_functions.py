@@ -61,7 +61,7 @@ def test_one_decimal_rounds_the_exact_binary_value(spark):
     values = [step / 100 for step in range(-1500, 1500)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randint(-3, 17) for _ in range(3000)]
     values += [-0.0, 5e-324, -5e-324, 0.04999999999999999, 99.95, 999.95, 2.0**52 - 0.5, 1e18, 1e22]
-    values += [9e17, -1e23, 2.0**100, 2.0**100 - 2.0**47, 1e300, sys.float_info.max]
+    values += [2.0**63 - 1024, 2.0**63, -1e23, 2.0**100, 2.0**100 - 2.0**47, 1e300, sys.float_info.max]
 
     def exact(value: float) -> str:
         size = Decimal(abs(value)).quantize(Decimal("0.1"), ROUND_HALF_UP, Context(prec=400))

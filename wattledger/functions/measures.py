@@ -8,8 +8,7 @@ from wattledger.functions.columns import ColumnOrName, as_column
 HOURS_PER_DAY = 24
 FULL_OUTAGE_PERCENT = 100
 
-# Below this size a value's tenths fit a 64-bit integer.
-_TENTHS_LIMIT = 9e17
+_INTEGER_LIMIT = 2.0**63
 # The largest double has 309 digits, which is 18 groups of 18.
 _GROUP_DIGITS = _GROUPS = 18
 
@@ -54,10 +53,14 @@ def one_decimal(value: ColumnOrName) -> Column:
     size = F.abs(value)
     whole = F.floor(size)
     scaled_fraction = F.floor((size - whole) * float(2**59))
-    tenths = whole * 10 + F.shiftright(scaled_fraction * 10 + 2**58, 59)
-    digits = (tenths.cast("decimal(19,0)") * F.lit("0.1").cast("decimal(1,1)")).cast("string")
-    unsigned = F.when(size < _TENTHS_LIMIT, digits).otherwise(F.concat(_huge_digits(size), F.lit(".0")))
-    return F.concat(F.when(value < 0, "-").otherwise(""), unsigned)
+    tenths = F.shiftright(scaled_fraction * 10 + 2**58, 59)
+    sign = F.when(value < 0, "-").otherwise("")
+    units, decimal = (whole + (tenths == 10).cast("long")).cast("string"), (tenths % 10).cast("string")
+    return (
+        F.when(value == 0, "0.0")
+        .when(size < _INTEGER_LIMIT, F.concat(sign, units, F.lit("."), decimal))
+        .when(size < float("inf"), F.concat(sign, _huge_digits(size), F.lit(".0")))
+    )
 
 
 def _huge_digits(size: Column) -> Column:

@@ -60,11 +60,11 @@ def cluster_units(outages: DataFrame, clusters: int = 4) -> Clustering:
     exact means of the returned clusters.
     """
     profiles = stage(monthly_profiles(outages), "profiles")
-    seeds = _add_farthest(profiles, [], clusters)
+    seeds = _add_seeds(profiles, [], clusters)
     centres, _ = _means(profiles, seeds, seeds)
     for _ in range(MAX_PASSES):
         if len(centres) < len(seeds):
-            seeds = _add_farthest(profiles, centres, clusters)
+            seeds = _add_seeds(profiles, centres, clusters)
             centres, _ = _means(profiles, seeds, seeds)
             continue
         next_centres, moved_share = _means(profiles, centres, seeds)
@@ -95,15 +95,20 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(numbered)["no"]
 
 
-def _add_farthest(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
-    """Add the profile that lies farthest from all centres until there are ``wanted`` or no other profile is left."""
+def _add_seeds(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
+    """Add profiles as centres until there are ``wanted`` or no other profile is left.
+
+    As in k-means++, a profile's chance grows with its squared distance from the centres so far, so a large distant
+    group is likelier to get a centre than a lone outlier. The draw is a hash and so the same in every run.
+    """
     centres = list(centres)
     while len(centres) < wanted:
         gap = F.coalesce(F.array_min(_squared_distances(centres)), F.lit(1.0))
-        farthest = profiles.where(gap > 0).orderBy(gap.desc(), "profile").first()
-        if farthest is None:
+        uniform = (F.hash("generator_id", F.lit(len(centres))) + 2**31 + 0.5) / 2**32
+        drawn = profiles.where(gap > 0).withColumn("draw", -F.log(uniform) / gap).orderBy("draw", "profile").first()
+        if drawn is None:
             break
-        centres.append(farthest["profile"])
+        centres.append(drawn["profile"])
     return centres
 
 
