@@ -14,6 +14,7 @@ def spark():
         "spark.driver.memory": "4g",
         # The data is tiny, so the JVM's optimising compiler costs more time than it saves.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.sql.maxMetadataStringLength": "2000",
         # No result may depend on the time zone; this one is not even a whole number of hours from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

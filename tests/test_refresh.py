@@ -4,6 +4,7 @@ The endpoints, the API key and all readings are made up for the tests.
 """
 
 import json
+import re
 import uuid
 from collections import Counter
 from datetime import date
@@ -13,7 +14,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from tests.support import frame, plan_of, rows_of
-from wattledger import LivePull, PagedSource, build_model_with_quarantine, refresh_feeds
+from wattledger import LivePull, PagedSource, Partitioning, Warehouse, build_model_with_quarantine, refresh_feeds
 from wattledger.ingest.loads import REJECT_LOG, plan_next_loads, run_loads
 from wattledger.schemas import SOURCE_FIELDS
 
@@ -77,7 +78,8 @@ def saved(warehouse) -> list[tuple]:
     return rows_of(warehouse.progress.read().drop("last_run_at"))
 
 
-def test_feeds_succeed_fail_and_recover_independently(warehouse, sources):
+def test_feeds_succeed_fail_and_recover_independently(spark, tmp_path, sources):
+    warehouse = Warehouse.create(spark, tmp_path / "warehouse", Partitioning(by_day=True, feed_shards=2))
     feeds = sources.feeds(1, 2, 3, 4)
     rows = {1: [reading(20), reading(20, name=" "), *history(19)], 2: history(8), 3: history(20), 4: history(3)}
     report = refresh_feeds(warehouse, feeds, sources.pull(rows, {(2, 4): 503, (3, 2): 403}))
@@ -114,8 +116,8 @@ def test_feeds_succeed_fail_and_recover_independently(warehouse, sources):
     view = warehouse.model().generator_view()
     assert rows_of(view.groupBy("feed_id").count()) == [(1, 21), (2, 8), (3, 20), (4, 3)]
     assert rows_of(view.where("outage_mw > 0"), "period_date", "outage_mw") == [(date(2025, 3, 20), 600)]
-    one_day = warehouse.model().of_feed(1).on_day(date(2025, 3, 20)).facility_view()
-    assert "= 202503)" in plan_of(warehouse.model().on_day(date(2025, 3, 20)).outages)
+    one_day = warehouse.model(feed_id=1).on_day(date(2025, 3, 20)).facility_view()
+    assert re.search(r"PartitionFilters: .*feed_shard#\d+ = .*month#\d+ = 202503.*day#\d+ = 20", plan_of(one_day))
     assert rows_of(one_day) == [(date(2025, 3, 20), "46", "Birch Point", 1200, 600, 50)]
 
     set_aside = build_model_with_quarantine(warehouse)

@@ -9,8 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, write_table
-from wattledger import Warehouse, build_model, files, read_model
-from wattledger.errors import MissingColumnsError, MissingTableError, ModelNotBuiltError, NoSharedFolderError
+from wattledger import Partitioning, Warehouse, build_model, files, read_model
+from wattledger.errors import (
+    MissingColumnsError,
+    MissingTableError,
+    ModelNotBuiltError,
+    NoSharedFolderError,
+    WattledgerError,
+)
 from wattledger.ingest.landed import merge_landed, rebuild_raw
 from wattledger.operators.staging import stage
 from wattledger.schemas import FACILITY_SCHEMA, RAW_FIELDS_DDL
@@ -32,7 +38,7 @@ def stored(warehouse, *extra) -> list[tuple]:
 
 
 def data_files(warehouse, month: int) -> list[Path]:
-    return sorted(Path(warehouse.raw.path, f"period_month={month}").glob("*.parquet"))
+    return sorted(Path(warehouse.raw.path, f"period_month={month}").rglob("*.parquet"))
 
 
 def test_an_upsert_creates_the_table_rewrites_only_its_months_and_can_be_repeated(spark, warehouse):
@@ -51,11 +57,29 @@ def test_replacing_a_feed_empties_the_months_that_only_it_had(spark, warehouse):
     others = [(2, "2025-01-31", "7", "2"), (2, "2025-02-01", "7", "2"), (2, "2025-03-01", "7", "2")]
     warehouse.raw.overwrite(landed(spark, *old, *others))
     march = data_files(warehouse, 202503)
-    warehouse.raw.replace_groups(frame(spark, "feed_id BIGINT", [(1,)]), landed(spark, (1, "2025-02-01", "46", "5")))
+    warehouse.raw.replace_feeds(frame(spark, "feed_id BIGINT", [(1,)]), landed(spark, (1, "2025-02-01", "46", "5")))
     assert stored(warehouse) == [(1, "2025-02-01", "46", "5"), *others]
     assert data_files(warehouse, 202503) == march
 
 
+def test_finer_partitions_spare_other_days_and_feeds(spark, tmp_path):
+    Warehouse.create(spark, tmp_path, Partitioning(by_day=True, feed_shards=64))
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.raw.overwrite(landed(spark, *((feed, f"2025-01-0{day}", "46", "0") for feed in (1, 2) for day in (1, 2))))
+    original = set(tmp_path.rglob("*.parquet"))
+
+    first_feed = frame(spark, "feed_id BIGINT", [(1,)])
+    assert rows_of(warehouse.raw.read_shards_of(first_feed), "feed_id") == [(1,), (1,)]
+    merge_landed(warehouse, landed(spark, (1, "2025-01-02", "46", "5")))
+    assert len(original) == 4 and sum(path.exists() for path in original) == 3
+    warehouse.raw.replace_feeds(first_feed, landed(spark, (1, "2025-01-03", "46", "7")))
+    assert sum(path.exists() for path in original) == 2
+    assert [row[:2] for row in stored(warehouse)] == [(1, "2025-01-03"), (2, "2025-01-01"), (2, "2025-01-02")]
+
+    with pytest.raises(WattledgerError, match="not empty"):
+        Warehouse.create(spark, tmp_path, Partitioning())
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.raw.overwrite(landed(spark, (1, "2025-01-31", "46", "1")))
     doomed = stage(landed(spark, (1, "2025-01-30", "46", "2")), "batch").withColumn("outage", F.raise_error("period"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, rows_of, run_sql
-from wattledger import Warehouse
+from wattledger import Partitioning, Warehouse
 from wattledger.cli import STREAMS
 from wattledger.plans import raw_sql, streams_sql
 from wattledger.sources.dataset import read_raw
@@ -61,6 +61,7 @@ def test_pieces_a_crash_and_restarts_do_not_change_the_result(spark, awkward_dir
         if table.layout is layout:
             raise RuntimeError("crash before the batch is committed")
 
+    Warehouse.create(spark, tmp_path / "warehouse", Partitioning(by_day=True, feed_shards=2))
     if job in ("upsert", "incremental"):
         opened().raw.overwrite(read_raw(spark, awkward_dir))
     land(landing, rows[:third])

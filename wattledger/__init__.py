@@ -7,6 +7,7 @@ from wattledger.refresh import refresh_feeds
 from wattledger.session import build_session
 from wattledger.sources.dataset import read_model
 from wattledger.sources.http import PagedSource
+from wattledger.sources.partitioning import Partitioning
 from wattledger.sources.warehouse import Warehouse
 from wattledger.views.pages import fetch_page, query_page
 from wattledger.views.requests import ViewRequest
@@ -15,6 +16,7 @@ __all__ = [
     "LivePull",
     "Model",
     "PagedSource",
+    "Partitioning",
     "RecordedPull",
     "ViewRequest",
     "Warehouse",

@@ -23,6 +23,7 @@ from wattledger.reporting import count_by
 from wattledger.session import build_session
 from wattledger.sources.dataset import read_model
 from wattledger.sources.http import PagedSource
+from wattledger.sources.partitioning import Partitioning
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming import boards, monitors
 from wattledger.streaming import raw as raw_streams
@@ -65,6 +66,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _init(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Start a large warehouse with finer partitions than months. A small one needs no such step."""
+    Warehouse.create(spark, arguments.warehouse, Partitioning(arguments.by_day, arguments.feed_shards))
+    return 0
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Load every feed and rebuild its model."""
     feeds = spark.read.schema(schemas.FEED_SCHEMA).parquet(arguments.feeds)
@@ -99,8 +106,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.dataset:
         tables = read_model(spark, arguments.dataset)
     else:
-        tables = Warehouse(spark, arguments.warehouse).model()
-        tables = tables if arguments.feed is None else tables.of_feed(arguments.feed)
+        tables = Warehouse(spark, arguments.warehouse).model(arguments.feed)
     print(json.dumps(fetch_page(tables, request), default=str, indent=2))
     return 0
 
@@ -142,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=run)
         return subparser
 
+    init = command("init", _init)
+    init.add_argument("--warehouse", required=True)
+    init.add_argument("--by-day", action="store_true")
+    init.add_argument("--feed-shards", type=int, default=Partitioning.feed_shards)
+
     refresh = command("refresh", _refresh)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--feeds", required=True, help="Parquet table of feeds")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from itertools import accumulate
@@ -28,15 +28,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark.sparkContext, folder)
-    if file_system.exists(location):
-        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths within ``folder`` that match a glob pattern, relative to it."""
+    file_system, location = _locate(spark.sparkContext, f"{folder}/{pattern}")
+    depth = len(pattern.split("/"))
+    for status in file_system.globStatus(location) or ():
+        yield "/".join(status.getPath().toString().split("/")[-depth:])
+
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark.sparkContext, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
-def any_child(spark: SparkSession, folder: str) -> str | None:
-    return next((f"{folder}/{name}" for name in child_names(spark, folder)), None)
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; it is an error if the file exists."""
+    file_system, location = _locate(spark.sparkContext, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def fit_within(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:

@@ -25,3 +25,7 @@ def time_slot(moment: ColumnOrName, seconds: int) -> Column:
 
 def utc_day(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(moment, SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(moment: ColumnOrName) -> Column:
+    return F.timestamp_seconds(time_slot(moment, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

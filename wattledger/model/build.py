@@ -51,10 +51,10 @@ def write_model(warehouse: Warehouse, feeds: DataFrame, model: Model) -> None:
     """Replace the stored model of ``feeds``. Dimensions go first, so no new reading is ever without its unit."""
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.facilities.replace_groups(feeds, model.facilities),
-        lambda: warehouse.generators.replace_groups(feeds, model.generators),
+        lambda: warehouse.facilities.replace_feeds(feeds, model.facilities),
+        lambda: warehouse.generators.replace_feeds(feeds, model.generators),
     )
-    warehouse.outages.replace_groups(feeds, model.outages)
+    warehouse.outages.replace_feeds(feeds, model.outages)
 
 
 def preview_build(raw: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def build_model_with_quarantine(
 
 
 def merge_into_archive(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Upsert raw rows into the archive of readings, rewriting only their months; log and return the counts.
+    """Upsert raw rows into the archive of readings, rewriting only their partitions; log and return the counts.
 
     The archive has no feeds, so where several report the same reading the greatest feed id wins. Rows that are
     not usable are skipped and counted per feed.

@@ -1,17 +1,14 @@
 """The three model tables and the two views over them."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wattledger.functions.dates import month_code
 from wattledger.functions.measures import outage_totals
 from wattledger.operators.joins import broadcast_if_small, lookup_join
 from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_VIEW_COLUMNS
-
-MONTH_PARTITION = "period_month"
+from wattledger.sources.partitioning import rows_on_day
 
 
 @dataclass(frozen=True)
@@ -27,16 +24,8 @@ class Model:
     scope: tuple[str, ...] = ()
 
     def on_day(self, day: datetime.date) -> "Model":
-        """The model with one day's readings. Spark does not infer the month partition from a date filter."""
-        outages = self.outages.where(F.col("period_date") == day)
-        if MONTH_PARTITION in outages.columns:
-            outages = outages.where(F.col(MONTH_PARTITION) == month_code(F.lit(day)))
-        return Model(self.facilities, self.generators, outages, self.scope)
-
-    def of_feed(self, feed_id: int) -> "Model":
-        """One feed's model out of a warehouse's."""
-        tables = (self.facilities, self.generators, self.outages)
-        return Model(*(table.where(F.col("feed_id") == feed_id).drop("feed_id") for table in tables))
+        """The model with only one day's readings."""
+        return replace(self, outages=rows_on_day(self.outages, day))
 
     def units(self) -> DataFrame:
         """Every unit whose facility is known, with the facility's name."""

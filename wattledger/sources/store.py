@@ -1,11 +1,11 @@
-"""Stored tables: keyed tables that are updated in place, and logs and journals that grow by run.
+"""Stored tables: keyed tables that are updated in place, and journals and logs that grow by run.
 
 All are plain partitioned Parquet that any engine can read. Each assumes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,99 +17,129 @@ from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import keep_last, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
 from wattledger.schemas import require_columns
+from wattledger.sources.partitioning import SHARD, Partitioning
 
+# A partition is named by its folder within the table, such as "period_month=202501/feed_shard=0".
+Partitions = Collection[str]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer column with few values that follows from a row's key, so a key never changes partition."""
-
-    column: str
-    value: Callable[[], Column]
-
-
 @dataclass(frozen=True)
 class Layout:
-    """How a keyed table is stored. Rows written to it need all of ``columns`` but no ``optional`` column."""
+    """What a table holds. Rows written to it need all of ``columns`` but no ``optional`` column.
+
+    ``day`` gives the date under which a row is filed. It must follow from the key, so that a key never changes
+    partition. A table without one has no history and is small enough to be rewritten whole.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...]
-    partitioning: Partitioning
+    day: Callable[[], Column] | None = None
     optional: str = ""
     file_order: Callable[[], Sequence[Column | str]] | None = None
     keeps_extra_columns: bool = False
 
 
-class KeyedTable:
-    """A table with one row per key, of which a write replaces only the partitions that it touches.
-
-    Writes use dynamic partition overwrite: new files go to a staging folder and are swapped in when the
-    whole job has succeeded. So a write may read the table it replaces, and lost executors or a failed job
-    leave the old rows in place. Rows given to a write are read twice and must not change in between.
-    """
+class PartitionedTable:
+    """A folder of Parquet files, partitioned by date and feed as far as its layout has them."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, partitioning: Partitioning) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._partition = layout.partitioning.column
-        self._schema: StructType | None = None
+        self.partitioning = partitioning
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def scan(self) -> DataFrame:
-        """All rows with their partition column; no rows if the table has not been created."""
-        schema = StructType([*self.schema, StructField(self._partition, IntegerType())])
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given partitions, by default of all."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition).isin(*partitions))
-        return rows.drop(self._partition)
-
-    @property
+    @cached_property
     def schema(self) -> StructType:
-        if self._schema is None:
-            stored = self.layout.keeps_extra_columns and self._stored_partitions()
-            self._schema = self._schema_with(self.spark.read.parquet(self.path).schema if stored else ())
-        return self._schema
+        has_files = self.layout.keeps_extra_columns and self._stored_partitions()
+        return self._schema_with(self.spark.read.parquet(self.path).schema if has_files else ())
+
+    def scan(self) -> DataFrame:
+        """All rows with their partition columns; no rows if the table has not been created."""
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._partition_columns)])
+        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """All rows, or those of some partitions without even listing the others."""
+        folders = [self.path] if partitions is None else [f"{self.path}/{partition}" for partition in partitions]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def read_shards_of(self, feeds: DataFrame) -> DataFrame:
+        """The rows of the shards that hold ``feeds``, so that work on a few feeds does not scan them all."""
+        if self.partitioning.feed_shards == 1:
+            return self.read()
+        shards = [shard for (shard,) in feeds.select(self._partition_columns[SHARD]).distinct().collect()]
+        return self.scan().where(F.col(SHARD).isin(shards)).drop(*self._partition_columns)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which ``rows`` belong. For a table without dates that is all, and costs no job."""
+        if self.layout.day is None:
+            return {f"{SHARD}={shard}" for shard in range(self.partitioning.feed_shards)}
+        found = rows.select(*self._partition_columns.values()).distinct().collect()
+        return {"/".join(f"{name}={value}" for name, value in zip(self._partition_columns, row)) for row in found}
+
+    @cached_property
+    def _partition_columns(self) -> dict[str, Column]:
+        dates = self.partitioning.date_columns(self.layout.day()) if self.layout.day else {}
+        return dates | ({SHARD: self.partitioning.shard_of(F.col("feed_id"))} if "feed_id" in self.layout.key else {})
+
+    def _stored_partitions(self) -> set[str]:
+        return set(files.matching(self.spark, self.path, "/".join(f"{name}=*" for name in self._partition_columns)))
+
+    def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
+        declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))
+        known = {*declared.names, *self._partition_columns}
+        extras = [StructField(field.name, field.dataType) for field in other_fields if field.name.lower() not in known]
+        return StructType([*declared, *extras])
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns; optional ones that they lack are null."""
+        required = StructType.fromDDL(self.layout.columns).names
+        return require_columns(rows, required, f"A write to {self.layout.name}").to(self.schema)
+
+    def _write(self, rows: DataFrame, *partition_columns: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_columns).parquet(self.path)
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one row per key, of which a write replaces only the partitions that it touches.
+
+    Writes use dynamic partition overwrite: new files go to a staging folder and are swapped in when the whole job has
+    succeeded. So a write may read the table it replaces, and lost executors or a failed job leave the old rows in
+    place. Rows given to a write may be read twice and must not change in between.
+    """
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique per key, the whole table."""
-        self._schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
+        self.schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
         self.overwrite_partitions(rows, self._stored_partitions())
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in.
 
         Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks.
         """
-        folders = [f"{self.path}/{self._partition}={partition}" for partition in partitions]
-        old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
+        folders = (f"{self.path}/{partition}" for partition in partitions)
+        old_files = {folder: next(files.matching(self.spark, folder, "*.parquet"), None) for folder in folders}
+
         file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
-        (
-            self._conform(rows)
-            .withColumn(self._partition, self.layout.partitioning.value())
-            .hint("rebalance", self._partition)
-            .sortWithinPartitions(self._partition, *file_order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._partition)
-            .parquet(self.path)
-        )
+        filed = self._conform(rows).withColumns(self._partition_columns).hint("rebalance", *self._partition_columns)
+        self._write(filed.sortWithinPartitions(*self._partition_columns, *file_order), *self._partition_columns)
+
         # A dynamic overwrite passes over a partition for which there are no rows.
         for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
+            if old_file and files.exists(self.spark, f"{folder}/{old_file}"):
                 no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
 
-    def merge(self, batch: DataFrame, combine: Combine, partitions: Collection[int] | None = None) -> None:
+    def merge(self, batch: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
         """Rewrite the partitions that ``batch`` falls in as ``combine(stored, batch)``.
 
         A caller that can name ``partitions`` that include all of these saves a pass over the batch.
@@ -118,59 +148,43 @@ class KeyedTable:
         if partitions:
             self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)))
 
-    def upsert(
-        self, batch: DataFrame, order: Sequence[str] = (), partitions: Collection[int] | None = None
-    ) -> None:
+    def upsert(self, batch: DataFrame, order: Sequence[str] = (), partitions: Partitions | None = None) -> None:
         """Replace or add each key of ``batch`` with its last row by ``order``. Safe to repeat."""
         self.merge(batch, partial(upsert_rows, key=self.layout.key, order=order), partitions)
 
-    def keep_newest(
-        self, batch: DataFrame, order: Sequence[str], partitions: Collection[int] | None = None
-    ) -> None:
+    def keep_newest(self, batch: DataFrame, order: Sequence[str], partitions: Partitions | None = None) -> None:
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
         self.merge(batch, lambda stored, new: keep_last(stored.union(new), self.layout.key, order), partitions)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
-        """Drop the stored rows that match a row of ``groups``, such as some feeds, and store ``rows``.
+    def replace_feeds(self, feeds: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
+        """Drop all stored rows of ``feeds`` and store ``rows``, in one write.
 
-        ``rows`` must be unique per key and belong to those groups, unless ``upsert_order`` is given: then
-        they are upserted in that order and may revise other groups in the same write.
+        ``rows`` must be unique per key and belong to those feeds, unless ``upsert_order`` is given: then they are
+        upserted in that order and may also revise other feeds.
         """
-        touched, kept = self._stored_partitions(), self.read([])
+        match = partial(lookup_join, lookup=feeds.select("feed_id"), on=["feed_id"], spread_by=self.layout.key)
+        touched = self._stored_partitions()
         if touched:
-            matching = partial(lookup_join, lookup=groups, on=groups.columns, spread_by=self.layout.key)
-            losing = self.partitions_of(matching(self.read(), how="left_semi"))
-            if losing != touched:
-                touched &= losing | self.partitions_of(rows)
-            kept = matching(self.read(touched), how="left_anti")
-        new = self._conform(rows)
+            losing = self.partitions_of(match(self.read_shards_of(feeds), how="left_semi"))
+            if touched - losing:
+                touched = losing | self.partitions_of(rows)
+
+        kept, new = match(self.read(touched), how="left_anti"), self._conform(rows)
         merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.unionByName(new)
         self.overwrite_partitions(merged, touched)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions in which ``rows`` belong."""
-        return {row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()} - {None}
-
-    def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
-        declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))
-        known = {*declared.names, self._partition}
-        extras = [StructField(field.name, field.dataType) for field in other_fields if field.name.lower() not in known]
-        return StructType([*declared, *extras])
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns; optional ones that they lack are null."""
-        required = StructType.fromDDL(self.layout.columns).names
-        return require_columns(rows, required, f"A write to {self.layout.name}").to(self.schema)
+class Journal(PartitionedTable):
+    """A table to which every run adds rows without reading or rewriting those of earlier runs."""
 
-    def _stored_partitions(self) -> set[int]:
-        return set(map(int, _partition_values(self.spark, self.path, self._partition)))
+    def append(self, run_id: str, rows: DataFrame) -> None:
+        """Add one run's rows. Repeating the run replaces them."""
+        columns = self._partition_columns | {"run_id": F.lit(run_id)}
+        self._write(self._conform(rows).withColumns(columns), *columns)
 
 
 class RunLog:
-    """Rows filed under the run that produced them. Repeating a run replaces its rows and never doubles them.
-
-    Run ids sort in the order in which the runs started.
-    """
+    """Rows filed under the run that produced them. Repeating a run replaces its rows and never doubles them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -180,36 +194,8 @@ class RunLog:
         """Store one run's rows and return a scan of them."""
         return write_and_read(rows, f"{self.path}/run_id={run_id}", mode="overwrite")
 
-    def run_ids(self) -> list[str]:
-        return sorted(_partition_values(self.spark, self.path, "run_id"))
-
-    def read(self, run_ids: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given runs, by default of all, with their ``run_id``."""
-        run_ids = self.run_ids() if run_ids is None else run_ids
-        if not run_ids:
+    def read(self) -> DataFrame:
+        """The rows of all runs with their ``run_id``, which sorts in the order in which a job's runs started."""
+        if not files.exists(self.spark, self.path):
             raise MissingTableError(f"No run has written to {self.path}")
-        folders = (f"{self.path}/run_id={run_id}" for run_id in run_ids)
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
-
-class Journal:
-    """A log that is filed by a partition column first, so reading recent rows never lists the whole history."""
-
-    def __init__(self, spark: SparkSession, path: str, partition: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._partition = partition
-
-    def append(self, run_id: str, rows: DataFrame) -> None:
-        """Add one run's rows. Repeating the run replaces them."""
-        writer = rows.withColumn("run_id", F.lit(run_id)).write.partitionBy(self._partition, "run_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def read(self, partitions: Collection[int]) -> DataFrame:
-        folders = (f"{self.path}/{self._partition}={partition}" for partition in partitions)
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
-
-
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    names = (name.partition("=") for name in files.child_names(spark, path))
-    return [value for name, _, value in names if name == column]
+        return self.spark.read.parquet(self.path)

@@ -1,35 +1,27 @@
 """The warehouse: one folder with the raw table, load progress, the model and the logs of all feeds."""
 
+import json
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.errors import ModelNotBuiltError
-from wattledger.files import scratch_path
+from wattledger import files
+from wattledger.errors import ModelNotBuiltError, WattledgerError
 from wattledger.functions.casts import strict_date
-from wattledger.functions.dates import month_code
-from wattledger.model.tables import MONTH_PARTITION, Model
+from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import LAST_CHANGE
-from wattledger.schemas import (
-    FACILITY_SCHEMA,
-    GENERATOR_SCHEMA,
-    OUTAGE_SCHEMA,
-    RAW_FIELDS_DDL,
-    RAW_KEY,
-    READING_KEY,
-)
-from wattledger.sources.store import KeyedTable, Layout, Partitioning, RunLog
+from wattledger.schemas import FACILITY_SCHEMA, GENERATOR_SCHEMA, OUTAGE_SCHEMA, RAW_FIELDS_DDL, RAW_KEY, READING_KEY
+from wattledger.sources.partitioning import SHARD, Partitioning
+from wattledger.sources.store import Journal, KeyedTable, Layout, RunLog
 
-FEED_SHARDS = range(4)
-UNDATED_MONTH = 0
+PARTITIONING_FILE = "partitioning.json"
 
-BY_MONTH = Partitioning(MONTH_PARTITION, lambda: month_code("period_date"))
-BY_PERIOD_MONTH = Partitioning(
-    MONTH_PARTITION, lambda: F.coalesce(month_code(strict_date("period")), F.lit(UNDATED_MONTH))
-)
-BY_FEED = Partitioning("feed_shard", lambda: F.pmod("feed_id", F.lit(len(FEED_SHARDS))).cast("int"))
+
+def reading_date() -> Column:
+    return F.col("period_date")
 
 
 def storage_order() -> list[Column | str]:
@@ -41,7 +33,7 @@ RAW = Layout(
     "raw_readings",
     f"feed_id BIGINT, {RAW_FIELDS_DDL}",
     RAW_KEY,
-    BY_PERIOD_MONTH,
+    day=lambda: strict_date("period"),
     optional=f"pull_no INT, page_offset BIGINT, attempt INT, row_seq BIGINT, {LAST_CHANGE} STRING",
     file_order=lambda: ["feed_id", *storage_order()],
     keeps_extra_columns=True,
@@ -51,18 +43,16 @@ PROGRESS = Layout(
     "feed_id BIGINT, full_extract_completed BOOLEAN, next_offset BIGINT, last_successful_period STRING, "
     "unread_since STRING, last_run_at TIMESTAMP",
     ("feed_id",),
-    BY_FEED,
 )
-FACILITIES = Layout("facilities", f"feed_id BIGINT, {FACILITY_SCHEMA}", ("feed_id", "facility_id"), BY_FEED)
+FACILITIES = Layout("facilities", f"feed_id BIGINT, {FACILITY_SCHEMA}", ("feed_id", "facility_id"))
 GENERATORS = Layout(
     "generators",
     f"feed_id BIGINT, {GENERATOR_SCHEMA}",
     ("feed_id", "generator_id"),
-    BY_FEED,
     file_order=lambda: ["feed_id", "facility_id", "generator_code"],
 )
-OUTAGES = Layout("outages", f"feed_id BIGINT, {OUTAGE_SCHEMA}", ("feed_id", *READING_KEY), BY_MONTH)
-ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, BY_MONTH, optional=f"{LAST_CHANGE} STRING")
+OUTAGES = Layout("outages", f"feed_id BIGINT, {OUTAGE_SCHEMA}", ("feed_id", *READING_KEY), day=reading_date)
+ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, day=reading_date, optional=f"{LAST_CHANGE} STRING")
 
 
 class Warehouse:
@@ -71,6 +61,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        settings = f"{self.root}/{PARTITIONING_FILE}"
+        chosen = json.loads(files.read_text(spark, settings)) if files.exists(spark, settings) else {}
+        self.partitioning = Partitioning(**chosen)
+
         self.raw = self.table(RAW)
         self.progress = self.table(PROGRESS)
         self.facilities = self.table(FACILITIES)
@@ -78,13 +72,24 @@ class Warehouse:
         self.outages = self.table(OUTAGES)
         self.archive = self.table(ARCHIVE)
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, partitioning: Partitioning) -> "Warehouse":
+        """Start a warehouse with other than the default partitioning, which every later run then follows."""
+        if any(files.matching(spark, root, "*")):
+            raise WattledgerError(f"{root} is not empty, and stored tables cannot change their partitioning")
+        files.write_new_text(spark, f"{root}/{PARTITIONING_FILE}", json.dumps(asdict(partitioning)))
+        return cls(spark, root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch folder, for trial runs that must not change their inputs."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, files.scratch_path(spark, "warehouse"))
 
     def table(self, layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{layout.name}", layout)
+        return KeyedTable(self.spark, f"{self.root}/{layout.name}", layout, self.partitioning)
+
+    def journal(self, layout: Layout) -> Journal:
+        return Journal(self.spark, f"{self.root}/{layout.name}", layout, self.partitioning)
 
     def log(self, name: str) -> RunLog:
         return RunLog(self.spark, f"{self.root}/logs/{name}")
@@ -92,13 +97,16 @@ class Warehouse:
     def checkpoint(self, stream_name: str) -> str:
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def model(self) -> Model:
-        """The models of all feeds as they stand now; ids are unique within a feed."""
+    def model(self, feed_id: int | None = None) -> Model:
+        """One feed's model as it stands now, or all feeds' together with their ``feed_id``."""
         tables = (self.facilities, self.generators, self.outages)
         absent = [table.layout.name for table in tables if not table.exists()]
         if absent:
             raise ModelNotBuiltError(f"The model has not been built: {self.root} lacks {', '.join(absent)}")
-        return Model(self.facilities.read(), self.generators.read(), self.outages.scan(), scope=("feed_id",))
+        if feed_id is None:
+            return Model(self.facilities.read(), self.generators.read(), self.outages.scan(), scope=("feed_id",))
+        of_feed = (F.col(SHARD) == self.partitioning.shard_of(F.lit(feed_id))) & (F.col("feed_id") == feed_id)
+        return Model(*(table.scan().where(of_feed).drop("feed_id", SHARD) for table in tables))
 
 
 def rows_of_feeds(raw: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wattledger.model.normalize import usable_rows
 from wattledger.operators.merge import keep_last
 from wattledger.schemas import MEASURES, MEASURES_DDL, PULL_ORDER, READING_KEY
 from wattledger.sources.store import KeyedTable, Layout
-from wattledger.sources.warehouse import BY_FEED, BY_MONTH, FEED_SHARDS, Warehouse
+from wattledger.sources.warehouse import Warehouse, reading_date
 from wattledger.streaming.landing import for_each_batch
 
 UNIT_READINGS = Layout(
@@ -19,35 +19,34 @@ UNIT_READINGS = Layout(
     "feed_id BIGINT, period_date DATE, facility_id STRING, generator_code STRING, pull_no INT, row_seq BIGINT, "
     + MEASURES_DDL,
     ("feed_id", "period_date", "facility_id", "generator_code"),
-    BY_MONTH,
+    day=reading_date,
 )
 FACILITY_TOTALS = Layout(
     "live_facility_totals",
     "feed_id BIGINT, period_date DATE, facility_id STRING, units BIGINT, "
     "total_capacity_mw DOUBLE, total_outage_mw DOUBLE, percent_outage DOUBLE",
     ("feed_id", "period_date", "facility_id"),
-    BY_MONTH,
+    day=reading_date,
 )
 UNIT_STATUS = Layout(
     "unit_status",
     f"feed_id BIGINT, generator_id STRING, period_date DATE, facility_name STRING, {MEASURES_DDL}, "
     "in_outage BOOLEAN",
     ("feed_id", "generator_id"),
-    BY_FEED,
 )
 ALERT_STATE = Layout(
     "alert_state",
     "feed_id BIGINT, period_date DATE, generator_id STRING, pull_no INT, row_seq BIGINT, "
     "latest_percent DOUBLE, first_pull INT",
     ("feed_id", *READING_KEY),
-    BY_MONTH,
+    day=reading_date,
 )
 ALERTS = Layout(
     "outage_alerts",
     "feed_id BIGINT, period_date DATE, generator_id STRING, first_pull INT, latest_percent DOUBLE, "
     "withdrawn BOOLEAN",
     ("feed_id", *READING_KEY),
-    BY_MONTH,
+    day=reading_date,
 )
 
 
@@ -55,14 +54,14 @@ def track_facility_totals(warehouse: Warehouse, landed: DataFrame) -> DataStream
     """Keep ``FACILITY_TOTALS`` current.
 
     A revision must replace a unit's share rather than add to it, so each unit's last reading is kept and the
-    months that a batch touches are summed again from those.
+    partitions that a batch touches are summed again from those.
     """
     readings, totals = warehouse.table(UNIT_READINGS), warehouse.table(FACILITY_TOTALS)
 
     def apply(batch: DataFrame, _: str) -> None:
-        months = _months_of(batch, readings)
-        readings.keep_newest(usable_rows(batch), PULL_ORDER, months)
-        facility_days = readings.read(months).groupBy(*FACILITY_TOTALS.key)
+        touched = _partitions_of(batch, readings)
+        readings.keep_newest(usable_rows(batch), PULL_ORDER, touched)
+        facility_days = readings.read(touched).groupBy(*FACILITY_TOTALS.key)
         totals.overwrite_partitions(facility_days.agg(F.count("*").alias("units"), *outage_totals()))
 
     return for_each_batch(warehouse, "facility-totals", landed, apply)
@@ -79,7 +78,7 @@ def track_unit_status(warehouse: Warehouse, landed: DataFrame) -> DataStreamWrit
     newest = keep_last(rows, UNIT_STATUS.key, ["period_date", *PULL_ORDER]).withColumn("in_outage", in_outage())
 
     def apply(batch: DataFrame, _: str) -> None:
-        board.upsert(batch, partitions=FEED_SHARDS)
+        board.upsert(batch)
 
     return for_each_batch(warehouse, "unit-status", newest, apply).outputMode("update")
 
@@ -96,15 +95,16 @@ def track_outage_alerts(warehouse: Warehouse, landed: DataFrame) -> DataStreamWr
         return keep_last(stored.unionByName(new), ALERT_STATE.key, PULL_ORDER, first_pull=F.min("first_pull"))
 
     def apply(batch: DataFrame, _: str) -> None:
-        months = _months_of(batch, state)
+        touched = _partitions_of(batch, state)
         reports = usable_rows(batch).withColumn("first_pull", F.when(is_down(), F.col("pull_no")))
-        state.merge(reports.withColumnRenamed("percent_outage", "latest_percent"), combine, months)
-        raised = state.read(months).where(F.col("first_pull").isNotNull())
+        state.merge(reports.withColumnRenamed("percent_outage", "latest_percent"), combine, touched)
+        raised = state.read(touched).where(F.col("first_pull").isNotNull())
         alerts.overwrite_partitions(raised.withColumn("withdrawn", ~is_down("latest_percent")))
 
     return for_each_batch(warehouse, "alerts", landed, apply)
 
 
-def _months_of(landed: DataFrame, table: KeyedTable) -> set[int]:
+def _partitions_of(landed: DataFrame, table: KeyedTable) -> set[int]:
     """The partitions of ``table`` that landed rows can touch, found without parsing their measures."""
-    return table.partitions_of(landed.select(computed_once(period_date=strict_date("period"))))
+    dated = landed.select("feed_id", computed_once(period_date=strict_date("period")))
+    return table.partitions_of(dated.where("period_date IS NOT NULL"))

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.dates import SECONDS_PER_HOUR, month_code, time_slot, utc_day
+from wattledger.functions.dates import time_slot, utc_day, utc_hour
 from wattledger.ingest.validation import is_valid
 from wattledger.model.normalize import is_usable, normalize
+from wattledger.operators.joins import lookup_join
+from wattledger.operators.staging import stage
 from wattledger.schemas import DELIVERY_KEY
-from wattledger.sources.store import Journal, Layout, Partitioning
-from wattledger.sources.warehouse import BY_FEED, Warehouse
+from wattledger.sources.store import Layout
+from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.landing import for_each_batch
 
 BURST_GAP_SECONDS = 600
@@ -20,14 +22,20 @@ HOURLY_QUALITY = Layout(
     "window_start TIMESTAMP, rows_landed BIGINT, extra_deliveries BIGINT, rows_invalid BIGINT, "
     "rows_untypable BIGINT",
     ("window_start",),
-    Partitioning("landed_month", lambda: month_code(utc_day("window_start"))),
+    day=lambda: utc_day("window_start"),
+)
+# Filed like the hourly table, so that the same partitions of both cover a batch.
+DELIVERIES = Layout(
+    "deliveries",
+    "window_start TIMESTAMP, feed_id BIGINT, pull_no INT, row_seq BIGINT, valid BOOLEAN, usable BOOLEAN",
+    HOURLY_QUALITY.key,
+    day=HOURLY_QUALITY.day,
 )
 ERROR_BURSTS = Layout(
     "error_bursts",
     "feed_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, line_count BIGINT, error_count BIGINT, "
     "last_run_id STRING",
     ("feed_id", "first_at"),
-    BY_FEED,
 )
 
 
@@ -35,26 +43,23 @@ def track_hourly_quality(warehouse: Warehouse, landed: DataFrame) -> DataStreamW
     """Keep ``HOURLY_QUALITY`` current: exact counts of rows, copies and bad rows per UTC hour of landing.
 
     Copies of a row may come in different batches, so every delivery's key and verdict go into a journal, and
-    the hours that a batch spans are counted again from there.
+    the hours that a batch touches are counted again from there.
     """
-    journal = Journal(warehouse.spark, f"{warehouse.root}/deliveries", "landed_month")
-    hourly = warehouse.table(HOURLY_QUALITY)
+    journal, hourly = warehouse.journal(DELIVERIES), warehouse.table(HOURLY_QUALITY)
 
     def apply(batch: DataFrame, run_id: str) -> None:
-        months, first, last = batch.agg(F.collect_set("landed_month"), F.min("hour"), F.max("hour")).first()
-        if months:
-            verdicts = (is_valid().alias("valid"), is_usable().alias("usable"))
-            journal.append(run_id, normalize(batch).select("landed_month", "hour", *DELIVERY_KEY, *verdicts))
-            counts = _hourly_counts(journal.read(months).where(F.col("hour").between(first, last)))
-            hourly.upsert(counts, partitions=months)
+        hours = stage(batch.select("window_start").distinct(), "hours")
+        journal.append(run_id, normalize(batch).withColumns({"valid": is_valid(), "usable": is_usable()}))
+        touched = journal.partitions_of(hours)
+        deliveries = lookup_join(journal.read(touched), hours, ["window_start"], DELIVERY_KEY, "left_semi")
+        hourly.upsert(_hourly_counts(deliveries), partitions=touched)
 
-    times = {"landed_month": month_code(utc_day("landed_at")), "hour": time_slot("landed_at", SECONDS_PER_HOUR)}
-    return for_each_batch(warehouse, "hourly-quality", landed.withColumns(times), apply)
+    return for_each_batch(warehouse, "hourly-quality", landed.withColumn("window_start", utc_hour("landed_at")), apply)
 
 
 def _hourly_counts(deliveries: DataFrame) -> DataFrame:
-    rows = deliveries.groupBy("hour", *DELIVERY_KEY, "valid", "usable").agg(F.count("*").alias("copies"))
-    return rows.groupBy(F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("window_start")).agg(
+    rows = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy("window_start").agg(
         F.count("*").alias("rows_landed"),
         F.sum(F.col("copies") - 1).alias("extra_deliveries"),
         F.count_if(~F.col("valid")).alias("rows_invalid"),

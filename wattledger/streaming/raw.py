@@ -11,14 +11,14 @@ from wattledger.operators.staging import side_by_side, stage
 from wattledger.schemas import ARRIVAL_ORDER, DELIVERY_KEY, PAGE_KEY, PULL_KEY, PULL_ORDER
 from wattledger.sources import responses
 from wattledger.sources.store import Layout
-from wattledger.sources.warehouse import BY_FEED, FEED_SHARDS, Warehouse
+from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.landing import for_each_batch
 
 LANDED_REJECT_LOG = "rejected_landed_rows"
 PAGE_REJECT_LOG = "rejected_page_rows"
 BAD_PAGE_LOG = "rejected_pages"
 
-PULL_PERIODS = Layout("pull_periods", "feed_id BIGINT, pull_no INT, newest_period STRING", PULL_KEY, BY_FEED)
+PULL_PERIODS = Layout("pull_periods", "feed_id BIGINT, pull_no INT, newest_period STRING", PULL_KEY)
 
 
 def upsert_landed_rows(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
@@ -43,7 +43,7 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
         newest = overlap.newest_per_pull(valid)
         if periods.read().isEmpty():
             newest = overlap.newest_stored(warehouse.raw.read()).union(newest)
-        periods.keep_newest(newest, ["newest_period"], FEED_SHARDS)
+        periods.keep_newest(newest, ["newest_period"])
         accepted = overlap.with_pull_cutoff(valid, periods.read()).where(overlap.reaches_cutoff())
         warehouse.raw.keep_newest(accepted, PULL_ORDER)
 
