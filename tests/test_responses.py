@@ -1,5 +1,6 @@
 """Classifying responses and reading their rows. The bodies, corrupted ones included, are made up for the tests."""
 
+import json
 import random
 
 import pytest
@@ -71,6 +72,46 @@ def test_odd_entries_keep_their_place(spark):
     ]
 
 
+def read_with_python(body: str) -> tuple[str, list | None]:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(body, parse_int=str, parse_float=str, parse_constant=refuse)
+    except ValueError:
+        return "bad_json", None
+    if not isinstance(document, dict):
+        return "not_object", None
+    if not isinstance(document.get("response"), dict):
+        return "no_response", None
+    data = document["response"].get("data", [])
+    if not isinstance(data, list):
+        return "bad_data", None
+    return "ok", [entry.get("outage") if isinstance(entry, dict) else None for entry in data]
+
+
+def test_randomly_damaged_pages_are_read_as_python_reads_them(spark):
+    rng = random.Random(4)
+    entries = ['{"period": "a\\"b", "outage": 12.5}', '{"outage":"0","x":[1,{}]}', '{"capacity":[2],"outage":10}', "7"]
+    bodies = set()
+    for _ in range(5000):
+        body = f'{{"response": {{"total": 3, "data": [{", ".join(rng.choices(entries, k=2))}]}}}}'
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randint(0, len(body))
+            body = body[:place] + rng.choice(["", *'{}[]",:\\0.e-+ \n\t\0/é']) + body[place + rng.randint(0, 1) :]
+        bodies.add(body)
+
+    found = rows_of(classified(spark, bodies), "body", "verdict", "entries.outage")
+    assert found == [(body, *read_with_python(body)) for body in sorted(bodies)]
+
+
+def test_a_page_of_a_megabyte_is_read_whole_on_the_slowest_path(spark):
+    name, rows = '\\"é' * 50_000, ['{"outage": 1.50}'] * 50_000
+    body = f'{{"response": {{"data": [{{"outage": ["{name}"]}}, 5, {", ".join(rows)}]}}}}'
+    entries = responses.page_entries(classified(spark, [body]), "page_offset")
+    assert rows_of(entries.groupBy("outage").count()) == [(None, 1), ("1.50", 50_000), (f'["{name}"]', 1)]
+
+
 def test_the_answer_is_the_first_attempt_not_worth_retrying(spark):
     histories = {(503, None, 200): 2, (429, 200): 0, (500, 500, 500, 599, 200): 3, (None,): 0, (500, 600, 200): 1}
     rows = [

@@ -19,10 +19,10 @@ from wattledger.functions.columns import ColumnOrName, as_column
 _NO_EXTENSIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_NESTING = 16
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?+\d[\d.eE+-]*+"
-# Numbers that both parsers print just as they were written: integers but -0, and short decimals from 0.001 to
-# ten million that do not end in a zero.
-_STABLE_NUMBER = r"(?:-?+(?!0\.000)\d{1,7}+\.\d{1,7}+(?<!0)|(?!-0)-?+\d{1,18}+)[\s,}]"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# Numbers that from_json prints just as they were written: integers but -0, and short decimals from 0.001 to ten
+# million without a needless final zero.
+_STABLE_NUMBER = r"(?:-?+(?!0\.000)\d{1,7}+\.(?:\d{1,7}+(?<!0)|0)|(?!-0)-?+\d{1,18}+)[\s,}]"
 
 
 def parse_expected(text: ColumnOrName, fields: str) -> Column:
@@ -68,25 +68,34 @@ def typed_member(document: ColumnOrName, path: str, ddl: str) -> Column:
     return F.when(F.schema_of_variant(member(document, path)) == ddl.upper(), member(document, path, ddl))
 
 
-def keep_spelling(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """Rewrite JSON so that numbers, lists and objects under ``keys`` read as the text they were written in.
+def quote_values(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Rewrite JSON so that each number, list or object under one of ``keys`` is a string of its text as written.
 
-    A parser would turn ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``. Documents that hold such a value
-    are rare and have their values quoted here; the others pass unchanged after a single scan.
+    A parser would turn ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``. Broken JSON stays broken.
     """
-    text = as_column(text)
-    key = f'"(?:{"|".join(keys)})"'
-    at_risk = text.rlike(rf":(?=\s*+(?=[-\d\[{{])(?!{_STABLE_NUMBER}))(?<=(?:{key}|\s):)")
+    text, key = as_column(text), rf"{_any_key(keys)}\s*+:\s*+"
+    numbers_quoted = F.regexp_replace(text, f"({key})({_NUMBER})", '$1"$2"')
 
-    value = f"{_NUMBER}|{_bracketed(_MAX_NESTING)}"
-    up_to_value = F.lit(rf"(?s)(.*?(?:{key}\s*+:\s*+(?=[-\d\[{{])|\z))({value}|\z)")
+    # A list or object needs its own quotes escaped, which takes cutting the text into pieces around it.
+    up_to_value = F.lit(rf"(?s)(.*?(?:{key}|\z))({_NUMBER}|{_bracketed(_MAX_NESTING)}|\z)")
     pieces = F.zip_with(
         F.regexp_extract_all(text, up_to_value, 1),
         F.regexp_extract_all(text, up_to_value, 2),
-        lambda before, found: F.concat(before, F.when(found != "", _json_string(found)).otherwise("")),
+        lambda before, value: F.concat(before, F.when(value != "", _json_string(value)).otherwise("")),
     )
-    # Quoting could hide a syntax error inside a value, so broken text is left as it is.
-    return F.when(at_risk & is_complete(parse_document(text), text), F.array_join(pieces, "")).otherwise(text)
+    has_nested = text.rlike(rf"{key}[\[{{]") & is_complete(parse_document(text), text)
+    return F.when(has_nested, F.array_join(pieces, "")).otherwise(numbers_quoted)
+
+
+def quote_values_if_needed(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """``quote_values`` for ``parse_expected``, which reads most documents right as they are. A quick scan tells."""
+    text = as_column(text)
+    at_risk = text.rlike(rf":(?=\s*+(?=[-\d\[{{])(?!{_STABLE_NUMBER}))(?<=(?:{_any_key(keys)}|\s):)")
+    return F.when(at_risk, quote_values(text, keys)).otherwise(text)
+
+
+def _any_key(keys: Sequence[str]) -> str:
+    return f'"(?:{"|".join(keys)})"'
 
 
 def _bracketed(depth: int) -> str:

@@ -153,8 +153,9 @@ def page_grid(scans: DataFrame) -> DataFrame:
 def _classifying_steps() -> list[list[Column]]:
     """The columns that ``classify`` adds, in groups of which each builds on those before."""
     is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
-    text = documents.keep_spelling("body", ["total", *SOURCE_FIELDS])
-    ordinary_page = documents.parse_expected("_text", f"response STRUCT<data {ENTRIES_DDL}>")
+    page_text = F.when(is_delivered() & is_page, documents.quote_values_if_needed("body", SOURCE_FIELDS))
+    ordinary_page = documents.parse_expected("_page_text", f"response STRUCT<data {ENTRIES_DDL}>")
+    is_unusual = is_delivered() & F.col("_ordinary").isNull()
 
     entries = F.coalesce("_ordinary", documents.member("_document", ".response.data", ENTRIES_DDL))
     total_text = documents.member("_document", ".response.total", "string")
@@ -173,9 +174,10 @@ def _classifying_steps() -> list[list[Column]]:
         .otherwise(GOOD)
     )
     return [
-        [computed_once(_text=F.when(is_delivered(), text))],
-        [computed_once(_ordinary=F.when(is_page, ordinary_page.response.data))],
-        [computed_once(_document=F.when(F.col("_ordinary").isNull(), documents.parse_document("_text")))],
+        [computed_once(_page_text=page_text)],
+        [computed_once(_ordinary=ordinary_page.response.data)],
+        [computed_once(_text=F.when(is_unusual, documents.quote_values("body", ["total", *SOURCE_FIELDS])))],
+        [computed_once(_document=documents.parse_document("_text"))],
         [verdict.alias("verdict")],
         [
             F.when(is_good() & is_page, F.coalesce(entries, F.array().cast(ENTRIES_DDL))).alias("entries"),
