@@ -4,7 +4,7 @@ import pytest
 from tests.awkward import write_awkward_dataset
 from tests.support import sample_dataset
 from wattledger import Warehouse, build_session
-from wattledger.operators import joins, ranking
+from wattledger.operators import joins, ranking, slices
 
 
 @pytest.fixture(scope="session")
@@ -55,5 +55,5 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", 5)
-    monkeypatch.setattr(ranking, "TOP_K_LIMIT", 0)
+    monkeypatch.setattr(slices, "TOP_K_LIMIT", 0)
     monkeypatch.setattr(ranking, "GROUP_TOP_K_LIMIT", 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of
 from wattledger.errors import MissingColumnsError
-from wattledger.operators import joins, merge, ranking, runs
+from wattledger.operators import joins, merge, ranking, runs, slices
 from wattledger.operators.components import connected_components
 from wattledger.operators.staging import side_by_side, stage
 
@@ -99,12 +99,15 @@ def test_row_numbers_run_on_across_tasks(spark, rows, many_ranges):
     assert rows_of(ranking.number_rows(table, ["position"], ["key"])) == expected
 
 
-@pytest.mark.parametrize("deep", [False, True])
-def test_slices_past_the_end_are_short_or_empty(spark, rows, monkeypatch, deep):
-    monkeypatch.setattr(ranking, "TOP_K_LIMIT", 0 if deep else 1000)
-    for skip in (0, 115, 120, 2**40):
-        piece = ranking.slice_rows(frame(spark, SCHEMA, rows), ["position"], skip, 10).collect()
-        assert [(row.position, row.row_no) for row in piece] == [(n, n + 1) for n in range(120)[skip : skip + 10]]
+@pytest.mark.parametrize("limit", [0, 12, 1000])
+@pytest.mark.parametrize(("column", "kind"), [("key", "string"), ("position", "int")])
+def test_slices_at_any_depth_and_past_the_end(spark, rows, monkeypatch, limit, column, kind):
+    monkeypatch.setattr(slices, "TOP_K_LIMIT", limit)
+    ordered = sorted(rows, key=lambda row: row[column == "position"], reverse=True)
+    numbered = [(*row, row_no) for row_no, row in enumerate(ordered, 1)]
+    table, order, band = frame(spark, SCHEMA, rows), [F.desc(column), "position"], -slices.band_of(F.col(column), kind)
+    for skip in (0, 85, 115, 120, 2**70):
+        assert slices.slice_rows(table, order, band, skip, 10).collect() == numbered[skip : skip + 10]
 
 
 @pytest.mark.parametrize("limit", [0, 20, 1000])

@@ -1,6 +1,6 @@
 """Whether the three model tables fit together. The views drop orphans silently, so this is where they show."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.model.tables import Model
@@ -9,27 +9,30 @@ from wattledger.model.tables import Model
 def integrity_findings(model: Model) -> DataFrame:
     """One row per id that is unknown or unused, with the readings that are lost through it.
 
-    Readings are counted per unit first, so the large table is read once and joined to nothing.
+    Readings are counted per unit first, so the large table is read once and joined to nothing. Each unit then says
+    of its own id and of its facility's whether it is listed and what uses it.
     """
-    unit_key, facility_key = [*model.scope, "generator_id"], [*model.scope, "facility_id"]
+    unit_key = [*model.scope, "generator_id"]
     counts = model.outages.groupBy(*unit_key).agg(F.count("*").alias("readings"))
     units = model.generators.join(counts, unit_key, "full")
-    in_use = units.where(F.col("facility_id").isNotNull()).groupBy(*facility_key)
-    in_use = in_use.agg(F.sum(F.coalesce("readings", F.lit(0))).alias("readings"))
-    facilities = model.facilities.join(in_use, facility_key, "full")
-
-    def findings(rows: DataFrame, entity: str, listed_by: str) -> DataFrame:
-        finding = F.when(F.col(listed_by).isNull(), f"unknown_{entity}").when(
-            F.col("readings").isNull(), f"unused_{entity}"
-        )
-        return rows.where(finding.isNotNull()).select(
-            *model.scope,
-            finding.alias("finding"),
-            F.col(f"{entity}_id").alias("entity_id"),
-            F.coalesce("readings", F.lit(0)).alias("readings"),
-        )
-
-    return findings(units, "generator", "facility_id").union(findings(facilities, "facility", "facility_name"))
+
+    def mention(entity: str, listed: Column, readings: Column) -> Column:
+        fields = {"entity": F.lit(entity), "entity_id": F.col(f"{entity}_id"), "listed": listed, "readings": readings}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    by_units = F.array(
+        mention("generator", F.col("facility_id").isNotNull(), F.col("readings")),
+        mention("facility", F.lit(False), F.coalesce("readings", F.lit(0))),
+    )
+    by_facilities = F.array(mention("facility", F.lit(True), F.lit(None)))
+    mentions = units.select(*model.scope, F.inline(by_units)).where("entity_id IS NOT NULL")
+    mentions = mentions.union(model.facilities.select(*model.scope, F.inline(by_facilities)))
+    ids = mentions.groupBy(*model.scope, "entity", "entity_id").agg(
+        F.bool_or("listed").alias("listed"), F.sum("readings").alias("readings")
+    )
+    problem = F.when(~F.col("listed"), "unknown_").when(F.col("readings").isNull(), "unused_")
+    findings = ids.withColumn("finding", F.concat(problem, "entity")).where("finding IS NOT NULL")
+    return findings.select(*model.scope, "finding", "entity_id", "readings").fillna({"readings": 0})
 
 
 def table_sizes(model: Model) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from wattledger.files import scratch_path
 from wattledger.functions.columns import ColumnOrName, constant
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.staging import stage, write_and_read
+from wattledger.operators.staging import write_and_read
 
-# The most rows that one task is given to sort as a single group, and to keep in a top-k heap.
+# The most rows that one task is given to sort as a single group.
 GROUP_ROW_LIMIT = 1_000_000
-TOP_K_LIMIT = 5_000
 # Up to this count Spark applies a limit per group before the shuffle as well.
 GROUP_TOP_K_LIMIT = 1_000
 
@@ -66,56 +65,6 @@ def number_rows(
     return numbered.select(*rows.columns, name)
 
 
-def slice_rows(rows: DataFrame, order: Sequence[ColumnOrName], skip: int, take: int) -> DataFrame:
-    """The ``take`` rows that follow the first ``skip`` in ``order``, with their ``row_no``.
-
-    A slice near the top is a top-k scan without a sort. A deep one would make every task send all rows
-    before it to a single task, so it is cut from a distributed numbering instead.
-    """
-    if skip + take <= TOP_K_LIMIT:
-        piece = rows.orderBy(*order).offset(skip).limit(take)
-        return piece.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("long") + skip)
-    if skip >= rows.count():
-        return rows.limit(0).withColumn("row_no", F.lit(None).cast("long"))
-    return number_rows(rows, order).where(F.col("row_no").between(skip + 1, skip + take)).orderBy("row_no")
-
-
-def slice_groups(
-    rows: DataFrame, bounds: DataFrame, group: str, order: Sequence[ColumnOrName], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Cut a different slice out of each sorted group; return the slices and every group's ``total_rows``.
-
-    ``bounds`` has each group's ``first_row`` and ``last_row``, counted from 1. ``rows`` need a ``band``, which
-    is a coarse form of ``order`` with few values: a row in a lower band always sorts earlier. Counting rows
-    per band tells which bands each slice touches, and only their rows are sorted.
-    """
-    spans = stage(_band_spans(rows, bounds, group), "band-spans")
-    candidates = lookup_join(rows, spans, [group], spread_by).where("band BETWEEN _low AND _high")
-    needed = F.least("_candidates", F.col("last_row") - F.col("_skipped"))
-    depth, largest = spans.agg(F.max(needed), F.max("_candidates")).fillna(0).first()
-    if depth <= GROUP_TOP_K_LIMIT or largest <= GROUP_ROW_LIMIT:
-        numbered = top_per_group(candidates, [group], order, depth, "row_no")
-    else:
-        numbered = number_rows(candidates, order, [group])
-    numbered = numbered.withColumn("row_no", F.col("row_no") + F.col("_skipped"))
-    slices = numbered.where("row_no BETWEEN first_row AND last_row").select(*rows.columns, "row_no")
-    return slices, spans.select(group, "total_rows")
-
-
-def _band_spans(rows: DataFrame, bounds: DataFrame, group: str) -> DataFrame:
-    """Per group: the lowest and highest band that its slice touches, and the rows in and before those bands."""
-    through = F.sum("count").over(Window.partitionBy(group).orderBy("band"))
-    bands = rows.groupBy(group, "band").count().withColumn("before", through - F.col("count")).join(bounds, group)
-    touched = (F.col("before") + F.col("count") >= F.col("first_row")) & (F.col("before") < F.col("last_row"))
-    return bands.groupBy(group, "first_row", "last_row").agg(
-        F.sum("count").alias("total_rows"),
-        F.sum(F.when(touched, F.col("count"))).alias("_candidates"),
-        F.min(F.when(touched, F.col("before"))).alias("_skipped"),
-        F.min(F.when(touched, F.col("band"))).alias("_low"),
-        F.max(F.when(touched, F.col("band"))).alias("_high"),
-    )
-
-
 def with_lower_median(histogram: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
     """Add each group's exact ``median``, the lower of two, to a table of values and their counts."""
     whole = Window.partitionBy(*group)

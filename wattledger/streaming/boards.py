@@ -1,4 +1,4 @@
-"""Live tables for operators: facility totals, each unit's newest reading, and full-outage alerts."""
+"""Live tables for a control room: facility totals, each unit's newest reading, and full-outage alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +70,8 @@ def track_facility_totals(warehouse: Warehouse, landed: DataFrame) -> DataStream
 def track_unit_status(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
     """Keep ``UNIT_STATUS`` current: each unit's reading of its newest date.
 
-    The state is one row per unit, so it is a streaming aggregate in Spark's state store, and only the units
-    that a batch mentions are written to the table.
+    The state is one row per unit, so it is a streaming aggregate in Spark's state store, which passes on only the
+    units that a batch mentions.
     """
     board = warehouse.table(UNIT_STATUS)
     rows = usable_rows(landed).select(*UNIT_STATUS.key, "period_date", *PULL_ORDER, "facility_name", *MEASURES)
@@ -104,7 +104,7 @@ def track_outage_alerts(warehouse: Warehouse, landed: DataFrame) -> DataStreamWr
     return for_each_batch(warehouse, "alerts", landed, apply)
 
 
-def _partitions_of(landed: DataFrame, table: KeyedTable) -> set[int]:
+def _partitions_of(landed: DataFrame, table: KeyedTable) -> set[str]:
     """The partitions of ``table`` that landed rows can touch, found without parsing their measures."""
     dated = landed.select("feed_id", computed_once(period_date=strict_date("period")))
     return table.partitions_of(dated.where("period_date IS NOT NULL"))

@@ -10,7 +10,8 @@ from wattledger.functions.measures import in_outage, one_decimal
 from wattledger.functions.text import clean_text, contains_ignoring_case
 from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small
-from wattledger.operators.ranking import number_rows, slice_rows
+from wattledger.operators.ranking import number_rows
+from wattledger.operators.slices import band_of, slice_rows
 from wattledger.schemas import GENERATOR_VIEW_COLUMNS
 from wattledger.views.requests import SUM_DECIMALS, VIEWS, ViewRequest
 
@@ -32,7 +33,9 @@ def page_of(row_no: ColumnOrName, page_size: Column | int) -> Column:
 
 def page_items(model: Model, request: ViewRequest) -> DataFrame:
     """The rows of the requested page with their ``row_no`` in the whole result; none past the end."""
-    page = slice_rows(*_sortable(model, request), (request.page - 1) * request.page_size, request.page_size)
+    rows, order = _sortable(model, request)
+    band = band_of(F.col("sort_key"), dict(rows.dtypes)["sort_key"]) * (-1 if request.sort_order == "desc" else 1)
+    page = slice_rows(rows, order, band, skip=(request.page - 1) * request.page_size, take=request.page_size)
     return page.select("row_no", *model.scope, *VIEWS[request.view].columns)
 
 

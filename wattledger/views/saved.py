@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small, substring_join
-from wattledger.operators.ranking import slice_groups
+from wattledger.operators.slices import band_of, slice_groups
 from wattledger.operators.staging import stage
 from wattledger.reporting import warn_about
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
@@ -27,8 +27,6 @@ LAST_POSSIBLE_PAGE = 2**62 // MAX_PAGE_SIZE
 TEXT_COLUMNS = ("generator_id", "generator_code", *FACILITY_COLUMNS)
 # Both views' tie-breakers in one list: a facility row has no unit id, and a unit's id fixes its facility.
 TIE_BREAKERS = ("facility_name", "generator_id", "period_date", "facility_id")
-BANDS_PER_E_FOLD = 256
-CODE_POINTS = 0x110000
 
 
 def answer_requests(model: Model, saved_requests: DataFrame) -> DataFrame:
@@ -105,7 +103,7 @@ def _wanted_entities(model: Model, requests: DataFrame) -> DataFrame:
             "entity_id": F.coalesce("generator_id", "facility_id"),
             "text_up": F.when(F.col("direction") > 0, text),
             "text_down": F.when(F.col("direction") < 0, text),
-            "alphabet_band": F.ascii(text).cast("long") * CODE_POINTS + F.ascii(F.substring(text, 2, 1)),
+            "text_band": band_of(text, "string"),
         }
     )
 
@@ -132,11 +130,10 @@ def _with_sort_keys(rows: DataFrame) -> DataFrame:
     """Add ``number_key``, which ascends in the request's direction, and any sort key coarsely as a ``band``."""
     measure = _sort_value({name: F.col(f"{name}_key") for name in MEASURES})
     day = _sort_value({"period_date": F.unix_date("period_date")})
-    size_band = F.floor(F.signum(measure) * F.log(1 + F.abs(measure)) * BANDS_PER_E_FOLD)
     return rows.withColumns(
         {
             "number_key": F.coalesce(measure, day) * F.col("direction"),
-            "band": F.coalesce("alphabet_band", day, size_band) * F.col("direction"),
+            "band": F.coalesce("text_band", day, band_of(measure, "double")) * F.col("direction"),
         }
     )
 
