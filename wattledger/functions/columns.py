@@ -2,13 +2,16 @@
 
 import json
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -35,3 +38,9 @@ def computed_once(**columns: Column) -> Column:
     same text once per mention. It cannot push one below a generator, even a generator of a single row.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Remember a large expression for as long as its Spark context lives; each node costs a call into the JVM."""
+    for_context = lru_cache(maxsize=1)(lambda _context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))

@@ -1,21 +1,19 @@
 """The check at the door: a row is valid when none of its seven fields is blank. Types are checked later."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import all_of
+from wattledger.functions.columns import all_of, built_once
 from wattledger.functions.text import is_present
 from wattledger.schemas import RAW_FIELDS, SOURCE_FIELDS
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     return all_of(is_present(name) for name in RAW_FIELDS)
 
 
-@cache
+@built_once
 def missing_fields() -> Column:
     """The blank fields of a row in the source's order and spelling, separated by commas; empty if it is valid."""
     return F.concat_ws(", ", *(F.when(~is_present(name.lower()), name) for name in SOURCE_FIELDS))

@@ -1,12 +1,10 @@
 """From raw text to model columns."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.casts import strict_date, strict_double
-from wattledger.functions.columns import all_of, computed_once
+from wattledger.functions.columns import all_of, built_once, computed_once
 from wattledger.functions.text import clean_text, composite_key, is_present
 from wattledger.schemas import MEASURES, RAW_FIELDS, require_columns
 
@@ -22,7 +20,7 @@ def with_identity(rows: DataFrame) -> DataFrame:
     return trimmed.withColumn("generator_id", composite_key("facility_id", "generator_code"))
 
 
-@cache
+@built_once
 def is_usable() -> Column:
     """Whether a normalized row is valid and has a date and three numbers."""
     typed = all_of(F.col(name).isNotNull() for name in ("period_date", *MEASURES))
@@ -42,7 +40,7 @@ def spelling_precedence() -> list[Column]:
     return [F.asc("period"), F.desc("facility"), F.desc("generator")]
 
 
-@cache
+@built_once
 def _typed_columns() -> Column:
     return computed_once(
         period_date=strict_date("period"),
@@ -52,7 +50,7 @@ def _typed_columns() -> Column:
     )
 
 
-@cache
+@built_once
 def _trimmed_columns() -> dict[str, Column]:
     return {
         "facility_id": clean_text("facility"),

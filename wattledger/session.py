@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,7 @@ CLUSTER_SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
     # Batch jobs want throughput rather than short pauses.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     # Readings compress to a few bytes each, so even one megabyte of a file or shuffle is worth splitting.

@@ -4,13 +4,11 @@ An attempt has the columns of ``ATTEMPT_SCHEMA``. A request of kind ``count`` as
 of kind ``page`` for its rows; both are answered with ``{"response": {"total": n, "data": [row, ...]}}``.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import documents
-from wattledger.functions.columns import computed_once
+from wattledger.functions.columns import built_once, computed_once
 from wattledger.functions.text import clean_text, is_present, redact_keys
 from wattledger.operators.ranking import keep_first
 from wattledger.schemas import PULL_KEY, REQUEST_KEY, SOURCE_FIELDS
@@ -77,7 +75,7 @@ def classify(attempts: DataFrame) -> DataFrame:
     return parsed.select(*attempts.columns, "verdict", "entries", "total")
 
 
-@cache
+@built_once
 def error_detail() -> Column:
     """The most telling text of a failed attempt, with API keys masked so that it is safe to store."""
     document = documents.parse_document("body")
@@ -89,7 +87,7 @@ def error_detail() -> Column:
     return redact_keys(F.coalesce(detail, F.lit(NO_DETAIL)))
 
 
-@cache
+@built_once
 def failure() -> Column:
     """Why a classified attempt is not good, as a line for a report; null if it is good."""
     detail = F.when(~is_delivered(), error_detail())
@@ -149,7 +147,7 @@ def page_grid(scans: DataFrame) -> DataFrame:
     return blocks.withColumn("page_offset", steps(block, F.least(block + block_size, total), page_size)).drop("_block")
 
 
-@cache
+@built_once
 def _classifying_steps() -> list[list[Column]]:
     """The columns that ``classify`` adds, in groups of which each builds on those before."""
     is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
