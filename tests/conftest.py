@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 import pytest
 
@@ -24,6 +26,30 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def started_cases():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def with_other_cases(request, started_cases):
+    """Run ``check(**parameters)`` for this case of a parametrised test while its other selected cases run too.
+
+    On small data one Spark job leaves most cores idle.
+    """
+    pool, results = started_cases
+
+    def run(check) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in results:
+                results[item.nodeid] = pool.submit(check, **item.callspec.params)
+        results[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

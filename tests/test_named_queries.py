@@ -18,19 +18,6 @@ STATEMENTS = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir):
-    """Start all selected comparisons a few at a time, since on small data one query leaves most cores idle."""
-    folders = {"awkward": awkward_dir, "sample": sample_dataset("sf0.01")}
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(compare, spark, case["name"], folders[case["dataset"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 def compare(spark, name: str, data_dir: str) -> None:
     result, expected = NAMED_QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows, "the dataset does not exercise this query"
@@ -40,12 +27,12 @@ def compare(spark, name: str, data_dir: str) -> None:
 
 @pytest.mark.parametrize("dataset", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name, dataset):
-    comparisons[name, dataset].result()
+def test_query_matches_its_sql(spark, awkward_dir, with_other_cases, name, dataset):
+    folders = {"awkward": awkward_dir, "sample": sample_dataset("sf0.01")}
+    with_other_cases(lambda name, dataset: compare(spark, name, folders[dataset]))
 
 
-@pytest.mark.parametrize(
-    "name", ["refresh", "query_data", "page_slice", "revision_history", "ignored_revisions", "storage_order"]
-)
-def test_result_is_the_same_on_the_paths_for_huge_data(spark, awkward_dir, as_if_huge, name):
-    compare(spark, name, awkward_dir)
+def test_results_are_the_same_on_the_paths_for_huge_data(spark, awkward_dir, as_if_huge):
+    names = ["refresh", "query_data", "page_slice", "revision_history", "ignored_revisions", "storage_order"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(lambda name: compare(spark, name, awkward_dir), names))

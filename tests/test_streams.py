@@ -13,7 +13,7 @@ from wattledger import Partitioning, Warehouse
 from wattledger.cli import STREAMS
 from wattledger.plans import raw_sql, streams_sql
 from wattledger.sources.dataset import read_raw
-from wattledger.sources.store import KeyedTable
+from wattledger.sources.store import KeyedTable, Layout
 from wattledger.sources.warehouse import RAW
 from wattledger.streaming import boards, monitors
 from wattledger.streaming.landing import drain, read_landing
@@ -38,49 +38,65 @@ def land(folder: Path, rows: pa.Table) -> None:
     os.utime(folder / f"{number}.parquet", (number * 1000, number * 1000))
 
 
+class CrashingWarehouse(Warehouse):
+    """Fails right after each write to one table, so before the stream has committed its batch."""
+
+    def __init__(self, spark, root: Path, layout: Layout) -> None:
+        self.crashing_layout = layout
+        super().__init__(spark, root)
+
+    def table(self, layout: Layout) -> KeyedTable:
+        table = super().table(layout)
+        write = table.overwrite_partitions
+
+        def write_then_crash(*arguments) -> None:
+            write(*arguments)
+            raise RuntimeError("crash before the batch is committed")
+
+        if layout is self.crashing_layout:
+            table.overwrite_partitions = write_then_crash
+        return table
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_pieces_a_crash_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_pieces_a_crash_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, with_other_cases, job):
+    with_other_cases(lambda job: check_job(spark, awkward_dir, tmp_path / job, job))
+
+
+def check_job(spark, awkward_dir: str, folder: Path, job: str) -> None:
     table_name, layout, statement = JOBS[job]
     make_job, schema = STREAMS[job]
     rows = pq.read_table(f"{awkward_dir}/{table_name}.parquet")
     rows = rows.sort_by("pull_no") if job == "incremental" else rows
     third = rows.num_rows // 3
-    landing = tmp_path / "landing"
-    landing.mkdir()
+    landing, root = folder / "landing", folder / "warehouse"
+    landing.mkdir(parents=True)
 
     def opened() -> Warehouse:
-        return Warehouse(spark, str(tmp_path / "warehouse"))
+        return Warehouse(spark, root)
 
-    def run() -> None:
-        drain(make_job(opened(), read_landing(spark, str(landing), schema, files_per_batch=1)))
-
-    write = KeyedTable.overwrite_partitions
-
-    def write_then_crash(table: KeyedTable, *arguments) -> None:
-        write(table, *arguments)
-        if table.layout is layout:
-            raise RuntimeError("crash before the batch is committed")
+    def run(warehouse: Warehouse) -> None:
+        drain(make_job(warehouse, read_landing(spark, str(landing), schema, files_per_batch=1)))
 
-    Warehouse.create(spark, tmp_path / "warehouse", Partitioning(by_day=True, feed_shards=2))
+    Warehouse.create(spark, root, Partitioning(by_day=True, feed_shards=2))
     if job in ("upsert", "incremental"):
         opened().raw.overwrite(read_raw(spark, awkward_dir))
     land(landing, rows[:third])
-    run()
+    run(opened())
 
     land(landing, rows[third : 2 * third])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash before"):
-        patch.setattr(KeyedTable, "overwrite_partitions", write_then_crash)
-        run()
+    with pytest.raises(StreamingQueryException, match="crash before"):
+        run(CrashingWarehouse(spark, root, layout))
 
     delivered_again = rows[: 0 if job in COUNTING_JOBS else third]
     land(landing, pa.concat_tables([rows[2 * third :], delivered_again]))
-    run()
+    run(opened())
 
     result = opened().table(layout).read()
     expected = run_sql(awkward_dir, statement)
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
-    run()
+    run(opened())
     assert sorted(opened().table(layout).read().inputFiles()) == sorted(result.inputFiles())
     if job == "upsert":
         rejects = opened().log(LANDED_REJECT_LOG).read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger import files
+from wattledger.operators.staging import side_by_side
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -32,8 +33,9 @@ def for_each_batch(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # Stopping a query interrupts its thread. On another thread, no swap of partitions is cut off half done.
         with files.scratch_scope(warehouse.spark):
-            apply(batch, f"{name}-{batch_id:012d}")
+            side_by_side(warehouse.spark, lambda: apply(batch, f"{name}-{batch_id:012d}"))
 
     return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(apply_batch)
 
