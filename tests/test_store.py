@@ -57,7 +57,7 @@ def test_replacing_a_feed_empties_the_months_that_only_it_had(spark, warehouse):
     others = [(2, "2025-01-31", "7", "2"), (2, "2025-02-01", "7", "2"), (2, "2025-03-01", "7", "2")]
     warehouse.raw.overwrite(landed(spark, *old, *others))
     march = data_files(warehouse, 202503)
-    warehouse.raw.replace_feeds(frame(spark, "feed_id BIGINT", [(1,)]), landed(spark, (1, "2025-02-01", "46", "5")))
+    warehouse.raw.replace_groups(frame(spark, "feed_id BIGINT", [(1,)]), landed(spark, (1, "2025-02-01", "46", "5")))
     assert stored(warehouse) == [(1, "2025-02-01", "46", "5"), *others]
     assert data_files(warehouse, 202503) == march
 
@@ -69,10 +69,10 @@ def test_finer_partitions_spare_other_days_and_feeds(spark, tmp_path):
     original = set(tmp_path.rglob("*.parquet"))
 
     first_feed = frame(spark, "feed_id BIGINT", [(1,)])
-    assert rows_of(warehouse.raw.read_shards_of(first_feed), "feed_id") == [(1,), (1,)]
+    assert rows_of(warehouse.raw.scan_shards_of(first_feed), "feed_id") == [(1,), (1,)]
     merge_landed(warehouse, landed(spark, (1, "2025-01-02", "46", "5")))
     assert len(original) == 4 and sum(path.exists() for path in original) == 3
-    warehouse.raw.replace_feeds(first_feed, landed(spark, (1, "2025-01-03", "46", "7")))
+    warehouse.raw.replace_groups(first_feed, landed(spark, (1, "2025-01-03", "46", "7")))
     assert sum(path.exists() for path in original) == 2
     assert [row[:2] for row in stored(warehouse)] == [(1, "2025-01-03"), (2, "2025-01-01"), (2, "2025-01-02")]
 

@@ -87,7 +87,7 @@ def plan_full_loads(feeds: DataFrame) -> DataFrame:
 
 def plan_next_loads(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
     """The plan that follows from the feeds' requests and from what the warehouse has saved."""
-    return plan_loads(feeds, warehouse.progress.read(), warehouse.raw.read_shards_of(feeds))
+    return plan_loads(feeds, warehouse.progress.read(), warehouse.raw.scan_shards_of(feeds))
 
 
 def run_loads(warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | None = None) -> DataFrame:
@@ -102,11 +102,11 @@ def run_loads(warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | N
         read = Extract(warehouse.log(LOAD_LOG).write(run_id, read.summary), read.entries)
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.raw.replace_feeds(read.replaced_feeds(), read.rows(), ARRIVAL_ORDER),
+            lambda: warehouse.raw.replace_groups(read.replaced_feeds(), read.rows(), ARRIVAL_ORDER),
             lambda: warehouse.log(REJECT_LOG).write(run_id, read.rejects()),
             lambda: warn_about(read.summary.where("error IS NOT NULL"), "outcome", "Loads that failed"),
         )
-        warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.read_shards_of(read.summary)))
+        warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.scan_shards_of(read.summary)))
     return read.summary
 
 

@@ -7,6 +7,7 @@ from wattledger.errors import MissingTableError
 from wattledger.files import scratch_scope
 from wattledger.functions.casts import strict_date
 from wattledger.model import gates
+from wattledger.model.changes import changed_months
 from wattledger.model.normalize import is_usable, normalize, spelling_precedence, with_identity
 from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
@@ -24,39 +25,34 @@ MERGE_LOG = "archive_merges"
 
 def unique_readings(normalized: DataFrame) -> DataFrame:
     """One reading per feed, date and unit. Raw keys that differed only in spelling fall together here."""
-    readings = keep_first(normalized, ["feed_id", *READING_KEY], spelling_precedence())
-    return readings.select("feed_id", *OUTAGE_COLUMNS)
+    return keep_first(normalized, ["feed_id", *READING_KEY], spelling_precedence())
 
 
-def build_model(warehouse: Warehouse, raw: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
+def build_model(
+    warehouse: Warehouse, raw: DataFrame | None = None, run_id: str | None = None, only_changes: bool = False
+) -> DataFrame:
     """Rebuild the model of every feed in ``raw`` that passes the gates; log and return all feeds' verdicts.
 
-    ``raw`` defaults to the warehouse's whole raw table. Every gate has run before anything is written, and a
-    feed that fails one keeps the model that it had.
+    ``raw`` defaults to the warehouse's whole raw table. Every gate has run before anything is written, and a feed that
+    fails one keeps the model that it had. With ``only_changes`` the result is the same, but readings are written only
+    for the months whose raw rows have changed.
     """
     raw = _stored_raw(warehouse) if raw is None else raw
     with scratch_scope(warehouse.spark):
         catalog = stage(gates.unit_catalog(normalize(raw)), "catalog")
         verdicts = warehouse.log(GATE_LOG).write(run_id or new_run_id(), gates.feed_verdicts(catalog))
-        warn_about(verdicts.where(F.col("verdict") != gates.PASSED), "verdict", "Feeds that failed a gate")
-
         passed = _passed_feeds(verdicts)
         units = lookup_join(catalog, passed, ["feed_id"], ["generator_id"], "left_semi")
-        readings = unique_readings(normalize(rows_of_feeds(raw, passed)))
-        write_model(warehouse, passed, Model(gates.distinct_facilities(units), units, readings))
+        (outdated, rows), *_ = side_by_side(
+            warehouse.spark,
+            lambda: _outdated(warehouse, raw, passed, only_changes),
+            lambda: _write_dimensions(warehouse, passed, gates.distinct_facilities(units), units),
+            lambda: warn_about(verdicts.where(F.col("verdict") != gates.PASSED), "verdict", "Feeds that failed a gate"),
+        )
+        warehouse.outages.replace_groups(outdated, unique_readings(normalize(rows)))
     return verdicts
 
 
-def write_model(warehouse: Warehouse, feeds: DataFrame, model: Model) -> None:
-    """Replace the stored model of ``feeds``. Dimensions go first, so no new reading is ever without its unit."""
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.facilities.replace_feeds(feeds, model.facilities),
-        lambda: warehouse.generators.replace_feeds(feeds, model.generators),
-    )
-    warehouse.outages.replace_feeds(feeds, model.outages)
-
-
 def preview_build(raw: DataFrame) -> DataFrame:
     """The verdicts that ``build_model`` would give and the sizes of the tables it would write."""
     verdicts = stage(gates.feed_verdicts(gates.unit_catalog(normalize(raw))), "verdicts")
@@ -84,7 +80,8 @@ def build_model_with_quarantine(
     with scratch_scope(warehouse.spark):
         feeds, model, set_aside = _sound_model(raw)
         set_aside = warehouse.log(QUARANTINE_LOG).write(run_id or new_run_id(), set_aside)
-        write_model(warehouse, feeds, model)
+        _write_dimensions(warehouse, feeds, model.facilities, model.generators)
+        warehouse.outages.replace_groups(feeds, model.outages)
     return set_aside
 
 
@@ -106,6 +103,26 @@ def merge_into_archive(warehouse: Warehouse, raw: DataFrame, run_id: str | None
     return counts
 
 
+def _write_dimensions(warehouse: Warehouse, feeds: DataFrame, facilities: DataFrame, generators: DataFrame) -> None:
+    """Replace the feeds' facilities and units. They go before the readings, so no new reading is ever an orphan."""
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.facilities.replace_groups(feeds, facilities),
+        lambda: warehouse.generators.replace_groups(feeds, generators),
+    )
+
+
+def _outdated(
+    warehouse: Warehouse, raw: DataFrame, feeds: DataFrame, only_changes: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of the feeds' readings to replace, and the raw rows from which to make them."""
+    raw = rows_of_feeds(raw, feeds)
+    if not only_changes:
+        return feeds, raw
+    stored = lookup_join(warehouse.outages.scan_shards_of(feeds), feeds, ["feed_id"], READING_KEY, "left_semi")
+    return changed_months(raw, stored)
+
+
 def _sound_model(raw: DataFrame) -> tuple[DataFrame, Model, DataFrame]:
     """The feeds in ``raw``, the model of their sound rows, and their other rows with a ``reason``."""
     unit_key = ["feed_id", "generator_id"]

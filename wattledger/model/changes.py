@@ -1,0 +1,36 @@
+"""Finding the months of a feed whose readings are out of date, so that a daily refresh does not rewrite history.
+
+Each reading is stored with a digest of the raw rows of its feed and month. As the digest travels with the readings and
+depends on content alone, it stays right after a failed run and whichever job has changed the raw table since.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.functions.casts import strict_date
+from wattledger.functions.dates import month_code
+from wattledger.operators.joins import lookup_join
+from wattledger.operators.merge import differences
+from wattledger.operators.staging import stage
+from wattledger.schemas import RAW_DIGEST, RAW_FIELDS, RAW_KEY
+from wattledger.sources.partitioning import MONTH
+
+FEED_MONTH = ("feed_id", MONTH)
+
+
+def changed_months(raw: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feeds and months in which stored ``readings`` do not come from ``raw``, and their raw rows with the digest.
+
+    ``raw`` must have passed the gates. If it has its month partition column, the other months are not read again.
+    """
+    if MONTH not in raw.columns:
+        raw = raw.withColumn(MONTH, month_code(strict_date("period")))
+    # Raw rows are unique, so no two of their hashes cancel out.
+    current = raw.groupBy(*FEED_MONTH).agg(F.bit_xor(F.xxhash64(*RAW_FIELDS)).alias(RAW_DIGEST))
+    digest = F.coalesce(RAW_DIGEST, F.lit(0))
+    built = readings.groupBy(*FEED_MONTH).agg(F.when(F.min(digest) == F.max(digest), F.min(digest)).alias(RAW_DIGEST))
+
+    changes = differences(built, current, FEED_MONTH, [RAW_DIGEST]).select(*FEED_MONTH, f"new.{RAW_DIGEST}")
+    changes = stage(changes, "changed-months")
+    months = [month for (month,) in changes.select(MONTH).distinct().collect()]
+    return changes.select(*FEED_MONTH), lookup_join(raw.where(F.col(MONTH).isin(months)), changes, FEED_MONTH, RAW_KEY)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select().to(schema).limit(0)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at the same time, so that a small write does not leave the cluster idle.
 
-    Returns when all have ended, and raises the first error among them.
+    When all have ended, returns their results or raises the first error among them.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

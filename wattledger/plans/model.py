@@ -63,7 +63,7 @@ def generators_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outages_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per feed, date and unit from the usable raw rows, before any gate."""
-    return build.unique_readings(cleaning.usable_rows(read_raw(spark, data_dir)))
+    return build.unique_readings(cleaning.usable_rows(read_raw(spark, data_dir))).select("feed_id", *OUTAGE_COLUMNS)
 
 
 def transform_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull) -> DataFra
     run_id = new_run_id()
     loads = run_loads(warehouse, plan_next_loads(warehouse, feeds), pull, run_id)
 
-    raw = warehouse.raw.read_shards_of(feeds)
-    verdicts = build_model(warehouse, rows_of_feeds(raw, loads.where(F.col("outcome") == COMPLETE)), run_id)
-    builds = with_reading_counts(verdicts.drop("raw_rows"), warehouse.outages.read_shards_of(feeds))
+    raw = warehouse.raw.scan_shards_of(feeds)
+    loaded = rows_of_feeds(raw, loads.where(F.col("outcome") == COMPLETE))
+    verdicts = build_model(warehouse, loaded, run_id, only_changes=True)
+    builds = with_reading_counts(verdicts.drop("raw_rows"), warehouse.outages.scan_shards_of(feeds))
 
     stored = raw.groupBy("feed_id").agg(F.count("*").alias("raw_rows"))
     runs = feeds.select("feed_id", "requested_mode")

@@ -12,6 +12,7 @@ SOURCE_FIELDS = ("period", "facility", "facilityName", "generator", "capacity",
 RAW_FIELDS = tuple(name.lower() for name in SOURCE_FIELDS)
 RAW_COLUMNS = ("feed_id", *RAW_FIELDS)
 RAW_KEY = ("feed_id", "period", "facility", "generator")
+RAW_DIGEST = "raw_digest"
 
 PULL_KEY = ("feed_id", "pull_no")
 PAGE_KEY = (*PULL_KEY, "page_offset")

@@ -71,12 +71,12 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def read_shards_of(self, feeds: DataFrame) -> DataFrame:
-        """The rows of the shards that hold ``feeds``, so that work on a few feeds does not scan them all."""
+    def scan_shards_of(self, feeds: DataFrame) -> DataFrame:
+        """``scan`` of the shards that hold ``feeds``, so that work on a few feeds does not read them all."""
         if self.partitioning.feed_shards == 1:
-            return self.read()
+            return self.scan()
         shards = [shard for (shard,) in feeds.select(self._partition_columns[SHARD]).distinct().collect()]
-        return self.scan().where(F.col(SHARD).isin(shards)).drop(*self._partition_columns)
+        return self.scan().where(F.col(SHARD).isin(shards))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong. For a table without dates that is all, and costs no job."""
@@ -156,21 +156,22 @@ class KeyedTable(PartitionedTable):
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
         self.merge(batch, lambda stored, new: keep_last(stored.union(new), self.layout.key, order), partitions)
 
-    def replace_feeds(self, feeds: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
-        """Drop all stored rows of ``feeds`` and store ``rows``, in one write.
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
+        """Drop all stored rows of ``groups`` and store ``rows``, in one write.
 
-        ``rows`` must be unique per key and belong to those feeds, unless ``upsert_order`` is given: then they are
-        upserted in that order and may also revise other feeds.
+        A group is a ``feed_id``, perhaps narrowed by partition columns. ``rows`` must be unique per key and belong to
+        the groups, unless ``upsert_order`` is given: then they are upserted in that order and may revise others too.
         """
-        match = partial(lookup_join, lookup=feeds.select("feed_id"), on=["feed_id"], spread_by=self.layout.key)
+        match = partial(lookup_join, lookup=groups, on=groups.columns, spread_by=self.layout.key)
         touched = self._stored_partitions()
         if touched:
-            losing = self.partitions_of(match(self.read_shards_of(feeds), how="left_semi"))
+            losing = self.partitions_of(match(self.scan_shards_of(groups), how="left_semi"))
             if touched - losing:
                 touched = losing | self.partitions_of(rows)
 
-        kept, new = match(self.read(touched), how="left_anti"), self._conform(rows)
-        merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.unionByName(new)
+        kept = match(self.read(touched).withColumns(self._partition_columns), how="left_anti")
+        kept, new = self._conform(kept), self._conform(rows)
+        merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.union(new)
         self.overwrite_partitions(merged, touched)
 
 

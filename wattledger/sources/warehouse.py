@@ -13,7 +13,15 @@ from wattledger.functions.casts import strict_date
 from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import LAST_CHANGE
-from wattledger.schemas import FACILITY_SCHEMA, GENERATOR_SCHEMA, OUTAGE_SCHEMA, RAW_FIELDS_DDL, RAW_KEY, READING_KEY
+from wattledger.schemas import (
+    FACILITY_SCHEMA,
+    GENERATOR_SCHEMA,
+    OUTAGE_SCHEMA,
+    RAW_DIGEST,
+    RAW_FIELDS_DDL,
+    RAW_KEY,
+    READING_KEY,
+)
 from wattledger.sources.partitioning import SHARD, Partitioning
 from wattledger.sources.store import Journal, KeyedTable, Layout, RunLog
 
@@ -51,7 +59,13 @@ GENERATORS = Layout(
     ("feed_id", "generator_id"),
     file_order=lambda: ["feed_id", "facility_id", "generator_code"],
 )
-OUTAGES = Layout("outages", f"feed_id BIGINT, {OUTAGE_SCHEMA}", ("feed_id", *READING_KEY), day=reading_date)
+OUTAGES = Layout(
+    "outages",
+    f"feed_id BIGINT, {OUTAGE_SCHEMA}",
+    ("feed_id", *READING_KEY),
+    day=reading_date,
+    optional=f"{RAW_DIGEST} BIGINT",
+)
 ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, day=reading_date, optional=f"{LAST_CHANGE} STRING")
 
 
