@@ -25,6 +25,17 @@ def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.model().facility_view()
 
 
+def second_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit view after two days of operation: a refresh from pull 1, then an automatic one from pull 2.
+
+    Each feed has the model of its last refresh that succeeded.
+    """
+    warehouse, feeds = _stored_warehouse(spark, data_dir), _feeds(spark, data_dir)
+    refresh_feeds(warehouse, feeds, _pull(spark, data_dir, 1))
+    refresh_feeds(warehouse, _automatic(feeds), _pull(spark, data_dir, 2))
+    return warehouse.model().generator_view()
+
+
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every feed's rows have been replaced by those of pull 1."""
     warehouse = _stored_warehouse(spark, data_dir)

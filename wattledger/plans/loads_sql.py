@@ -2,6 +2,7 @@
 
 from wattledger.plans.common_sql import (
     FIELDS,
+    MODEL_COLUMNS,
     MODEL_SIZES,
     RAW_KEY,
     RESPONSES,
@@ -11,21 +12,27 @@ from wattledger.plans.common_sql import (
     last_by,
 )
 
-_STORED = "(SELECT feed_id, max(period) AS stored_period, count(*) AS raw_rows FROM raw_readings GROUP BY 1)"
 _NO_ROWS = f"(SELECT feed_id, {FIELDS}, pull_no FROM entries WHERE false)"
 _RAW_ROWS = f"(SELECT feed_id, {FIELDS}, NULL::INTEGER AS pull_no FROM raw_readings)"
 _ALL_FULL = "(SELECT feed_id, page_size, 'full' AS load_action, 0 AS start_offset, NULL::VARCHAR AS cutoff FROM feeds)"
 
 
-def _plan(mode: str = "requested_mode") -> str:
-    return f"""{SAVED_PROGRESS},
-planned AS (
+def _watermarks(raw: str = "raw_readings") -> str:
+    return f"(SELECT feed_id, max(period) AS stored_period, count(*) AS raw_rows FROM {raw} GROUP BY 1)"
+
+
+def _choices(mode: str, progress: str, raw: str) -> str:
+    return f"""
     SELECT feed_id, page_size,
         CASE WHEN {mode} NOT IN ('auto', 'full') THEN 'reject' WHEN {mode} = 'full' OR raw_rows IS NULL THEN 'full'
             WHEN completed THEN 'incremental' WHEN next_offset > 0 THEN 'resume' ELSE 'full' END AS load_action,
         CASE load_action WHEN 'resume' THEN next_offset WHEN 'reject' THEN NULL ELSE 0 END AS start_offset,
         CASE WHEN load_action = 'incremental' THEN coalesce(saved_period, stored_period) END AS cutoff
-    FROM saved LEFT JOIN {_STORED} USING (feed_id))"""
+    FROM {progress} LEFT JOIN {_watermarks(raw)} USING (feed_id)"""
+
+
+def _plan(mode: str = "requested_mode") -> str:
+    return f"{SAVED_PROGRESS}, planned AS ({_choices(mode, 'saved', 'raw_readings')})"
 
 
 def _load(plan: str, stored: str, pull_no: int = 1) -> str:
@@ -67,6 +74,11 @@ raw_{pull_no} AS (
     UNION ALL SELECT * EXCLUDE (load_action) FROM batch_{pull_no})"""
 
 
+def _gated_loads(pull_no: int) -> str:
+    complete = f"SELECT feed_id FROM summary_{pull_no} WHERE outcome = 'complete'"
+    return gated(f"(SELECT * FROM raw_{pull_no} WHERE feed_id IN ({complete}))")
+
+
 def _raw_after(action: str) -> str:
     chosen = f"(SELECT * FROM planned WHERE load_action = '{action}')"
     return f"WITH {RESPONSES}, {_plan('NULL')}, {_load(chosen, _RAW_ROWS)} SELECT feed_id, {FIELDS} FROM raw_1"
@@ -80,7 +92,7 @@ HIGH_WATERMARK = f"""
 WITH {SAVED_PROGRESS}
 SELECT feed_id, stored_period, saved_period, stored_period IS NOT DISTINCT FROM saved_period AS in_step,
     coalesce(raw_rows, 0) AS raw_rows
-FROM saved LEFT JOIN {_STORED} USING (feed_id)"""
+FROM saved LEFT JOIN {_watermarks()} USING (feed_id)"""
 
 FULL_LOAD = f"WITH {RESPONSES}, {_load(_ALL_FULL, _RAW_ROWS)} SELECT feed_id, {FIELDS} FROM raw_1"
 
@@ -104,8 +116,7 @@ SELECT feed_id, load_mode, outcome, total_rows_reported, total_rows_valid, total
     (outcome = 'interrupted')::BIGINT AS pages_failed
 FROM summary_1"""
 
-LOAD_PROGRESS = f"""
-WITH {_PLANNED_LOADS}
+_SAVED_BY_LOADS = """
 SELECT feed_id, NOT (outcome = 'interrupted' AND load_mode = 'full') AS full_extract_completed,
     CASE WHEN NOT full_extract_completed THEN last_offset END AS next_offset,
     CASE WHEN outcome = 'complete' AND load_mode = 'incremental' AND total_rows_valid = 0 THEN cutoff
@@ -114,9 +125,11 @@ SELECT feed_id, NOT (outcome = 'interrupted' AND load_mode = 'full') AS full_ext
 FROM summary_1 LEFT JOIN (SELECT feed_id, max(period) AS newest FROM raw_1 GROUP BY 1) USING (feed_id)
 WHERE outcome IN ('complete', 'interrupted')"""
 
+LOAD_PROGRESS = f"WITH {_PLANNED_LOADS} {_SAVED_BY_LOADS}"
+
 REFRESH = f"""
 WITH {_PLANNED_LOADS},
-{gated("(SELECT raw_1.* FROM raw_1 JOIN summary_1 USING (feed_id) WHERE outcome = 'complete')")}
+{_gated_loads(1)}
 SELECT feed_id,
     CASE WHEN outcome IS NULL THEN 'rejected' WHEN outcome <> 'complete' THEN 'load_failed'
         WHEN verdict = 'ok' THEN 'success' ELSE 'model_failed' END AS run_status,
@@ -126,9 +139,24 @@ LEFT JOIN (SELECT feed_id, count(*) AS stored_rows FROM raw_1 GROUP BY 1) USING
 
 FIRST_REFRESH = f"""
 WITH {RESPONSES}, {_load(_ALL_FULL, _NO_ROWS)},
-{gated("(SELECT raw_1.* FROM raw_1 JOIN summary_1 USING (feed_id) WHERE outcome = 'complete')")}
+{_gated_loads(1)}
 SELECT feed_id, period_date, facility_id, facility_name, {TOTALS} FROM readings GROUP BY 1, 2, 3, 4"""
 
+SECOND_REFRESH = f"""
+WITH {_PLANNED_LOADS},
+progress AS (
+    SELECT feed_id, full_extract_completed AS completed, next_offset,
+        coalesce(unread_since, last_successful_period) AS saved_period
+    FROM ({_SAVED_BY_LOADS})
+    UNION ALL SELECT feed_id, completed, next_offset, saved_period
+    FROM saved ANTI JOIN ({_SAVED_BY_LOADS}) USING (feed_id)),
+replanned AS ({_choices("NULL", "feeds JOIN progress USING (feed_id)", "raw_1")}),
+{_load("replanned", "raw_1", pull_no=2)},
+first_model AS (WITH {_gated_loads(1)} SELECT * FROM readings),
+second_model AS (WITH {_gated_loads(2)} SELECT * FROM readings)
+SELECT feed_id, {MODEL_COLUMNS} FROM first_model ANTI JOIN second_model USING (feed_id)
+UNION ALL SELECT * FROM second_model"""
+
 SNAPSHOT_DIFF = f"""
 WITH {RESPONSES}, {_load(_ALL_FULL, _NO_ROWS)}
 SELECT {RAW_KEY},

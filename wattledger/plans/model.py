@@ -85,6 +85,11 @@ def build_model_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.model().generator_view()
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that such a build sets aside, unchanged and with their reason, to be taken up with the source."""
+    return build.build_model_with_quarantine(Warehouse.scratch(spark), read_raw(spark, data_dir))
+
+
 def model_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model of the feeds that pass, and count what each feed then has in each stored table."""
     warehouse = Warehouse.scratch(spark)

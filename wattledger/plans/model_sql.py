@@ -2,6 +2,7 @@
 
 from wattledger.plans.common_sql import (
     BEST_SPELLING,
+    FIELDS,
     MEASURES,
     MODEL_COLUMNS,
     MODEL_SIZES,
@@ -74,6 +75,11 @@ SELECT feed_id, period_date, generator_id, generator_code, facility_id,
     {MEASURES}
 FROM sound QUALIFY row_number() OVER (PARTITION BY feed_id, period_date, generator_id ORDER BY {BEST_SPELLING}) = 1"""
 
+QUARANTINED_ROWS = f"""
+SELECT feed_id, {FIELDS}, CASE WHEN usable THEN 'generator_conflict' ELSE 'bad_value' END AS reason
+FROM {_TYPED_RAW}
+QUALIFY NOT usable OR count(DISTINCT facility_id) OVER (PARTITION BY feed_id, generator_id, usable) > 1"""
+
 MODEL_SINK = f"""
 WITH {gated("raw_readings")}
 SELECT feed_id, unnest(['facilities', 'generators', 'outages']) AS table_name,
