@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_table, frame, rows_of, run_sql
 from wattledger import Model, read_model
+from wattledger.learning import profiles as unit_profiles
 from wattledger.learning.duration import backtest_duration
 from wattledger.learning.forecast import backtest_forecast
 from wattledger.learning.next_day import backtest_next_day
@@ -122,6 +123,12 @@ def test_the_forecast_copes_with_training_examples_that_leave_nothing_to_learn(s
     assert backtest_forecast(facility_days).errors().first().model_error == pytest.approx(0, abs=1e-9)
 
 
+def test_noise_in_the_last_bits_of_sums_does_not_move_forecasts(spark, awkward_dir):
+    days = read_model(spark, awkward_dir).facility_view()
+    noisy = days.withColumn("percent_outage", F.col("percent_outage") * (1 + F.hash("period_date") % 3 * 1e-15))
+    assert_same_table(*(backtest_forecast(rows).predictions().toArrow() for rows in (noisy, days)))
+
+
 def test_the_scorecard_covers_all_three_models(spark, awkward_dir):
     scores = learning.forecast_scorecard(spark, awkward_dir).collect()
     assert sorted(row.model_name for row in scores) == ["facility_forecast", "next_day_outage", "outage_duration"]
@@ -148,6 +155,18 @@ def test_equal_profiles_share_one_of_fewer_clusters(spark):
     assert clusters["a"] == clusters["b"] and sorted(set(clusters.values())) == [0, 1]
 
 
+def test_a_cluster_that_falls_empty_is_seeded_again(spark, monkeypatch):
+    add_seeds = unit_profiles._add_seeds
+
+    def start_badly(profiles, centres, wanted):
+        return add_seeds(profiles, centres, wanted) if centres else [[1000.0 * n] * 12 for n in range(wanted)]
+
+    monkeypatch.setattr(unit_profiles, "_add_seeds", start_badly)
+    rows = [row for percent in (0, 1, 30, 60, 90) for row in series(str(percent), [percent])]
+    clusters = dict(rows_of(cluster_units(frame(spark, OUTAGE_SCHEMA, rows)).units, "generator_id", "cluster_no"))
+    assert sorted(set(clusters.values())) == [0, 1, 2, 3]
+
+
 def test_planted_errors_rank_above_a_units_habitual_trips(spark):
     # The errors are made up for the test: a lone trip, a slipped decimal point and a stale percentage.
     steady, flaky = series("steady", [0] * 400), series("flaky", [0, 0, 0, 100] * 100)

@@ -7,6 +7,8 @@ from wattledger.functions.columns import ColumnOrName, as_column
 
 HOURS_PER_DAY = 24
 FULL_OUTAGE_PERCENT = 100
+# Sums of doubles differ in their last bits from run to run, so they are compared at this many decimals.
+SUM_DECIMALS = 6
 
 _INTEGER_LIMIT = 2.0**63
 # The largest double has 309 digits, which is 18 groups of 18.

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.measures import FULL_OUTAGE_PERCENT
+from wattledger.functions.measures import FULL_OUTAGE_PERCENT, SUM_DECIMALS
 from wattledger.learning.backtest import DEFAULT_SPLIT, Backtest
 from wattledger.operators.staging import stage
 
@@ -53,7 +53,9 @@ def _examples(facility_days: DataFrame) -> DataFrame:
     level = F.least(F.greatest("percent_outage", F.lit(0.0)), F.lit(FULL_OUTAGE_PERCENT))
 
     def change(days: int) -> Column:
-        return F.coalesce(level - F.first(level).over(series.rangeBetween(-days, -days)), F.lit(0.0))
+        # Rounded, or the noise in the last bits of two equal sums would pass for a rise.
+        difference = level - F.first(level).over(series.rangeBetween(-days, -days))
+        return F.round(F.coalesce(difference, F.lit(0.0)), SUM_DECIMALS)
 
     history = facility_days.select(
         F.date_add("period_date", HORIZON_DAYS).alias("period_date"),
@@ -66,7 +68,7 @@ def _examples(facility_days: DataFrame) -> DataFrame:
         change(HORIZON_DAYS).alias("week_change"),
     )
     level, day_change = F.col("level"), F.col("day_change")
-    ramping = (day_change > 0) & (day_change < SLOW_RISE_PERCENT) & (level > day_change)
+    ramping = (day_change > 0) & (day_change < SLOW_RISE_PERCENT) & (F.round(level, SUM_DECIMALS) > day_change)
     angle = F.dayofyear("period_date") * (2 * math.pi / DAYS_PER_YEAR)
     return history.where(F.col("actual_percent").isNotNull()).withColumns(
         {

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, as_column
-from wattledger.functions.measures import in_outage, one_decimal
+from wattledger.functions.measures import SUM_DECIMALS, in_outage, one_decimal
 from wattledger.functions.text import clean_text, contains_ignoring_case
 from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.ranking import number_rows
 from wattledger.operators.slices import band_of, slice_rows
 from wattledger.schemas import GENERATOR_VIEW_COLUMNS
-from wattledger.views.requests import SUM_DECIMALS, VIEWS, ViewRequest
+from wattledger.views.requests import VIEWS, ViewRequest
 
 
 def matching_rows(model: Model, request: ViewRequest) -> DataFrame:

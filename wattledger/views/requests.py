@@ -19,9 +19,6 @@ MAX_PAGE_SIZE = 100
 DEFAULT_SORT = "period_date"
 SORT_ORDERS = ("asc", "desc")
 
-# Sums of doubles differ in their last bits from run to run, so they are compared at this many decimals.
-SUM_DECIMALS = 6
-
 
 @dataclass(frozen=True)
 class View:

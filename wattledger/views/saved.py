@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.measures import SUM_DECIMALS
 from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small, substring_join
 from wattledger.operators.slices import band_of, slice_groups
@@ -18,7 +19,7 @@ from wattledger.operators.staging import stage
 from wattledger.reporting import warn_about
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
 from wattledger.views.pages import page_of
-from wattledger.views.requests import MAX_PAGE_SIZE, SUM_DECIMALS, VIEWS, check_requests
+from wattledger.views.requests import MAX_PAGE_SIZE, VIEWS, check_requests
 
 ANY_DAY = -(2**31)
 # No result has this many pages, and the row numbers of a later page would not fit 64 bits.
