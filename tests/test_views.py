@@ -1,5 +1,6 @@
 """Single requests: their checks, their pages, and the plans that answer them."""
 
+import re
 from datetime import date
 
 import pytest
@@ -119,3 +120,9 @@ def test_a_search_filters_the_dimensions_before_they_are_broadcast(sample_model)
 
 def test_totals_read_no_measure(sample_model):
     assert "_mw" not in plan_of(pages.result_size(sample_model, ViewRequest("facility")))
+
+
+def test_a_facility_page_and_its_total_share_one_shuffle(sample_model):
+    page = query_page(sample_model, ViewRequest("facility", sort_by="total_outage_mw"))
+    page.collect()
+    assert re.search(r"ReusedExchange .*, Exchange hashpartitioning", plan_of(page))

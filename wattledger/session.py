@@ -31,6 +31,7 @@ LOCAL_SETTINGS = {
     # Readings compress to a few bytes each, so even one megabyte of a file or shuffle is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
 }
 
 

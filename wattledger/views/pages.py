@@ -48,7 +48,9 @@ def result_size(model: Model, request: ViewRequest) -> DataFrame:
 def query_page(model: Model, request: ViewRequest) -> DataFrame:
     """The rows of the requested page, each with the size of the whole result."""
     items = page_items(model, request)
-    total_items = result_size(model, request).select("total_items").scalar()
+    # Counting the percentage, which needs both sums, lets the count reuse the page's scan and shuffle.
+    counted = "percent_outage" if VIEWS[request.view].sums else "*"
+    total_items = matching_rows(model, request).select(F.count(counted)).scalar()
     return items.withColumn("total_items", total_items).select(
         "row_no", "total_items", page_of("total_items", request.page_size).alias("total_pages"), *items.columns[1:]
     )
