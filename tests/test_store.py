@@ -19,7 +19,7 @@ from wattledger.errors import (
 )
 from wattledger.ingest.landed import merge_landed, rebuild_raw
 from wattledger.operators.staging import stage
-from wattledger.schemas import FACILITY_SCHEMA, RAW_FIELDS_DDL
+from wattledger.schemas import FACILITY_SCHEMA, RAW_FIELDS, RAW_FIELDS_DDL
 from wattledger.sources.dataset import read_raw
 
 
@@ -80,6 +80,16 @@ def test_finer_partitions_spare_other_days_and_feeds(spark, tmp_path):
         Warehouse.create(spark, tmp_path, Partitioning())
 
 
+def test_one_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    fields = {name: F.col("id").cast("string") for name in RAW_FIELDS}
+    fields |= {"feed_id": F.lit(1), "period": F.lit("2025-01-31")}
+    warehouse = Warehouse(session, tmp_path)
+    warehouse.raw.overwrite(session.range(100_000, numPartitions=8).withColumns(fields).drop("id"))
+    assert len(data_files(warehouse, 202501)) == 8 and warehouse.raw.read().count() == 100_000
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.raw.overwrite(landed(spark, (1, "2025-01-31", "46", "1")))
     doomed = stage(landed(spark, (1, "2025-01-30", "46", "2")), "batch").withColumn("outage", F.raise_error("period"))
