@@ -77,7 +77,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Send small data down the paths meant for lookups, groups and pages that are too large for one task."""
-    monkeypatch.setattr(joins, "TINY_FILE_BYTES", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", 5)

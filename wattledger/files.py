@@ -2,11 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
-from itertools import accumulate
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -42,18 +41,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file; it is an error if the file exists."""
     file_system, location = _locate(spark.sparkContext, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def fit_within(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:
-    """Whether the files together hold at most ``limit_bytes``. Stops asking once they exceed it."""
-    located = (_locate(spark.sparkContext, spark._jvm.java.net.URI(uri)) for uri in uris)
-    sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
-    return all(total <= limit_bytes for total in accumulate(sizes))
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark.sparkContext, path)
+    if not file_system.rename(location, _locate(spark.sparkContext, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -81,10 +79,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise NoSharedFolderError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @lru_cache(maxsize=8)
@@ -94,7 +91,7 @@ def _application_folder(context: SparkContext, shared_folder: str) -> str:
     file_system, location = _locate(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
+    return file_system.makeQualified(location).toString()
 
 
 def _locate(context: SparkContext, path):

@@ -23,14 +23,14 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = lookup_join(links, least, ["low"], spread_by=["high"], how="left")
+    moved = lookup_join(links, stage(least, "least"), ["low"], spread_by=["high"], how="left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = lookup_join(links, least, ["high"], spread_by=["low"])
+    moved = lookup_join(links, stage(least, "least"), ["high"], spread_by=["low"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.files import fit_within
+from wattledger.operators.sizes import size_of
 from wattledger.operators.staging import stage
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-TINY_FILE_BYTES = 1024 * 1024
 ROWS_PER_SALT = 1_000_000
 # Any key beyond this many of the largest holds less than a ten-thousandth of the rows and needs no salt.
 HOT_KEYS = 10_000
@@ -17,14 +16,10 @@ ANCHOR_LENGTH = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table is within ``BROADCAST_BYTES``, and the session has not turned broadcasts off.
-
-    File sizes say little about memory, so the rows are measured. That job is skipped only for a table from tiny
-    files, which presumes that it has no more rows than they do, as after filters, aggregates and key joins.
-    """
+    """Whether the measured rows are within ``BROADCAST_BYTES``, and the session has not turned broadcasts off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return _has_tiny_inputs(table) or _row_bytes(table) <= BROADCAST_BYTES
+    return size_of(table).bytes <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -37,15 +32,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with few rows per key, however unevenly the keys are used.
 
-    A lookup that is computed from large inputs is written first, so that measuring it costs little. A small one is
+    The lookup is read once to measure it and once to join it, so ``stage`` one that is costly. A small one is
     broadcast. A large one is shuffled, with each hot key salted in proportion to its rows: its lookup rows are
     copied once per salt, and each row picks a copy by the hash of its ``spread_by`` columns. These should vary
     within a key; unlike a random number, their hash gives a retried task the same choice.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not _has_tiny_inputs(lookup):
-        lookup = stage(lookup, "lookup")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, on, spread_by, how)
@@ -67,17 +60,6 @@ def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str)
     return candidates.where(F.exists("_texts", lambda text: text.contains(F.col(term)))).drop("_texts", "_anchor")
 
 
-def _has_tiny_inputs(table: DataFrame) -> bool:
-    files = table.inputFiles()
-    return bool(files) and fit_within(table.sparkSession, files, TINY_FILE_BYTES)
-
-
-def _row_bytes(table: DataFrame) -> int:
-    """The table's size in Spark's row format: a word for the null flags and for each column, plus all text."""
-    text_sizes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    return table.agg(F.sum(sum(text_sizes, F.lit(8 * (len(table.columns) + 1))))).first()[0] or 0
-
-
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:

@@ -6,19 +6,22 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from wattledger.files import scratch_path
+from wattledger.operators.sizes import Size, remember, size_columns
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and return a scan of the result.
 
     Unlike a cache, the result survives the loss of executors and later writes to the tables it came from.
-    Readers also get column pruning and a true size for choosing joins.
+    Readers also get column pruning. The rows are measured on their way out, so ``size_of`` the result costs nothing.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    size = Observation()
+    staged = write_and_read(rows.observe(size, *size_columns(rows.schema)), scratch_path(rows.sparkSession, label))
+    return remember(staged, Size(**size.get))
 
 
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

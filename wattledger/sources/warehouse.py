@@ -91,7 +91,7 @@ class Warehouse:
         """Start a warehouse with other than the default partitioning, which every later run then follows."""
         if any(files.matching(spark, root, "*")):
             raise WattledgerError(f"{root} is not empty, and stored tables cannot change their partitioning")
-        files.write_new_text(spark, f"{root}/{PARTITIONING_FILE}", json.dumps(asdict(partitioning)))
+        files.write_new(spark, f"{root}/{PARTITIONING_FILE}", json.dumps(asdict(partitioning)).encode())
         return cls(spark, root)
 
     @classmethod
