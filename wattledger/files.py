@@ -56,8 +56,13 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
-    folder = _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    scope = _scope_folder.get()
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else lasting_path(spark, label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path that lasts as long as the application, whatever scope it is asked for in."""
+    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
