@@ -146,7 +146,7 @@ def test_clusters_are_settled_around_their_means(spark, data_dir, outages):
     assert list(centres.index) == [0, 1, 2, 3] and np.allclose(units.mean_percent, means)
     assert np.allclose(units.distance, distances[np.arange(len(units)), units.cluster_no])
     assert (units.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
-    assert np.allclose([row[-1] for row in rows_of(clustering.centre_table())], centres.to_numpy().ravel())
+    assert np.allclose([row[-1] for row in rows_of(clustering.centres)], centres.to_numpy().ravel())
 
 
 def test_equal_profiles_share_one_of_fewer_clusters(spark):
@@ -158,8 +158,9 @@ def test_equal_profiles_share_one_of_fewer_clusters(spark):
 def test_a_cluster_that_falls_empty_is_seeded_again(spark, monkeypatch):
     add_seeds = unit_profiles._add_seeds
 
-    def start_badly(profiles, centres, wanted):
-        return add_seeds(profiles, centres, wanted) if centres else [[1000.0 * n] * 12 for n in range(wanted)]
+    def start_badly(profiles, fits, wanted):
+        far_apart = F.lit([[1000.0 * n] * 12 for n in range(wanted)])
+        return add_seeds(profiles, fits, wanted) if fits.first().centres else fits.withColumn("centres", far_apart)
 
     monkeypatch.setattr(unit_profiles, "_add_seeds", start_badly)
     rows = [row for percent in (0, 1, 30, 60, 90) for row in series(str(percent), [percent])]
@@ -173,7 +174,7 @@ def test_planted_errors_rank_above_a_units_habitual_trips(spark):
     planned = series("planned", [0] * 100 + [5, 10] + [100] * 40 + [60, 20] + [0] * 100)
     planted = {
         50: ((100.0, 100.0, 100.0), "one_day_outage_jump"),
-        150: ((1000.0, 0.0, 0.0), "one_day_capacity_jump"),
+        150: ((1000.0, 0.0, 0.0), "unusual_capacity"),
         250: ((100.0, 0.0, 40.0), "percent_contradicts_megawatts"),
     }
     for day, (measures, _) in planted.items():
@@ -185,3 +186,13 @@ def test_planted_errors_rank_above_a_units_habitual_trips(spark):
     assert [rank for rank, *_ in ranked] == list(range(1, len(ranked) + 1))
     assert {row[1:] for row in ranked[:3]} == {("steady", steady[day][0], why) for day, (_, why) in planted.items()}
     assert {unit for _, unit, *_ in ranked[3:]} == {"flaky"}
+
+
+def test_errors_are_found_on_the_newest_day_beside_a_gap_and_on_two_days_running(spark):
+    # The tenfold capacities are made up for the test. The lasting change on day 300 is a new rating and no error.
+    rows = [(*row[:2], 100.0 if n < 300 else 120.0, 0.0, 0.0) for n, row in enumerate(series("unit", [0] * 400))]
+    planted = [0, 100, 200, 201, 399]
+    for day in planted:
+        rows[day] = (*rows[day][:2], 1000.0, 0.0, 0.0)
+    scores = score_suspects(frame(spark, OUTAGE_SCHEMA, rows[:101] + rows[130:]))
+    assert rows_of(scores, "period_date", "reason") == [(rows[day][0], "unusual_capacity") for day in planted]

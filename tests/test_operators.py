@@ -60,6 +60,12 @@ def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark):
     assert not joins.fits_broadcast(spark.range(100).withColumn("name", F.repeat(F.lit("x"), 1_000_000)))
 
 
+def test_a_small_file_of_huge_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(4000).select(F.array(F.repeat(F.lit("x"), 100_000)).alias("names")).write.parquet(f"{tmp_path}/lookup")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1_000_000
+    assert not joins.fits_broadcast(spark.read.parquet(f"{tmp_path}/lookup"))
+
+
 def test_a_session_can_turn_broadcasts_off(spark):
     assert joins.fits_broadcast(stage(spark.range(1), "one row"))
     session = spark.newSession()

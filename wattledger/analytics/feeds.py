@@ -97,7 +97,7 @@ def identity_groups(landed: DataFrame) -> DataFrame:
     """
     aliases = with_identity(valid_rows(landed)).select("facility_id", F.lower("facility_name").alias("name"))
     aliases = stage(aliases.distinct(), "aliases")
-    hubs = aliases.groupBy("name").agg(F.min("facility_id").alias("hub"))
+    hubs = stage(aliases.groupBy("name").agg(F.min("facility_id").alias("hub")), "hubs")
     roots = connected_components(lookup_join(aliases, hubs, ["name"], ["facility_id"]), "facility_id", "hub")
 
     own_groups = aliases.select("facility_id", F.col("facility_id").alias("root"))

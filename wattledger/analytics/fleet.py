@@ -1,4 +1,4 @@
-"""Reports on the whole fleet and its facilities. Each takes the unit view, so orphans are already dropped.
+"""Reports on each feed's fleet and its facilities. Each takes the unit view, so orphans are already dropped.
 
 Readings are summed per facility and day or month before any window, so a facility with very many units is
 no more work for one task than any other.
@@ -7,6 +7,7 @@ no more work for one task than any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import FACILITY, per_feed
 from wattledger.functions.dates import month_start
 from wattledger.functions.measures import guarded_percent, in_outage, is_down, lost_mwh, outage_totals
 from wattledger.operators.joins import lookup_join
@@ -20,9 +21,10 @@ MONTHS_PER_YEAR = 12
 ENERGY_DECIMALS = 3
 
 
+@per_feed
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Per day: the fleet's capacity and outage, and how many units and facilities were affected."""
-    return readings.groupBy("period_date").agg(
+    return readings.groupBy("feed_id", "period_date").agg(
         F.count("*").alias("units"),
         F.count_if(in_outage()).alias("units_in_outage"),
         F.count_distinct(F.when(in_outage(), F.col("facility_id"))).alias("facilities_in_outage"),
@@ -30,34 +32,38 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+@per_feed
 def facility_months(readings: DataFrame) -> DataFrame:
     """Per facility and month: the days with a reading, the energy lost, and the outage percentage."""
     # One bit per day of the month counts distinct days in the same pass as the sums.
     day_bit = F.expr("shiftleft(1L, dayofmonth(period_date))")
-    return readings.groupBy("facility_id", month_start("period_date").alias("month_start"), "facility_name").agg(
+    return readings.groupBy(*FACILITY, month_start("period_date").alias("month_start"), "facility_name").agg(
         F.bit_count(F.bit_or(day_bit)).cast("long").alias("days_reported"),
         lost_mwh().alias("lost_mwh"),
         guarded_percent(F.sum("outage_mw"), F.sum("capacity_mw")).alias("percent_outage"),
     )
 
 
+@per_feed
 def monthly_report(readings: DataFrame) -> DataFrame:
     """``facility_months`` beside the percentage of the same month a year earlier, if that has readings."""
     month_no = F.year("month_start") * MONTHS_PER_YEAR + F.month("month_start")
-    a_year_ago = Window.partitionBy("facility_id").orderBy(month_no).rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)
+    a_year_ago = Window.partitionBy(*FACILITY).orderBy(month_no).rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)
     return facility_months(readings).withColumn("prior_year_percent", F.first("percent_outage").over(a_year_ago))
 
 
+@per_feed
 def worst_facilities(readings: DataFrame, count: int = 10) -> DataFrame:
     """Each month's ``count`` facilities that lost the most energy, with their share of the fleet's loss."""
-    losses = stage(facility_months(readings).select("month_start", *FACILITY_COLUMNS, "lost_mwh"), "losses")
+    month = ["feed_id", "month_start"]
+    losses = stage(facility_months(readings).select(*month, *FACILITY_COLUMNS, "lost_mwh"), "losses")
     worst_first = [F.round("lost_mwh", ENERGY_DECIMALS).desc(), "facility_id"]
-    fleet = losses.groupBy("month_start").agg(F.sum("lost_mwh").alias("fleet_mwh"))
+    fleet = losses.groupBy(*month).agg(F.sum("lost_mwh").alias("fleet_mwh"))
     return (
-        top_per_group(losses, ["month_start"], worst_first, count)
-        .join(fleet, "month_start")
+        top_per_group(losses, month, worst_first, count)
+        .join(fleet, month)
         .select(
-            "month_start",
+            *month,
             "rank_no",
             *FACILITY_COLUMNS,
             "lost_mwh",
@@ -66,13 +72,14 @@ def worst_facilities(readings: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+@per_feed
 def concurrent_spells(readings: DataFrame, min_units: int = 2) -> DataFrame:
     """Runs of days on each of which at least ``min_units`` units of one facility were fully down."""
-    facility_day = ["facility_id", "period_date"]
+    facility_day = [*FACILITY, "period_date"]
     down = readings.where(is_down()).select(*facility_day, "generator_id")
     days = down.groupBy(*facility_day).agg(F.count("*").alias("units_down")).where(F.col("units_down") >= min_units)
-    days = days.withColumn("spell", day_run_id(["facility_id"], "period_date"))
-    spells = lookup_join(down, days, facility_day, ["generator_id"]).groupBy("facility_id", "spell")
+    days = stage(days.withColumn("spell", day_run_id(FACILITY, "period_date")), "spell-days")
+    spells = lookup_join(down, days, facility_day, ["generator_id"]).groupBy(*FACILITY, "spell")
     return spells.agg(
         F.min("period_date").alias("start_date"),
         F.max("period_date").alias("end_date"),

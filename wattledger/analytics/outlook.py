@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import UNIT, per_feed
 from wattledger.analytics.series import on_adjacent_day
 from wattledger.functions.columns import computed_once
 from wattledger.functions.measures import in_outage, is_down
@@ -17,13 +18,14 @@ def unit_state() -> Column:
     return in_outage().cast("int") + is_down().cast("int")
 
 
+@per_feed
 def transition_chances(outages: DataFrame) -> DataFrame:
     """Per unit: its ``last_date`` and ``last_state``, and the chance of each move as ``<from>_to_<to>``.
 
     Moves are counted between consecutive days. One is added to every count, so no move is impossible.
     """
     moves = outages.withColumn("state", unit_state()).withColumn("before", on_adjacent_day("state", -1))
-    counts = moves.groupBy("generator_id").agg(
+    counts = moves.groupBy(*UNIT).agg(
         F.max("period_date").alias("last_date"),
         F.max_by("state", "period_date").alias("last_state"),
         *(
@@ -34,9 +36,10 @@ def transition_chances(outages: DataFrame) -> DataFrame:
     leaving = {start: sum(F.col(f"{start}_to_{end}") for end in STATES) for start in STATES}
     origins = {f"{start}_to_{end}": start for start, end in product(STATES, STATES)}
     chances = {move: F.col(move) / leaving[start] for move, start in origins.items()}
-    return counts.select("generator_id", "last_date", "last_state", computed_once(**chances))
+    return counts.select(*UNIT, "last_date", "last_state", computed_once(**chances))
 
 
+@per_feed
 def state_outlook(outages: DataFrame, days: int = 30) -> DataFrame:
     """Each unit's chance of every state ``days`` after its last reading, and its expected days down till then."""
 
@@ -52,4 +55,4 @@ def state_outlook(outages: DataFrame, days: int = 30) -> DataFrame:
         F.lit(0.0).alias("expected_down_days"),
     ).cast(f"struct<{', '.join(f'p_{state}: double' for state in STATES)}, expected_down_days: double>")
     last_day = F.aggregate(F.sequence(F.lit(1), F.lit(days)), day_zero, next_day)
-    return transition_chances(outages).select("generator_id", "last_date", F.inline(F.array(last_day)))
+    return transition_chances(outages).select(*UNIT, "last_date", F.inline(F.array(last_day)))

@@ -1,65 +1,61 @@
-"""Separating each unit's own outage level from the effects of dates on the whole fleet.
+"""Separating each unit's own outage level from the effects of dates on its whole fleet.
 
 The two are fitted by alternating means. A pass needs no percentages, only each unit's and date's plain mean and which
 units reported on which dates. A unit's dates form a few unbroken spans, so the readings are reduced to spans once and
-every pass runs over those: a span's effects are a difference of two running totals, and its unit's level reaches all
-its dates by being added where it opens and taken off where it closes.
-
-Only the fitted effects, one number per date, are collected. The calendar bounds them however large the fleet is.
+every pass runs over their ends: a span's effects are a difference of two running totals, and its unit's level reaches
+all its dates by being added where it opens and taken off where it closes. The calendar bounds every window.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import constant
+from wattledger.analytics.scope import UNIT, per_feed
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.runs import day_run_id
 from wattledger.operators.staging import stage
 
+_FEED_DAY = ["feed_id", "period_date"]
+
 
+@per_feed
 def adjusted_rates(outages: DataFrame, passes: int = 10) -> DataFrame:
     """Per unit: its plain ``mean_percent``, and its level as ``adjusted_percent`` after ``passes`` passes."""
-    by_date = outages.groupBy(F.unix_date("period_date").alias("day"))
-    dates = sorted(by_date.agg(F.count("*").alias("readings"), F.sum("percent_outage").alias("total")).collect())
-    readings, totals = np.array([date.readings for date in dates]), np.array([date.total for date in dates])
-    units = stage(_reporting_spans(outages, [date.day for date in dates]), "reporting-spans")
-
-    effects = np.zeros(len(dates))
+    dates = outages.groupBy(*_FEED_DAY).agg(F.count("*").alias("units"), F.sum("percent_outage").alias("total"))
+    dates, ends = stage(dates, "dates"), stage(_span_ends(outages), "span-ends")
+    levels = ends.withColumn("adjusted_percent", F.col("mean_percent"))
     for _ in range(passes - 1):
-        effects = (totals - _level_sums(units, effects)) / readings
-    return units.select("generator_id", "readings", "mean_percent", _level(effects).alias("adjusted_percent"))
+        levels = _with_levels(ends, stage(_date_effects(dates, levels), "effects"))
+    return levels.groupBy(*UNIT).agg(*(F.max(name).alias(name) for name in ("readings", "mean_percent", "adjusted_percent")))
 
 
-def _reporting_spans(outages: DataFrame, days: list[int]) -> DataFrame:
-    """Per unit: its readings, mean, and ``spans`` of positions in ``days`` from ``opens`` to before ``closes``."""
-    runs = (
-        outages.withColumn("run", day_run_id(["generator_id"], "period_date"))
-        .groupBy("generator_id", "run")
-        .agg(
-            F.unix_date(F.min("period_date")).alias("day"),
-            F.count("*").alias("length"),
-            F.sum("percent_outage").alias("total"),
-        )
-    )
-    calendar = outages.sparkSession.range(1).select(F.posexplode(constant(days, "array<int>")).alias("opens", "day"))
-    spans = runs.join(calendar, "day").withColumn("closes", F.col("opens") + F.col("length").cast("int"))
-    return spans.groupBy("generator_id").agg(
-        F.sum("length").alias("readings"),
-        (F.sum("total") / F.sum("length")).alias("mean_percent"),
-        F.collect_list(F.struct("opens", "closes")).alias("spans"),
+def _span_ends(outages: DataFrame) -> DataFrame:
+    """The first and, marked ``closes``, the last date of each span, with its unit's number of readings and mean."""
+    runs = outages.withColumn("run", day_run_id(UNIT, "period_date")).groupBy(*UNIT, "run")
+    spans = runs.agg(
+        F.array(F.min("period_date"), F.max("period_date")).alias("ends"),
+        F.count("*").alias("length"),
+        F.sum("percent_outage").alias("total"),
     )
+    readings, total = (F.sum(name).over(Window.partitionBy(*UNIT)) for name in ("length", "total"))
+    spans = spans.select(*UNIT, "ends", readings.alias("readings"), (total / readings).alias("mean_percent"))
+    return spans.select("*", F.posexplode("ends").alias("closes", "period_date")).drop("ends")
 
 
-def _level(effects: np.ndarray) -> Column:
-    """A unit's mean percentage less the mean effect of its dates."""
-    before = constant([0.0, *effects.cumsum().tolist()], "array<double>")
-    total = F.aggregate("spans", F.lit(0.0), lambda so_far, span: so_far + (before[span.closes] - before[span.opens]))
-    return F.col("mean_percent") - total / F.col("readings")
-
-
-def _level_sums(units: DataFrame, effects: np.ndarray) -> np.ndarray:
-    """For each date, the sum of the levels of the units that reported on it."""
-    spans = units.select(_level(effects).alias("level"), "spans").select("level", F.inline("spans"))
-    ends = spans.select(F.stack(F.lit(2), "opens", "level", "closes", -F.col("level")).alias("position", "step"))
-    steps = dict(ends.groupBy("position").sum("step").collect())
-    return np.cumsum([steps.get(position, 0.0) for position in range(len(effects))])
+def _date_effects(dates: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per date, the sum of the effects ``before`` it and ``through`` it. An effect is what the levels leave over."""
+    steps = levels.groupBy(*_FEED_DAY).agg(
+        F.expr("sum(adjusted_percent * (1 - closes)) AS opening"), F.expr("sum(adjusted_percent * closes) AS closing")
+    )
+    so_far = Window.partitionBy("feed_id").orderBy("period_date")
+    level_sum = F.sum(F.col("opening") - F.col("closing")).over(so_far) + F.col("closing")
+    days = dates.join(steps, _FEED_DAY, "left").fillna(0, ["opening", "closing"])
+    effects = days.withColumn("effect", (F.col("total") - level_sum) / F.col("units"))
+    through = F.sum("effect").over(so_far)
+    return effects.select(*_FEED_DAY, (through - F.col("effect")).alias("before"), through.alias("through"))
+
+
+def _with_levels(ends: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add each unit's mean percentage less the mean effect of its dates."""
+    total = F.sum(F.expr("if(closes = 1, through, -before)")).over(Window.partitionBy(*UNIT))
+    placed = lookup_join(ends, effects, _FEED_DAY, ["generator_id"])
+    return placed.withColumn("adjusted_percent", F.col("mean_percent") - total / F.col("readings"))

@@ -7,6 +7,7 @@ Each report needs one shuffle, by unit.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import UNIT, per_feed
 from wattledger.functions.columns import any_of
 from wattledger.functions.measures import FULL_OUTAGE_PERCENT, guarded_percent, in_outage, lost_mwh
 from wattledger.operators.runs import day_run_id, value_runs
@@ -16,7 +17,7 @@ PERCENT_TOLERANCE = 0.5
 
 
 def unit_series() -> WindowSpec:
-    return Window.partitionBy("generator_id").orderBy("period_date")
+    return Window.partitionBy(*UNIT).orderBy("period_date")
 
 
 def on_adjacent_day(value: Column | str, step: int) -> Column:
@@ -25,29 +26,32 @@ def on_adjacent_day(value: Column | str, step: int) -> Column:
     return F.when(is_adjacent, F.lead(value, step).over(unit_series()))
 
 
+@per_feed
 def rolling_rate(outages: DataFrame, days: int = 30) -> DataFrame:
     """Every reading's outage percentage over the ``days`` calendar days that end with it.
 
     Each window is summed afresh, so a quiet window is exactly 0 rather than a running total's remainder.
     """
-    window = Window.partitionBy("generator_id").orderBy(F.unix_date("period_date")).rangeBetween(1 - days, 0)
+    window = Window.partitionBy(*UNIT).orderBy(F.unix_date("period_date")).rangeBetween(1 - days, 0)
     percent = guarded_percent(F.sum("outage_mw").over(window), F.sum("capacity_mw").over(window))
     return outages.select(
-        *READING_KEY, F.count("*").over(window).alias("window_readings"), percent.alias("rolling_percent")
+        "feed_id", *READING_KEY, F.count("*").over(window).alias("window_readings"), percent.alias("rolling_percent")
     )
 
 
+@per_feed
 def outage_days(outages: DataFrame) -> DataFrame:
     """The readings in outage, with the ``episode`` they belong to and whether the next day has a reading."""
     marked = outages.withColumn("has_next_day", on_adjacent_day("period_date", 1).isNotNull())
-    return marked.where(in_outage()).withColumn("episode", day_run_id(["generator_id"], "period_date"))
+    return marked.where(in_outage()).withColumn("episode", day_run_id(UNIT, "period_date"))
 
 
+@per_feed
 def episodes(outages: DataFrame) -> DataFrame:
     """Longest runs of consecutive days in outage. One that ends at a missing day has not ``recovered``."""
     return (
         outage_days(outages)
-        .groupBy("generator_id", "episode")
+        .groupBy(*UNIT, "episode")
         .agg(
             F.min("period_date").alias("start_date"),
             F.max("period_date").alias("end_date"),
@@ -60,10 +64,11 @@ def episodes(outages: DataFrame) -> DataFrame:
     )
 
 
+@per_feed
 def gaps(outages: DataFrame) -> DataFrame:
     """Runs of days without a reading between two readings of a unit, with the percentages on either side."""
     pairs = outages.select(
-        "generator_id",
+        *UNIT,
         F.date_add("period_date", 1).alias("gap_start"),
         F.date_sub(F.lead("period_date").over(unit_series()), 1).alias("gap_end"),
         F.col("percent_outage").alias("percent_before"),
@@ -71,15 +76,16 @@ def gaps(outages: DataFrame) -> DataFrame:
     )
     missing_days = F.datediff("gap_end", "gap_start") + 1
     return pairs.where(missing_days > 0).select(
-        "generator_id", "gap_start", "gap_end", missing_days.alias("missing_days"), "percent_before", "percent_after"
+        *UNIT, "gap_start", "gap_end", missing_days.alias("missing_days"), "percent_before", "percent_after"
     )
 
 
+@per_feed
 def capacity_ratings(outages: DataFrame) -> DataFrame:
     """Each unit's successive capacities, valid from their first reading until the next rating starts."""
-    ratings = value_runs(outages, ["generator_id"], ["period_date"], ["capacity_mw"])
+    ratings = value_runs(outages, UNIT, ["period_date"], ["capacity_mw"])
     return ratings.select(
-        "generator_id",
+        *UNIT,
         F.col("period_date").alias("valid_from"),
         F.col("next_start.period_date").alias("valid_to"),
         "capacity_mw",
@@ -100,9 +106,11 @@ def measure_rules() -> dict[str, Column]:
     }
 
 
+@per_feed
 def measure_findings(outages: DataFrame) -> DataFrame:
     """One row per reading and rule that it breaks. No gate checks these, and no shuffle is needed."""
     rules = measure_rules()
     broken = F.array(*(F.when(applies, finding) for finding, applies in rules.items()))
-    findings = outages.where(any_of(rules.values())).select(*READING_KEY, F.explode(broken).alias("finding"), *MEASURES)
+    faulty = outages.where(any_of(rules.values()))
+    findings = faulty.select("feed_id", *READING_KEY, F.explode(broken).alias("finding"), *MEASURES)
     return findings.where(F.col("finding").isNotNull())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import per_feed
 from wattledger.functions.dates import month_start
 from wattledger.functions.measures import in_outage
 from wattledger.ingest.validation import valid_rows
@@ -18,15 +19,17 @@ def _distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(*columns), HLL_BITS)
 
 
+@per_feed
 def units_in_outage(outages: DataFrame) -> DataFrame:
     """Distinct units in outage per month, and in the year so far by merging the months' sketches."""
     months = (
         outages.where(in_outage())
-        .groupBy(month_start("period_date").alias("month_start"))
+        .groupBy("feed_id", month_start("period_date").alias("month_start"))
         .agg(F.count("*").alias("outage_readings"), _distinct_sketch("generator_id").alias("units"))
     )
-    year_so_far = Window.partitionBy(F.year("month_start")).orderBy("month_start")
+    year_so_far = Window.partitionBy("feed_id", F.year("month_start")).orderBy("month_start")
     return months.select(
+        "feed_id",
         "month_start",
         "outage_readings",
         F.hll_sketch_estimate("units").alias("month_units"),
@@ -34,12 +37,13 @@ def units_in_outage(outages: DataFrame) -> DataFrame:
     )
 
 
+@per_feed
 def outage_quantiles(outages: DataFrame) -> DataFrame:
     """Per month, the median and upper quantiles of the outages above 0 MW. Each is a value that occurs."""
     estimates = F.percentile_approx("outage_mw", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         outages.where(F.col("outage_mw") > 0)
-        .groupBy(month_start("period_date").alias("month_start"))
+        .groupBy("feed_id", month_start("period_date").alias("month_start"))
         .agg(F.count("*").alias("readings"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from types import SimpleNamespace
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -27,12 +28,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within ``folder`` that match a glob pattern, relative to it."""
     file_system, location = _locate(spark.sparkContext, f"{folder}/{pattern}")
-    depth = len(pattern.split("/"))
-    for status in file_system.globStatus(location) or ():
-        yield "/".join(status.getPath().toString().split("/")[-depth:])
+    if not (found := file_system.globStatus(location)):
+        return []
+    # One string crosses from the JVM far faster than one object per path.
+    hadoop = _hadoop(spark.sparkContext)
+    paths = hadoop.sequence(hadoop.paths_of(found)).mkString("\0").split("\0")
+    return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,15 +46,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file; it is an error if the file exists."""
-    file_system, location = _locate(spark.sparkContext, path)
+    """Write a small file under a name that is not taken. It appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark.sparkContext, draft)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+    rename(spark, draft, path)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark.sparkContext, path)
-    if not file_system.rename(location, _locate(spark.sparkContext, new_path)[1]):
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark.sparkContext, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
@@ -79,6 +86,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name for the block. It is removed if the block succeeds, and kept if it fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark.sparkContext, folder)
+    file_system.mkdirs(location)
+    yield folder
+    file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -99,7 +116,19 @@ def _application_folder(context: SparkContext, shared_folder: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def _locate(context: SparkContext, path):
+def _locate(context: SparkContext, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _hadoop(context).path(path)
+    return location.getFileSystem(_hadoop(context).configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> SimpleNamespace:
+    """The JVM objects used here. Looking one up costs a call for each part of its name."""
+    apache = context._jvm.org.apache
+    return SimpleNamespace(
+        configuration=context._jsc.hadoopConfiguration(),
+        path=apache.hadoop.fs.Path,
+        paths_of=apache.hadoop.fs.FileUtil.stat2Paths,
+        sequence=context._jvm.scala.runtime.ScalaRunTime.genericWrapArray,
+    )

@@ -18,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark needs it written if it may hold dots or other punctuation."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
@@ -40,7 +45,7 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Remember a large expression for as long as its Spark context lives; each node costs a call into the JVM."""
-    for_context = lru_cache(maxsize=1)(lambda _context: build())
-    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+    for_context = lru_cache(maxsize=4)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))

@@ -1,5 +1,6 @@
 """Trimming, blank tests, literal search and secret removal."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,11 +16,14 @@ WHITE_SPACE = (
 # A value is also blank if it has nothing but the four ASCII separator controls.
 BLANK_CHARACTERS = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
-# What replaces an API key, and the three forms in which keys turn up. Group 1 is the text before the value.
+# What replaces an API key, and the three forms in which keys turn up: the text before the value, the characters that
+# end the value, and the text that must follow it.
 KEY_MASK = "***REDACTED***"
-KEY_IN_URL = r"((?i:api_key)=)[^&\p{IsWhite_Space}]*+"
-KEY_IN_SINGLE_QUOTES = r"('(?i:api_key)':\p{IsWhite_Space}*+')[^']*+'"
-KEY_IN_DOUBLE_QUOTES = r'("(?i:api_key)":\p{IsWhite_Space}*+")[^"]*+"'
+KEY_FORMS = (
+    ("(?i:api_key)=", f"&{WHITE_SPACE}", ""),
+    (f"'(?i:api_key)':[{WHITE_SPACE}]*'", "'", "'"),
+    (f'"(?i:api_key)":[{WHITE_SPACE}]*"', '"', '"'),
+)
 
 
 def clean_text(value: ColumnOrName) -> Column:
@@ -46,16 +50,25 @@ def contains_ignoring_case(columns: Iterable[ColumnOrName], term: Column) -> Col
     return any_of(F.lower(column).contains(F.lower(term)) for column in columns)
 
 
+def redact_keys(text: ColumnOrName) -> Column:
+    """Mask every API key: in URLs, then in single quotes, then in double quotes."""
+    for before, ends, after in KEY_FORMS:
+        text = F.regexp_replace(text, f"({before})[^{ends}]*+{after}", f"$1{KEY_MASK}{after}")
+    return text
+
+
 def redact_json_keys(text: ColumnOrName) -> Column:
-    """Mask API keys in double quotes only, which leaves a JSON document readable."""
-    return F.regexp_replace(text, KEY_IN_DOUBLE_QUOTES, f'$1{KEY_MASK}"')
+    """``redact_keys`` that never masks past the end of a JSON string, so a document stays readable."""
+    for before, ends, after in KEY_FORMS:
+        text = F.regexp_replace(text, rf'({before})(?:[^{ends}"\\]++|\\.)*+{after}', f"$1{KEY_MASK}{after}")
+    return text
 
 
-def redact_keys(text: ColumnOrName) -> Column:
-    """Mask every API key: in URLs, then in single quotes, then in double quotes."""
-    text = F.regexp_replace(text, KEY_IN_URL, f"$1{KEY_MASK}")
-    text = F.regexp_replace(text, KEY_IN_SINGLE_QUOTES, f"$1{KEY_MASK}'")
-    return redact_json_keys(text)
+def redact_text(text: str) -> str:
+    """``redact_keys`` for a plain string, such as a line of the application's log."""
+    for before, ends, after in KEY_FORMS:
+        text = re.sub(f"({before})[^{ends}]*{after}", rf"\g<1>{KEY_MASK}{after}", text)
+    return text
 
 
 def _starts_visibly(text: Column) -> Column:

@@ -1,14 +1,13 @@
 """Predictions on held-out days, and their error beside a baseline's."""
 
 import datetime
-import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
+from wattledger.reporting import announce
 
 DEFAULT_SPLIT = datetime.date(2024, 7, 1)
 
@@ -29,11 +28,14 @@ class Backtest:
     actual: str
     predicted: str
 
+    def drop(self, column: str) -> "Backtest":
+        return replace(self, examples=self.examples.drop(column))
+
     def predictions(self) -> DataFrame:
         return self.examples.drop("baseline")
 
     def errors(self) -> DataFrame:
-        """One row with the model's and the baseline's error."""
+        """One row with the model's and the baseline's error over all examples."""
         error, actual = METRICS[self.metric], F.col(self.actual).cast("double")
         return self.examples.select(
             F.lit(self.model_name).alias("model_name"),
@@ -45,5 +47,5 @@ class Backtest:
 
     def report(self) -> "Backtest":
         """Write both errors to the log."""
-        logger.info("%s: %s over %d examples is %s; the baseline's is %s", *self.errors().first())
+        announce("{}: {} over {} examples is {}; the baseline's is {}".format(*self.errors().first()))
         return self

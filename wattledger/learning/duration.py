@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import UNIT, per_feed
 from wattledger.analytics.series import outage_days
 from wattledger.functions.measures import is_down
 from wattledger.learning.backtest import DEFAULT_SPLIT, Backtest
@@ -20,9 +21,10 @@ from wattledger.operators.staging import stage
 from wattledger.schemas import READING_KEY
 
 MIN_EPISODES = 20
-SITUATION = ("down", "planned", "easing", "age")
+SITUATION = ("feed_id", "down", "planned", "easing", "age")
 
 
+@per_feed
 def backtest_duration(outages: DataFrame, split: datetime.date = DEFAULT_SPLIT) -> Backtest:
     """Fit on the outages that ended before ``split`` and give ``predicted_days`` for each example from then on.
 
@@ -32,23 +34,24 @@ def backtest_duration(outages: DataFrame, split: datetime.date = DEFAULT_SPLIT)
     training = examples.where(F.col("recovery_date") < split)
     common = training.groupBy(*SITUATION).agg(F.count_distinct("generator_id", "recovery_date").alias("episodes"))
     common = common.where(F.col("episodes") >= MIN_EPISODES)
-    medians = _median_days(training, SITUATION, "usual_days").join(common, list(SITUATION), "left_semi")
+    medians = stage(_median_days(training, SITUATION, "usual_days").join(common, list(SITUATION), "left_semi"), "medians")
+    baselines = stage(_median_days(training, ["feed_id", "down"], "baseline"), "baselines")
 
     held_out = lookup_join(examples.where(F.col("period_date") >= split), medians, SITUATION, READING_KEY, "left")
-    held_out = lookup_join(held_out, _median_days(training, ["down"], "baseline"), ["down"], READING_KEY, "left")
-    scored = held_out.fillna({"baseline": 1.0}).select(
-        *READING_KEY, "remaining_days", F.coalesce("usual_days", "baseline").alias("predicted_days"), "baseline"
-    )
+    held_out = lookup_join(held_out, baselines, ["feed_id", "down"], READING_KEY, "left").fillna({"baseline": 1.0})
+    predicted = F.coalesce("usual_days", "baseline").alias("predicted_days")
+    scored = held_out.select("feed_id", *READING_KEY, "remaining_days", predicted, "baseline")
     return Backtest("outage_duration", "mean_absolute_error", scored, "remaining_days", "predicted_days")
 
 
 def _examples(outages: DataFrame) -> DataFrame:
     """Each reading in an outage that is seen to end, described by the history up to its day."""
-    episode = Window.partitionBy("generator_id", "episode")
+    episode = Window.partitionBy(*UNIT, "episode")
     recovery_date = F.when(F.bool_and("has_next_day").over(episode), F.date_add(F.max("period_date").over(episode), 1))
     days = outage_days(with_history(outages)).withColumn("recovery_date", recovery_date)
     planned, days_in_state = F.col("rises") >= 2, F.col("state_days")
     return days.where(F.col("recovery_date").isNotNull()).select(
+        "feed_id",
         *READING_KEY,
         "recovery_date",
         F.datediff("recovery_date", "period_date").alias("remaining_days"),

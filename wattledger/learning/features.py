@@ -28,7 +28,7 @@ def with_history(outages: DataFrame) -> DataFrame:
     """
     percent, day = F.col("percent_outage"), F.col("period_date")
     so_far = unit_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = outages.select("period_date", "generator_id", "percent_outage", unit_state().alias("state"))
+    rows = outages.select("feed_id", "period_date", "generator_id", "percent_outage", unit_state().alias("state"))
     rows = rows.withColumns(
         {
             "state_before": on_adjacent_day("state", -1),

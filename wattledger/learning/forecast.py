@@ -8,48 +8,48 @@ a small fleet stays close to the baseline and a large one is hardly held back.
 import datetime
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import FACILITY, per_feed
 from wattledger.functions.measures import FULL_OUTAGE_PERCENT, SUM_DECIMALS
 from wattledger.learning.backtest import DEFAULT_SPLIT, Backtest
+from wattledger.learning.regression import moments, product_sums, ridge_weights
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.staging import stage
 
 HORIZON_DAYS = 7
 PRIOR_EXAMPLES = 20_000
 DAYS_PER_YEAR = 365.25
 SLOW_RISE_PERCENT = 5
-KNOWN_COLUMNS = ("period_date", "facility_id", "actual_percent", "earlier_percent")
+KNOWN_COLUMNS = ("feed_id", "period_date", "facility_id", "actual_percent", "earlier_percent")
 
 
+@per_feed
 def backtest_forecast(facility_days: DataFrame, split: datetime.date = DEFAULT_SPLIT) -> Backtest:
     """Fit on the facility view before ``split`` and give a ``forecast_percent`` from a week after it on."""
     examples = stage(_examples(facility_days), "forecast-examples")
     features = [name for name in examples.columns if name not in KNOWN_COLUMNS]
     training = examples.where(F.col("period_date") < split)
-
-    actual, earlier = F.col("actual_percent"), F.col("earlier_percent")
-    size, slope, intercept = training.agg(
-        F.count("*"), F.regr_slope(actual, earlier), F.regr_intercept(actual, earlier)
-    ).first()
-    if slope is None:
-        baseline = forecast = earlier
-    else:
-        baseline = earlier * slope + intercept
-        forecast = baseline + _fit_ridge(training, features, actual - baseline, PRIOR_EXAMPLES / size)
+    sums = product_sums(training, ["actual_percent", "earlier_percent", *features])
+    fits = stage(sums.select("feed_id", F.pandas_udf(_fit_each, "array<double>")("products").alias("fit")), "fits")
 
     held_out = examples.where(F.col("period_date") >= split + datetime.timedelta(days=HORIZON_DAYS))
-    scored = held_out.select(
-        "period_date", "facility_id", actual, forecast.alias("forecast_percent"), baseline.alias("baseline")
+    fit, earlier = F.col("fit"), F.col("earlier_percent")
+    baseline = F.coalesce(fit[0] + fit[1] * earlier, earlier)
+    correction = sum((F.col(name) * fit[place] for place, name in enumerate(features, 3)), fit[2])
+    forecast = (baseline + F.coalesce(correction, F.lit(0.0))).alias("forecast_percent")
+    scored = lookup_join(held_out, fits, ["feed_id"], ["period_date", "facility_id"], "left").select(
+        "feed_id", "period_date", "facility_id", "actual_percent", forecast, baseline.alias("baseline")
     )
     return Backtest("facility_forecast", "root_mean_squared_error", scored, "actual_percent", "forecast_percent")
 
 
 def _examples(facility_days: DataFrame) -> DataFrame:
     """Each facility day that has one a week earlier, described by the history up to that earlier day."""
-    series = Window.partitionBy("facility_id").orderBy(F.unix_date("period_date"))
+    series = Window.partitionBy(*FACILITY).orderBy(F.unix_date("period_date"))
     level = F.least(F.greatest("percent_outage", F.lit(0.0)), F.lit(FULL_OUTAGE_PERCENT))
 
     def change(days: int) -> Column:
@@ -58,6 +58,7 @@ def _examples(facility_days: DataFrame) -> DataFrame:
         return F.round(F.coalesce(difference, F.lit(0.0)), SUM_DECIMALS)
 
     history = facility_days.select(
+        "feed_id",
         F.date_add("period_date", HORIZON_DAYS).alias("period_date"),
         "facility_id",
         F.first("percent_outage").over(series.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)).alias("actual_percent"),
@@ -83,10 +84,17 @@ def _examples(facility_days: DataFrame) -> DataFrame:
     )
 
 
-def _fit_ridge(training: DataFrame, features: list[str], target: Column, shrinkage: float) -> Column:
-    """Fit ``target`` by the normal equations, in one pass, and return the fitted function as a column."""
-    rows = VectorAssembler(inputCols=features, outputCol="features").transform(training.withColumn("label", target))
-    # MLlib divides the penalty by the label's standard deviation.
-    penalty = shrinkage * rows.agg(F.stddev_pop("label")).first()[0]
-    fitted = LinearRegression(solver="normal", regParam=penalty).fit(rows)
-    return sum(F.col(name) * float(weight) for name, weight in zip(features, fitted.coefficients)) + fitted.intercept
+def _fit_each(products: pd.Series) -> pd.Series:
+    return pd.Series([_fit(*moments(sums)) for sums in products], dtype=object)
+
+
+def _fit(count: float, means: np.ndarray, covariances: np.ndarray) -> list[float] | None:
+    """The baseline's intercept and slope, then the correction's intercept and weights; none if no line can be drawn.
+
+    The variables are the actual percentage, the earlier one, and the features.
+    """
+    if not covariances[1, 1]:
+        return None
+    slope = covariances[0, 1] / covariances[1, 1]
+    weights = ridge_weights(covariances[2:, 2:], covariances[0, 2:] - slope * covariances[1, 2:], PRIOR_EXAMPLES / count)
+    return [means[0] - slope * means[1], slope, -weights @ means[2:], *weights]

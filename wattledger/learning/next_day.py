@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.analytics.scope import per_feed
 from wattledger.analytics.series import on_adjacent_day
 from wattledger.functions.measures import in_outage
 from wattledger.learning.backtest import DEFAULT_SPLIT, Backtest
@@ -19,9 +20,10 @@ from wattledger.operators.staging import stage
 from wattledger.schemas import READING_KEY
 
 PRIOR_EXAMPLES = 10
-SITUATION = ("was_out", "depth", "trend", "age", "planned", "proneness")
+SITUATION = ("feed_id", "was_out", "depth", "trend", "age", "planned", "proneness")
 
 
+@per_feed
 def backtest_next_day(outages: DataFrame, split: datetime.date = DEFAULT_SPLIT) -> Backtest:
     """Fit on the examples before ``split`` and give a ``probability`` for each one from then on.
 
@@ -30,13 +32,14 @@ def backtest_next_day(outages: DataFrame, split: datetime.date = DEFAULT_SPLIT)
     examples = stage(_examples(outages), "next-day-examples")
     training = examples.where(F.col("period_date") < split)
     counts = training.groupBy(*SITUATION).agg(F.count("*").alias("seen"), F.count_if("in_outage").alias("hits"))
-    baselines = counts.groupBy("was_out").agg((F.sum("hits") / F.sum("seen")).alias("baseline"))
+    counts = stage(counts, "situations")
+    baselines = counts.groupBy("feed_id", "was_out").agg((F.sum("hits") / F.sum("seen")).alias("baseline"))
 
     held_out = lookup_join(examples.where(F.col("period_date") >= split), counts, SITUATION, READING_KEY, "left")
-    held_out = lookup_join(held_out, baselines, ["was_out"], READING_KEY, "left")
+    held_out = lookup_join(held_out, baselines, ["feed_id", "was_out"], READING_KEY, "left")
     held_out = held_out.fillna({"seen": 0, "hits": 0, "baseline": 0.5})
     probability = (F.col("hits") + PRIOR_EXAMPLES * F.col("baseline")) / (F.col("seen") + PRIOR_EXAMPLES)
-    scored = held_out.select(*READING_KEY, "in_outage", probability.alias("probability"), "baseline")
+    scored = held_out.select("feed_id", *READING_KEY, "in_outage", probability.alias("probability"), "baseline")
     return Backtest("next_day_outage", "mean_squared_error", scored, "in_outage", "probability")
 
 
@@ -44,6 +47,7 @@ def _examples(outages: DataFrame) -> DataFrame:
     """Each reading that follows one of the day before, described by the history up to that earlier day."""
     days = with_history(outages).withColumn("next_percent", on_adjacent_day("percent_outage", 1))
     return days.where(F.col("next_percent").isNotNull()).select(
+        "feed_id",
         F.date_add("period_date", 1).alias("period_date"),
         "generator_id",
         in_outage("next_percent").alias("in_outage"),

@@ -1,124 +1,121 @@
 """Clusters of units that are out in the same months, by k-means over their monthly profiles.
 
-MLlib's k-means may return fewer clusters than there are distinct points, and centres that are not quite the
-means of their members. Both matter for a small fleet, so the passes are written as aggregations here: each reads
-one row per unit and returns one row per cluster.
+Every feed has clusters of its own, none of them empty, whose centres are exactly the means of their members. MLlib's
+k-means promises none of this, so the passes are aggregations here: each reads one row per unit and writes one per feed.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import constant
+from wattledger.analytics.scope import UNIT, per_feed
+from wattledger.operators.joins import lookup_join
+from wattledger.operators.sizes import part_of
 from wattledger.operators.staging import stage
 
-logger = logging.getLogger(__name__)
-
 MONTHS = range(1, 13)
 # Means that are equal but were summed in another order differ in their last bits, which rounding removes.
 PROFILE_DECIMALS = 10
 SETTLED_SHARE = 0.02
-MAX_PASSES = 200
 
-Centres = list[list[float]]
+# A feed's fit: its ``centres``, the ``seeds`` around which the units lie whose means they are (none if they were just
+# drawn), and whether few enough units would move that it is ``settled``.
+_FIT = ("feed_id", "seeds", "centres", "settled")
+_NO_CENTRES = "CAST(array() AS ARRAY<ARRAY<DOUBLE>>)"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """``units`` with their ``cluster_no`` and ``distance``, and each cluster's twelve monthly means."""
+    """``units`` with their ``cluster_no`` and ``distance``, and ``centres`` with a row per cluster and month."""
 
     units: DataFrame
-    centres: Centres
+    centres: DataFrame
 
-    def centre_table(self) -> DataFrame:
-        """One row per cluster and month of the year, with the cluster's size."""
-        sizes = self.units.groupBy("cluster_no").agg(F.count("*").alias("units"))
-        months = F.posexplode(_as_column(self.centres)[F.col("cluster_no")]).alias("position", "mean_percent")
-        return sizes.select("*", months).select(
-            "cluster_no", (F.col("position") + 1).alias("month_no"), "units", "mean_percent"
-        )
+    def drop(self, column: str) -> "Clustering":
+        return Clustering(self.units.drop(column), self.centres.drop(column))
 
 
 def monthly_profiles(outages: DataFrame) -> DataFrame:
     """Per unit, its mean percentage in each month of the year; a month without readings takes the overall mean."""
-    months = outages.groupBy("generator_id", F.month("period_date").alias("month_no")).agg(
+    months = outages.groupBy(*UNIT, F.month("period_date").alias("month_no")).agg(
         F.sum("percent_outage").alias("total"), F.count("*").alias("readings")
     )
     mean, month_mean = F.sum("total") / F.sum("readings"), F.col("total") / F.col("readings")
     profile = (F.coalesce(F.max(F.when(F.col("month_no") == month, month_mean)), mean) for month in MONTHS)
-    return months.groupBy("generator_id").agg(
+    return months.groupBy(*UNIT).agg(
         mean.alias("mean_percent"), F.array(*(F.round(value, PROFILE_DECIMALS) for value in profile)).alias("profile")
     )
 
 
+@per_feed
 def cluster_units(outages: DataFrame, clusters: int = 4) -> Clustering:
     """Split the units into ``clusters`` non-empty clusters, or one per distinct profile if there are fewer.
 
-    Passes stop when at most ``SETTLED_SHARE`` of the units would change cluster. The returned centres are the
-    exact means of the returned clusters.
+    Passes go on until at most ``SETTLED_SHARE`` of a feed's units would change cluster. They do end, because every
+    move brings the units nearer to their centres.
     """
     profiles = stage(monthly_profiles(outages), "profiles")
-    seeds = _add_seeds(profiles, [], clusters)
-    centres, _ = _means(profiles, seeds, seeds)
-    for _ in range(MAX_PASSES):
-        if len(centres) < len(seeds):
-            seeds = _add_seeds(profiles, centres, clusters)
-            centres, _ = _means(profiles, seeds, seeds)
-            continue
-        next_centres, moved_share = _means(profiles, centres, seeds)
-        if moved_share <= SETTLED_SHARE:
-            break
-        seeds, centres = centres, next_centres
-    logger.info("Cluster centres, January to December: %s", centres)
-
-    units = profiles.withColumn("cluster_no", _nearest(seeds))
-    distance = F.sqrt(_squared_distances(centres)[F.col("cluster_no")])
-    return Clustering(units.select("generator_id", "mean_percent", "cluster_no", distance.alias("distance")), centres)
-
-
-def _as_column(centres: Centres) -> Column:
-    return constant(centres, "array<array<double>>")
+    feeds = profiles.select("feed_id").distinct()
+    fits = stage(feeds.selectExpr("feed_id", _NO_CENTRES, _NO_CENTRES, "false").toDF(*_FIT), "fits")
+    fits = _add_seeds(profiles, fits, clusters)
+    while not fits.where("NOT settled").isEmpty():
+        fits = stage(fits.where("settled").union(_next_fits(profiles, fits)), "fits")
+        has_lost_one = F.array_size("centres") < F.array_size("seeds")
+        if not (shrunk := part_of(fits, *_FIT, where=has_lost_one)).isEmpty():
+            fits = stage(fits.where(~has_lost_one).union(_add_seeds(profiles, shrunk, clusters)), "fits")
+
+    units = lookup_join(profiles, fits, ["feed_id"], ["generator_id"]).withColumn("cluster_no", _nearest("seeds"))
+    distance = F.sqrt(_squared_distances("centres")[F.col("cluster_no")]).alias("distance")
+    sizes = units.groupBy("feed_id", "cluster_no").agg(F.count("*").alias("units")).join(fits, "feed_id")
+    months = sizes.select("*", F.posexplode(F.col("centres")[F.col("cluster_no")]).alias("position", "mean_percent"))
+    return Clustering(
+        units.select(*UNIT, "mean_percent", "cluster_no", distance),
+        months.select("feed_id", "cluster_no", (F.col("position") + 1).alias("month_no"), "units", "mean_percent"),
+    )
 
 
-def _squared_distances(centres: Centres) -> Column:
+def _squared_distances(centres: str) -> Column:
     def to_centre(centre: Column) -> Column:
         gaps = F.zip_with("profile", centre, lambda value, mean: value - mean)
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    return F.transform(_as_column(centres), to_centre)
+    return F.transform(centres, to_centre)
 
 
-def _nearest(centres: Centres) -> Column:
+def _nearest(centres: str) -> Column:
     numbered = F.transform(_squared_distances(centres), lambda distance, no: F.struct(distance, no.alias("no")))
     return F.array_min(numbered)["no"]
 
 
-def _add_seeds(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
-    """Add profiles as centres until there are ``wanted`` or no other profile is left.
+def _add_seeds(profiles: DataFrame, fits: DataFrame, wanted: int) -> DataFrame:
+    """Add profiles as centres until each feed has ``wanted`` or no other profile is left.
 
     As in k-means++, a profile's chance grows with its squared distance from the centres so far, so a large distant
     group is likelier to get a centre than a lone outlier. The draw is a hash and so the same in every run.
     """
-    centres = list(centres)
-    while len(centres) < wanted:
-        gap = F.coalesce(F.array_min(_squared_distances(centres)), F.lit(1.0))
-        uniform = (F.hash("generator_id", F.lit(len(centres))) + 2**31 + 0.5) / 2**32
-        drawn = profiles.where(gap > 0).withColumn("draw", -F.log(uniform) / gap).orderBy("draw", "profile").first()
-        if drawn is None:
-            break
-        centres.append(drawn["profile"])
-    return centres
-
-
-def _means(profiles: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
-    """The means of the non-empty clusters around ``centres``, and the share of units that ``earlier`` put elsewhere."""
-    assigned = profiles.select("profile", _nearest(centres).alias("cluster_no"), _nearest(earlier).alias("before"))
-    summaries = assigned.groupBy("cluster_no").agg(
+    count, gap = F.array_size("centres"), F.coalesce(F.array_min(_squared_distances("centres")), F.lit(1.0))
+    draw = -F.log((F.hash("generator_id", count) + 2**31 + 0.5) / 2**32) / gap
+    for _ in range(wanted):
+        others = lookup_join(profiles, fits, ["feed_id"], ["generator_id"]).where((count < wanted) & (gap > 0))
+        drawn = others.groupBy("feed_id").agg(F.min(F.struct(draw.alias("draw"), "profile"))["profile"].alias("drawn"))
+        grown = {"centres": F.array_compact(F.array_append("centres", F.col("drawn"))), "seeds": F.expr(_NO_CENTRES)}
+        fits = stage(fits.join(drawn, "feed_id", "left").withColumns(grown).select(*_FIT), "fits")
+    return fits
+
+
+def _next_fits(profiles: DataFrame, fits: DataFrame) -> DataFrame:
+    """One pass for the unsettled feeds: each settles as it is, or moves to the means of its non-empty clusters."""
+    fits = part_of(fits, *_FIT, where="NOT settled")
+    units = lookup_join(profiles, fits, ["feed_id"], ["generator_id"]).withColumn("cluster_no", _nearest("centres"))
+    clusters = units.groupBy("feed_id", "cluster_no").agg(
         F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS)).alias("mean"),
         F.count("*").alias("units"),
-        F.count_if(F.col("cluster_no") != F.col("before")).alias("moved"),
+        F.count_if(~F.col("cluster_no").eqNullSafe(_nearest("seeds"))).alias("moved"),
+    )
+    passes = clusters.groupBy("feed_id").agg(
+        F.sort_array(F.collect_list(F.struct("cluster_no", "mean")))["mean"].alias("means"),
+        (F.sum("moved") <= SETTLED_SHARE * F.sum("units")).alias("stays"),
     )
-    rows = sorted(summaries.collect())
-    return [row.mean for row in rows], sum(row.moved for row in rows) / max(sum(row.units for row in rows), 1)
+    moved = fits.join(passes, "feed_id")
+    return moved.selectExpr("feed_id", "if(stays, seeds, centres)", "if(stays, centres, means)", "stays").toDF(*_FIT)

@@ -1,16 +1,18 @@
 """Readings that are within range but look like reporting errors.
 
-A reading draws attention when its percentage contradicts its own megawatts, or when its percentage or capacity
-leaves the range of both neighbouring days. That alone is not enough, since some units really do trip for a
-single day. So the job learns how often each unit shows the same pattern, leaning on the fleet's rate while the
-unit's record is short, and scores a reading by how rare its pattern is and how far it strays.
+A reading draws attention when its percentage contradicts its own megawatts, when its capacity is not the one usual
+around that time, or when its percentage leaves the range of the readings before and after it. That alone is not
+enough, since some units really do trip for a single day. So the job learns how often each unit shows the same pattern,
+leaning on its fleet's rate while the unit's record is short, and scores a reading by how rare its pattern is and how
+far it strays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.analytics.outlook import unit_state
-from wattledger.analytics.series import PERCENT_TOLERANCE, measure_rules, on_adjacent_day
+from wattledger.analytics.scope import UNIT, per_feed
+from wattledger.analytics.series import PERCENT_TOLERANCE, measure_rules, unit_series
 from wattledger.functions.columns import any_of
 from wattledger.functions.measures import guarded_percent
 from wattledger.operators.joins import lookup_join
@@ -19,11 +21,14 @@ from wattledger.operators.staging import stage
 from wattledger.schemas import OUTAGE_COLUMNS, READING_KEY
 
 PRIOR_READINGS = 365
+# The usual capacity is the median of a reading and up to this many on each side.
+NEARBY_READINGS = 7
 PATTERN = ("reason", "state_before", "state", "state_after")
 
 
+@per_feed
 def score_suspects(outages: DataFrame) -> DataFrame:
-    """Every in-range reading that draws attention, ranked from the most suspect.
+    """Every in-range reading that draws attention, ranked within its feed from the most suspect.
 
     ``reason`` says what is odd and ``deviation`` by how many percentage points. ``pattern_rate`` is the learned
     share of the unit's other readings with the same pattern, and ``score`` grows as it shrinks.
@@ -32,31 +37,34 @@ def score_suspects(outages: DataFrame) -> DataFrame:
     in_range = outages.where(~out_of_range)
     odd = stage(_odd_readings(in_range), "odd-readings")
 
-    fleet_readings = in_range.select(F.count("*")).scalar()
-    fleet = odd.groupBy(*PATTERN).agg(F.count("*").alias("fleet_cases"))
-    odd = odd.withColumn("other_cases", F.count("*").over(Window.partitionBy("generator_id", *PATTERN)) - 1)
-    prior_cases = PRIOR_READINGS * F.col("fleet_cases") / fleet_readings
+    readings = in_range.groupBy("feed_id").agg(F.count("*").alias("fleet_readings"))
+    fleet = stage(odd.groupBy("feed_id", *PATTERN).agg(F.count("*").alias("fleet_cases")).join(readings, "feed_id"), "fleet")
+    odd = odd.withColumn("other_cases", F.count("*").over(Window.partitionBy(*UNIT, *PATTERN)) - 1)
+    prior_cases = PRIOR_READINGS * F.col("fleet_cases") / F.col("fleet_readings")
     rate = (F.col("other_cases") + prior_cases) / (F.col("unit_readings") + PRIOR_READINGS)
 
-    scored = lookup_join(odd, fleet, PATTERN, READING_KEY).withColumn("pattern_rate", rate)
+    scored = lookup_join(odd, fleet, ["feed_id", *PATTERN], READING_KEY).withColumn("pattern_rate", rate)
     score = -F.log10("pattern_rate") * F.log10(1 + F.col("deviation"))
-    scored = scored.select(*OUTAGE_COLUMNS, "reason", "deviation", "pattern_rate", score.alias("score"))
-    return number_rows(scored, [F.desc("score"), *READING_KEY], name="rank_no").select("rank_no", *scored.columns)
+    scored = scored.select("feed_id", *OUTAGE_COLUMNS, "reason", "deviation", "pattern_rate", score.alias("score"))
+    ranked = number_rows(scored, [F.desc("score"), *READING_KEY], ["feed_id"], name="rank_no")
+    return ranked.select("rank_no", *scored.columns)
 
 
 def _odd_readings(readings: DataFrame) -> DataFrame:
-    readings = readings.withColumn("state", unit_state())
+    nearby = unit_series().rowsBetween(-NEARBY_READINGS, NEARBY_READINGS)
+    readings = readings.withColumns({"state": unit_state(), "nearby": F.collect_list("capacity_mw").over(nearby)})
+    readings = readings.withColumn("usual_mw", F.expr("sort_array(nearby)[(size(nearby) - 1) div 2]")).drop("nearby")
+    capacity, percent, (before, after) = F.col("capacity_mw"), F.col("percent_outage"), _neighbours("percent_outage")
     deviations = {
-        "percent_contradicts_megawatts": F.abs(F.col("percent_outage") - guarded_percent("outage_mw", "capacity_mw")),
-        "one_day_capacity_jump": guarded_percent(_excursion("capacity_mw"), "capacity_mw"),
-        "one_day_outage_jump": _excursion("percent_outage"),
+        "percent_contradicts_megawatts": F.abs(percent - guarded_percent("outage_mw", capacity)),
+        "unusual_capacity": guarded_percent(F.abs(capacity - F.col("usual_mw")), F.greatest(capacity, "usual_mw")),
+        "one_day_outage_jump": (F.abs(percent - before) + F.abs(percent - after) - F.abs(after - before)) / 2,
     }
     described = readings.withColumns(
         {
             **deviations,
-            "state_before": F.coalesce(on_adjacent_day("state", -1), "state"),
-            "state_after": F.coalesce(on_adjacent_day("state", 1), "state"),
-            "unit_readings": F.count("*").over(Window.partitionBy("generator_id")),
+            **dict(zip(("state_before", "state_after"), _neighbours("state"))),
+            "unit_readings": F.count("*").over(Window.partitionBy(*UNIT)),
         }
     )
     signs = {name: F.col(name) > PERCENT_TOLERANCE for name in deviations}
@@ -67,7 +75,7 @@ def _odd_readings(readings: DataFrame) -> DataFrame:
     return described.where(any_of(signs.values())).withColumns(first_sign).drop(*deviations)
 
 
-def _excursion(measure: str) -> Column:
-    """How far a measure lies outside the range of the days before and after; null without both."""
-    value, before, after = F.col(measure), on_adjacent_day(measure, -1), on_adjacent_day(measure, 1)
-    return (F.abs(value - before) + F.abs(value - after) - F.abs(after - before)) / 2
+def _neighbours(column: str) -> tuple[Column, Column]:
+    """The values in the unit's previous and next reading, across any gap. At either end, one stands for both."""
+    before, after = F.lag(column).over(unit_series()), F.lead(column).over(unit_series())
+    return F.coalesce(before, after, column), F.coalesce(after, before, column)

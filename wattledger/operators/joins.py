@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.sizes import size_of
+from wattledger.operators.sizes import fits_within
 from wattledger.operators.staging import stage
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -19,7 +19,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured rows are within ``BROADCAST_BYTES``, and the session has not turned broadcasts off."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return size_of(table).bytes <= BROADCAST_BYTES
+    return fits_within(table, BROADCAST_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

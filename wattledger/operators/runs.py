@@ -77,7 +77,7 @@ def _spread_value_runs(
 ) -> DataFrame:
     """Find neighbours by joining on distributed row numbers instead of with a window."""
     placed = ranking.number_rows(rows, order, key, "_place")
-    lengths = placed.groupBy(*key).agg(F.count("*").alias("_rows"))
+    lengths = stage(placed.groupBy(*key).agg(F.count("*").alias("_rows")), "lengths")
     previous = placed.select(*key, (F.col("_place") + 1).alias("_place"), F.struct(*values).alias("_previous"))
     openers = placed.join(previous, [*key, "_place"], "left")
     openers = openers.where(~F.struct(*values).eqNullSafe(F.col("_previous"))).drop("_previous")

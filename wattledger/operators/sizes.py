@@ -1,42 +1,65 @@
 """How many rows a table has and how much memory they take, measured rather than estimated from file sizes."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from wattledger.functions.columns import quoted
+
 
 class Size(NamedTuple):
     rows: int = 0
     bytes: int = 0
+    widest_row: int = 0
 
 
-_known: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_most_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def size_of(table: DataFrame) -> Size:
-    """The table's size. It takes one aggregate, unless this DataFrame was staged or has been measured before."""
-    if table not in _known:
-        remember(table, Size(*table.agg(*size_columns(table.schema)).collect()[0]))
-    return _known[table]
+    """The table's size. It takes one pass, unless this DataFrame was staged or has been measured before."""
+    if table not in _sizes:
+        remember(table, measure_during(table, lambda rows: rows.write.format("noop").mode("append").save()))
+    return _sizes[table]
+
+
+def fits_within(table: DataFrame, limit_bytes: int) -> bool:
+    return _most_bytes.get(table, limit_bytes + 1) <= limit_bytes or size_of(table).bytes <= limit_bytes
+
+
+def measure_during(table: DataFrame, action: Callable[[DataFrame], object]) -> Size:
+    """Run an action that reads every row once, and measure the rows on their way."""
+    size, row = Observation(), _row_bytes(table.schema)
+    measures = ("count(*) AS rows", f"coalesce(sum({row}), 0) AS bytes", f"coalesce(max({row}), 0) AS widest_row")
+    action(table.observe(size, *map(F.expr, measures)))
+    return Size(**size.get)
 
 
 def remember(table: DataFrame, size: Size) -> DataFrame:
-    _known[table] = size
+    _sizes[table] = size
+    return at_most(table, size.bytes)
+
+
+def at_most(table: DataFrame, most_bytes: int) -> DataFrame:
+    """Note a bound that follows from the measured sizes of the table's inputs."""
+    _most_bytes[table] = most_bytes
     return table
 
 
-def size_columns(schema: StructType) -> tuple[Column, Column]:
-    """The two aggregates that make up a ``Size``."""
-    return F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({_row_bytes(schema)}), 0) AS bytes")
+def part_of(table: DataFrame, *columns: str, where: Column | str | None = None) -> DataFrame:
+    """Some columns and rows of a table. If the table has been measured, the part need not be."""
+    part = (table if where is None else table.where(where)).select(*columns)
+    return at_most(part, _most_bytes[table]) if table in _most_bytes else part
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for a row's size in Spark's format: a word for the null flags and each field, plus what fields point to."""
-    names = (field.name.replace("`", "``") for field in schema)
-    extras = (_extra_bytes(f"{prefix}`{name}`", field.dataType) for name, field in zip(names, schema))
+    extras = (_extra_bytes(prefix + quoted(field.name), field.dataType) for field in schema)
     return " + ".join([f"{8 * (len(schema) + 1)}L", *(f"coalesce({extra}, 0)" for extra in extras if extra)])
 
 

@@ -6,11 +6,11 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattledger.files import scratch_path
-from wattledger.operators.sizes import Size, remember, size_columns
+from wattledger.operators.sizes import measure_during, remember
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -19,19 +19,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the result survives the loss of executors and later writes to the tables it came from.
     Readers also get column pruning. The rows are measured on their way out, so ``size_of`` the result costs nothing.
     """
-    size = Observation()
-    staged = write_and_read(rows.observe(size, *size_columns(rows.schema)), scratch_path(rows.sparkSession, label))
-    return remember(staged, Size(**size.get))
+    return write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    size = measure_during(rows, lambda measured: measured.write.mode(mode).parquet(path))
+    return remember(rows.sparkSession.read.schema(rows.schema).parquet(path), size)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer recognises as empty and removes from unions and joins."""
-    return spark.range(1).select().to(schema).limit(0)
+    return spark.range(1).select().to(schema.toNullable()).limit(0)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -1,5 +1,7 @@
 """Forecasts, clusters and anomaly scores. Each forecast also logs its error beside its baseline's."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.learning.duration import backtest_duration
@@ -7,6 +9,7 @@ from wattledger.learning.forecast import backtest_forecast
 from wattledger.learning.next_day import backtest_next_day
 from wattledger.learning.profiles import cluster_units
 from wattledger.learning.suspects import score_suspects
+from wattledger.reporting import announce
 from wattledger.sources.dataset import read_model, read_outages
 
 
@@ -33,13 +36,16 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unit in one of four clusters, by the months of the year in which it is out."""
-    return cluster_units(read_outages(spark, data_dir)).units
+    """Every unit in one of four clusters, by the months of the year in which it is out. The centres are logged."""
+    clustering = cluster_units(read_outages(spark, data_dir))
+    for number, months in groupby(sorted(clustering.centres.collect()), lambda month: month.cluster_no):
+        announce(f"Cluster {number}, January to December: {[round(month.mean_percent, 2) for month in months]}")
+    return clustering.units
 
 
 def unit_profile_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean outage percentage of each of those clusters in each month of the year."""
-    return cluster_units(read_outages(spark, data_dir)).centre_table()
+    return cluster_units(read_outages(spark, data_dir)).centres
 
 
 def suspect_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:

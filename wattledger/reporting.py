@@ -1,12 +1,35 @@
 """Short summaries for the application log. The rows behind them are in the warehouse's logs."""
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame
 
+from wattledger.functions.text import redact_text
+
+# Every module logs here, because a logger's filters do not apply to its children.
 logger = logging.getLogger("wattledger")
 
 
+def _mask_keys(record: logging.LogRecord) -> bool:
+    """Keep API keys out of everything that the library logs, tracebacks included."""
+    record.msg = redact_text(logging.Formatter().format(record))
+    record.args, record.exc_info, record.exc_text, record.stack_info = (), None, None, None
+    return True
+
+
+logger.addFilter(_mask_keys)
+logger.setLevel(logger.level or logging.INFO)
+
+
+def announce(message: str) -> None:
+    """Log a result that the user asked for. If the application has not set up logging, it goes to standard error."""
+    if logger.hasHandlers():
+        logger.info("%s", message)
+    else:
+        print(redact_text(message), file=sys.stderr)
+
+
 def count_by(rows: DataFrame, label: str) -> dict[str, int]:
     """The number of rows for each value of ``label``, a column with a fixed set of values such as a verdict."""
     return dict(sorted(rows.groupBy(label).count().collect()))
