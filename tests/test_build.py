@@ -22,7 +22,7 @@ def modelled(warehouse: Warehouse) -> list[tuple]:
     return [(feed_id, str(day), f"{outage:g}") for feed_id, day, outage in rows]
 
 
-def test_only_changed_months_are_written(spark, warehouse):
+def test_only_changed_days_are_written(spark, warehouse):
     build_model(warehouse, raw_rows(spark, FIRST), only_changes=True)
     january = list(Path(warehouse.outages.path, "period_month=202501").rglob("*.parquet"))
 

@@ -1,26 +1,35 @@
 """The default transport and the retry policy, without any network. The API key is made up for the tests."""
 
-import io
-from urllib.error import HTTPError
+import json
+from unittest.mock import Mock
 
 import pytest
 
+from tests.support import frame
+from wattledger.reporting import logger
 from wattledger.sources import http
 
 URL = "https://readings.example.invalid/daily"
 
 
-def test_an_error_status_is_a_response_and_not_an_exception(monkeypatch):
-    def refuse(request, timeout):
-        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b'{"error": "slow down"}'))
+def test_a_connection_is_kept_until_it_fails_or_the_host_changes(monkeypatch):
+    monkeypatch.setattr(http, "HTTPSConnection", connect := Mock())
+    connect.return_value.getresponse.return_value = Mock(status=429, read=lambda: b'{"error": "slow down"}')
+    transport = http.KeptConnection()
+    assert transport(URL, 1) == transport(f"{URL}?offset=2", 1) == (429, '{"error": "slow down"}')
+    assert connect.call_count == 1
 
-    monkeypatch.setattr(http, "urlopen", refuse)
-    assert http.http_get(URL, 1) == (429, '{"error": "slow down"}')
+    connect.return_value.request.side_effect = [ConnectionResetError(), None, None]
+    with pytest.raises(OSError):
+        transport(URL, 1)
+    transport(URL, 1)
+    transport("https://other.example.invalid", 1)
+    assert connect.call_count == 3
 
 
 def test_an_endpoint_cannot_name_a_local_file():
     with pytest.raises(OSError, match="not an HTTP"):
-        http.http_get("file:///etc/hostname", 1)
+        http.KeptConnection()("file:///etc/hostname", 1)
 
 
 def test_the_wait_grows_with_each_retry(monkeypatch):
@@ -33,3 +42,19 @@ def test_the_wait_grows_with_each_retry(monkeypatch):
 
 def test_the_key_is_not_printed():
     assert "made-up-key" not in repr(http.PagedSource("made-up-key"))
+
+
+def test_a_good_body_is_masked_in_every_form_and_stays_json(spark):
+    def echo(key: str) -> dict:
+        return {"url": f"{URL}?api_key={key}", "note": f"{{'API_KEY': '{key}'}}", "api_key": key, "response": {}}
+
+    body = json.dumps(echo("made-up/key")).replace("/", "\\/")
+    schema = "feed_id BIGINT, pull_no INT, kind STRING, page_offset BIGINT, endpoint STRING, length INT"
+    source = http.PagedSource("made-up/key", connections=1, transport=lambda url, timeout: (200, body))
+    assert json.loads(source.fetch(frame(spark, schema, [(1, 1, "page", 0, URL, 5)])).first().body) == echo("***REDACTED***")
+
+
+def test_the_librarys_own_log_is_masked(caplog):
+    address = f"{URL}?api_key=made-up-key&offset=0"
+    logger.error("could not read %s", address, exc_info=OSError(address))
+    assert caplog.text.count("api_key=***REDACTED***&offset=0") == 2 and "made-up-key" not in caplog.text

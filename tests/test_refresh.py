@@ -14,9 +14,19 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from tests.support import frame, plan_of, rows_of
-from wattledger import LivePull, PagedSource, Partitioning, Warehouse, build_model_with_quarantine, refresh_feeds
-from wattledger.ingest.loads import REJECT_LOG, plan_next_loads, run_loads
-from wattledger.schemas import SOURCE_FIELDS
+from wattledger import (
+    LivePull,
+    PagedSource,
+    Partitioning,
+    RecordedPull,
+    Warehouse,
+    build_model_with_quarantine,
+    refresh_feeds,
+)
+from wattledger.errors import WattledgerError
+from wattledger.ingest.loads import EVENT_LOG, extract, plan_next_loads, run_loads
+from wattledger.schemas import ATTEMPT_SCHEMA, SOURCE_FIELDS
+from wattledger.sources.store import KeyedTable
 
 API_KEY = "made-up-key"
 PAGE_SIZE = 2
@@ -100,7 +110,14 @@ def test_feeds_succeed_fail_and_recover_independently(spark, tmp_path, sources):
     errors = dict(rows_of(report, "feed_id", "error"))
     assert errors[2].startswith("the page at offset 4 failed (server: 503: cannot serve")
     assert "api_key=***REDACTED***" in errors[3] and API_KEY not in errors[3]
-    assert rows_of(warehouse.log(REJECT_LOG).read().drop("run_id")) == [(1, 1, 0, 1, "facilityName")]
+    events = warehouse.log(EVENT_LOG).read()
+    assert rows_of(events, "feed_id", "page_offset", "event_type", "item_no", "verdict") == [
+        (1, 0, "invalid_row", 1, None),
+        (2, 4, "failed", 0, "server"),
+        *((2, 4, "retry", attempt, "server") for attempt in range(3)),
+        (3, 2, "failed", 0, "auth"),
+    ]
+    assert ("facilityName",) in rows_of(events, "detail") and API_KEY not in str(rows_of(events))
 
     revised = [reading(21), reading(20, "600"), reading(19, "999"), *history(18)]
     report = refresh_feeds(warehouse, feeds, sources.pull(rows | {1: revised, 4: [reading(4, "n/a"), *history(3)]}))
@@ -151,3 +168,51 @@ def test_pages_without_a_valid_row_are_an_error(warehouse, sources):
     summary = load(warehouse, sources.feeds(1), sources.pull({1: [reading(1, name="")]}))
     assert rows_of(summary, "outcome", "error") == [("no_rows", "the pages hold no valid row")]
     assert saved(warehouse) == []
+
+
+def recording(spark, rows: list[dict], pull_no: int = 1, **waves) -> RecordedPull:
+    answers = [("count", 0, {"total": len(rows)})]
+    answers += [("page", at, {"data": rows[at : at + PAGE_SIZE]}) for at in range(0, len(rows), PAGE_SIZE)]
+    attempts = [(1, pull_no, kind, at, 0, None, 200, json.dumps({"response": body}), None) for kind, at, body in answers]
+    return RecordedPull(frame(spark, ATTEMPT_SCHEMA, attempts), pull_no, **waves)
+
+
+def test_a_daily_refresh_neither_reads_nor_writes_earlier_months(spark, warehouse, sources, monkeypatch):
+    old = [*history(3), *(reading(1) | {"period": period} for period in ("2025-02-28", "2025-01-31"))]
+    refresh_feeds(warehouse, sources.feeds(1), recording(spark, old))
+    before = {path for table in (warehouse.raw, warehouse.outages) for path in Path(table.path).rglob("*.parquet")}
+    opened = []
+
+    def noting(method):
+        def read(table, *arguments):
+            rows = method(table, *arguments)
+            opened.extend(rows.inputFiles())
+            return rows
+
+        return read
+
+    for name in ("read", "scan"):
+        monkeypatch.setattr(KeyedTable, name, noting(getattr(KeyedTable, name)))
+    report = refresh_feeds(Warehouse(spark, warehouse.root), sources.feeds(1), recording(spark, [reading(4), *old], 2))
+    assert rows_of(report, "run_status", "raw_rows", "outages_rows") == [("success", 6, 6)]
+    assert set(re.findall(r"period_month=(\d+)", " ".join(opened))) == {"202503"}
+    assert [path.parent.parent.name for path in before if not path.exists()] == ["period_day=3"]
+
+
+def test_no_row_past_the_stop_page_is_staged(spark):
+    schema = "feed_id BIGINT, page_size INT, load_action STRING, start_offset BIGINT, cutoff STRING"
+    plan = frame(spark, schema, [(1, PAGE_SIZE, "incremental", 0, "2025-03-26")])
+    read = extract(plan, recording(spark, history(30), first_wave_pages=2, growth=4))
+    assert rows_of(read.entries.select("page_offset").distinct()) == [(0,), (2,), (4,), (6,)]
+    assert rows_of(read.summary, "outcome", "total_rows_reported", "total_rows_valid") == [("complete", 30, 5)]
+
+
+def test_a_load_widens_the_table_by_named_fields(spark, warehouse, sources):
+    load(warehouse, sources.feeds(1), recording(spark, [reading(1) | {"outage.units": "dropped"}]))
+    plan = plan_next_loads(warehouse, sources.feeds(1))
+    pull = recording(spark, [reading(3) | {"outage.units": [1.5]}, reading(2) | {"Outage.Units": "MW"}], 2)
+    run_loads(warehouse, plan, pull, extra_fields=["outage.units"])
+    stored = rows_of(Warehouse(spark, warehouse.root).raw.read(), "period", "`outage.units`")
+    assert stored == [("2025-03-01", None), ("2025-03-02", None), ("2025-03-03", "[1.5]")]
+    with pytest.raises(WattledgerError, match="Outage, attempt"):
+        run_loads(warehouse, plan, pull, extra_fields=["Outage", "attempt"])

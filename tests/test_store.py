@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, write_table
+from tests.support import frame, plan_of, rows_of, write_table
 from wattledger import Partitioning, Warehouse, build_model, files, read_model
 from wattledger.errors import (
     MissingColumnsError,
@@ -18,9 +18,13 @@ from wattledger.errors import (
     WattledgerError,
 )
 from wattledger.ingest.landed import merge_landed, rebuild_raw
+from wattledger.model.summaries import periods_of, raw_summary
+from wattledger.operators.merge import change_in_run, upsert_rows
 from wattledger.operators.staging import stage
-from wattledger.schemas import FACILITY_SCHEMA, RAW_FIELDS, RAW_FIELDS_DDL
+from wattledger.schemas import FACILITY_SCHEMA, RAW_FIELDS, RAW_FIELDS_DDL, RAW_KEY
 from wattledger.sources.dataset import read_raw
+from wattledger.sources.store import KeyedTable
+from wattledger.sources.warehouse import RAW
 
 
 def landed(spark, *readings):
@@ -52,6 +56,56 @@ def test_an_upsert_creates_the_table_rewrites_only_its_months_and_can_be_repeate
     assert january and data_files(warehouse, 202501) == january
 
 
+def test_a_one_row_upsert_rewrites_only_its_day_and_reports_only_its_own_changes(spark, warehouse):
+    merge_landed(warehouse, landed(spark, *((1, f"2025-01-0{day}", unit, "0") for day in (1, 2) for unit in "ab")))
+    first_day, second_day = data_files(warehouse, 202501)
+    run_id = merge_landed(warehouse, landed(spark, (1, "2025-01-02", "b", "5")))
+    assert first_day.exists() and not second_day.exists()
+    assert [row[-1] for row in stored(warehouse, change_in_run(run_id))] == ["kept", "kept", "kept", "replaced"]
+
+
+def test_stored_rows_are_not_sorted_or_shuffled_to_meet_a_small_batch(spark):
+    old, new = (stage(landed(spark, (1, "2025-01-01", "46", outage)), label) for outage, label in zip("12", ("old", "new")))
+    steps_above_stored_rows = plan_of(upsert_rows(old, new, RAW_KEY, ["row_seq"])).partition("/old-")[0]
+    assert "LeftAnti" in steps_above_stored_rows
+    assert not [step for step in ("Exchange", "Sort", "Aggregate", "Window") if step in steps_above_stored_rows]
+
+
+def test_a_crash_in_the_middle_of_the_swap_loses_no_row(spark, warehouse, monkeypatch):
+    old = [(1, "2025-01-01", "46", "1"), (2, "2025-01-01", "7", "2"), (2, "2025-01-02", "7", "3")]
+    warehouse.raw.overwrite(landed(spark, *old))
+
+    def lose_a_partition_and_die(*_):
+        data_files(warehouse, 202501)[0].unlink()
+        raise OSError("crash in mid-swap")
+
+    monkeypatch.setattr(warehouse.raw, "_write", lose_a_partition_and_die)
+    with pytest.raises(OSError, match="mid-swap"):
+        merge_landed(warehouse, landed(spark, (1, "2025-01-01", "46", "9")))
+    assert stored(warehouse) == old[2:]
+
+    for outage in "45":
+        merge_landed(Warehouse(spark, warehouse.root), landed(spark, (3, "2025-01-01", outage, outage)))
+    assert stored(warehouse) == [(1, "2025-01-01", "46", "9"), *old[1:], *((3, "2025-01-01", n, n) for n in "45")]
+
+
+def test_a_summary_follows_its_table_whichever_job_writes_it(spark, warehouse):
+    def summarised() -> list[tuple]:
+        return rows_of(periods_of(raw_summary(warehouse)), "feed_id", "period", "raw_rows")
+
+    rebuild_raw(warehouse, landed(spark, (1, "2025-01-31", "46", "1"), (2, "soon", "46", "1")))
+    assert summarised() == [(1, "2025-01-31", 1), (2, "soon", 1)]
+    merge_landed(warehouse, landed(spark, (1, "2025-01-31", "47", "1")))
+    assert summarised() == [(1, "2025-01-31", 2), (2, "soon", 1)]
+    rebuild_raw(warehouse, landed(spark, (3, "2025-02-01", "46", "1")))
+    assert summarised() == [(3, "2025-02-01", 1)]
+
+
+def test_a_warehouse_of_months_without_a_record_is_recognised(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), RAW, Partitioning(by_day=False)).overwrite(landed(spark, (1, "2025-01-31", "46", "1")))
+    assert not Warehouse(spark, tmp_path).partitioning.by_day
+
+
 def test_replacing_a_feed_empties_the_months_that_only_it_had(spark, warehouse):
     old = [(1, "2024-12-31", "46", "1"), (1, "2025-01-31", "46", "1")]
     others = [(2, "2025-01-31", "7", "2"), (2, "2025-02-01", "7", "2"), (2, "2025-03-01", "7", "2")]
@@ -112,7 +166,8 @@ def test_extra_fields_survive_upserts_by_later_runs(spark, warehouse):
     assert stored(warehouse, "outage-units") == [(1, "2025-01-30", "46", "1", "MW"), (1, "2025-01-31", "46", "2", None)]
 
 
-def test_files_are_in_storage_order(spark, warehouse):
+def test_files_are_in_storage_order(spark, tmp_path):
+    warehouse = Warehouse.create(spark, tmp_path, Partitioning(by_day=False))
     ordered = [(1, "2025-01-31", " 46"), (1, "2025-01-31", "204"), (1, "2025-01-31", "46"), (1, "2025-01-02", "1")]
     warehouse.raw.overwrite(landed(spark, *((*key, "0") for key in reversed(ordered))))
     (path,) = data_files(warehouse, 202501)
@@ -159,7 +214,7 @@ def test_a_scratch_scope_removes_its_own_files_and_no_others(spark):
 
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark, tmp_path):
     session = SimpleNamespace(conf={files.SHARED_FOLDER_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext)
-    assert files.scratch_path(session, "rows").startswith(f"{tmp_path}/")
+    assert files.scratch_path(session, "rows").startswith(f"file:{tmp_path}/")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

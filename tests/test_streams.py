@@ -1,6 +1,7 @@
 """Streaming jobs give the one-batch result however their input is cut, and across crashes and restarts."""
 
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import arrow_table, assert_same_table, frame, rows_of, run_sql
 from wattledger import Partitioning, Warehouse
 from wattledger.cli import STREAMS
 from wattledger.plans import raw_sql, streams_sql
+from wattledger.schemas import LANDED_ROW_SCHEMA
 from wattledger.sources.dataset import read_raw
 from wattledger.sources.store import KeyedTable, Layout
 from wattledger.sources.warehouse import RAW
@@ -102,3 +104,32 @@ def check_job(spark, awkward_dir: str, folder: Path, job: str) -> None:
         rejects = opened().log(LANDED_REJECT_LOG).read()
         assert len(rows_of(rejects.select("run_id").distinct())) == 3
         assert_same_table(rejects.drop("run_id").distinct().toArrow(), run_sql(awkward_dir, raw_sql.VALID_SPLIT))
+
+
+def landed_row(day: int, pull_no: int, outage: str = "100") -> tuple:
+    noon = datetime(2025, 3, day, 12, tzinfo=timezone.utc)
+    return 1, pull_no, day, noon, f"2025-03-0{day}", "46", "Birch Point", "1", "100", outage, outage
+
+
+@pytest.mark.parametrize("job", ["upsert", "facility-totals", "alerts", "hourly-quality", "error-bursts"])
+def test_a_later_batch_leaves_other_days_files_alone(spark, tmp_path, with_other_cases, job):
+    def check(job: str) -> None:
+        (make_job, schema), landing, root = STREAMS[job], tmp_path / job / "landing", tmp_path / job / "warehouse"
+        landing.mkdir(parents=True)
+        written = []
+        for day in (1, 2):
+            row = landed_row(day, pull_no=day)
+            land(landing, arrow_table(schema, [(day, row[3], 1, "ERROR", "", "") if job == "error-bursts" else row]))
+            drain(make_job(Warehouse(spark, root), read_landing(spark, str(landing), schema)))
+            written.append(set(root.glob("*/period_month=*/**/*.parquet")))
+        assert written[0] and written[0] < written[1]
+
+    with_other_cases(check)
+
+
+def test_a_landed_row_beats_a_loaded_one_of_a_later_pull(spark, warehouse, tmp_path):
+    warehouse.raw.upsert(frame(spark, f"{LANDED_ROW_SCHEMA}, page_offset BIGINT", [(*landed_row(1, 2, "5"), 0)]))
+    (landing := tmp_path / "landing").mkdir()
+    land(landing, arrow_table(LANDED_ROW_SCHEMA, [landed_row(1, 1, "7")]))
+    drain(STREAMS["upsert"][0](warehouse, read_landing(spark, str(landing), LANDED_ROW_SCHEMA)))
+    assert rows_of(warehouse.raw.read(), "pull_no", "outage") == [(1, "7")]

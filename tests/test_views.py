@@ -8,7 +8,8 @@ import pytest
 from tests.support import frame, plan_of, rows_of, sample_dataset
 from wattledger import Model, ViewRequest, fetch_page, query_page, read_model
 from wattledger.errors import BadRequestError, BadSortError
-from wattledger.schemas import FACILITY_SCHEMA, GENERATOR_SCHEMA, OUTAGE_SCHEMA
+from wattledger.operators import ranking, staging
+from wattledger.schemas import FACILITY_SCHEMA, GENERATOR_SCHEMA, OUTAGE_SCHEMA, VIEW_REQUEST_SCHEMA
 from wattledger.sources.dataset import read_table
 from wattledger.views import pages, saved
 from wattledger.views.requests import check_requests
@@ -122,7 +123,50 @@ def test_totals_read_no_measure(sample_model):
     assert "_mw" not in plan_of(pages.result_size(sample_model, ViewRequest("facility")))
 
 
-def test_a_facility_page_and_its_total_share_one_shuffle(sample_model):
-    page = query_page(sample_model, ViewRequest("facility", sort_by="total_outage_mw"))
-    page.collect()
-    assert re.search(r"ReusedExchange .*, Exchange hashpartitioning", plan_of(page))
+@pytest.fixture
+def staged_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written to scratch space during the test."""
+    plans, write = [], staging.write_and_read
+    monkeypatch.setattr(staging, "write_and_read", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path))
+    return plans
+
+
+def test_a_facility_page_and_its_total_share_one_shuffle_and_write_nothing(spark, sample_model, tmp_path, staged_plans):
+    more = spark.range(50_000).selectExpr("concat('more', id)", "sha2(string(id), 512)")
+    sample_model.facilities.union(more).write.parquet(str(tmp_path / "facilities"))
+    large = Model(spark.read.parquet(str(tmp_path / "facilities")), sample_model.generators, sample_model.outages)
+    for tables in (sample_model, large):
+        page = query_page(tables, ViewRequest("facility", sort_by="total_outage_mw"))
+        page.collect()
+        assert re.search(r"ReusedExchange .*, Exchange hashpartitioning", plan_of(page)) and not staged_plans
+
+
+def test_saved_dates_reach_the_scan_and_unit_requests_build_no_facility_view(spark, sample_model, staged_plans):
+    rows = [(n, None, day, None, None, None, None, None) for n, day in enumerate(["2024-10-15", "2024-10-17"])]
+    answers = saved.answer_requests(sample_model, frame(spark, VIEW_REQUEST_SCHEMA, rows))
+    plans = "\n".join([*staged_plans, plan_of(answers)])
+    scans = [step for step in plans.splitlines() if "outages.parquet" in step]
+    assert scans and all("In(period_date, [2024-10-15,2024-10-17])" in scan for scan in scans)
+    assert "sum(capacity_mw" not in plans
+
+
+def test_totals_copy_no_reading_however_many_requests_match_it(spark, model):
+    rows = [(n, None, None, ["", "r", "_1"][n % 3], n + 1, 2, None, None) for n in range(300)]
+    requests = frame(spark, VIEW_REQUEST_SCHEMA, rows)
+    assert saved._listed_rows(model, saved._allowed(requests), with_sums=False)[0].count() == 6
+    assert rows_of(saved.count_results(model, requests)) == [(n, [6, 6, 5][n % 3], 3) for n in range(300)]
+    assert saved.answer_requests(model, requests.limit(0)).isEmpty()
+
+
+def test_only_a_deep_request_is_sorted_across_the_cluster(spark, model, monkeypatch):
+    sorted_groups, number_rows = [], ranking.number_rows
+
+    def noting(rows, *arguments):
+        sorted_groups.extend(rows_of(rows.select("request_id").distinct()))
+        return number_rows(rows, *arguments)
+
+    for name, value in {"number_rows": noting, "GROUP_ROW_LIMIT": 1, "GROUP_TOP_K_LIMIT": 2}.items():
+        monkeypatch.setattr(ranking, name, value)
+    rows = [(page, None, None, None, page, 1, "generator_code", None) for page in (1, 5)]
+    answers = saved.answer_requests(model, frame(spark, VIEW_REQUEST_SCHEMA, rows))
+    assert rows_of(answers, "row_no", "generator_id") == [(1, "805_1"), (5, "204_1")] and sorted_groups == [(5,)]

@@ -19,7 +19,7 @@ from wattledger.ingest.pulls import LivePull, Pull, RecordedPull
 from wattledger.model import build, gates
 from wattledger.plans import analytics, learning, loads, model, pages, raw, streams, views
 from wattledger.refresh import SUCCESS, refresh_feeds
-from wattledger.reporting import count_by
+from wattledger.reporting import count_by, logger
 from wattledger.session import build_session
 from wattledger.sources.dataset import read_model
 from wattledger.sources.http import PagedSource
@@ -31,8 +31,6 @@ from wattledger.streaming.landing import drain, read_landing
 from wattledger.views.pages import fetch_page
 from wattledger.views.requests import SORT_ORDERS, VIEWS, ViewRequest
 
-logger = logging.getLogger(__name__)
-
 API_KEY_VARIABLE = "WATTLEDGER_API_KEY"
 
 STREAMS = {
@@ -58,7 +56,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if it failed, or failed for any feed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("wattledger").setLevel(logging.INFO)
     try:
         return arguments.command(SparkSession.getActiveSession() or build_session(arguments.cores), arguments)
     except WattledgerError as error:
@@ -67,8 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Start a large warehouse with finer partitions than months. A small one needs no such step."""
-    Warehouse.create(spark, arguments.warehouse, Partitioning(arguments.by_day, arguments.feed_shards))
+    """Start a warehouse that is partitioned otherwise than by day alone."""
+    Warehouse.create(spark, arguments.warehouse, Partitioning(not arguments.by_month, arguments.feed_shards))
     return 0
 
 
@@ -77,7 +74,8 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     feeds = spark.read.schema(schemas.FEED_SCHEMA).parquet(arguments.feeds)
     if arguments.mode:
         feeds = feeds.withColumn("requested_mode", F.lit(arguments.mode))
-    report = refresh_feeds(Warehouse(spark, arguments.warehouse), feeds, _pull(spark, arguments))
+    warehouse = Warehouse(spark, arguments.warehouse)
+    report = refresh_feeds(warehouse, feeds, _pull(spark, arguments), arguments.extra_field)
     return _print_counts(count_by(report, "run_status"), SUCCESS)
 
 
@@ -150,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init = command("init", _init)
     init.add_argument("--warehouse", required=True)
-    init.add_argument("--by-day", action="store_true")
+    init.add_argument("--by-month", action="store_true")
     init.add_argument("--feed-shards", type=int, default=Partitioning.feed_shards)
 
     refresh = command("refresh", _refresh)
@@ -159,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--pull", type=int, required=True, help="the number under which rows are stored")
     refresh.add_argument("--recorded", help="Parquet table of attempts to replay instead of calling sources")
     refresh.add_argument("--mode", choices=MODES, help="overrides every feed's requested mode")
+    refresh.add_argument("--extra-field", action="append", default=[], help="another key of the rows to store")
     refresh.add_argument("--connections", type=int, default=PagedSource.connections)
 
     build_model = command("build-model", _build_model)

@@ -2,13 +2,14 @@
 
 ``from_json`` alone cannot classify a response: it accepts a list in place of an object and text after the end of
 the value, takes ``null`` for an absent key, and loses a whole list over one odd entry. So ``parse_expected``
-trusts it only with documents that fit their schema, and ``parse_document`` reads any other as a variant, which
+trusts it only with documents that fit their schema. ``parse_document`` reads a small document as a variant, which
 is slower but keeps these differences.
 
 Both of Spark's parsers stop after the first value. The text is therefore parsed as the first entry of a list
 whose second entry holds its hash, which is only reached when the text is exactly one value.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName, as_column
 
 _NO_EXTENSIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MAX_NESTING = 16
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 # Numbers that from_json prints just as they were written: integers but -0, and short decimals from 0.001 to ten
 # million without a needless final zero.
 _STABLE_NUMBER = r"(?:-?+(?!0\.000)\d{1,7}+\.(?:\d{1,7}+(?<!0)|0)|(?!-0)-?+\d{1,18}+)[\s,}]"
@@ -54,56 +52,16 @@ def member(document: ColumnOrName, path: str, ddl: str = "variant") -> Column:
     return F.try_variant_get(document, f"$[0]{path}", ddl)
 
 
-def has_member(document: ColumnOrName, path: str) -> Column:
-    """Whether the key exists, even if it holds null."""
-    return member(document, path).isNotNull()
-
-
-def is_object(document: ColumnOrName, path: str = "") -> Column:
-    return member(document, path, "struct<any_key: boolean>").isNotNull()
-
-
 def typed_member(document: ColumnOrName, path: str, ddl: str) -> Column:
     """Like ``member`` but without conversion: the string ``"5"`` is no ``BIGINT``."""
     return F.when(F.schema_of_variant(member(document, path)) == ddl.upper(), member(document, path, ddl))
 
 
-def quote_values(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """Rewrite JSON so that each number, list or object under one of ``keys`` is a string of its text as written.
+def may_be_respelled(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Whether ``parse_expected`` might give other text for a value of one of ``keys`` than the document has.
 
-    A parser would turn ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``. Broken JSON stays broken.
+    It turns ``1.50`` into ``1.5`` and compacts lists and objects. A key with an escape in it could be any of them.
     """
-    text, key = as_column(text), rf"{_any_key(keys)}\s*+:\s*+"
-    numbers_quoted = F.regexp_replace(text, f"({key})({_NUMBER})", '$1"$2"')
-
-    # A list or object needs its own quotes escaped, which takes cutting the text into pieces around it.
-    up_to_value = F.lit(rf"(?s)(.*?(?:{key}|\z))({_NUMBER}|{_bracketed(_MAX_NESTING)}|\z)")
-    pieces = F.zip_with(
-        F.regexp_extract_all(text, up_to_value, 1),
-        F.regexp_extract_all(text, up_to_value, 2),
-        lambda before, value: F.concat(before, F.when(value != "", _json_string(value)).otherwise("")),
-    )
-    has_nested = text.rlike(rf"{key}[\[{{]") & is_complete(parse_document(text), text)
-    return F.when(has_nested, F.array_join(pieces, "")).otherwise(numbers_quoted)
-
-
-def quote_values_if_needed(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """``quote_values`` for ``parse_expected``, which reads most documents right as they are. A quick scan tells."""
-    text = as_column(text)
-    at_risk = text.rlike(rf":(?=\s*+(?=[-\d\[{{])(?!{_STABLE_NUMBER}))(?<=(?:{_any_key(keys)}|\s):)")
-    return F.when(at_risk, quote_values(text, keys)).otherwise(text)
-
-
-def _any_key(keys: Sequence[str]) -> str:
-    return f'"(?:{"|".join(keys)})"'
-
-
-def _bracketed(depth: int) -> str:
-    """A pattern for a JSON list or object that is nested at most ``depth`` deep."""
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-def _json_string(text: Column) -> Column:
-    listed = F.to_json(F.array(text))
-    return F.substring(listed, 2, F.length(listed) - 2)
+    text, key = as_column(text), "|".join(f'"{re.escape(name)}"' for name in keys)
+    has_odd_value = text.rlike(rf":(?=\s*+(?=[-\d\[{{])(?!{_STABLE_NUMBER}))(?<=(?:{key}|\s):)")
+    return has_odd_value | (text.contains("\\") & text.rlike(r'\\[^"\\]*+"\s*+:'))

@@ -1,16 +1,18 @@
 """Batch jobs that store landed rows: rows that some other process has already taken out of their pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wattledger.ingest.validation import valid_rows
-from wattledger.operators.merge import keep_last
-from wattledger.schemas import PULL_ORDER, RAW_KEY
-from wattledger.sources.warehouse import Warehouse
+from wattledger.operators.merge import latest
+from wattledger.schemas import PULL_ORDER, RAW_KEY, check_extra_fields
+from wattledger.sources.warehouse import Warehouse, new_run_id
 
 
 def latest_rows(landed: DataFrame) -> DataFrame:
     """Per raw key the last valid row in pull order. An invalid revision never hides a valid earlier row."""
-    return keep_last(valid_rows(landed.drop("landed_at")), RAW_KEY, PULL_ORDER)
+    return latest(valid_rows(landed.drop("landed_at")), RAW_KEY, PULL_ORDER)
 
 
 def rebuild_raw(warehouse: Warehouse, landed: DataFrame) -> bool:
@@ -24,6 +26,13 @@ def rebuild_raw(warehouse: Warehouse, landed: DataFrame) -> bool:
     return True
 
 
-def merge_landed(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Upsert the valid landed rows into the raw table, which is created if it is absent."""
-    warehouse.raw.upsert(valid_rows(landed), PULL_ORDER)
+def merge_landed(warehouse: Warehouse, landed: DataFrame, extra_fields: Sequence[str] = ()) -> str:
+    """Upsert the valid landed rows into the raw table, which is created if it is absent.
+
+    The table gains any ``extra_fields`` that it lacks; other columns that it does not have are dropped. Returns the
+    run's id, with which ``change_in_run`` tells what became of each key.
+    """
+    run_id = new_run_id()
+    warehouse.raw.widen(check_extra_fields(extra_fields))
+    warehouse.raw.upsert(valid_rows(landed), PULL_ORDER, run_id=run_id)
+    return run_id

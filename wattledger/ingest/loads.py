@@ -4,64 +4,79 @@ The three differ only in where the scan starts, whether it has a cutoff, and whe
 feed's stored rows or are upserted. A feed's failure is a row in the summary and never affects another feed.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.files import scratch_scope
-from wattledger.ingest import scan
+from wattledger.functions.columns import quoted
+from wattledger.ingest import events, scan
 from wattledger.ingest.progress import FULL, INCREMENTAL, REJECT, parse_progress, plan_loads, watermarks
 from wattledger.ingest.pulls import Pull
-from wattledger.ingest.validation import missing_fields
+from wattledger.model.summaries import periods_of, raw_summary
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.merge import differences, keep_last
+from wattledger.operators.merge import differences, latest
+from wattledger.operators.sizes import part_of
 from wattledger.operators.staging import side_by_side, stage
 from wattledger.reporting import warn_about
-from wattledger.schemas import ARRIVAL_ORDER, PAGE_KEY, PULL_KEY, RAW_COLUMNS, RAW_KEY
+from wattledger.schemas import ARRIVAL_ORDER, PULL_KEY, RAW_COLUMNS, RAW_KEY, REQUEST_KEY, check_extra_fields
 from wattledger.sources import responses
 from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
 
 LOAD_LOG = "loads"
-REJECT_LOG = "rejected_rows"
+EVENT_LOG = "load_events"
 
 
 @dataclass(frozen=True)
 class Extract:
-    """What a set of loads read: one ``summary`` row per feed, and the ``entries`` of all answered pages."""
+    """What a set of loads read: one ``summary`` row per feed, the ``entries`` of the answered pages, the ``attempts``
+    made, and for each answered request the number of the attempt that is its ``answer``.
+    """
 
     summary: DataFrame
     entries: DataFrame
+    attempts: DataFrame
+    answers: DataFrame
+    extra_fields: Sequence[str] = ()
 
     def rows(self) -> DataFrame:
         """The valid rows to store, with their arrival order. A load that was denied stores nothing."""
-        read = self._read_entries(self.summary.where(F.col("outcome") != scan.ABORTED))
-        return read.where(F.col("is_valid") & F.col("is_recent")).select(*RAW_COLUMNS, *ARRIVAL_ORDER)
+        read = self._up_to_the_end(self.entries, of_loads=F.col("outcome") != scan.ABORTED)
+        columns = (*RAW_COLUMNS, *ARRIVAL_ORDER, *map(quoted, self.extra_fields))
+        return read.where(F.col("is_valid") & F.col("is_recent")).select(*columns)
 
-    def rejects(self) -> DataFrame:
-        """The invalid rows that were read, by page offset and index, with the fields that they lack."""
-        invalid = self._read_entries(self.summary).where(F.col("row_index").isNotNull() & ~F.col("is_valid"))
-        return invalid.select(*PAGE_KEY, "row_index", missing_fields().alias("missing_fields"))
+    def events(self) -> DataFrame:
+        """The retries, skipped rows and failures of the requests that each load needed."""
+        retries = events.retries(self.attempts, self._up_to_the_end(self.answers))
+        return retries.union(events.skipped_rows(self._up_to_the_end(self.entries))).union(events.failures(self.summary))
 
     def replaced_feeds(self) -> DataFrame:
         """The feeds whose stored rows give way, also to a full load that was cut short: its resume completes it."""
         has_rows = (F.col("outcome") != scan.ABORTED) & (F.col("total_rows_valid") > 0)
-        return self.summary.where((F.col("load_action") == FULL) & has_rows).select("feed_id")
+        return part_of(self.summary, "feed_id", where=(F.col("load_action") == FULL) & has_rows)
 
-    def _read_entries(self, loads: DataFrame) -> DataFrame:
-        entries = lookup_join(self.entries, loads.select("feed_id", "end_offset"), ["feed_id"], ["row_seq"])
-        return entries.where(F.col("page_offset") <= F.col("end_offset"))
+    def _up_to_the_end(self, rows: DataFrame, of_loads: Column | None = None) -> DataFrame:
+        ends = part_of(self.summary, "feed_id", "end_offset", where=of_loads)
+        return lookup_join(rows, ends, ["feed_id"], ["page_offset"]).where(F.col("page_offset") <= F.col("end_offset"))
 
 
-def extract(plan: DataFrame, pull: Pull) -> Extract:
+def extract(plan: DataFrame, pull: Pull, extra_fields: Sequence[str] = ()) -> Extract:
     """Read what ``plan`` (see ``plan_loads``) asks for: first every total, then the pages. Stores nothing."""
     loads = plan.where(F.col("load_action") != REJECT).withColumn("pull_no", F.lit(pull.pull_no))
-    counts = responses.count_answers(pull.count_attempts(loads))
-    counts = counts.select(*PULL_KEY, "total", responses.failure().alias("count_failure"))
+    count_attempts = pull.count_attempts(loads)
+    counts = responses.count_answers(count_attempts).select(
+        *PULL_KEY, "total", F.col("attempt").alias("answer"), responses.failure().alias("count_failure")
+    )
     scans = stage(loads.join(counts, list(PULL_KEY), "left"), "scans")
-    entries = stage(scan.scanned_entries(scans, pull.page_attempts(scans)), "entries")
-    pages = stage(scan.tally_pages(entries), "pages")
-    return Extract(scan.summarize_scans(scans, pages), entries)
+    cut_scans, page_attempts = pull.page_attempts(scans)
+    entries = stage(scan.scanned_entries(cut_scans, page_attempts, extra_fields), "entries")
+    pages = stage(scan.tally_pages(entries).drop("newest_period"), "pages")
+
+    answers = pages.select(*REQUEST_KEY, F.col("attempt").alias("answer"))
+    answers = answers.union(scans.select(*PULL_KEY, F.lit("count"), F.lit(0), "answer"))
+    return Extract(scan.summarize_scans(scans, pages), entries, count_attempts.union(page_attempts), answers, extra_fields)
 
 
 def adopt(warehouse: Warehouse, raw: DataFrame, feeds: DataFrame) -> None:
@@ -87,31 +102,42 @@ def plan_full_loads(feeds: DataFrame) -> DataFrame:
 
 def plan_next_loads(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
     """The plan that follows from the feeds' requests and from what the warehouse has saved."""
-    return plan_loads(feeds, warehouse.progress.read(), warehouse.raw.scan_shards_of(feeds))
+    warehouse.progress.recover()
+    return plan_loads(feeds, warehouse.progress.read(), periods_of(raw_summary(warehouse)))
 
 
-def run_loads(warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | None = None) -> DataFrame:
+def run_loads(
+    warehouse: Warehouse, plan: DataFrame, pull: Pull, run_id: str | None = None, extra_fields: Sequence[str] = ()
+) -> DataFrame:
     """Run the planned loads into the warehouse and return their summary, in which failures have an ``error``.
 
-    The summary and the rejected rows are logged. Progress is saved only after the raw write has succeeded,
-    so a run that dies in between is repeated, which changes nothing that it had already stored.
+    Besides the seven fields, the keys of a row named in ``extra_fields`` are stored as text. The summary and the
+    events are logged. Progress is saved only after the raw write has succeeded, so a run that dies in between is
+    repeated, which changes nothing that it had already stored.
     """
     run_id = run_id or new_run_id()
+    warehouse.raw.widen(check_extra_fields(extra_fields))
     with scratch_scope(warehouse.spark):
-        read = extract(plan, pull)
-        read = Extract(warehouse.log(LOAD_LOG).write(run_id, read.summary), read.entries)
+        read = extract(plan, pull, extra_fields)
+        read = replace(read, summary=warehouse.log(LOAD_LOG).write(run_id, read.summary))
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.raw.replace_groups(read.replaced_feeds(), read.rows(), ARRIVAL_ORDER),
-            lambda: warehouse.log(REJECT_LOG).write(run_id, read.rejects()),
-            lambda: warn_about(read.summary.where("error IS NOT NULL"), "outcome", "Loads that failed"),
+            lambda: _store(warehouse, read),
+            lambda: warn_about(warehouse.log(EVENT_LOG).write(run_id, read.events()), "event_type", "Load events"),
         )
-        warehouse.progress.upsert(progress_after(read.summary, warehouse.raw.scan_shards_of(read.summary)))
     return read.summary
 
 
+def _store(warehouse: Warehouse, read: Extract) -> None:
+    rows, replaced = read.rows(), read.replaced_feeds()
+    dropped = rows_of_feeds(periods_of(raw_summary(warehouse)), replaced)
+    partitions = warehouse.raw.partitions_of(rows.select("feed_id", "period").union(dropped.select("feed_id", "period")))
+    warehouse.raw.replace_groups(replaced, rows, ARRIVAL_ORDER, partitions)
+    warehouse.progress.upsert(progress_after(read.summary, periods_of(raw_summary(warehouse))))
+
+
 def progress_after(summary: DataFrame, raw: DataFrame) -> DataFrame:
-    """The progress to save once ``raw`` holds the loads' rows. Aborted and fruitless loads save none.
+    """The progress to save once ``raw`` has the periods of the loads' rows. Aborted and fruitless loads save none.
 
     Pages come newest first, so an interrupted incremental load has stored new days while older ones are still
     missing. ``unread_since`` keeps its cutoff, and the next load goes back that far.
@@ -136,7 +162,7 @@ def compare_with_source(feeds: DataFrame, raw: DataFrame, pull: Pull) -> DataFra
     """
     read = extract(plan_full_loads(feeds), pull)
     readable = (F.col("outcome") == scan.COMPLETE) & (F.col("total_rows_valid") > 0)
-    read = Extract(stage(read.summary.where(readable), "readable-feeds"), read.entries)
+    read = replace(read, summary=stage(read.summary.where(readable), "readable-feeds"))
     stored = rows_of_feeds(raw, read.summary)
     values = [name for name in RAW_COLUMNS if name not in RAW_KEY]
-    return differences(stored, keep_last(read.rows(), RAW_KEY, ARRIVAL_ORDER), RAW_KEY, values)
+    return differences(stored, latest(read.rows(), RAW_KEY, ARRIVAL_ORDER), RAW_KEY, values)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.ingest.progress import watermarks
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.staging import stage
 from wattledger.schemas import PULL_KEY, PULL_ORDER
 
 
@@ -16,7 +17,7 @@ def reaches_cutoff(period: str = "period") -> Column:
 def with_stored_cutoff(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """Add the ``cutoff`` of each row's feed: its greatest stored period, null if it has none."""
     cutoffs = watermarks(raw).select("feed_id", F.col("stored_period").alias("cutoff"))
-    return lookup_join(rows, cutoffs, ["feed_id"], PULL_ORDER, "left")
+    return lookup_join(rows, stage(cutoffs, "cutoffs"), ["feed_id"], PULL_ORDER, "left")
 
 
 def newest_per_pull(valid: DataFrame) -> DataFrame:
@@ -35,4 +36,4 @@ def with_pull_cutoff(rows: DataFrame, newest: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("feed_id").orderBy("pull_no").rowsBetween(Window.unboundedPreceding, -1)
     cutoffs = newest.select(*PULL_KEY, F.max("newest_period").over(earlier).alias("cutoff"))
-    return lookup_join(rows, cutoffs, PULL_KEY, ["row_seq"], "left")
+    return lookup_join(rows, stage(cutoffs, "cutoffs"), PULL_KEY, ["row_seq"], "left")

@@ -1,5 +1,11 @@
-"""A pull is the source as it stands at one time. A load reads either a recording of it or the live source."""
+"""A pull is the source as it stands at one time. A load reads either a recording of it or the live source.
 
+Where a scan will end is not known beforehand, so its pages are looked at in growing waves, and a feed leaves after
+the wave in which its scan ends. A daily incremental load thus costs a few pages rather than the whole history, and a
+scan of n pages still takes only about log(n) waves.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -8,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.ingest.scan import scanned_entries, tally_pages
+from wattledger.operators.sizes import at_most, size_of
 from wattledger.operators.staging import stage
 from wattledger.schemas import PULL_KEY
 from wattledger.sources.http import PagedSource
@@ -18,34 +25,35 @@ class Pull(Protocol):
     pull_no: int
 
     def count_attempts(self, loads: DataFrame) -> DataFrame:
-        """Attempts that include those for the count requests of ``loads``."""
+        """The attempts for count requests, including those of ``loads``."""
 
-    def page_attempts(self, scans: DataFrame) -> DataFrame:
-        """Attempts that include those for the pages of ``scans``, at least up to where each one ends."""
+    def page_attempts(self, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``scans`` with each ``total`` cut to where the scan is known to end, and the attempts for pages up to there."""
 
 
 @dataclass(frozen=True)
 class RecordedPull:
-    """Replays the recorded attempts of one pull, without any waiting."""
+    """Replays the recorded attempts of one pull, without any waiting. Only scans with a cutoff go in waves."""
 
     attempts: DataFrame
     pull_no: int
+    first_wave_pages: int = 16
+    growth: int = 32
 
     def count_attempts(self, loads: DataFrame) -> DataFrame:
-        return self.attempts.where(F.col("pull_no") == self.pull_no)
+        return self._of_kind("count")
+
+    def page_attempts(self, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pages = self._of_kind("page")
+        return _cut_to_ends(scans, "cutoff IS NOT NULL", lambda _: pages, self.first_wave_pages, self.growth), pages
 
-    def page_attempts(self, scans: DataFrame) -> DataFrame:
-        return self.attempts.where(F.col("pull_no") == self.pull_no)
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self.attempts.where((F.col("pull_no") == self.pull_no) & (F.col("kind") == kind))
 
 
 @dataclass(frozen=True)
 class LivePull:
-    """Calls the feeds' endpoints, fetching pages in waves that grow by ``growth``.
-
-    A feed leaves after the wave in which its scan ends. So a daily incremental load costs a few pages rather
-    than the whole history, a refused key is not tried on every page, and a full load of n pages still takes
-    only about log(n) waves.
-    """
+    """Calls the feeds' endpoints. All scans go in waves, so that a refused key is not tried on every page."""
 
     source: PagedSource
     pull_no: int
@@ -56,17 +64,34 @@ class LivePull:
         requests = loads.withColumns({"kind": F.lit("count"), "page_offset": F.lit(0), "length": F.lit(1)})
         return stage(self.source.fetch(requests), "count-attempts")
 
-    def page_attempts(self, scans: DataFrame) -> DataFrame:
-        waves, wave_pages = [], self.first_wave_pages
-        while not waves or not scans.isEmpty():
-            rows_left = F.col("total") - F.col("start_offset")
-            wave_end = F.col("start_offset") + F.least(F.col("page_size").cast("long") * wave_pages, rows_left)
-            wave = scans.where(rows_left > 0).withColumn("total", wave_end)
-            requests = page_grid(wave).withColumns({"kind": F.lit("page"), "length": F.col("page_size")})
-            waves.append(stage(self.source.fetch(requests), "page-attempts"))
-
-            ended = tally_pages(scanned_entries(wave, waves[-1])).where(~F.col("goes_on"))
-            going_on = scans.join(ended.select(*PULL_KEY).distinct(), list(PULL_KEY), "left_anti")
-            scans = stage(going_on.withColumn("start_offset", wave_end).where(rows_left > 0), "open-scans")
-            wave_pages *= self.growth
-        return reduce(DataFrame.union, waves)
+    def page_attempts(self, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def requests(wave: DataFrame) -> DataFrame:
+            return page_grid(wave).withColumns({"kind": F.lit("page"), "length": F.col("page_size")})
+
+        def fetch(wave: DataFrame) -> DataFrame:
+            fetched.append(stage(self.source.fetch(requests(wave)), "page-attempts"))
+            return fetched[-1]
+
+        fetched = [self.source.fetch(requests(scans)).limit(0)]
+        return _cut_to_ends(scans, "true", fetch, self.first_wave_pages, self.growth), reduce(DataFrame.union, fetched)
+
+
+def _cut_to_ends(
+    scans: DataFrame, in_waves: str, attempts_for: Callable[[DataFrame], DataFrame], wave_pages: int, growth: int
+) -> DataFrame:
+    """Lower the ``total`` of the scans for which ``in_waves`` holds to just past the page at which they end."""
+    reached, total, page_size = F.col("reached"), F.col("total"), F.col("page_size").cast("long")
+    most_bytes = size_of(scans).bytes + 8 * size_of(scans).rows
+    scans = scans.withColumn("reached", F.when(F.expr(in_waves), F.col("start_offset")))
+    while not (going_on := scans.where(reached < total)).isEmpty():
+        wave_end = reached + F.least(page_size * wave_pages, total - reached)
+        wave = at_most(going_on.withColumns({"start_offset": reached, "total": wave_end}), most_bytes)
+        ends = tally_pages(scanned_entries(wave, attempts_for(wave))).groupBy(*PULL_KEY).agg(
+            F.count_if("goes_on").alias("passed"), F.min(F.when(~F.col("goes_on"), F.col("page_offset"))).alias("stop")
+        )
+        has_ended = reached + page_size * F.coalesce("passed", F.lit(0)) < wave_end
+        cut_total = F.when(has_ended & (reached < total), F.coalesce(F.col("stop") + 1, wave_end)).otherwise(total)
+        moved = scans.join(ends, list(PULL_KEY), "left").withColumns({"total": cut_total, "reached": wave_end})
+        scans = stage(moved.drop("passed", "stop"), "scans")
+        wave_pages *= growth
+    return at_most(scans.drop("reached"), most_bytes)

@@ -5,6 +5,8 @@ A scan is one feed's pass over one pull: a row with ``feed_id``, ``pull_no``, ``
 reader going in order would have stopped, and whatever lies beyond is left unused.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from wattledger.ingest.overlap import reaches_cutoff
 from wattledger.ingest.progress import FULL, INCREMENTAL
 from wattledger.ingest.validation import is_valid
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.sizes import part_of
 from wattledger.operators.staging import stage
-from wattledger.schemas import PAGE_KEY, PULL_KEY
+from wattledger.schemas import PAGE_KEY, PULL_KEY, REQUEST_KEY
 from wattledger.sources import responses
 
 ABORTED, INTERRUPTED, NO_ROWS, COMPLETE = "aborted", "interrupted", "no_rows", "complete"
@@ -25,12 +28,12 @@ def whole_pull_scans(feeds: DataFrame, attempts: DataFrame) -> DataFrame:
     return stage(responses.pull_totals(attempts).join(settings, "feed_id"), "scans")
 
 
-def scanned_pages(scans: DataFrame, attempts: DataFrame) -> DataFrame:
+def scanned_pages(scans: DataFrame, attempts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The classified answers to the pages that the scans ask for. Other bodies are neither shuffled nor parsed."""
-    bounds = scans.select(*PULL_KEY, "page_size", "start_offset", "total", "cutoff")
+    bounds = part_of(scans, *PULL_KEY, "page_size", "start_offset", "total", "cutoff")
     asked = lookup_join(responses.page_attempts(attempts), bounds, PULL_KEY, ["page_offset"])
-    asked = asked.where(responses.is_on_grid()).select(*attempts.columns, "cutoff")
-    return responses.classify(responses.answers(asked))
+    asked = asked.where(responses.is_on_grid()).select(*attempts.columns, "page_size", "cutoff")
+    return responses.classify(responses.answers(asked), extra_fields)
 
 
 def page_answers(scans: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -49,10 +52,10 @@ def page_answers(scans: DataFrame, attempts: DataFrame) -> DataFrame:
     return answered.unionByName(unanswered.select(*PAGE_KEY, F.lit(False).alias("is_good")), allowMissingColumns=True)
 
 
-def scanned_entries(scans: DataFrame, attempts: DataFrame) -> DataFrame:
+def scanned_entries(scans: DataFrame, attempts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The rows of the scanned pages, marked ``is_valid`` and ``is_recent``. A page without rows leaves one."""
-    carried = (*PAGE_KEY, "attempt", "cutoff", "verdict", responses.failure().alias("failure"))
-    entries = responses.page_entries(scanned_pages(scans, attempts), *carried, keep_empty=True)
+    carried = (*REQUEST_KEY, "attempt", "page_size", "cutoff", responses.failure().alias("failure"))
+    entries = responses.page_entries(scanned_pages(scans, attempts, extra_fields), *carried, keep_empty=True)
     return entries.withColumns({"is_valid": is_valid(), "is_recent": reaches_cutoff()})
 
 
@@ -63,15 +66,14 @@ def tally_pages(entries: DataFrame) -> DataFrame:
     the newest period first. A page without valid rows says nothing about age.
     """
     valid = F.col("is_valid")
-    pages = entries.groupBy(*PAGE_KEY).agg(
-        *(F.first(name).alias(name) for name in ("cutoff", "verdict", "failure")),
+    pages = entries.groupBy(*REQUEST_KEY, "attempt", "page_size", "failure").agg(
         F.count("row_index").alias("rows_received"),
         F.count_if(valid).alias("rows_valid"),
         (F.count("row_index") - F.count_if(valid)).alias("rows_invalid"),
         F.count_if(valid & F.col("is_recent")).alias("rows_selected"),
         F.max(F.when(valid, F.col("period"))).alias("newest_period"),
     )
-    return pages.withColumn("goes_on", responses.is_good() & reaches_cutoff("newest_period")).drop("cutoff")
+    return pages.withColumn("goes_on", F.expr("failure IS NULL AND (rows_selected > 0 OR rows_valid = 0)"))
 
 
 def end_offsets(scans: DataFrame, pages: DataFrame) -> DataFrame:
@@ -80,21 +82,19 @@ def end_offsets(scans: DataFrame, pages: DataFrame) -> DataFrame:
     The scan's start and every page that goes on lead to an offset. The least of these that is not itself such
     a page is the end. This also finds a page that has no answer at all, without listing every offset.
     """
-    passed = lookup_join(pages.where("goes_on"), scans.select(*PULL_KEY, "page_size"), PULL_KEY, ["page_offset"])
     here_and_next = F.array(F.col("page_offset"), F.col("page_offset") + F.col("page_size"))
-    marks = passed.select(*PULL_KEY, F.posexplode(here_and_next).alias("only_led_to", "offset")).union(
-        scans.select(*PULL_KEY, F.lit(1), "start_offset")
-    )
+    marks = pages.where("goes_on").select(*PULL_KEY, F.posexplode(here_and_next).alias("only_led_to", "offset"))
+    marks = marks.union(scans.select(*PULL_KEY, F.lit(1), "start_offset"))
     dead_ends = marks.groupBy(*PULL_KEY, "offset").agg(F.min("only_led_to").alias("only_led_to"))
     return dead_ends.where("only_led_to = 1").groupBy(*PULL_KEY).agg(F.min("offset").alias("end_offset"))
 
 
 def summarize_scans(scans: DataFrame, pages: DataFrame) -> DataFrame:
-    """How each load's scan ended: its ``outcome``, ``error``, ``end_offset`` and the counters up to there.
+    """How each load's scan ended: its ``outcome``, ``failure``, ``error``, ``end_offset`` and the counters up to there.
 
     ``scans`` also have a ``load_action``, and a ``count_failure`` where a bad answer left them without a total.
     """
-    read = lookup_join(pages, end_offsets(scans, pages), PULL_KEY, ["page_offset"])
+    read = lookup_join(pages, stage(end_offsets(scans, pages), "ends"), PULL_KEY, ["page_offset"])
     at_end = F.col("page_offset") == F.col("end_offset")
     counters = (
         read.where(F.col("page_offset") <= F.col("end_offset"))
@@ -102,25 +102,25 @@ def summarize_scans(scans: DataFrame, pages: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows_selected").alias("total_rows_valid"),
             F.sum("rows_invalid").alias("total_rows_invalid"),
-            F.count_if(responses.is_good()).alias("pages_processed"),
+            F.count_if(F.col("failure").isNull()).alias("pages_processed"),
             F.count_if("goes_on").alias("pages_passed"),
-            F.max(F.when(at_end, F.struct("verdict", "failure"))).alias("last_page"),
+            F.max(F.when(at_end, F.struct("failure"))).alias("last_page"),
         )
     )
     counted = ["total_rows_valid", "total_rows_invalid", "pages_processed"]
     ended = scans.join(counters, list(PULL_KEY), "left").fillna(0, [*counted, "pages_passed"])
     ended = ended.withColumn("end_offset", F.col("start_offset") + F.col("pages_passed") * F.col("page_size"))
 
-    total, action, verdict = F.col("total"), F.col("load_action"), F.col("last_page.verdict")
-    page_failed = (F.col("end_offset") < total) & ~verdict.eqNullSafe(responses.GOOD)
+    total, action, failure = F.col("total"), F.col("load_action"), F.coalesce("count_failure", "last_page.failure")
+    page_failed = (F.col("end_offset") < total) & (F.col("last_page").isNull() | failure.isNotNull())
     found_nothing = (action == FULL) & (total > 0) & (F.col("total_rows_valid") == 0)
     outcome = (
-        F.when(total.isNull() | (verdict == responses.DENIED), ABORTED)
+        F.when(total.isNull() | (failure.verdict == responses.DENIED), ABORTED)
         .when(page_failed, INTERRUPTED)
         .when(found_nothing, NO_ROWS)
         .otherwise(COMPLETE)
     )
-    reason = F.coalesce("count_failure", "last_page.failure", F.lit("no answer"))
+    reason = F.coalesce(responses.describe(failure), F.lit("no answer"))
     error = (
         F.when(total.isNull(), F.format_string("the count request failed (%s)", reason))
         .when(page_failed, F.format_string("the page at offset %d failed (%s)", "end_offset", reason))
@@ -137,6 +137,7 @@ def summarize_scans(scans: DataFrame, pages: DataFrame) -> DataFrame:
         "start_offset",
         "end_offset",
         "cutoff",
+        failure.alias("failure"),
         error.alias("error"),
     )
 
@@ -146,9 +147,9 @@ def page_ledger(scans: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Offsets advance by the page size whatever was received, so a short page means rows were lost silently.
     """
-    pages = stage(tally_pages(scanned_entries(scans, attempts)).where(responses.is_good()), "pages")
+    pages = stage(tally_pages(scanned_entries(scans, attempts)).where("failure IS NULL"), "pages")
     stops = pages.where(~F.col("goes_on")).groupBy(*PULL_KEY).agg(F.min("page_offset").alias("stop_offset"))
-    pulls = scans.select(*PULL_KEY, "page_size", "total").join(stops, list(PULL_KEY), "left")
+    pulls = scans.select(*PULL_KEY, "total").join(stops, list(PULL_KEY), "left")
     expected_rows = F.least("page_size", F.col("total") - F.col("page_offset"))
     return lookup_join(pages, pulls, PULL_KEY, ["page_offset"]).select(
         *PAGE_KEY,

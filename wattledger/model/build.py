@@ -1,21 +1,25 @@
 """Jobs that write the model: a strict rebuild, a forgiving one, and a merge into the archive of readings."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.errors import MissingTableError
 from wattledger.files import scratch_scope
 from wattledger.functions.casts import strict_date
-from wattledger.model import gates
-from wattledger.model.changes import changed_months
+from wattledger.model import gates, summaries
 from wattledger.model.normalize import is_usable, normalize, spelling_precedence, with_identity
 from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import keep_last
 from wattledger.operators.ranking import keep_first
+from wattledger.operators.sizes import part_of
 from wattledger.operators.staging import side_by_side, stage
 from wattledger.reporting import logger, warn_about
-from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, READING_KEY
+from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, OUTAGE_COLUMNS, RAW_COLUMNS, READING_KEY
+from wattledger.sources.store import Partitions
 from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
 
 GATE_LOG = "gate_verdicts"
@@ -35,22 +39,24 @@ def build_model(
 
     ``raw`` defaults to the warehouse's whole raw table. Every gate has run before anything is written, and a feed that
     fails one keeps the model that it had. With ``only_changes`` the result is the same, but readings are written only
-    for the months whose raw rows have changed.
+    for the days whose raw rows have changed.
     """
     raw = _stored_raw(warehouse) if raw is None else raw
     with scratch_scope(warehouse.spark):
-        catalog = stage(gates.unit_catalog(normalize(raw)), "catalog")
-        verdicts = warehouse.log(GATE_LOG).write(run_id or new_run_id(), gates.feed_verdicts(catalog))
-        passed = _passed_feeds(verdicts)
-        units = lookup_join(catalog, passed, ["feed_id"], ["generator_id"], "left_semi")
-        (outdated, rows), *_ = side_by_side(
-            warehouse.spark,
-            lambda: _outdated(warehouse, raw, passed, only_changes),
-            lambda: _write_dimensions(warehouse, passed, gates.distinct_facilities(units), units),
-            lambda: warn_about(verdicts.where(F.col("verdict") != gates.PASSED), "verdict", "Feeds that failed a gate"),
-        )
-        warehouse.outages.replace_groups(outdated, unique_readings(normalize(rows)))
-    return verdicts
+        if only_changes:
+            return _build_changes(warehouse, stage(summaries.summarise_raw(raw), "summary"), lambda _: raw, run_id)
+
+        def whole_history(feeds: DataFrame) -> Callable[[], None]:
+            return partial(warehouse.outages.replace_groups, feeds, unique_readings(normalize(rows_of_feeds(raw, feeds))))
+
+        return _build(warehouse, gates.unit_catalog(normalize(raw)), whole_history, run_id)
+
+
+def update_model(warehouse: Warehouse, feeds: DataFrame, run_id: str | None = None) -> DataFrame:
+    """``build_model`` for ``feeds`` from the stored raw table, reading only its summary and the changed days."""
+    with scratch_scope(warehouse.spark):
+        summary = rows_of_feeds(summaries.raw_summary(warehouse), feeds)
+        return _build_changes(warehouse, summary, warehouse.raw.read, run_id)
 
 
 def preview_build(raw: DataFrame) -> DataFrame:
@@ -58,12 +64,12 @@ def preview_build(raw: DataFrame) -> DataFrame:
     verdicts = stage(gates.feed_verdicts(gates.unit_catalog(normalize(raw))), "verdicts")
     rows = rows_of_feeds(raw, _passed_feeds(verdicts))
     keys = with_identity(rows).select("feed_id", strict_date("period"), "generator_id").distinct()
-    return with_reading_counts(verdicts, keys)
+    return with_reading_counts(verdicts, keys.withColumn("readings", F.lit(1)))
 
 
-def with_reading_counts(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add ``outages_rows`` to the verdicts of the feeds that passed."""
-    counts = readings.groupBy("feed_id").agg(F.count("*").alias("outages_rows"))
+def with_reading_counts(verdicts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add ``outages_rows``, the sum of the ``readings`` of a feed's parts, to the verdicts of the feeds that passed."""
+    counts = parts.groupBy("feed_id").agg(F.sum("readings").alias("outages_rows"))
     counted = verdicts.join(counts, "feed_id", "left")
     return counted.withColumn("outages_rows", F.when(F.col("verdict") == gates.PASSED, F.col("outages_rows")))
 
@@ -89,15 +95,15 @@ def merge_into_archive(warehouse: Warehouse, raw: DataFrame, run_id: str | None
     """Upsert raw rows into the archive of readings, rewriting only their partitions; log and return the counts.
 
     The archive has no feeds, so where several report the same reading the greatest feed id wins. Rows that are
-    not usable are skipped and counted per feed.
+    not usable are skipped and counted per feed. With the ``run_id``, ``change_in_run`` tells what became of a reading.
     """
-    rows = normalize(raw)
+    rows, run_id = normalize(raw), run_id or new_run_id()
     with scratch_scope(warehouse.spark):
         batch = keep_first(rows.where(is_usable()), READING_KEY, [F.desc("feed_id"), *spelling_precedence()])
-        warehouse.archive.upsert(stage(batch.select(*OUTAGE_COLUMNS), "archive-batch"))
+        warehouse.archive.upsert(stage(batch.select(*OUTAGE_COLUMNS), "archive-batch"), run_id=run_id)
 
     counts = rows.groupBy("feed_id").agg(F.count("*").alias("raw_rows"), F.count_if(~is_usable()).alias("skipped_rows"))
-    counts = warehouse.log(MERGE_LOG).write(run_id or new_run_id(), counts)
+    counts = warehouse.log(MERGE_LOG).write(run_id, counts)
     if skipped := counts.agg(F.sum("skipped_rows")).first()[0]:
         logger.warning("Raw rows skipped by the archive merge: %d", skipped)
     return counts
@@ -112,15 +118,37 @@ def _write_dimensions(warehouse: Warehouse, feeds: DataFrame, facilities: DataFr
     )
 
 
-def _outdated(
-    warehouse: Warehouse, raw: DataFrame, feeds: DataFrame, only_changes: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The groups of the feeds' readings to replace, and the raw rows from which to make them."""
-    raw = rows_of_feeds(raw, feeds)
-    if not only_changes:
-        return feeds, raw
-    stored = lookup_join(warehouse.outages.scan_shards_of(feeds), feeds, ["feed_id"], READING_KEY, "left_semi")
-    return changed_months(raw, stored)
+def _build(
+    warehouse: Warehouse, catalog: DataFrame, prepare: Callable[[DataFrame], Callable[[], None]], run_id: str | None
+) -> DataFrame:
+    """Run the gates and write the model. ``prepare`` takes the feeds that passed and returns the write of readings."""
+    catalog = stage(catalog, "catalog")
+    verdicts = warehouse.log(GATE_LOG).write(run_id or new_run_id(), gates.feed_verdicts(catalog))
+    passed = _passed_feeds(verdicts)
+    units = rows_of_feeds(catalog, passed)
+    write_readings, *_ = side_by_side(
+        warehouse.spark,
+        lambda: prepare(passed),
+        lambda: _write_dimensions(warehouse, passed, gates.distinct_facilities(units), units),
+        lambda: warn_about(verdicts.where(F.col("verdict") != gates.PASSED), "verdict", "Feeds that failed a gate"),
+    )
+    write_readings()
+    return verdicts
+
+
+def _build_changes(
+    warehouse: Warehouse, summary: DataFrame, raw_in: Callable[[Partitions], DataFrame], run_id: str | None
+) -> DataFrame:
+    """``raw_in`` gives at least the raw rows in some partitions of the readings, which are partitioned like them."""
+
+    def changed_days(feeds: DataFrame) -> Callable[[], None]:
+        sides = (summaries.periods_of(summary), summaries.reading_summary(warehouse))
+        changes = summaries.changed_days(*(rows_of_feeds(side, feeds) for side in sides))
+        partitions, days = warehouse.outages.partitions_of(changes), part_of(changes, *summaries.FEED_DAY)
+        rows = lookup_join(normalize(raw_in(partitions).select(*RAW_COLUMNS)), changes, days.columns, ["generator_id"])
+        return partial(warehouse.outages.replace_groups, days, unique_readings(rows), partitions=partitions)
+
+    return _build(warehouse, summaries.catalog_of(summary), changed_days, run_id)
 
 
 def _sound_model(raw: DataFrame) -> tuple[DataFrame, Model, DataFrame]:
@@ -148,10 +176,11 @@ def _sound_model(raw: DataFrame) -> tuple[DataFrame, Model, DataFrame]:
 
 
 def _passed_feeds(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("verdict") == gates.PASSED).select("feed_id")
+    return part_of(verdicts, "feed_id", where=F.col("verdict") == gates.PASSED)
 
 
 def _stored_raw(warehouse: Warehouse) -> DataFrame:
     if not warehouse.raw.exists():
         raise MissingTableError(f"There is no raw table at {warehouse.raw.path}; run a load first")
+    warehouse.raw.recover()
     return warehouse.raw.read()

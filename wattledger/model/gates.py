@@ -4,7 +4,9 @@ All of them work on the catalog, which has one row per distinct unit and name of
 pre-aggregated pass over the raw rows, and is smaller than they are by the length of the history.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import any_of
@@ -12,16 +14,22 @@ from wattledger.functions.text import composite_key
 from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_COLUMNS, GENERATOR_VIEW_COLUMNS, MEASURES
 
 PASSED = "ok"
+IDENTITY = (*FACILITY_COLUMNS, "generator_code")
+_REQUIRED = (*IDENTITY, "period_date", *MEASURES)
+
+
+def has_null(columns: Collection[str] = _REQUIRED) -> Column:
+    """Whether any of the model's values among ``columns`` is null."""
+    return any_of(F.col(name).isNull() for name in _REQUIRED if name in columns)
 
 
 def unit_catalog(rows: DataFrame) -> DataFrame:
     """Count ``raw_rows`` per feed, unit and name, and among normalized rows the ``bad_rows`` with a null."""
-    identity = (*FACILITY_COLUMNS, "generator_code")
-    checked = [name for name in (*identity, "period_date", *MEASURES) if name in rows.columns]
-    catalog = rows.groupBy("feed_id", *identity).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(any_of(F.col(name).isNull() for name in checked)).alias("bad_rows"),
-    )
+    return merge_catalogs(rows.withColumns({"raw_rows": F.lit(1), "bad_rows": has_null(rows.columns).cast("int")}))
+
+
+def merge_catalogs(parts: DataFrame) -> DataFrame:
+    catalog = parts.groupBy("feed_id", *IDENTITY).agg(*(F.sum(name).alias(name) for name in ("raw_rows", "bad_rows")))
     return catalog.withColumn("generator_id", composite_key("facility_id", "generator_code"))
 
 

@@ -1,14 +1,17 @@
 """The three model tables and the two views over them."""
 
 import datetime
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from wattledger.functions.measures import outage_totals
 from wattledger.operators.joins import broadcast_if_small, lookup_join
+from wattledger.operators.sizes import at_most, size_of
+from wattledger.operators.staging import side_by_side
 from wattledger.schemas import FACILITY_COLUMNS, GENERATOR_VIEW_COLUMNS
-from wattledger.sources.partitioning import rows_on_day
+from wattledger.sources.partitioning import rows_on_days
 
 
 @dataclass(frozen=True)
@@ -25,11 +28,18 @@ class Model:
 
     def on_day(self, day: datetime.date) -> "Model":
         """The model with only one day's readings."""
-        return replace(self, outages=rows_on_day(self.outages, day))
+        return self.on_days([day])
+
+    def on_days(self, days: Collection[datetime.date]) -> "Model":
+        return replace(self, outages=rows_on_days(self.outages, days))
 
     def units(self) -> DataFrame:
-        """Every unit whose facility is known, with the facility's name."""
-        return lookup_join(self.generators, self.facilities, [*self.scope, "facility_id"], ["generator_id"])
+        """Every unit whose facility is known, with the facility's name. The dimensions are measured once per model."""
+        facilities, generators = side_by_side(
+            self.generators.sparkSession, lambda: size_of(self.facilities), lambda: size_of(self.generators)
+        )
+        units = lookup_join(self.generators, self.facilities, [*self.scope, "facility_id"], ["generator_id"])
+        return at_most(units, generators.bytes + generators.rows * facilities.widest_row)
 
     def generator_view(self) -> DataFrame:
         """Every reading with its unit and facility; orphans are dropped and measures are as stored.

@@ -1,13 +1,23 @@
 """Choosing one version per key, and combining a stored table with a batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import ColumnOrName
+from wattledger.operators.ranking import keep_first
 from wattledger.schemas import require_columns
 
-LAST_CHANGE = "last_change"
+# The columns in which a table notes what an upsert did to a row, and in which run.
+CHANGE_COLUMNS = "last_change STRING, changed_by STRING"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The row with the greatest ``order`` values per ``key``, where null is least and rows that tie are copies."""
+    return keep_first(rows, key, [F.desc(column) for column in order])
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -26,19 +36,31 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggre
 
 
 def upsert_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = (), run_id: str | None = None
 ) -> DataFrame:
-    """``stored`` with each key of ``batch`` replaced or added; ``order`` decides within the batch.
+    """``stored`` with each key of ``batch`` replaced or added. Without an ``order``, the batch's keys are unique.
 
-    If the table has a ``last_change`` column, it is set to ``replaced`` or ``inserted`` for the keys of the
-    batch and stays as it was for the others.
+    Only the batch is reduced; stored rows are just checked against its keys. With a ``run_id``, the batch's rows are
+    marked for ``change_in_run``.
     """
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(batch.withColumn("_is_new", F.lit(True)))
-    merged = keep_last(both, key, ["_is_new", *order], _only_new=F.min("_is_new"))
-    if LAST_CHANGE in stored.columns:
-        change = F.when(F.col("_only_new"), "inserted").when(F.col("_is_new"), "replaced")
-        merged = merged.withColumn(LAST_CHANGE, change.otherwise(F.col(LAST_CHANGE)))
-    return merged.drop("_is_new", "_only_new")
+    new = latest(batch, key, order) if order else batch
+    if run_id:
+        known = new.join(stored.select(*key, F.lit("replaced").alias("_change")), list(key), "left")
+        marks = {"last_change": F.coalesce("_change", F.lit("inserted")), "changed_by": F.lit(run_id)}
+        new = known.withColumns(marks).drop("_change")
+    return stored.join(batch.select(*key).distinct(), list(key), "left_anti").unionByName(new)
+
+
+def change_in_run(run_id: str) -> Column:
+    """Whether the upsert of that run ``inserted``, ``replaced`` or ``kept`` a row, whatever earlier runs did to it."""
+    return F.when(F.col("changed_by") == run_id, F.col("last_change")).otherwise("kept")
+
+
+def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
+    """``stored`` with the rows that have a key of ``batch`` replaced by ``combine(those rows, batch)``."""
+    keys = batch.select(*key).distinct()
+    contested = stored.join(keys, list(key), "left_semi").select(stored["*"])
+    return stored.join(keys, list(key), "left_anti").unionByName(combine(contested, batch))
 
 
 def union_as_text(stored: DataFrame, batch: DataFrame, text_columns: Sequence[str]) -> DataFrame:

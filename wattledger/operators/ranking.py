@@ -6,10 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.files import scratch_path
 from wattledger.functions.columns import ColumnOrName, constant
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.staging import write_and_read
+from wattledger.operators.staging import stage
 
 # The most rows that one task is given to sort as a single group.
 GROUP_ROW_LIMIT = 1_000_000
@@ -38,20 +37,16 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    group: Sequence[str] = (),
-    name: str = "row_no",
-    path: str | None = None,
+    rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 in ``order``.
 
-    The rows are range-sorted across all tasks and written to ``path`` (by default a scratch folder) with
-    their position in their range. Adding the sizes of the earlier ranges gives the number, so a group can
-    span any number of tasks. Only one count per range is collected. Group columns must not be null.
+    The rows are range-sorted across all tasks and staged with their position in their range. Adding the sizes
+    of the earlier ranges gives the number, so a group can span any number of tasks. Only one count per range
+    is collected. Group columns must not be null.
     """
     positioned = rows.orderBy(*group, *order).withColumn("sort_position", F.monotonically_increasing_id())
-    written = write_and_read(positioned, path or scratch_path(rows.sparkSession, "sorted"))
+    written = stage(positioned, "sorted")
 
     range_no = F.shiftright("sort_position", _POSITION_BITS).cast("int")
     sizes = dict(written.groupBy(range_no).count().collect())
@@ -60,7 +55,7 @@ def number_rows(
     numbered = written.withColumn(name, constant(starts, "array<bigint>")[range_no] + place_in_range)
     if group:
         firsts = numbered.groupBy(*group).agg(F.min(name).alias("_first"))
-        numbered = lookup_join(numbered, firsts, group, spread_by=[name])
+        numbered = lookup_join(numbered, stage(firsts, "firsts"), group, spread_by=[name])
         numbered = numbered.withColumn(name, F.col(name) - F.col("_first") + 1)
     return numbered.select(*rows.columns, name)
 

@@ -6,6 +6,7 @@ are sorted, by the whole key.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName
 from wattledger.operators import ranking
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.sizes import at_most, size_of
 from wattledger.operators.staging import stage
 
 # In a top-k every task sends its first k rows to a single task, so k must stay small.
@@ -24,12 +26,15 @@ _CODE_POINTS = 0x110000
 
 
 def band_of(value: Column, kind: str) -> Column:
-    """The ascending band of a value whose type is ``date``, ``string`` or numeric. Negate it to descend."""
+    """The ascending band of a value whose type is ``date``, ``string`` or numeric. Negate it to descend.
+
+    A date has a band to itself, and so has the number 0.
+    """
     if kind == "date":
         return F.unix_date(value)
     if kind == "string":
         return F.ascii(value).cast("long") * _CODE_POINTS + F.ascii(F.substring(value, 2, 1))
-    return F.floor(F.signum(value) * F.log(1 + F.abs(value)) * _BANDS_PER_E_FOLD)
+    return F.signum(value).cast("long") * F.ceil(F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
 def slice_rows(rows: DataFrame, order: Sequence[ColumnOrName], band: Column, skip: int, take: int) -> DataFrame:
@@ -53,29 +58,38 @@ def slice_rows(rows: DataFrame, order: Sequence[ColumnOrName], band: Column, ski
 
 
 def slice_groups(
-    rows: DataFrame, bounds: DataFrame, group: str, order: Sequence[ColumnOrName], spread_by: Sequence[str]
+    rows: DataFrame, cells: DataFrame, on: Sequence[str], bounds: DataFrame, group: str, order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut a different slice out of each group; return the slices and every group's ``total_rows``.
+    """Cut a different slice out of each of some overlapping groups; return the slices and all groups' ``total_rows``.
 
-    ``rows`` need a ``band`` column. ``bounds`` has each group's ``first_row`` and ``last_row``, counted from 1.
+    Rows with equal ``on`` columns form a cell. ``cells`` says which cells each group is made of, with a cell's
+    ``count`` of rows and its ``band`` in that group. ``bounds`` has each group's ``first_row`` and ``last_row``,
+    counted from 1. How a group is sorted depends on its own slice alone.
     """
-    spans = stage(_band_spans(rows, bounds, group), "band-spans")
-    candidates = lookup_join(rows, spans, [group], spread_by).where("band BETWEEN _low AND _high")
-    needed = F.least("_candidates", F.col("last_row") - F.col("_skipped"))
-    depth, largest = spans.agg(F.max(needed), F.max("_candidates")).fillna(0).first()
-    if depth <= ranking.GROUP_TOP_K_LIMIT or largest <= ranking.GROUP_ROW_LIMIT:
-        numbered = ranking.top_per_group(candidates, [group], order, depth, "row_no")
-    else:
-        numbered = ranking.number_rows(candidates, order, [group])
-    numbered = numbered.withColumn("row_no", F.col("row_no") + F.col("_skipped"))
-    slices = numbered.where("row_no BETWEEN first_row AND last_row").select(*rows.columns, "row_no")
-    return slices, spans.select(group, "total_rows")
-
-
-def _band_spans(rows: DataFrame, bounds: DataFrame, group: str) -> DataFrame:
+    cells = stage(cells, "cells")
+    depth = F.least("_candidates", F.col("last_row") - F.col("_skipped"))
+    way = F.when(depth <= ranking.GROUP_TOP_K_LIMIT, "top-k").when(F.col("_candidates") <= ranking.GROUP_ROW_LIMIT, "task")
+    spans = stage(_band_spans(cells, bounds, group).withColumn("_way", way.otherwise("cluster")), "band-spans")
+    most_bytes = size_of(cells).bytes + size_of(cells).rows * size_of(spans).widest_row
+
+    def numbered(way: str, depth: int) -> DataFrame:
+        touched = cells.join(spans.where(F.col("_way") == way), group).where("band BETWEEN _low AND _high")
+        candidates = lookup_join(rows, at_most(touched, most_bytes), on, rows.columns)
+        if way == "cluster":
+            return ranking.number_rows(candidates, order, [group])
+        return ranking.top_per_group(candidates, [group], order, depth, "row_no")
+
+    ways = spans.where("_candidates > 0").groupBy("_way").agg(F.max(depth)).collect() or [("top-k", 1)]
+    slices = reduce(DataFrame.union, (numbered(*way) for way in ways))
+    slices = slices.withColumn("row_no", F.col("row_no") + F.col("_skipped")).where("row_no BETWEEN first_row AND last_row")
+    return slices.select(group, "row_no", *rows.columns), spans.select(group, "total_rows")
+
+
+def _band_spans(cells: DataFrame, bounds: DataFrame, group: str) -> DataFrame:
     """Per group: the lowest and highest band that its slice touches, and the rows in and before those bands."""
     through = F.sum("count").over(Window.partitionBy(group).orderBy("band"))
-    bands = rows.groupBy(group, "band").count().withColumn("before", through - F.col("count")).join(bounds, group)
+    bands = cells.groupBy(group, "band").agg(F.sum("count").alias("count"))
+    bands = bands.withColumn("before", through - F.col("count")).join(bounds, group)
     touched = (F.col("before") + F.col("count") >= F.col("first_row")) & (F.col("before") < F.col("last_row"))
     return bands.groupBy(group, "first_row", "last_row").agg(
         F.sum("count").alias("total_rows"),

@@ -96,7 +96,7 @@ saved AS (
 
 _ENTRY_FIELDS = ", ".join(
     f"json_extract_string(entry, '$.{name}') AS {name.lower()}"
-    for name in "period facility facilityName generator capacity outage percentOutage".split()
+    for name in "period facility facilityName generator capacity outage percentOutage unit remark".split()
 )
 
 RESPONSES = rf"""

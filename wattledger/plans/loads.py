@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.ingest import loads, progress
+from wattledger.ingest.landed import merge_landed
 from wattledger.ingest.pulls import RecordedPull
 from wattledger.ingest.scan import COMPLETE, INTERRUPTED
 from wattledger.refresh import LOAD_COUNTERS, TABLE_SIZES, refresh_feeds
 from wattledger.schemas import RAW_COLUMNS, RAW_KEY
-from wattledger.sources.dataset import read_raw, read_table
+from wattledger.sources.dataset import read_landed, read_raw, read_table
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -66,6 +67,22 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read().select(*RAW_COLUMNS, "pull_no")
 
 
+def extra_fields_load(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = ("unit", "remark")) -> DataFrame:
+    """The raw table, widened by extra ``fields``, after each feed's load of pull 1 and a merge of the landed rows."""
+    warehouse = _stored_warehouse(spark, data_dir)
+    plan = loads.plan_next_loads(warehouse, _feeds(spark, data_dir))
+    loads.run_loads(warehouse, plan, _pull(spark, data_dir), extra_fields=fields)
+    merge_landed(warehouse, read_landed(spark, data_dir), fields)
+    return warehouse.raw.read().select(*RAW_COLUMNS, *fields)
+
+
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of each feed's load of pull 1: its retries, skipped rows and failures, without API keys."""
+    warehouse = _stored_warehouse(spark, data_dir)
+    loads.run_loads(warehouse, loads.plan_next_loads(warehouse, _feeds(spark, data_dir)), _pull(spark, data_dir))
+    return warehouse.log(loads.EVENT_LOG).read().drop("pull_no", "run_id")
+
+
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's next load is full, resumed or incremental, and where it starts and stops."""
     return _plan(spark, data_dir).select("feed_id", "load_action", "start_offset", "cutoff")

@@ -8,9 +8,13 @@ from wattledger.plans.common_sql import (
     RESPONSES,
     SAVED_PROGRESS,
     TOTALS,
+    VALID_LANDED,
     gated,
     last_by,
+    present,
 )
+from wattledger.plans.pages_sql import PAGE_ERRORS
+from wattledger.schemas import SOURCE_FIELDS
 
 _NO_ROWS = f"(SELECT feed_id, {FIELDS}, pull_no FROM entries WHERE false)"
 _RAW_ROWS = f"(SELECT feed_id, {FIELDS}, NULL::INTEGER AS pull_no FROM raw_readings)"
@@ -63,7 +67,7 @@ summary_{pull_no} AS (
             ELSE 'complete' END AS outcome
     FROM scans_{pull_no} AS scans LEFT JOIN read_{pull_no} USING (feed_id) GROUP BY 1, 2, 3, 4),
 batch_{pull_no} AS (
-    SELECT feed_id, {FIELDS}, pull_no, load_action
+    SELECT feed_id, {FIELDS}, pull_no, load_action, unit, remark
     FROM entries JOIN read_{pull_no} AS pages USING (feed_id, pull_no, page_offset)
     JOIN summary_{pull_no} USING (feed_id)
     WHERE outcome <> 'aborted' AND valid AND (pages.cutoff IS NULL OR period >= pages.cutoff)
@@ -71,7 +75,7 @@ batch_{pull_no} AS (
 raw_{pull_no} AS (
     SELECT * FROM {stored} ANTI JOIN batch_{pull_no} USING ({RAW_KEY})
     WHERE feed_id NOT IN (SELECT feed_id FROM batch_{pull_no} WHERE load_action = 'full')
-    UNION ALL SELECT * EXCLUDE (load_action) FROM batch_{pull_no})"""
+    UNION ALL SELECT * EXCLUDE (load_action, unit, remark) FROM batch_{pull_no})"""
 
 
 def _gated_loads(pull_no: int) -> str:
@@ -116,6 +120,34 @@ SELECT feed_id, load_mode, outcome, total_rows_reported, total_rows_valid, total
     (outcome = 'interrupted')::BIGINT AS pages_failed
 FROM summary_1"""
 
+EXTRA_FIELDS_LOAD = f"""
+WITH {_PLANNED_LOADS},
+landed AS (
+    SELECT feed_id, {FIELDS}, NULL::VARCHAR AS unit, remark FROM {VALID_LANDED} {last_by(RAW_KEY, "pull_no, row_seq")})
+SELECT feed_id, {FIELDS}, unit, remark
+FROM raw_1 LEFT JOIN (SELECT {RAW_KEY}, unit, remark FROM batch_1) USING ({RAW_KEY}) ANTI JOIN landed USING ({RAW_KEY})
+UNION ALL SELECT * FROM landed"""
+
+_MISSING = ", ".join(f"CASE WHEN NOT {present(name)} THEN '{name}' END" for name in SOURCE_FIELDS)
+_REQUEST = "feed_id, pull_no, kind, page_offset"
+
+LOAD_LOG = f"""
+WITH {_PLANNED_LOADS},
+needed AS (
+    SELECT feed_id, pull_no, 'count' AS kind, 0::BIGINT AS page_offset FROM scans_1
+    UNION ALL SELECT feed_id, pull_no, 'page', page_offset FROM read_1),
+details AS ({PAGE_ERRORS})
+SELECT feed_id, kind, page_offset, 'retry' AS event_type, attempt AS item_no, 'WARNING' AS severity, verdict, detail
+FROM needed JOIN classified USING ({_REQUEST}) JOIN details USING ({_REQUEST}, attempt)
+JOIN (SELECT {_REQUEST}, attempt AS answer FROM answers) USING ({_REQUEST}) WHERE attempt >= 0 AND attempt < answer
+UNION ALL SELECT feed_id, kind, page_offset, 'invalid_row', row_index, 'WARNING', NULL, concat_ws(', ', {_MISSING})
+FROM needed JOIN entries USING (feed_id, pull_no, page_offset) WHERE kind = 'page' AND NOT valid
+UNION ALL SELECT feed_id, kind, page_offset, 'failed', 0, 'ERROR', verdict, detail
+FROM needed LEFT JOIN answers USING ({_REQUEST}) LEFT JOIN details USING ({_REQUEST}, attempt)
+WHERE verdict IS DISTINCT FROM 'ok'
+UNION ALL SELECT feed_id, 'count', 0, 'no_rows', 0, 'ERROR', NULL, NULL FROM summary_1 WHERE outcome = 'no_rows'
+"""
+
 _SAVED_BY_LOADS = """
 SELECT feed_id, NOT (outcome = 'interrupted' AND load_mode = 'full') AS full_extract_completed,
     CASE WHEN NOT full_extract_completed THEN last_offset END AS next_offset,

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wattledger.model import build, gates, integrity, spellings
 from wattledger.model import normalize as cleaning
-from wattledger.operators.merge import LAST_CHANGE
+from wattledger.operators.merge import change_in_run
 from wattledger.schemas import GENERATOR_VIEW_COLUMNS, OUTAGE_COLUMNS, RAW_KEY
 from wattledger.sources.dataset import read_landed, read_model, read_outages, read_raw
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Warehouse, new_run_id
 
 
 def normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +104,10 @@ def model_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outages_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of readings after the raw rows have been merged into it, with what became of each reading."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse, run_id = Warehouse.scratch(spark), new_run_id()
     warehouse.archive.overwrite(read_outages(spark, data_dir))
-    build.merge_into_archive(warehouse, read_raw(spark, data_dir))
-    return warehouse.archive.read().select(*OUTAGE_COLUMNS, F.coalesce(LAST_CHANGE, F.lit("kept")).alias("origin"))
+    build.merge_into_archive(warehouse, read_raw(spark, data_dir), run_id)
+    return warehouse.archive.read().select(*OUTAGE_COLUMNS, change_in_run(run_id).alias("origin"))
 
 
 def model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.files import scratch_path
 from wattledger.ingest import landed, overlap, validation
-from wattledger.operators.merge import LAST_CHANGE, union_as_text
+from wattledger.operators.merge import change_in_run, union_as_text
 from wattledger.operators.ranking import number_rows
 from wattledger.schemas import DELIVERY_KEY, PULL_ORDER, RAW_COLUMNS, RAW_FIELDS
 from wattledger.sources import warehouse as layouts
@@ -51,8 +50,8 @@ def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the landed rows have been merged into it, with what became of each key."""
     warehouse = Warehouse.scratch(spark)
     warehouse.raw.overwrite(read_raw(spark, data_dir))
-    landed.merge_landed(warehouse, read_landed(spark, data_dir))
-    return warehouse.raw.read().select(*RAW_COLUMNS, F.coalesce(LAST_CHANGE, F.lit("kept")).alias("origin"))
+    run_id = landed.merge_landed(warehouse, read_landed(spark, data_dir))
+    return warehouse.raw.read().select(*RAW_COLUMNS, change_in_run(run_id).alias("origin"))
 
 
 def relaxed_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table rewritten feed by feed with the newest period first, and each row's place in its feed."""
-    rewritten = number_rows(
-        read_raw(spark, data_dir), layouts.storage_order(), ["feed_id"], path=scratch_path(spark, "raw_readings")
-    )
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw.overwrite(read_raw(spark, data_dir))
+    rewritten = number_rows(warehouse.raw.read().select(*RAW_COLUMNS), layouts.storage_order(), ["feed_id"])
     return rewritten.select("feed_id", "row_no", *RAW_FIELDS)

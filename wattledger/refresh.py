@@ -1,14 +1,18 @@
 """The entry point of the batch side: load every feed, rebuild its model, and report both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.ingest.loads import plan_next_loads, run_loads
 from wattledger.ingest.pulls import Pull
 from wattledger.ingest.scan import COMPLETE
-from wattledger.model.build import build_model, with_reading_counts
+from wattledger.model.build import update_model, with_reading_counts
 from wattledger.model.gates import PASSED
-from wattledger.sources.warehouse import Warehouse, new_run_id, rows_of_feeds
+from wattledger.model.summaries import periods_of, raw_summary, reading_summary
+from wattledger.operators.sizes import part_of
+from wattledger.sources.warehouse import Warehouse, new_run_id
 
 REFRESH_LOG = "refreshes"
 SUCCESS = "success"
@@ -19,22 +23,20 @@ TABLE_SIZES = ("raw_rows", "facilities_rows", "generators_rows", "outages_rows")
 REPORT_COLUMNS = ("feed_id", "run_status", "error", "load_mode", *LOAD_COUNTERS, *PROGRESS_COLUMNS, *TABLE_SIZES)
 
 
-def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull) -> DataFrame:
+def refresh_feeds(warehouse: Warehouse, feeds: DataFrame, pull: Pull, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Refresh ``feeds`` from ``pull``; log and return one row per feed with its ``run_status`` and any ``error``.
 
     ``feeds`` have a ``feed_id``, ``endpoint``, ``page_size`` and ``requested_mode``: ``full`` to load
     everything again, ``auto`` or null to go on from the saved progress. A model is only built from a complete
-    load, and a feed that fails at either step keeps its earlier model.
+    load, and a feed that fails at either step keeps its earlier model. The keys of a row that are named in
+    ``extra_fields`` are stored in the raw table too.
     """
     run_id = new_run_id()
-    loads = run_loads(warehouse, plan_next_loads(warehouse, feeds), pull, run_id)
-
-    raw = warehouse.raw.scan_shards_of(feeds)
-    loaded = rows_of_feeds(raw, loads.where(F.col("outcome") == COMPLETE))
-    verdicts = build_model(warehouse, loaded, run_id, only_changes=True)
-    builds = with_reading_counts(verdicts.drop("raw_rows"), warehouse.outages.scan_shards_of(feeds))
+    loads = run_loads(warehouse, plan_next_loads(warehouse, feeds), pull, run_id, extra_fields)
+    verdicts = update_model(warehouse, part_of(loads, "feed_id", where=F.col("outcome") == COMPLETE), run_id)
+    builds = with_reading_counts(verdicts.drop("raw_rows"), reading_summary(warehouse))
 
-    stored = raw.groupBy("feed_id").agg(F.count("*").alias("raw_rows"))
+    stored = periods_of(raw_summary(warehouse)).groupBy("feed_id").agg(F.sum("raw_rows").alias("raw_rows"))
     runs = feeds.select("feed_id", "requested_mode")
     for part in (loads, warehouse.progress.read(), stored, builds):
         runs = runs.join(part, "feed_id", "left")

@@ -1,10 +1,10 @@
 """Column names, keys and declared schemas that the jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wattledger.errors import MissingColumnsError
+from wattledger.errors import MissingColumnsError, WattledgerError
 
 # The fields that every reading must have, in the order and spelling of the source.
 SOURCE_FIELDS = ("period", "facility", "facilityName", "generator", "capacity", "outage", "percentOutage")
@@ -54,6 +54,21 @@ LOG_LINE_SCHEMA = (
     "line_id BIGINT, logged_at TIMESTAMP, feed_id BIGINT, severity STRING, logger STRING, message STRING"
 )
 
+# The columns that loads and the raw table keep beside the fields of a row.
+_BOOKKEEPING_COLUMNS = (
+    *ATTEMPT_KEY,
+    *"page_size cutoff failure row_index row_seq is_valid is_recent end_offset last_change changed_by".split(),
+    *("period_month", "period_day", "feed_shard"),
+)
+
+
+def check_extra_fields(names: Sequence[str]) -> Sequence[str]:
+    """Return the names of extra fields, or raise an error if one of them could not be told from another column."""
+    taken = [*RAW_FIELDS, *_BOOKKEEPING_COLUMNS, *(name.lower() for name in names)]
+    if clashing := [name for name in names if taken.count(name.lower()) > 1]:
+        raise WattledgerError(f"These names cannot be used for extra fields: {', '.join(clashing)}")
+    return names
+
 
 def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     """Return ``frame``, or raise one error that names every required column it lacks."""

@@ -8,10 +8,9 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from http.client import HTTPException
-from urllib.error import HTTPError
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from urllib.parse import urlencode, urlsplit
-from urllib.request import Request, urlopen
+from urllib.request import getproxies, proxy_bypass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.text import redact_json_keys, redact_keys
 from wattledger.schemas import ATTEMPT_SCHEMA, REQUEST_KEY
+from wattledger.shipping import ship_library
 from wattledger.sources import responses
 
 # The query parameters that ask a source for the three daily measures, newest period first.
@@ -34,16 +34,42 @@ DAILY_READINGS = {
 Transport = Callable[[str, float], tuple[int, str]]
 
 
-def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The default transport: the status and body of one GET. Raises ``OSError`` if there is no response."""
-    if urlsplit(url).scheme not in ("http", "https"):
+class KeptConnection:
+    """The default transport. Each task has its own, which stays connected for as long as it calls the same host."""
+
+    def __init__(self) -> None:
+        self._origin: tuple[str, str] | None = None
+        self._connection: HTTPConnection | None = None
+
+    def __call__(self, url: str, timeout_seconds: float) -> tuple[int, str]:
+        """The status and body of one GET. Raises ``OSError`` or ``HTTPException`` if there is no response."""
+        scheme, host, path, query, _ = urlsplit(url)
+        if self._origin != (scheme, host):
+            self.close()
+            self._connection, self._origin = _connect(scheme, host, timeout_seconds), (scheme, host)
+        try:
+            self._connection.request("GET", f"{path or '/'}?{query}", headers={"Accept": "application/json"})
+            response = self._connection.getresponse()
+            return response.status, response.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException):
+            self.close()
+            raise
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._origin = self._connection = None
+
+
+def _connect(scheme: str, host: str, timeout_seconds: float) -> HTTPConnection:
+    if scheme not in ("http", "https"):
         raise OSError("the endpoint is not an HTTP or HTTPS address")
-    try:
-        response = urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout_seconds)
-    except HTTPError as refusal:
-        response = refusal
-    with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
+    proxy = None if proxy_bypass(host) else getproxies().get(scheme)
+    kind = HTTPSConnection if scheme == "https" else HTTPConnection
+    connection = kind(urlsplit(proxy).netloc if proxy else host, timeout=timeout_seconds)
+    if proxy:
+        connection.set_tunnel(host)
+    return connection
 
 
 @dataclass(frozen=True)
@@ -55,7 +81,7 @@ class PagedSource:
     timeout_seconds: float = 30.0
     backoff_seconds: float = responses.BACKOFF_SECONDS
     parameters: Mapping[str, str] = field(default_factory=DAILY_READINGS.copy)
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeptConnection)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The attempts made for ``requests``, which have a request key, an ``endpoint`` and a ``length``.
@@ -63,8 +89,9 @@ class PagedSource:
         Every action on the result calls the source again, so write it once and read the copy. API keys that
         the source echoes are masked.
         """
+        ship_library(requests.sparkSession.sparkContext)
         spread = requests.select(*REQUEST_KEY, "endpoint", "length").repartition(self.connections, *REQUEST_KEY)
-        attempts = spread.mapInPandas(self._fetch_all, ATTEMPT_SCHEMA)
+        attempts = spread.sortWithinPartitions("endpoint").mapInPandas(self._fetch_all, ATTEMPT_SCHEMA)
         body = F.when(responses.is_delivered(), redact_json_keys("body")).otherwise(redact_keys("body"))
         return attempts.withColumns({"body": body, "error_text": redact_keys("error_text")})
 

@@ -1,6 +1,7 @@
 """How stored tables are cut into folders, and the filters that let a reader skip most of them."""
 
 import datetime
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,11 @@ UNDATED = 0
 class Partitioning:
     """A write replaces whole partitions, so their size is the least that a load can cost.
 
-    Months suit up to a few terabytes. Beyond that, ``by_day`` lets a daily load rewrite only the days that it read,
-    and ``feed_shards`` lets a feed's full load or rebuild leave the feeds of all other shards alone.
+    With days, a daily load rewrites only the days that it read; months give a small warehouse fewer files.
+    ``feed_shards`` lets a feed's full load or rebuild leave the feeds of all other shards alone.
     """
 
-    by_day: bool = False
+    by_day: bool = True
     feed_shards: int = 1
 
     def __post_init__(self) -> None:
@@ -35,9 +36,12 @@ class Partitioning:
         return F.pmod(F.hash(feed_id.cast("long")), F.lit(self.feed_shards))
 
 
-def rows_on_day(rows: DataFrame, day: datetime.date) -> DataFrame:
+def rows_on_days(rows: DataFrame, days: Collection[datetime.date]) -> DataFrame:
     """Filter by ``period_date`` and by any partition columns that follow from it, which Spark cannot infer."""
-    for name, part in Partitioning(by_day=True).date_columns(F.lit(day)).items():
-        if name in rows.columns:
-            rows = rows.where(F.col(name) == part)
-    return rows.where(F.col("period_date") == day)
+    codes = sorted({day.year * 10_000 + day.month * 100 + day.day for day in days})
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).isin(sorted({code // 100 for code in codes})))
+    if DAY in rows.columns:
+        rows = rows.where(F.col(DAY).isin(sorted({code % 100 for code in codes})))
+        rows = rows.where((F.col(MONTH) * 100 + F.col(DAY)).isin(codes))
+    return rows.where(F.col("period_date").isin(sorted(days)))

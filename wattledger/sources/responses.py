@@ -4,14 +4,21 @@ An attempt has the columns of ``ATTEMPT_SCHEMA``. A request of kind ``count`` as
 of kind ``page`` for its rows; both are answered with ``{"response": {"total": n, "data": [row, ...]}}``.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from wattledger.functions import documents
-from wattledger.functions.columns import built_once, computed_once
+from wattledger.functions.columns import built_once, computed_once, quoted
 from wattledger.functions.text import clean_text, is_present, redact_keys
 from wattledger.operators.ranking import keep_first
-from wattledger.schemas import PULL_KEY, REQUEST_KEY, SOURCE_FIELDS
+from wattledger.schemas import PULL_KEY, RAW_FIELDS, REQUEST_KEY, SOURCE_FIELDS
+from wattledger.shipping import ship_library
+from wattledger.sources.bodies import GOOD, read_body
 
 # Retry policy: network failures and server errors are tried again, after 1.5, 3 and 4.5 seconds.
 MAX_RETRIES = 3
@@ -20,11 +27,9 @@ SERVER_ERRORS = range(500, 600)
 DENIED_STATUSES = (401, 403)
 FIRST_ERROR_STATUS = 400
 
-GOOD = "ok"
 DENIED = "auth"
 NO_DETAIL = "without additional details"
 
-ENTRIES_DDL = f"array<struct<{', '.join(f'{name}: string' for name in SOURCE_FIELDS)}>>"
 TOTAL_PATTERN = r"\A\d{1,18}\z"
 PAGES_PER_BLOCK = 1_000
 
@@ -63,14 +68,26 @@ def answers(attempts: DataFrame) -> DataFrame:
     return keep_first(attempts.where(is_within_retry_limit()), REQUEST_KEY, [is_retryable(), preference])
 
 
-def classify(attempts: DataFrame) -> DataFrame:
+def delivery_fault() -> Column:
+    """The verdict on an attempt that HTTP did not deliver; null if it did."""
+    return (
+        F.when(F.col("status").isNull(), "network")
+        .when(is_denied(), DENIED)
+        .when(is_retryable(), "server")
+        .when(~is_delivered(), "http_error")
+    )
+
+
+def classify(attempts: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Add each attempt's ``verdict``, the ``entries`` of a good page and the ``total`` of a good count.
 
-    Entries are read with a declared schema that keeps every field as text; an entry that is no object is null.
-    An ordinary page is parsed once. Only counts and unusual pages get the closer look that names a fault.
+    Entries are read with a declared schema that keeps the seven fields and any ``extra_fields`` as text; an entry
+    that is no object is null. An ordinary body is parsed once, in the JVM. Only those that are faulty, oddly shaped or
+    beyond that parser's limits are sent to Python.
     """
+    ship_library(attempts.sparkSession.sparkContext)
     parsed = attempts
-    for step in _classifying_steps():
+    for step in _classifying_steps((*SOURCE_FIELDS, *extra_fields)):
         parsed = parsed.select("*", *step)
     return parsed.select(*attempts.columns, "verdict", "entries", "total")
 
@@ -89,9 +106,13 @@ def error_detail() -> Column:
 
 @built_once
 def failure() -> Column:
-    """Why a classified attempt is not good, as a line for a report; null if it is good."""
-    detail = F.when(~is_delivered(), error_detail())
-    return F.when(~is_good(), F.concat_ws(": ", "verdict", F.col("status").cast("string"), detail))
+    """The ``verdict``, ``status`` and any ``detail`` of a classified attempt that is not good; null if it is good."""
+    return F.when(~is_good(), F.struct("verdict", "status", F.when(~is_delivered(), error_detail()).alias("detail")))
+
+
+def describe(failure: Column) -> Column:
+    """A ``failure`` as a line for a report."""
+    return F.when(failure.isNotNull(), F.concat_ws(": ", failure.verdict, failure.status.cast("string"), failure.detail))
 
 
 def count_answers(attempts: DataFrame) -> DataFrame:
@@ -116,12 +137,13 @@ def page_entries(pages: DataFrame, *carried: Column | str, keep_empty: bool = Fa
     """
     unnest = F.posexplode_outer if keep_empty else F.posexplode
     pages = pages.select(*carried, "entries")
-    names = pages.columns[:-1]
+    names, keys = pages.columns[:-1], pages.schema["entries"].dataType.elementType.names
+    columns = dict(zip(keys, keys)) | dict(zip(SOURCE_FIELDS, RAW_FIELDS))
     return pages.select(*names, unnest("entries").alias("row_index", "entry")).select(
         *names,
         "row_index",
         (F.col("page_offset") + F.col("row_index")).alias("row_seq"),
-        *(F.col("entry")[name].alias(name.lower()) for name in SOURCE_FIELDS),
+        *(F.col("entry")[key].alias(name) for key, name in columns.items()),
     )
 
 
@@ -148,37 +170,39 @@ def page_grid(scans: DataFrame) -> DataFrame:
 
 
 @built_once
-def _classifying_steps() -> list[list[Column]]:
+def _classifying_steps(fields: tuple[str, ...]) -> list[list[Column]]:
     """The columns that ``classify`` adds, in groups of which each builds on those before."""
-    is_page, is_count = F.col("kind") == "page", F.col("kind") == "count"
-    page_text = F.when(is_delivered() & is_page, documents.quote_values_if_needed("body", SOURCE_FIELDS))
-    ordinary_page = documents.parse_expected("_page_text", f"response STRUCT<data {ENTRIES_DDL}>")
-    is_unusual = is_delivered() & F.col("_ordinary").isNull()
-
-    entries = F.coalesce("_ordinary", documents.member("_document", ".response.data", ENTRIES_DDL))
-    total_text = documents.member("_document", ".response.total", "string")
-    total = F.when(total_text.rlike(TOTAL_PATTERN), total_text.cast("long"))
-    verdict = (
-        F.when(F.col("_ordinary").isNotNull(), GOOD)
-        .when(F.col("status").isNull(), "network")
-        .when(is_denied(), DENIED)
-        .when(is_retryable(), "server")
-        .when(~is_delivered(), "http_error")
-        .when(~documents.is_complete("_document", "_text"), "bad_json")
-        .when(~documents.is_object("_document"), "not_object")
-        .when(~documents.is_object("_document", ".response"), "no_response")
-        .when(is_page & entries.isNull() & documents.has_member("_document", ".response.data"), "bad_data")
-        .when(is_count & total.isNull() & documents.has_member("_document", ".response.total"), "bad_total")
-        .otherwise(GOOD)
-    )
+    entries_ddl = f"array<struct<{', '.join(f'{quoted(name)}: string' for name in fields)}>>"
+    is_plain = is_delivered() & ~documents.may_be_respelled("body", ["total", *fields])
+    plain = F.when(is_plain, documents.parse_expected("body", f"response STRUCT<total STRING, data {entries_ddl}>"))
+    total = F.col("_plain.response.total")
+    ordinary = {
+        "_entries": F.when(F.col("kind") == "page", F.col("_plain.response.data")),
+        "_total": F.when((F.col("kind") == "count") & total.rlike(TOTAL_PATTERN), total.cast("long")),
+    }
+    is_unusual = is_delivered() & F.col("_entries").isNull() & F.col("_total").isNull()
+    unusual_body = F.when(is_unusual, F.coalesce("body", F.lit("")).cast("binary"))
     return [
-        [computed_once(_page_text=page_text)],
-        [computed_once(_ordinary=ordinary_page.response.data)],
-        [computed_once(_text=F.when(is_unusual, documents.quote_values("body", ["total", *SOURCE_FIELDS])))],
-        [computed_once(_document=documents.parse_document("_text"))],
-        [verdict.alias("verdict")],
+        [computed_once(_plain=plain)],
+        [column.alias(name) for name, column in ordinary.items()],
+        [computed_once(_unusual=_unusual_reader(fields, entries_ddl)(unusual_body, "kind"))],
         [
-            F.when(is_good() & is_page, F.coalesce(entries, F.array().cast(ENTRIES_DDL))).alias("entries"),
-            F.when(is_good() & is_count, F.coalesce(total, F.lit(0))).alias("total"),
+            F.coalesce(delivery_fault(), "_unusual.verdict", F.lit(GOOD)).alias("verdict"),
+            F.coalesce("_entries", "_unusual.entries").alias("entries"),
+            F.coalesce("_total", "_unusual.total").alias("total"),
         ],
     ]
+
+
+def _unusual_reader(fields: Sequence[str], entries_ddl: str):
+    """``read_body`` as a function of two columns. A null body stands for one that needs no such reading."""
+    schema = StructType.fromDDL(f"verdict string, entries {entries_ddl}, total bigint")
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def read_unusual_bodies(bodies: pa.Array, kinds: pa.Array) -> pa.Array:
+        texts = (body if body is None else body.decode(errors="replace") for body in bodies.to_pylist())
+        read = (text if text is None else read_body(text, kind, fields) for text, kind in zip(texts, kinds.to_pylist()))
+        return pa.array(list(read), arrow_type)
+
+    return read_unusual_bodies

@@ -1,27 +1,33 @@
-"""Stored tables: keyed tables that are updated in place, and journals and logs that grow by run.
+"""Stored tables: keyed tables that are updated in place, their summaries, and journals and logs that grow by run.
 
 All are plain partitioned Parquet that any engine can read. Each assumes one writer at a time.
 """
 
+import hashlib
+import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wattledger import files
 from wattledger.errors import MissingTableError
+from wattledger.functions.columns import ColumnOrName
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.merge import keep_last, upsert_rows
+from wattledger.operators.merge import Combine, latest, merge_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
 from wattledger.schemas import require_columns
-from wattledger.sources.partitioning import SHARD, Partitioning
+from wattledger.sources.partitioning import DAY, SHARD, Partitioning
 
-# A partition is named by its folder within the table, such as "period_month=202501/feed_shard=0".
+# A partition is named by its folder within the table, such as "period_month=202501/period_day=31/feed_shard=0".
 Partitions = Collection[str]
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# The states of the file that lists the partitions of a pending write.
+_UNFINISHED, _FINISHED = "unfinished.json", "finished.json"
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,7 @@ class Layout:
     """What a table holds. Rows written to it need all of ``columns`` but no ``optional`` column.
 
     ``day`` gives the date under which a row is filed. It must follow from the key, so that a key never changes
-    partition. A table without one has no history and is small enough to be rewritten whole.
+    partition. A table without one has no history, and is rewritten a shard at a time.
     """
 
     name: str
@@ -42,11 +48,12 @@ class Layout:
 
 
 class PartitionedTable:
-    """A folder of Parquet files, partitioned by date and feed as far as its layout has them."""
+    """A folder of Parquet files within ``root``, partitioned by date and feed as far as its layout has them."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, partitioning: Partitioning) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, partitioning: Partitioning) -> None:
         self.spark = spark
-        self.path = path
+        self.root = root
+        self.path = f"{root}/{layout.name}"
         self.layout = layout
         self.partitioning = partitioning
 
@@ -55,8 +62,7 @@ class PartitionedTable:
 
     @cached_property
     def schema(self) -> StructType:
-        has_files = self.layout.keeps_extra_columns and self._stored_partitions()
-        return self._schema_with(self.spark.read.parquet(self.path).schema if has_files else ())
+        return self._schema_with(())
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns; no rows if the table has not been created."""
@@ -66,7 +72,7 @@ class PartitionedTable:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions without even listing the others."""
         folders = [self.path] if partitions is None else [f"{self.path}/{partition}" for partition in partitions]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)] if self.exists() else []
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
@@ -79,100 +85,198 @@ class PartitionedTable:
         return self.scan().where(F.col(SHARD).isin(shards))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` belong. For a table without dates that is all, and costs no job."""
-        if self.layout.day is None:
-            return {f"{SHARD}={shard}" for shard in range(self.partitioning.feed_shards)}
+        """The partitions in which ``rows`` belong. For a table with only one, that costs no job."""
+        if self.layout.day is None and self.partitioning.feed_shards == 1:
+            return {f"{SHARD}=0"}
         found = rows.select(*self._partition_columns.values()).distinct().collect()
         return {"/".join(f"{name}={value}" for name, value in zip(self._partition_columns, row)) for row in found}
 
+    def stored_files(self) -> dict[str, list[str]]:
+        """The names of each partition's data files. A file is never changed, and its name never used again."""
+        found = defaultdict(list)
+        pattern = "/".join([*(f"{name}=*" for name in self._partition_columns), "*.parquet"])
+        for path in sorted(files.matching(self.spark, self.path, pattern)):
+            partition, _, name = path.rpartition("/")
+            found[partition].append(name)
+        return dict(found)
+
     @cached_property
     def _partition_columns(self) -> dict[str, Column]:
         dates = self.partitioning.date_columns(self.layout.day()) if self.layout.day else {}
         return dates | ({SHARD: self.partitioning.shard_of(F.col("feed_id"))} if "feed_id" in self.layout.key else {})
 
-    def _stored_partitions(self) -> set[str]:
-        return set(files.matching(self.spark, self.path, "/".join(f"{name}=*" for name in self._partition_columns)))
-
     def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
         declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))
-        known = {*declared.names, *self._partition_columns}
-        extras = [StructField(field.name, field.dataType) for field in other_fields if field.name.lower() not in known]
-        return StructType([*declared, *extras])
+        fields = dict.fromkeys(self._partition_columns)
+        for field in (*declared, *other_fields):
+            fields.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+        return StructType([field for field in fields.values() if field])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; optional ones that they lack are null."""
         required = StructType.fromDDL(self.layout.columns).names
         return require_columns(rows, required, f"A write to {self.layout.name}").to(self.schema)
 
-    def _write(self, rows: DataFrame, *partition_columns: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_columns).parquet(self.path)
+    def _write(self, rows: DataFrame, partition_columns: dict[str, Column]) -> None:
+        """Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks."""
+        file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
+        filed = rows.withColumns(partition_columns).hint("rebalance", *partition_columns)
+        writer = filed.sortWithinPartitions(*partition_columns, *file_order).write.partitionBy(*partition_columns)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def _swap_in(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in."""
+        before = self.stored_files() if partitions else {}
+        self._write(rows, self._partition_columns)
+        # A dynamic overwrite passes over a partition for which there are no rows.
+        after = self.stored_files() if before else {}
+        for partition in partitions:
+            if partition in before and before[partition] == after.get(partition):
+                no_rows(self.spark, rows.schema).write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
 
 class KeyedTable(PartitionedTable):
     """A table with one row per key, of which a write replaces only the partitions that it touches.
 
-    Writes use dynamic partition overwrite: new files go to a staging folder and are swapped in when the whole job has
-    succeeded. So a write may read the table it replaces, and lost executors or a failed job leave the old rows in
-    place. Rows given to a write may be read twice and must not change in between.
+    Spark swaps partitions one by one, so an application that dies meanwhile can leave one missing. The new content is
+    therefore kept under ``_pending`` until the swap is over, and the next writer repeats a swap that was cut short.
+    Rows given to a write may be read twice and must not change in between.
     """
 
+    @cached_property
+    def schema(self) -> StructType:
+        if not self.layout.keeps_extra_columns:
+            return self._schema_with(())
+        recorded = self._recorded_schema()[1]
+        if recorded is None and self.stored_files():
+            recorded = self.spark.read.parquet(self.path).schema
+        return self._schema_with(recorded or ())
+
+    def widen(self, names: Sequence[str]) -> None:
+        """Add text columns that the table does not have yet. No file is rewritten; stored rows read as null there."""
+        self.recover()
+        self.schema = self._schema_with([*self.schema, *(StructField(name, StringType()) for name in names)])
+        self._record_schema()
+
+    def recover(self) -> None:
+        """Finish a write that an earlier run left half done. Its folder is then of no more use, but is left in place."""
+        for marker in files.matching(self.spark, self._pending_path, f"*/{_UNFINISHED}"):
+            folder = f"{self._pending_path}/{marker.partition('/')[0]}"
+            rows = self.spark.read.parquet(f"{folder}/rows")
+            self.schema = self._schema_with(rows.schema)
+            self._finish(folder, rows, json.loads(files.read_text(self.spark, f"{folder}/{_UNFINISHED}")))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique per key, the whole table."""
+        self.recover()
         self.schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
-        self.overwrite_partitions(rows, self._stored_partitions())
+        self.overwrite_partitions(rows, self.stored_files())
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Partitions = ()) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in.
-
-        Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks.
+        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in."""
+        self.recover()
+        if not self.exists():
+            self._record_schema()
+            self._swap_in(self._conform(rows), ())
+            return
+        with files.folder_until_success(self.spark, self._pending_path) as folder:
+            rows = write_and_read(self._conform(rows), f"{folder}/rows")
+            files.write_new(self.spark, f"{folder}/{_UNFINISHED}", json.dumps(sorted(partitions)).encode())
+            self._finish(folder, rows, partitions)
+
+    def upsert(
+        self, batch: DataFrame, order: Sequence[str] = (), partitions: Partitions | None = None, run_id: str | None = None
+    ) -> None:
+        """Replace or add each key of ``batch`` with its last row by ``order``; see ``upsert_rows``. Safe to repeat.
+
+        A caller that can name ``partitions`` that include all of the batch's saves a pass over the batch.
         """
-        folders = (f"{self.path}/{partition}" for partition in partitions)
-        old_files = {folder: next(files.matching(self.spark, folder, "*.parquet"), None) for folder in folders}
+        self._rewrite(batch, partial(upsert_rows, key=self.layout.key, order=order, run_id=run_id), partitions)
 
-        file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
-        filed = self._conform(rows).withColumns(self._partition_columns).hint("rebalance", *self._partition_columns)
-        self._write(filed.sortWithinPartitions(*self._partition_columns, *file_order), *self._partition_columns)
+    def merge(self, batch: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
+        """Replace the stored rows that have a key of ``batch`` by ``combine(those rows, batch)``."""
+        self._rewrite(batch, partial(merge_rows, key=self.layout.key, combine=combine), partitions)
 
-        # A dynamic overwrite passes over a partition for which there are no rows.
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, f"{folder}/{old_file}"):
-                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+    def keep_newest(self, batch: DataFrame, order: Sequence[ColumnOrName], partitions: Partitions | None = None) -> None:
+        """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
+        self.merge(batch, lambda stored, new: latest(stored.union(new), self.layout.key, order), partitions)
 
-    def merge(self, batch: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
-        """Rewrite the partitions that ``batch`` falls in as ``combine(stored, batch)``.
+    def replace_groups(
+        self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = (), partitions: Partitions | None = None
+    ) -> None:
+        """Drop all stored rows of ``groups`` and store ``rows``, in one write.
 
-        A caller that can name ``partitions`` that include all of these saves a pass over the batch.
+        A group is a ``feed_id``, perhaps narrowed by other columns. ``rows`` must be unique per key and belong to the
+        groups, unless ``upsert_order`` is given: then they are upserted in that order and may revise others too. A
+        caller that knows the ``partitions`` of both the groups and the rows saves a search of the table.
         """
+        self.recover()
+        match = partial(lookup_join, lookup=groups, on=groups.columns, spread_by=self.layout.key)
+        if not self.exists():
+            partitions = ()
+        elif partitions is None:
+            losing = match(self.scan_shards_of(groups), how="left_semi")
+            partitions = self.partitions_of(losing.select(*self.layout.key).union(rows.select(*self.layout.key)))
+        if partitions or not self.exists():
+            kept, new = self._conform(match(self.read(partitions), how="left_anti")), self._conform(rows)
+            merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.union(new)
+            self.overwrite_partitions(merged, partitions)
+
+    def _rewrite(self, batch: DataFrame, combine: Combine, partitions: Partitions | None) -> None:
+        self.recover()
         partitions = self.partitions_of(batch) if partitions is None else partitions
         if partitions:
             self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)))
 
-    def upsert(self, batch: DataFrame, order: Sequence[str] = (), partitions: Partitions | None = None) -> None:
-        """Replace or add each key of ``batch`` with its last row by ``order``. Safe to repeat."""
-        self.merge(batch, partial(upsert_rows, key=self.layout.key, order=order), partitions)
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.root}/_pending/{self.layout.name}"
 
-    def keep_newest(self, batch: DataFrame, order: Sequence[str], partitions: Partitions | None = None) -> None:
-        """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
-        self.merge(batch, lambda stored, new: keep_last(stored.union(new), self.layout.key, order), partitions)
+    def _finish(self, folder: str, rows: DataFrame, partitions: Partitions) -> None:
+        self._record_schema()
+        self._swap_in(rows, partitions)
+        files.rename(self.spark, f"{folder}/{_UNFINISHED}", f"{folder}/{_FINISHED}")
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = ()) -> None:
-        """Drop all stored rows of ``groups`` and store ``rows``, in one write.
+    def _recorded_schema(self) -> tuple[str, StructType | None]:
+        """Where the next record of the table's columns goes, and the last one. Files may hold fewer columns."""
+        folder = f"{self.root}/_columns/{self.layout.name}"
+        count = len(files.matching(self.spark, folder, "*.json"))
+        last = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{count}.json"))) if count else None
+        return f"{folder}/{count + 1}.json", last
 
-        A group is a ``feed_id``, perhaps narrowed by partition columns. ``rows`` must be unique per key and belong to
-        the groups, unless ``upsert_order`` is given: then they are upserted in that order and may revise others too.
-        """
-        match = partial(lookup_join, lookup=groups, on=groups.columns, spread_by=self.layout.key)
-        touched = self._stored_partitions()
-        if touched:
-            losing = self.partitions_of(match(self.scan_shards_of(groups), how="left_semi"))
-            if touched - losing:
-                touched = losing | self.partitions_of(rows)
+    def _record_schema(self) -> None:
+        if self.layout.keeps_extra_columns:
+            path, recorded = self._recorded_schema()
+            if recorded != self.schema:
+                files.write_new(self.spark, path, self.schema.json().encode())
+
+
+class Summary(PartitionedTable):
+    """An aggregate of a dated table that is kept per month and shard, so that history need not be read again.
+
+    Each part names the files that it was made from, and is made anew when those are no longer the table's. So it is
+    right whichever job has written the table and however that job ended.
+    """
 
-        kept = match(self.read(touched).withColumns(self._partition_columns), how="left_anti")
-        kept, new = self._conform(kept), self._conform(rows)
-        merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.union(new)
-        self.overwrite_partitions(merged, touched)
+    def __init__(self, table: KeyedTable, layout: Layout, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(table.spark, f"{table.root}/summaries", layout, replace(table.partitioning, by_day=False))
+        self._table = table
+        self._summarise = summarise
+
+    def current(self) -> DataFrame:
+        """Bring the summary up to date and return it. Only the table's one writer may do this."""
+        self._table.recover()
+        parts = defaultdict(dict)
+        for partition, names in self._table.stored_files().items():
+            parts["/".join(step for step in partition.split("/") if not step.startswith(DAY))][partition] = names
+        seals = {f"{part}/_from-{hashlib.sha256(repr(made_of).encode()).hexdigest()}": part for part, made_of in parts.items()}
+        if missing := seals.keys() - files.matching(self.spark, self.path, "*/*/_from-*"):
+            stale = [seals[seal] for seal in missing]
+            rows = self._table.read([partition for part in stale for partition in parts[part]])
+            self._swap_in(self._conform(self._summarise(rows)), stale)
+            for seal in missing:
+                files.write_new(self.spark, f"{self.path}/{seal}", b"")
+        return self.read(parts)
 
 
 class Journal(PartitionedTable):
@@ -180,8 +284,7 @@ class Journal(PartitionedTable):
 
     def append(self, run_id: str, rows: DataFrame) -> None:
         """Add one run's rows. Repeating the run replaces them."""
-        columns = self._partition_columns | {"run_id": F.lit(run_id)}
-        self._write(self._conform(rows).withColumns(columns), *columns)
+        self._write(self._conform(rows), self._partition_columns | {"run_id": F.lit(run_id)})
 
 
 class RunLog:

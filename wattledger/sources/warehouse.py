@@ -12,7 +12,8 @@ from wattledger.errors import ModelNotBuiltError, WattledgerError
 from wattledger.functions.casts import strict_date
 from wattledger.model.tables import Model
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.merge import LAST_CHANGE
+from wattledger.operators.merge import CHANGE_COLUMNS
+from wattledger.operators.sizes import part_of
 from wattledger.schemas import (
     FACILITY_SCHEMA,
     GENERATOR_SCHEMA,
@@ -22,7 +23,7 @@ from wattledger.schemas import (
     RAW_KEY,
     READING_KEY,
 )
-from wattledger.sources.partitioning import SHARD, Partitioning
+from wattledger.sources.partitioning import MONTH, SHARD, Partitioning
 from wattledger.sources.store import Journal, KeyedTable, Layout, RunLog
 
 PARTITIONING_FILE = "partitioning.json"
@@ -42,7 +43,7 @@ RAW = Layout(
     f"feed_id BIGINT, {RAW_FIELDS_DDL}",
     RAW_KEY,
     day=lambda: strict_date("period"),
-    optional=f"pull_no INT, page_offset BIGINT, attempt INT, row_seq BIGINT, {LAST_CHANGE} STRING",
+    optional=f"pull_no INT, page_offset BIGINT, attempt INT, row_seq BIGINT, {CHANGE_COLUMNS}",
     file_order=lambda: ["feed_id", *storage_order()],
     keeps_extra_columns=True,
 )
@@ -66,7 +67,7 @@ OUTAGES = Layout(
     day=reading_date,
     optional=f"{RAW_DIGEST} BIGINT",
 )
-ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, day=reading_date, optional=f"{LAST_CHANGE} STRING")
+ARCHIVE = Layout("outage_archive", OUTAGE_SCHEMA, READING_KEY, day=reading_date, optional=CHANGE_COLUMNS)
 
 
 class Warehouse:
@@ -75,9 +76,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        settings = f"{self.root}/{PARTITIONING_FILE}"
-        chosen = json.loads(files.read_text(spark, settings)) if files.exists(spark, settings) else {}
-        self.partitioning = Partitioning(**chosen)
+        self.partitioning = self._stored_partitioning()
 
         self.raw = self.table(RAW)
         self.progress = self.table(PROGRESS)
@@ -100,10 +99,10 @@ class Warehouse:
         return cls(spark, files.scratch_path(spark, "warehouse"))
 
     def table(self, layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{layout.name}", layout, self.partitioning)
+        return KeyedTable(self.spark, self.root, layout, self.partitioning)
 
     def journal(self, layout: Layout) -> Journal:
-        return Journal(self.spark, f"{self.root}/{layout.name}", layout, self.partitioning)
+        return Journal(self.spark, self.root, layout, self.partitioning)
 
     def log(self, name: str) -> RunLog:
         return RunLog(self.spark, f"{self.root}/logs/{name}")
@@ -122,10 +121,18 @@ class Warehouse:
         of_feed = (F.col(SHARD) == self.partitioning.shard_of(F.lit(feed_id))) & (F.col("feed_id") == feed_id)
         return Model(*(table.scan().where(of_feed).drop("feed_id", SHARD) for table in tables))
 
+    def _stored_partitioning(self) -> Partitioning:
+        """What the warehouse was created with; without a record of that, what its tables show."""
+        settings = f"{self.root}/{PARTITIONING_FILE}"
+        if files.exists(self.spark, settings):
+            return Partitioning(**json.loads(files.read_text(self.spark, settings)))
+        months = files.matching(self.spark, self.root, f"*/{MONTH}=*/{{{SHARD}=*,run_id=*,*.parquet}}")
+        return Partitioning(by_day=not months)
+
 
-def rows_of_feeds(raw: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The raw rows whose feed is among ``feeds``."""
-    return lookup_join(raw, feeds.select("feed_id"), ["feed_id"], RAW_KEY, "left_semi")
+def rows_of_feeds(rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The rows whose feed is among ``feeds``."""
+    return lookup_join(rows, part_of(feeds, "feed_id"), ["feed_id"], ["*"], "left_semi")
 
 
 def new_run_id() -> str:

@@ -9,6 +9,7 @@ from wattledger.functions.columns import computed_once
 from wattledger.functions.measures import in_outage, is_down, outage_totals
 from wattledger.model.normalize import usable_rows
 from wattledger.operators.merge import keep_last
+from wattledger.operators.staging import stage
 from wattledger.schemas import MEASURES, MEASURES_DDL, PULL_ORDER, READING_KEY
 from wattledger.sources.store import KeyedTable, Layout
 from wattledger.sources.warehouse import Warehouse, reading_date
@@ -54,7 +55,7 @@ def track_facility_totals(warehouse: Warehouse, landed: DataFrame) -> DataStream
     """Keep ``FACILITY_TOTALS`` current.
 
     A revision must replace a unit's share rather than add to it, so each unit's last reading is kept and the
-    partitions that a batch touches are summed again from those.
+    days that a batch touches are summed again from those.
     """
     readings, totals = warehouse.table(UNIT_READINGS), warehouse.table(FACILITY_TOTALS)
 
@@ -78,7 +79,7 @@ def track_unit_status(warehouse: Warehouse, landed: DataFrame) -> DataStreamWrit
     newest = keep_last(rows, UNIT_STATUS.key, ["period_date", *PULL_ORDER]).withColumn("in_outage", in_outage())
 
     def apply(batch: DataFrame, _: str) -> None:
-        board.upsert(batch)
+        board.upsert(stage(batch, "changed-units"))
 
     return for_each_batch(warehouse, "unit-status", newest, apply).outputMode("update")
 

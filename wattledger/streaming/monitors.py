@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.dates import time_slot, utc_day, utc_hour
+from wattledger.functions.dates import month_code, time_slot, utc_day, utc_hour
 from wattledger.ingest.validation import is_valid
 from wattledger.model.normalize import is_usable, normalize
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.sizes import size_of
 from wattledger.operators.staging import stage
 from wattledger.schemas import DELIVERY_KEY
+from wattledger.sources.partitioning import MONTH
 from wattledger.sources.store import Layout
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.landing import for_each_batch
@@ -35,7 +37,8 @@ ERROR_BURSTS = Layout(
     "error_bursts",
     "feed_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, line_count BIGINT, error_count BIGINT, "
     "last_run_id STRING",
-    ("feed_id", "first_at"),
+    ("feed_id", "last_at"),
+    day=lambda: utc_day("last_at"),
 )
 
 
@@ -71,18 +74,25 @@ def track_error_bursts(warehouse: Warehouse, log_lines: DataFrame) -> DataStream
     """Keep ``ERROR_BURSTS`` current: each feed's warnings and errors, grouped while at most ten minutes apart.
 
     Lines are first reduced to one piece per ten-minute slot, so even a feed that floods the log gives few
-    rows. Pieces and stored bursts are then merged as intervals, by which a late line can unite two bursts.
-    A burst remembers the last batch that fed it, so a replay skips the feeds that already have its lines.
+    rows. Pieces and the stored bursts near their time are then merged as intervals, by which a late line can
+    unite two bursts. Only the days on which those end are rewritten. A burst remembers the last batch that
+    fed it, so a replay skips the feeds that already have its lines.
     """
     bursts = warehouse.table(ERROR_BURSTS)
 
     def apply(batch: DataFrame, run_id: str) -> None:
-        def combine(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-            done = stored.where(F.col("last_run_id") == run_id).select("feed_id").distinct()
-            return _merge_bursts(stored.unionByName(pieces.join(done, "feed_id", "left_anti")))
-
         lines = batch.withColumn("last_run_id", F.lit(run_id))
-        bursts.merge(_summed(lines, time_slot("first_at", BURST_GAP_SECONDS)), combine)
+        pieces = stage(_summed(lines, time_slot("first_at", BURST_GAP_SECONDS)), "pieces")
+        if not size_of(pieces).rows:
+            return
+        bursts.recover()
+        is_near, first_month = _time_around(pieces)
+        near = bursts.scan().where(is_near & (F.col(MONTH) >= first_month))
+        touched = bursts.partitions_of(near.select(*pieces.columns).union(pieces))
+        stored = bursts.read(touched)
+        done = stored.where(F.col("last_run_id") == run_id).select("feed_id").distinct()
+        merged = _merge_bursts(stored.where(is_near).unionByName(pieces.join(done, "feed_id", "left_anti")))
+        bursts.overwrite_partitions(stored.where(~is_near).unionByName(merged), touched)
 
     lines = log_lines.where(F.col("feed_id").isNotNull() & F.col("severity").isin(*BURST_SEVERITIES)).select(
         "feed_id",
@@ -94,6 +104,14 @@ def track_error_bursts(warehouse: Warehouse, log_lines: DataFrame) -> DataStream
     return for_each_batch(warehouse, "error-bursts", lines, apply)
 
 
+def _time_around(pieces: DataFrame) -> tuple[Column, Column]:
+    """Whether a burst is within a gap of the time that the pieces span, and the first month in which such a one ends."""
+    first, last = pieces.agg(F.min(F.unix_micros("first_at")), F.max(F.unix_micros("last_at"))).first()
+    gap = BURST_GAP_SECONDS * 1_000_000
+    start, end = F.timestamp_micros(F.lit(first - gap)), F.timestamp_micros(F.lit(last + gap))
+    return (F.col("last_at") >= start) & (F.col("first_at") <= end), month_code(utc_day(start))
+
+
 def _merge_bursts(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("feed_id").orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -103,10 +121,10 @@ def _merge_bursts(pieces: DataFrame) -> DataFrame:
 
 
 def _summed(pieces: DataFrame, part: Column) -> DataFrame:
-    return pieces.groupBy("feed_id", part).agg(
+    return pieces.groupBy("feed_id", part.alias("part")).agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("line_count").alias("line_count"),
         F.sum("error_count").alias("error_count"),
         F.max("last_run_id").alias("last_run_id"),
-    )
+    ).drop("part")

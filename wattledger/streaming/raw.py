@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.ingest import overlap
@@ -22,10 +23,13 @@ PULL_PERIODS = Layout("pull_periods", "feed_id BIGINT, pull_no INT, newest_perio
 
 
 def upsert_landed_rows(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
-    """Keep each raw key's last valid row in pull order, in whatever order the pulls land."""
+    """Keep each raw key's last valid row in pull order, in whatever order the pulls land.
+
+    A landed row always beats one that was loaded from a page, since loads may number their pulls differently.
+    """
 
     def store(valid: DataFrame) -> None:
-        warehouse.raw.keep_newest(valid, PULL_ORDER)
+        warehouse.raw.keep_newest(valid, _landing_order())
 
     return _for_valid_rows(warehouse, "upsert", landed, store)
 
@@ -40,12 +44,14 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
     periods = warehouse.table(PULL_PERIODS)
 
     def store(valid: DataFrame) -> None:
+        periods.recover()
+        warehouse.raw.recover()
         newest = overlap.newest_per_pull(valid)
         if periods.read().isEmpty():
             newest = overlap.newest_stored(warehouse.raw.read()).union(newest)
         periods.keep_newest(newest, ["newest_period"])
         accepted = overlap.with_pull_cutoff(valid, periods.read()).where(overlap.reaches_cutoff())
-        warehouse.raw.keep_newest(accepted, PULL_ORDER)
+        warehouse.raw.keep_newest(accepted, _landing_order())
 
     return _for_valid_rows(warehouse, "incremental", landed, store)
 
@@ -54,7 +60,8 @@ def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
     """Store the valid rows of every good page attempt; bad pages and invalid rows are logged and stop nothing."""
     position = (*PAGE_KEY, "attempt")
     pages = responses.classify(responses.page_attempts(attempts))
-    entries = responses.page_entries(pages, *position, responses.failure().alias("failure"), keep_empty=True)
+    failure = responses.describe(responses.failure()).alias("failure")
+    entries = responses.page_entries(pages, *position, failure, keep_empty=True)
 
     def apply(batch: DataFrame, run_id: str) -> None:
         batch = stage(batch, "entries")
@@ -70,6 +77,11 @@ def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
     return for_each_batch(warehouse, "pages", entries, apply)
 
 
+def _landing_order() -> list[Column | str]:
+    """Pull order, above all rows from pages. Only those have a page offset."""
+    return [F.col("page_offset").isNull(), *PULL_ORDER]
+
+
 def _for_valid_rows(
     warehouse: Warehouse, name: str, landed: DataFrame, store: Callable[[DataFrame], None]
 ) -> DataStreamWriter:

@@ -1,12 +1,14 @@
-"""Answering a whole table of saved requests in one job.
+"""Answering a whole table of saved requests in one job, at a cost that does not grow with their number.
 
-The number of passes over the readings does not depend on the number of requests. Searches are matched once per
-unit or facility, readings meet the requests that want them in one equi-join, and of each request's rows only
-those near its page are sorted.
+Each different search is matched once per unit or facility. Those that the same searches find have the same
+``audience``, and readings are counted per audience, not per request; a request's counts are the sums over its
+audiences. Only the readings near a request's page ever meet that request. A view is built only if it is asked for, and
+requests with a date read only their dates.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+import datetime
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import SUM_DECIMALS
 from wattledger.model.tables import Model
 from wattledger.operators.joins import broadcast_if_small, substring_join
+from wattledger.operators.sizes import part_of
 from wattledger.operators.slices import band_of, slice_groups
-from wattledger.operators.staging import stage
+from wattledger.operators.staging import side_by_side, stage
 from wattledger.reporting import warn_about
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
 from wattledger.views.pages import page_of
@@ -28,6 +31,9 @@ LAST_POSSIBLE_PAGE = 2**62 // MAX_PAGE_SIZE
 TEXT_COLUMNS = ("generator_id", "generator_code", *FACILITY_COLUMNS)
 # Both views' tie-breakers in one list: a facility row has no unit id, and a unit's id fixes its facility.
 TIE_BREAKERS = ("facility_name", "generator_id", "period_date", "facility_id")
+# What requests must share, besides a search that finds it, to be served by the same copy of a reading.
+_LISTING = ("is_unit", "is_dated", "sort_column")
+_CELL = ("audience", "day", "key_band", "tie_band")
 
 
 def answer_requests(model: Model, saved_requests: DataFrame) -> DataFrame:
@@ -37,22 +43,25 @@ def answer_requests(model: Model, saved_requests: DataFrame) -> DataFrame:
     with ``row_no`` 0, so that its totals are not lost.
     """
     requests = _allowed(saved_requests)
-    rows = _with_sort_keys(_requested_rows(model, requests))
-    bounds = requests.select("request_id", "first_row", "last_row")
-    order = ["number_key", "text_up", F.desc("text_down"), *TIE_BREAKERS, *model.scope]
-    pages, totals = slice_groups(rows, bounds, "request_id", order, spread_by=TIE_BREAKERS)
+    rows, audiences = _listed_rows(model, requests, with_sums=True)
+    rows = _with_sort_keys(rows)
+    direction, text = F.col("direction"), F.col("text_key")
+    cells = rows.groupBy(*_CELL).count().join(audiences, ["audience", "day"])
+    cells = cells.withColumn("band", F.struct((F.col("key_band") * direction).alias("key"), "tie_band"))
 
+    bounds = requests.select("request_id", "first_row", "last_row")
+    keys = [F.col("number_key") * direction, F.when(direction > 0, text), F.when(direction < 0, text).desc()]
+    pages, totals = slice_groups(rows, cells, _CELL, bounds, "request_id", [*keys, *TIE_BREAKERS, *model.scope])
     answered = _with_totals(requests, totals).join(pages, "request_id", "left").fillna({"row_no": 0})
-    return answered.select(
-        "request_id", "row_no", "total_items", "total_pages", *model.scope, *GENERATOR_VIEW_COLUMNS
-    )
+    return answered.select("request_id", "row_no", "total_items", "total_pages", *model.scope, *GENERATOR_VIEW_COLUMNS)
 
 
 def count_results(model: Model, saved_requests: DataFrame) -> DataFrame:
-    """``total_items`` and ``total_pages`` of every allowed request, without sorting anything."""
-    requests = _allowed(saved_requests)
-    totals = _requested_rows(model, requests).groupBy("request_id").agg(F.count("*").alias("total_rows"))
-    return _with_totals(requests, totals)
+    """``total_items`` and ``total_pages`` of every allowed request, without sorting or copying any reading."""
+    requests = _allowed(saved_requests).withColumn("sort_column", F.lit(0))
+    rows, audiences = _listed_rows(model, requests, with_sums=False)
+    counts = rows.groupBy("audience", "day").count().join(audiences, ["audience", "day"])
+    return _with_totals(requests, counts.groupBy("request_id").agg(F.sum("count").alias("total_rows")))
 
 
 def _allowed(saved_requests: DataFrame) -> DataFrame:
@@ -63,7 +72,9 @@ def _allowed(saved_requests: DataFrame) -> DataFrame:
     sort_name = F.regexp_replace("sort_by", "^total_", "")
     return checked.where(F.col("verdict") == "ok").select(
         "request_id",
-        "view_name",
+        "on_date",
+        (F.col("view_name") == "generator").alias("is_unit"),
+        F.col("on_date").isNotNull().alias("is_dated"),
         F.coalesce(F.lower("search_text"), F.lit("")).alias("term"),
         F.coalesce(F.unix_date("on_date"), F.lit(ANY_DAY)).alias("day"),
         (F.array_position(F.lit(list(GENERATOR_VIEW_COLUMNS)), sort_name) - 1).alias("sort_column"),
@@ -81,60 +92,78 @@ def _with_totals(requests: DataFrame, totals: DataFrame) -> DataFrame:
     return counted.select("request_id", total_items.alias("total_items"), total_pages.alias("total_pages"))
 
 
-def _requested_rows(model: Model, requests: DataFrame) -> DataFrame:
-    """The rows of both views, once for every request whose view, date and search they match."""
-    day = F.explode(F.array(F.unix_date("period_date"), F.lit(ANY_DAY)))
-    wanted = broadcast_if_small(stage(_wanted_entities(model, requests), "wanted"))
-    return _daily_measures(model).withColumn("day", day).join(wanted, [*model.scope, "is_unit", "entity_id", "day"])
+def _listed_rows(model: Model, requests: DataFrame, with_sums: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows that any request matches, once per column that they are sorted by; and each audience's requests."""
+    entities, measures = side_by_side(
+        requests.sparkSession,
+        lambda: stage(_found_entities(model, requests), "entities"),
+        lambda: reduce(DataFrame.union, _daily_measures(model, requests, with_sums)),
+    )
+    described = part_of(entities, *(name for name in entities.columns if name != "terms"))
+    rows = measures.join(broadcast_if_small(described), [*model.scope, "is_unit", "is_dated", "entity_id"])
+    searches = entities.select("audience", *_LISTING, F.explode("terms").alias("term")).distinct()
+    return rows, searches.join(requests, [*_LISTING, "term"]).select("audience", "day", "request_id", "direction")
 
 
-def _wanted_entities(model: Model, requests: DataFrame) -> DataFrame:
-    """Every request with each unit or facility that its search finds. The empty search finds all of them."""
+def _found_entities(model: Model, requests: DataFrame) -> DataFrame:
+    """Each unit or facility once per listing, with the ``terms`` that find it. The empty term finds all of them."""
 
     def found_in(view_name: str, entities: DataFrame) -> DataFrame:
-        asking = requests.where(F.col("view_name") == view_name)
-        asking = asking.select("request_id", "term", "day", "sort_column", "direction")
+        asking = part_of(searches, *searches.columns, where=F.col("is_unit") == (view_name == "generator"))
         return substring_join(entities, F.array(*map(F.lower, VIEWS[view_name].searched)), asking, "term")
 
-    units, facilities = found_in("generator", model.units()), found_in("facility", model.facilities)
+    searches = stage(requests.select(*_LISTING, "term").distinct(), "searches")
+    found = found_in("generator", model.units()).unionByName(found_in("facility", model.facilities), True)
+    entities = found.groupBy(*model.scope, *TEXT_COLUMNS, *_LISTING).agg(F.sort_array(F.collect_list("term")).alias("terms"))
     text = _sort_value({name: F.col(name) for name in TEXT_COLUMNS})
-    return units.unionByName(facilities, allowMissingColumns=True).withColumns(
+    return entities.withColumns(
         {
-            "is_unit": F.col("generator_id").isNotNull(),
+            "audience": F.xxhash64(*_LISTING, "terms"),
             "entity_id": F.coalesce("generator_id", "facility_id"),
-            "text_up": F.when(F.col("direction") > 0, text),
-            "text_down": F.when(F.col("direction") < 0, text),
+            "text_key": text,
             "text_band": band_of(text, "string"),
+            "name_band": band_of(F.col("facility_name"), "string"),
         }
     )
 
 
-def _daily_measures(model: Model) -> DataFrame:
-    """The measures of every unit and facility per day, each also as the ``_key`` by which it is compared."""
+def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Iterator[DataFrame]:
+    """The measures of units and of facilities: on the dates asked for, and on all days if a request has no date."""
 
-    def series(rows: DataFrame, entity_id: str, measures: Sequence[str], as_key: Callable) -> DataFrame:
+    def part(is_unit: bool, dates: list[datetime.date] | None) -> DataFrame:
+        source = model if dates is None else model.on_days(dates)
+        rows = source.outages if is_unit else source.facility_view()
+        if with_sums and not is_unit:
+            # Every pass must see the very same sums, down to their last bit.
+            rows = stage(rows, "facility-days")
+        measures = dict(zip(MEASURES, map(F.col, MEASURES if is_unit else FACILITY_MEASURES)))
         return rows.select(
             *model.scope,
-            F.lit(entity_id == "generator_id").alias("is_unit"),
-            F.col(entity_id).alias("entity_id"),
+            F.lit(is_unit).alias("is_unit"),
+            F.lit(dates is not None).alias("is_dated"),
+            F.col("generator_id" if is_unit else "facility_id").alias("entity_id"),
+            (F.lit(ANY_DAY) if dates is None else F.unix_date("period_date")).alias("day"),
             "period_date",
-            *(F.col(measure).alias(name) for measure, name in zip(measures, MEASURES)),
-            *(as_key(measure).alias(f"{name}_key") for measure, name in zip(measures, MEASURES)),
+            *(value.alias(name) for name, value in measures.items()),
+            *((value if is_unit else F.round(value, SUM_DECIMALS)).alias(f"{name}_key") for name, value in measures.items()),
         )
 
-    totals = series(model.facility_view(), "facility_id", FACILITY_MEASURES, partial(F.round, scale=SUM_DECIMALS))
-    # Staged because every pass must see the very same sums, down to their last bit.
-    return series(model.outages, "generator_id", MEASURES, F.col).union(stage(totals, "facility-days"))
+    # The calendar bounds the dates, however many requests there are.
+    asked = requests.groupBy("is_unit", "is_dated").agg(F.collect_set("on_date")).collect() or [(True, True, [])]
+    return (part(is_unit, dates if is_dated else None) for is_unit, is_dated, dates in asked)
 
 
 def _with_sort_keys(rows: DataFrame) -> DataFrame:
-    """Add ``number_key``, which ascends in the request's direction, and any sort key coarsely as a ``band``."""
+    """Add a measure or date as ``number_key``, and any sort key coarsely as ``key_band``.
+
+    Most measures are 0 and tie, so that band is divided further by the first tie-breaker.
+    """
     measure = _sort_value({name: F.col(f"{name}_key") for name in MEASURES})
     day = _sort_value({"period_date": F.unix_date("period_date")})
-    return rows.withColumns(
+    return rows.withColumn("number_key", F.coalesce(measure, day)).withColumns(
         {
-            "number_key": F.coalesce(measure, day) * F.col("direction"),
-            "band": F.coalesce("text_band", day, band_of(measure, "double")) * F.col("direction"),
+            "key_band": F.coalesce("text_band", day, band_of(F.col("number_key"), "double")),
+            "tie_band": F.when(F.col("number_key") == 0, F.col("name_band")).otherwise(0),
         }
     )
 
