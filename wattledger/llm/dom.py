@@ -48,6 +48,8 @@ class Node:
     name: str = ""
     is_furniture: bool = False
     text: str = ""
+    # The length of all text in or below it, and of the part within links.
+    chars: int = 0
     link_chars: int = 0
     children: list["Node"] = field(default_factory=list)
     # The tags among article, main and h1 that it is or contains.
@@ -111,7 +113,10 @@ class _TreeBuilder:
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self._open[-1].children.append(Node(TEXT, text=text, link_chars=min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self._open[-1].children.append(Node(TEXT, text=text, chars=len(text), link_chars=link_chars))
+            # A link that is never closed must not turn the rest of the page into a menu.
+            self._in_link = False
         self._texts, self._link_chars = [], 0
 
 
@@ -130,8 +135,11 @@ def _pruned(node: Node, in_article: bool) -> Node | None:
         return node
     inside = in_article or node.tag in ("article", "main")
     node.children = [kept for child in node.children if (kept := _pruned(child, inside))]
-    own = frozenset([node.tag] if node.tag in ("article", "main", "h1") else ())
-    node.landmarks = own.union(*(child.landmarks for child in node.children))
+    node.landmarks = frozenset([node.tag] if node.tag in ("article", "main", "h1") else ())
+    for child in node.children:
+        node.landmarks |= child.landmarks
+        node.chars += child.chars
+        node.link_chars += child.link_chars
 
     is_furniture = node.is_furniture or "header" in (node.tag, node.name.removeprefix("site-")) and not in_article
     # Some sites wrap the whole page in a form, or in an element named after its sidebar.

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import combine, from_binary, row_numbers, run_offsets
-from wattledger.llm.tasks import Batches, ship_library, slices, sum_over_partitions
+from wattledger.llm.tasks import Batches, slices, sum_over_partitions
 from wattledger.llm.words import Words
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.sizes import size_of
 from wattledger.operators.staging import stage
+from wattledger.shipping import ship_library
 
 MIN_SCORE = 0.5
 

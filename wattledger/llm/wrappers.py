@@ -25,12 +25,11 @@ MIN_WITNESSES, MIN_PROSE_WITNESSES = 2, 5
 
 @dataclass(slots=True, eq=False)
 class Slot:
-    """A place in the wrapper, with totals over the text below it on all pages."""
+    """A place in the wrapper, with the number of pages that fill it and the varying text below it on all of them."""
 
     label: tuple[str, str]
     children: list["Slot"] = field(default_factory=list)
-    chars: int = 0
-    link_chars: int = 0
+    pages: int = 0
     varying_chars: float = 0.0
 
 
@@ -52,7 +51,7 @@ class Wrapper:
 
         different = {frozenset(self._texts(page)): page for page in pages}
         pages_with = Counter(text for texts in different for text in texts)
-        for page in different.values():
+        for page in pages:
             self._measure(page, pages_with, constant_from=max(2, CONSTANT_SHARE * len(different)))
 
         # Copies of one article agree on everything, so only the first of them is evidence of a template.
@@ -77,6 +76,7 @@ class Wrapper:
         else:
             places = slot.children
         for place, item in zip(places, items):
+            place.pages += 1
             for child in item:
                 self._align(place, child)
 
@@ -86,25 +86,21 @@ class Wrapper:
         for child in node.children:
             yield from self._texts(child)
 
-    def _measure(self, node: Node, pages_with: Counter, constant_from: float) -> tuple[int, int, float]:
-        """Add a node's text to its slot's totals. Text that recurs weighs less, and links and constants nothing."""
+    def _measure(self, node: Node, pages_with: Counter, constant_from: float) -> float:
+        """Add a node's varying text to its slot. Text that recurs weighs less, and links and constants nothing."""
         slot = self._slots[node]
-        chars, link_chars, varying_chars = len(node.text), node.link_chars, 0.0
-        if chars and (pages := pages_with[slot, node.text]) < constant_from:
-            varying_chars = (chars - link_chars) / pages
-        for child in node.children:
-            below = self._measure(child, pages_with, constant_from)
-            chars, link_chars, varying_chars = chars + below[0], link_chars + below[1], varying_chars + below[2]
-        slot.chars += chars
-        slot.link_chars += link_chars
-        slot.varying_chars += varying_chars
-        return chars, link_chars, varying_chars
+        chars = sum(self._measure(child, pages_with, constant_from) for child in node.children)
+        if node.tag == TEXT and (pages := pages_with[slot, node.text]) < constant_from:
+            chars = (node.chars - node.link_chars) / pages
+        slot.varying_chars += chars
+        return chars
 
     def _content_root(self, node: Node) -> Node:
         """Follow the slots in which the site's pages differ most, down to the element that holds the whole article."""
         while node.tag != "article" and node.children:
             marked = [child for child in node.children if child.landmarks - {"h1"}]
-            weights = {child: self._slots[child].varying_chars for child in marked or node.children}
+            candidates = marked or node.children
+            weights = {child: self._slots[child].varying_chars / self._slots[child].pages for child in candidates}
             best = max(weights, key=weights.get)
             rivals = [child for child, weight in weights.items() if weight and child is not best]
             if weights[best] < DOMINANT_SHARE * sum(weights.values()):
@@ -118,11 +114,10 @@ class Wrapper:
         in_article |= node.tag == "article"
         constant_from = max(MIN_PROSE_WITNESSES if is_prose else MIN_WITNESSES, CONSTANT_SHARE * self._witnesses)
         for child in node.children:
-            slot = self._slots[child]
             if child.tag == TEXT:
-                if self._articles_with[slot, child.text] < constant_from:
+                if self._articles_with[self._slots[child], child.text] < constant_from:
                     yield child.text
-            elif in_article or child.tag in ("p", "h1") or slot.link_chars < MENU_LINK_SHARE * slot.chars:
+            elif in_article or child.tag in ("p", "h1") or child.link_chars < MENU_LINK_SHARE * child.chars:
                 yield from self._blocks(child, is_prose and child.tag in PROSE_TAGS and not child.name, in_article)
 
 
