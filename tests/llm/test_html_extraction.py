@@ -77,10 +77,15 @@ def test_a_page_on_its_own(page, text):
     assert extracted(page) == [text]
 
 
-def test_any_damage_gives_some_text():
+def test_text_after_any_damage_is_still_found():
     rng, (page, _) = random.Random(3), unmarked_site(3, 1)[0]
-    cuts = (sorted(rng.sample(range(len(page) // 3), 2)) for _ in range(200))
-    assert all(extracted(*(page[:start] + rng.choice(["<", "</", "<p", '="', ""]) + page[end:] + "><p>end" for start, end in cuts)))
+    endings = [prose(rng, 300) for _ in range(200)]
+
+    def damaged(ending: str) -> str:
+        start, end = sorted(rng.sample(range(len(page) // 3), 2))
+        return page[:start] + rng.choice(["<", "</", "<p", '="', ""]) + f"{page[end:]}><p>{ending}"
+
+    assert all(map(str.endswith, extracted(*map(damaged, endings)), endings))
 
 
 def test_odd_rows(spark):

@@ -45,6 +45,7 @@ class Wrapper:
 
     def __init__(self, pages: Sequence[Node]) -> None:
         self._slots: dict[Node, Slot] = {}
+        self._varying_chars: dict[Node, float] = {}
         root = Slot(("body", ""))
         for page in pages:
             self._align(root, page)
@@ -93,14 +94,19 @@ class Wrapper:
         if node.tag == TEXT and (pages := pages_with[slot, node.text]) < constant_from:
             chars = (node.chars - node.link_chars) / pages
         slot.varying_chars += chars
+        self._varying_chars[node] = chars
         return chars
 
+    def _weight(self, node: Node) -> float:
+        """The varying text that a node's slot usually holds, plus its own in case its page is unlike the others."""
+        slot = self._slots[node]
+        return slot.varying_chars / slot.pages + self._varying_chars[node]
+
     def _content_root(self, node: Node) -> Node:
         """Follow the slots in which the site's pages differ most, down to the element that holds the whole article."""
         while node.tag != "article" and node.children:
             marked = [child for child in node.children if child.landmarks - {"h1"}]
-            candidates = marked or node.children
-            weights = {child: self._slots[child].varying_chars / self._slots[child].pages for child in candidates}
+            weights = {child: self._weight(child) for child in marked or node.children}
             best = max(weights, key=weights.get)
             rivals = [child for child, weight in weights.items() if weight and child is not best]
             if weights[best] < DOMINANT_SHARE * sum(weights.values()):
