@@ -19,8 +19,9 @@ from wattledger.llm.packing import OpenBins, assemble_sequences, cut_pieces, pac
 def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(subwords, "CACHED_WORDS", 300)
     rng, tokenizer = random.Random(0), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    parts = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́\0'sΣİé1.😀", "the", "'ll", "<|endoftext|>"]
+    parts = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́\0'sΣİé1.😀", "the", "'ll", "<|endoftext|>", "École", "!?"]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(2000)]
+    texts += [f"a{chr(code)} {chr(code)}B, Word{chr(code)}." for code in range(0x250)]
     encoder = subwords.SubwordEncoder(tokenizer)
     for _ in range(2):
         ids, offsets = encoder.encode_texts(pa.array(texts))

@@ -1,21 +1,38 @@
 """Subword ids from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 from array import array
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattledger.llm.arrays import offsets_of, spans
+from wattledger.llm.arrays import from_binary, offsets_of, spans, to_binary
 from wattledger.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS, _LONGEST_CACHED_WORD = 600_000, 64
 _TEXTS_PER_CALL = 256
 
+# The pre-tokenizer of word-level vocabularies, which makes each run of letters a piece of its own.
+_WORD_SPLITTING = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_CLOSING_MARKS = ".,;:!?)\"#$%&*"
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -33,15 +50,17 @@ class SubwordEncoder:
     """Gives exactly the tokenizer's ids, without added special tokens, as flat ids and offsets.
 
     A tokenizer that drops white space encodes a text as it encodes its words one by one. Most words recur, so
-    remembering their ids saves most of its work.
+    remembering their ids saves most of its work. A new word of plain letters needs none of its general text handling
+    and goes straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._cache: dict[str, bytes] = {}
         spaced, *apart = self._encode([" one\ttwo \n", "one", "two"])
         self._drops_white_space = spaced == b"".join(apart)
+        self._letters = _model_spellings(tokenizer)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._drops_white_space:
@@ -50,24 +69,55 @@ class SubwordEncoder:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Encode each text as the ids of its words, one word after another."""
-        spellings = words.spellings()
-        encoded = list(map(self._cache.get, spellings))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._encode([spellings[index] for index in missing])):
-            encoded[index] = ids
-        room = CACHED_WORDS - len(self._cache)
-        self._cache.update((spellings[index], encoded[index]) for index in islice(missing, room))
-
-        ids, offsets = _ragged(encoded)
+        ids, offsets = _ragged(self._encode_vocabulary(words.vocabulary))
         lengths = np.diff(offsets)[words.codes]
         return ids[spans(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> list[bytes]:
+        """Closing punctuation is encoded apart where the tokenizer would split it off, so fewer words are new."""
+        if not self._letters:
+            return self._look_up(vocabulary)
+        stems = pc.ascii_rtrim(vocabulary, _CLOSING_MARKS)
+        lengths, whole = pc.binary_length(stems).to_numpy(), pc.binary_length(vocabulary).to_numpy()
+        content, offsets = from_binary(vocabulary, np.uint8)
+        marks_at = offsets[:-1] + lengths
+        is_split = (0 < lengths) & (lengths < whole) & _IS_ASCII_LETTER[content[marks_at - 1]]
+        mark_lengths = (whole - lengths)[is_split]
+        marks = to_binary(content[spans(marks_at[is_split], mark_lengths)], offsets_of(mark_lengths))
+        encoded = self._look_up(pc.if_else(is_split, stems, vocabulary))
+        for index, ids in zip(np.flatnonzero(is_split).tolist(), self._look_up(marks.cast(pa.large_string()))):
+            encoded[index] += ids
+        return encoded
+
+    def _look_up(self, vocabulary: pa.Array) -> list[bytes]:
+        known = self._cache.get
+        return [known(word) or self._encode_new(word) for word in vocabulary.to_numpy(zero_copy_only=False).tolist()]
+
+    def _encode_new(self, word: str) -> bytes:
+        if self._letters and _PLAIN_WORD.fullmatch(word):
+            ids = array("I", [token.id for token in self._model.tokenize(word.translate(self._letters))]).tobytes()
+        else:
+            (ids,) = self._encode([word])
+        if len(self._cache) < CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+            self._cache[word] = ids
+        return ids
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
         results = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         return [array("I", encoding.ids).tobytes() for result in results for encoding in result]
 
 
+def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the model; nothing unless the tokenizer is known to keep runs of them whole."""
+    steps = json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers") if tokenizer.pre_tokenizer else None
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if steps != _WORD_SPLITTING or not tokenizer.normalizer or not all(token.endswith(">") for token in added):
+        return {}
+    split, normalise = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+    return {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
+
+
 def _ragged(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
     return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths)

@@ -42,9 +42,6 @@ class Words:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(lengths))
 
-    def spellings(self) -> list[str]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
-
     def hashes(self) -> np.ndarray:
         """The 64-bit hash of each entry of the vocabulary."""
         digest = xxhash.xxh64_intdigest
