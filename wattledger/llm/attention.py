@@ -9,13 +9,16 @@ counts give the token within its class.
 from dataclasses import dataclass
 from itertools import pairwise
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
-from wattledger.llm.arrays import offsets_of, row_numbers, spans
+from wattledger.llm.arrays import offsets_of, row_numbers, run_offsets, spans
 
 # Clipping logits to this keeps exp() finite, at less cost than subtracting each row's maximum.
 _LOGIT_LIMIT = 30.0
+# BLAS multiplies matrices of up to this many rows without first repacking them.
+_PRODUCT_ROWS = 768
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,24 @@ class Architecture:
     batch_windows: int = 96
 
 
+class _Activations(NamedTuple):
+    """Arrays by window and position.
+
+    Neither softmax is divided out, since its rows are the widest arrays here. ``attention`` times ``attention_scale``
+    are the attention weights, and ``odds`` times the classes' shares over ``total_odds`` are their probabilities.
+    """
+
+    inputs: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attention_scale: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+    total_odds: np.ndarray
+
+
 class AttentionModel:
     """All learned numbers are in the flat vector ``parameters``, so that models can be averaged."""
 
@@ -79,8 +100,9 @@ class AttentionModel:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log10 probability of each row's last ``stride`` ids given those before them; 0 for padding."""
         targets = windows[:, -self.architecture.stride :].ravel()
-        of_class = self._forward(windows)[-1][np.arange(len(targets)), self._class_of[targets]]
-        logs = (np.log10(of_class) + self._log_share_of_class[targets]) * (targets != self.padding_id)
+        seen, classes = self._forward(windows), self._class_of.take(targets)
+        of_class = seen.odds.take(self._cells_of(classes)) * self._class_shares.take(classes) / seen.total_odds
+        logs = (np.log10(of_class) + self._log_share_of_class.take(targets)) * (targets != self.padding_id)
         return logs.reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,25 +111,29 @@ class AttentionModel:
         Returns the ids that were read, a row for the embedding of each, and a vector for all other parameters.
         """
         _, _, query, value, output = self._matrices()
-        inputs, current, queries, attention, context, hidden, d_logits = self._forward(windows)
-        width, stride = self.architecture.width, self.architecture.stride
+        seen, stride, shares = self._forward(windows), self.architecture.stride, self._class_shares
         targets = windows[:, -stride:].ravel()
-        d_logits[np.arange(len(targets)), self._class_of[targets]] -= 1
-        d_logits[targets == self.padding_id] = 0
-
-        d_hidden = d_logits @ output.T
-        d_context = (d_hidden @ value.T).reshape(queries.shape)
-        d_scores = d_context @ inputs.swapaxes(1, 2)
-        d_scores -= np.einsum("bsw,bsw->bs", d_context, context.reshape(queries.shape))[:, :, None]
-        d_scores *= attention
-        d_queries = (d_scores @ inputs).reshape(-1, width)
-        d_inputs = attention.swapaxes(1, 2) @ d_context
-        d_inputs += d_scores.swapaxes(1, 2) @ queries
-        d_inputs[:, -stride:] += (d_hidden + d_queries @ query.T).reshape(queries.shape)
-
-        ids, d_embedding = _sum_by_id(windows[:, :-1].ravel(), d_inputs.reshape(-1, width))
-        others = (d_inputs.sum(axis=0), current.T @ d_queries, context.T @ d_hidden, hidden.T @ d_logits)
-        return ids, d_embedding, np.concatenate([part.ravel() for part in others])
+        classes = self._class_of.take(targets)
+        # The logits' gradient is ``misses`` times the classes' shares times ``scale``; narrower arrays take the factors.
+        misses, scale = seen.odds, _widened((targets != self.padding_id) / seen.total_odds, seen.hidden)
+        misses.ravel()[self._cells_of(classes)] -= seen.total_odds / shares.take(classes)
+        d_output = _outer_sum(seen.hidden * scale, misses) * shares
+        d_hidden = misses @ (output * shares).T.copy()
+        d_hidden *= scale
+
+        d_context = d_hidden @ value.T.copy()
+        d_context *= seen.attention_scale
+        d_scores = d_context @ seen.keys
+        d_scores -= _widened(_row_sums(d_context * seen.context), d_scores)
+        d_scores *= seen.attention
+        d_queries = d_scores @ seen.inputs
+        d_inputs = seen.attention.swapaxes(1, 2) @ d_context
+        d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
+        d_inputs[:, -stride:] += d_hidden + d_queries @ query.T.copy()
+
+        ids, d_embedding = _sum_by_id(windows[:, :-1].ravel(), _flat(d_inputs))
+        d_query, d_value = _outer_sum(seen.inputs[:, -stride:], d_queries), _outer_sum(seen.context, d_hidden)
+        return ids, d_embedding, np.concatenate([d_inputs.sum(axis=0), d_query, d_value, d_output], axis=None)
 
     def split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of a vector that is laid out like ``parameters``: the embedding matrix and all the rest."""
@@ -116,18 +142,25 @@ class AttentionModel:
     def _matrices(self) -> list[np.ndarray]:
         return [self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(self._ends), self._shapes)]
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All activations; the last are the class probabilities at each scored position."""
+    def _cells_of(self, classes: np.ndarray) -> np.ndarray:
+        """Where each position's class lies in the flattened odds."""
+        return np.arange(len(classes)) * len(self._class_shares) + classes
+
+    def _forward(self, windows: np.ndarray) -> _Activations:
         embedding, position, query, value, output = self._matrices()
-        width, stride = self.architecture.width, self.architecture.stride
         inputs = embedding.take(windows[:, :-1], axis=0)
         inputs += position
-        current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ query).reshape(-1, stride, width)
-        attention = _softmax(queries @ inputs.swapaxes(1, 2), self._causal_mask)
-        context = (attention @ inputs).reshape(-1, width)
-        hidden = current + context @ value
-        return inputs, current, queries, attention, context, hidden, _softmax(hidden @ output, self._class_shares)
+        current, keys = inputs[:, -self.architecture.stride :], inputs.swapaxes(1, 2).copy()
+        queries = current @ query
+        attention = _exp(queries @ keys)
+        attention *= self._causal_mask
+        scale = _widened(1 / _row_sums(attention), queries)
+        context = attention @ inputs
+        context *= scale
+        hidden = context @ value
+        hidden += current
+        odds = _exp(hidden @ output)
+        return _Activations(inputs, keys, queries, attention, scale, context, hidden, odds, _flat(odds) @ self._class_shares)
 
 
 class Adagrad:
@@ -144,8 +177,9 @@ class Adagrad:
         windows, _ = self._model.windows(ids, offsets)
         for batch in self._model.batches(windows[self._random.permutation(len(windows))]):
             read, d_embedding, d_others = self._model.gradient(batch)
-            embedding_squares[read] = squares = embedding_squares.take(read, axis=0) + d_embedding**2
-            embedding[read] = embedding.take(read, axis=0) - self._rate * d_embedding / np.sqrt(squares)
+            squares = embedding_squares.take(read, axis=0) + d_embedding**2
+            _put_rows(embedding_squares, read, squares)
+            _put_rows(embedding, read, embedding.take(read, axis=0) - self._rate * d_embedding / np.sqrt(squares))
             other_squares += d_others**2
             others -= self._rate * d_others / np.sqrt(other_squares)
 
@@ -163,16 +197,42 @@ def _frequency_classes(shares: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
-def _softmax(logits: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """In place, probabilities along the last axis in proportion to ``factors`` times exp(``logits``)."""
-    np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-    logits *= factors
-    rows = logits.reshape(-1, logits.shape[-1])
-    rows *= (1 / (rows @ np.ones(rows.shape[1], rows.dtype)))[:, None]
-    return logits
+def _exp(logits: np.ndarray) -> np.ndarray:
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+# Numpy is slow to loop over short rows. The helpers below give it one long loop or a matrix product instead.
+
+
+def _flat(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return _flat(values) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _widened(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return per_row.repeat(like.shape[-1]).reshape(like.shape)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _flat(left), _flat(right)
+    return sum(left[at : at + _PRODUCT_ROWS].T @ right[at : at + _PRODUCT_ROWS] for at in range(0, len(left), _PRODUCT_ROWS))
+
+
+def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(places, rows.view(whole_row))
 
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(ids, return_inverse=True)
-    sums = [np.bincount(places, column) for column in rows.T.astype(np.float64, order="C")]
-    return distinct, np.array(sums, rows.dtype).T
+    """The distinct ids, and the sum of the rows of each."""
+    ordered, width = np.sort(ids), rows.shape[1]
+    distinct = ordered[run_offsets(ordered)[:-1]].astype(np.intp)
+    places = np.empty(distinct[-1] + 1, np.intp)
+    places[distinct] = np.arange(len(distinct))
+    cells = np.arange(len(distinct) * width).reshape(-1, width).take(places.take(ids), axis=0)
+    return distinct, np.bincount(cells.ravel(), rows.ravel()).astype(rows.dtype).reshape(-1, width)
