@@ -39,11 +39,13 @@ def test_pairs_at_the_threshold_meet_at_the_stated_recall_and_strangers_hardly_e
 @pytest.mark.parametrize("block_vectors", [512, 40])
 def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, block_vectors):
     monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", block_vectors)
+    monkeypatch.setattr(embedding_duplicates, "CROWDED_CELL", block_vectors // 8)
     rng = np.random.default_rng(2)
     cloud = rng.normal(size=32) + rng.normal(size=(200, 32)) * rng.uniform(0, 0.4, (200, 1))
     chain = rng.normal(size=32) + np.cumsum(rng.normal(0, 0.3, (60, 32)), axis=0)
-    vectors = np.vstack([cloud, chain, np.tile(cloud[:2], (60, 1)), rng.normal(size=(200, 32))]).astype(np.float32)
-    vectors = rng.permutation(vectors).astype(np.float64)
+    core_and_fringe = rng.normal(size=32) + rng.normal(size=(150, 32)) * np.repeat([0.05, 0.35], [145, 5])[:, None]
+    vectors = np.vstack([cloud, chain, core_and_fringe, np.tile(cloud[:2], (60, 1)), rng.normal(size=(200, 32))])
+    vectors = rng.permutation(vectors).astype(np.float32).astype(np.float64)
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
 
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
@@ -53,6 +55,19 @@ def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, block_vecto
     assert found == [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, compare = [], embedding_duplicates._compare
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_compare", counting)
+    vectors = 1 + np.random.default_rng(3).normal(0, 0.05, (3000, 32))
+    found = find_similar_embeddings(embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]))
+    assert rows_of(found) == [(n, 2999, 0, n == 0) for n in range(3000)] and compared == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, (vector, _) in enumerate(product(unusable, "ab"), 10)]

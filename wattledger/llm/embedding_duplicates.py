@@ -1,11 +1,17 @@
-"""Groups of near-duplicate embeddings, by E8 lattice hashing and exact cosines."""
+"""Groups of near-duplicate embeddings, by E8 lattice hashing and exact cosines.
 
+Equal vectors are hashed and compared once. Vectors within half the threshold angle of one leader form a clique: all
+are linked by the triangle inequality, so they are counted and never compared. Other vectors that meet in a cell are
+compared in tiles of bounded size, which emit counts and spanning links, never pairs.
+"""
+
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import padded_matrix
@@ -16,16 +22,15 @@ from wattledger.operators.joins import lookup_join
 from wattledger.operators.staging import stage
 
 MIN_COSINE = 0.93
-# A cell with more vectors than this is cut into blocks, and each pair of blocks is a tile of its own.
-BLOCK_VECTORS = 512
+# Cliques are looked for in cells with more vectors than the first, and cells are cut into blocks of the second.
+CROWDED_CELL, BLOCK_VECTORS = 64, 512
 
 
 def find_similar_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall: float = 0.999) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` (the least id reachable by links) and whether it is ``kept``.
 
     Rows with equal ``label`` are linked if the cosine of their ``embedding`` is at least ``min_cosine``. No link is
-    ever false, and one at the threshold is found with chance ``recall``. Equal vectors are hashed and compared once,
-    and tasks emit counts and spanning links, never pairs.
+    ever false, and one at the threshold is found with chance ``recall``.
 
     A row links with nothing if its id or label is null, or its vector is null, zero or holds a null or non-finite
     number; with a null id its component is null. Vectors of different lengths never link. Rows that share a vec_id
@@ -44,11 +49,15 @@ def find_similar_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSIN
     count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.array_size("embedding")), F.lit(0))).first()
     lattice = LatticeHash(width, count, min_cosine, recall)
     vectors = _hashed_vectors(usable, lattice, width)
+    visits = stage(_shared_visits(vectors, 1 + lattice.probes), "visits")
+    vectors = _with_cliques(vectors, visits, min_cosine)
+    found = stage(_compare(_tiles(vectors, visits), width, lattice.tables, min_cosine), "found")
 
-    found = stage(_compare(_tiles(vectors, 1 + lattice.probes), width, lattice.tables, min_cosine), "found")
     partners = found.groupBy("vector_no").agg(F.sum("partners").alias("partners"))
-    n_links = (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
-    totals = vectors.join(partners, "vector_no", "left").select("fingerprint", F.col("vec_id").alias("other"), n_links)
+    cliques = vectors.groupBy("clique").agg(F.min("vec_id").alias("other"), F.sum("copies").alias("members"))
+    sized = lookup_join(vectors, stage(cliques.where("members > 1"), "cliques"), ["clique"], ["vector_no"], "left")
+    n_links = F.expr("coalesce(members - 1, 0) + coalesce(partners, 0) AS n_links")
+    totals = sized.join(partners, "vector_no", "left").select("fingerprint", "other", n_links).where("n_links > 0")
     counted = lookup_join(rows, stage(totals, "totals"), ["fingerprint"], ["vec_id"], "left")
     counted = stage(counted.select(F.col("vec_id").alias("node"), "other", "n_links"), "counted")
 
@@ -78,27 +87,64 @@ def _hashed_vectors(rows: DataFrame, lattice: LatticeHash, width: int) -> DataFr
     return stage(hashed.withColumn("vector_no", F.monotonically_increasing_id()), "vectors")
 
 
-def _tiles(vectors: DataFrame, keys_per_table: int) -> DataFrame:
-    """A vector for every tile that it takes part in. Cells are counted by key first, since most hold one vector.
-
-    Two vectors of a tile are to be compared if their ``side``s add up to 0.
-    """
+def _shared_visits(vectors: DataFrame, keys_per_table: int) -> DataFrame:
+    """Each probe of a cell in which vectors meet, with the cell's ``size`` and ``leader``. Most cells hold only one."""
     visits = vectors.select("vector_no", F.posexplode("cells").alias("place", "cell")).select(
         "vector_no",
         "cell",
         F.floor(F.col("place") / keys_per_table).alias("table"),
         (F.col("place") % keys_per_table == 0).alias("lives_here"),
     )
-    cells = visits.groupBy("cell").agg(F.count("*").alias("size"), F.max("lives_here").alias("is_lived_in"))
-    cells = cells.where("size > 1 AND is_lived_in").select("cell", F.ceil(F.col("size") / BLOCK_VECTORS).alias("blocks"))
-    members = lookup_join(visits, stage(cells, "cells"), ["cell"], ["vector_no"]).join(vectors, "vector_no")
+    cells = visits.groupBy("cell").agg(
+        F.count("*").alias("size"), F.min(F.when(F.col("lives_here"), F.col("vector_no"))).alias("leader")
+    )
+    return lookup_join(visits, stage(cells.where("size > 1 AND leader IS NOT NULL"), "cells"), ["cell"], ["vector_no"])
+
+
+def _with_cliques(vectors: DataFrame, visits: DataFrame, min_cosine: float) -> DataFrame:
+    """Add the ``clique``: the first leader of a vector's crowded cells if that is near enough, or else itself."""
+    leaders = visits.where(F.col("size") > CROWDED_CELL).groupBy("vector_no").agg(F.min("leader").alias("clique"))
+    leaders, embeddings = stage(leaders, "leaders"), vectors.select("vector_no", "embedding")
+    centres = embeddings.toDF("clique", "centre").join(leaders.select("clique").distinct(), "clique")
+    paired = lookup_join(leaders.join(embeddings, "vector_no"), stage(centres, "centres"), ["clique"], ["vector_no"])
+
+    lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
+    # The margin keeps rounding from ever putting two members further apart than the threshold.
+    is_near = F.try_divide(_dot("embedding", "centre"), lengths).between(math.sqrt((1 + min_cosine) / 2) + 1e-9, 2)
+    members = stage(paired.where(is_near).select("vector_no", "clique"), "members")
+    return vectors.join(members, "vector_no", "left").withColumn("clique", F.coalesce("clique", "vector_no"))
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _tiles(vectors: DataFrame, visits: DataFrame) -> DataFrame:
+    """A vector for every tile that it takes part in. Two of a tile are to be compared if their ``side``s add up to 0.
+
+    A small cell is one tile. In a large one, the largest clique fills inner blocks and the other vectors outer blocks,
+    and every pair of blocks but two inner ones is a tile.
+    """
+    shares = visits.join(vectors.select("vector_no", "clique"), "vector_no").groupBy("cell", "size", "clique").count()
+    cells = shares.groupBy("cell", "size").agg(F.max_by("clique", "count").alias("main"), F.max("count").alias("inner"))
+    inner = F.when(F.col("size") > BLOCK_VECTORS, F.col("inner")).otherwise(0)
+    cells = cells.where("inner < size").select(
+        "cell",
+        F.when(inner > 0, F.col("main")).alias("main"),
+        F.ceil(inner / BLOCK_VECTORS).alias("inner_blocks"),
+        F.ceil((F.col("size") - inner) / BLOCK_VECTORS).alias("outer_blocks"),
+    )
+    members = lookup_join(visits, stage(cells, "layouts"), ["cell"], ["vector_no"]).join(vectors, "vector_no")
 
-    own, partner = F.pmod(F.xxhash64("vector_no"), "blocks"), F.col("partner")
-    return members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+    is_inner, draw, outer = F.col("clique") == F.col("main"), F.xxhash64("vector_no"), F.col("outer_blocks")
+    own = F.when(is_inner, outer + F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, outer))
+    partners, partner = outer + F.when(is_inner, 0).otherwise(F.col("inner_blocks")), F.col("partner")
+    return members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))).select(
         F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
         F.signum(own - partner).cast("byte").alias("side"),
         F.col("fingerprint.high").alias("rank"),
-        *("table", "lives_here", "vector_no", "vec_id", "copies", "embedding", "cells"),
+        *("table", "lives_here", "vector_no", "vec_id", "copies", "clique", "embedding", "cells"),
     )
 
 
@@ -111,12 +157,13 @@ def _compare(tiles: DataFrame, width: int, tables: int, min_cosine: float) -> Da
     def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         matrix, norms = _vectors_of(batch, width)
         keys = batch["cells"].flatten().to_numpy().reshape(len(batch), tables, -1)
-        names = ("side", "rank", "table", "lives_here", "vec_id", "copies")
-        side, rank, table, lives_here, ids, copies = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+        names = ("side", "rank", "table", "lives_here", "vec_id", "copies", "clique")
+        side, rank, table, lives_here, ids, copies, clique = (np.asarray(batch[name]) for name in names)
         partners, labels = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for tile in (slice(first, end) for first, end in pairwise(offsets.tolist())):
             linked = matrix[tile] @ matrix[tile].T / (norms[tile, None] * norms[tile]) >= min_cosine
             linked &= (rank[tile, None] < rank[tile]) & lives_here[tile] & (side[tile, None] == -side[tile])
+            linked &= clique[tile, None] != clique[tile]
             left, right = _first_meetings(*np.nonzero(linked), keys[tile, : table[tile.start]])
             if len(left):
                 np.add.at(partners[tile], left, copies[tile][right])
