@@ -4,6 +4,8 @@ Each stage is a function of (spark, docs, sf_dir). Its result is written as Parq
 ``docs``, so a lost executor costs no more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.llm import packing
@@ -12,6 +14,7 @@ from wattledger.llm.near_duplicates import drop_near_duplicates
 from wattledger.llm.quality import MIN_SCORE, train_quality_model
 from wattledger.llm.queries import MIX_SHARE, plan_training_mix
 from wattledger.operators.staging import stage
+from wattledger.session import build_session
 from wattledger.sources.dataset import read_table
 
 
@@ -27,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near duplicates: 5-word shingles, a similarity of 0.8 or more.
 
-    Documents without words or id are all kept. Rows that share an id stay or go together.
+    Documents without words or id are all kept. Of rows that share an id, at most one stays.
     """
     return drop_near_duplicates(docs)
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a dataset's documents into packed training sequences.")
+    parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    arguments = parser.parse_args()
+    packed = run(build_session(arguments.cores), arguments.dataset)
+    packing.assemble_sequences(packed).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

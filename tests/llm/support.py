@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for their own work and results.
-CLASHING_COLUMNS = ("size", "score", "row", "node", "root", "kept", "copies", "target", "offset", "length", "key", "draw",
+CLASHING_COLUMNS = ("size", "score", "row", "node", "root", "kept", "copies", "target", "offset", "length", "key",
+                    "draw", "turn", "label", "cohort", "payload", "passage", "fingerprint", "cluster", "source_key",
                     "host", "group", "rank", "license", "component_id", "held_out", "quality", "ids", "vector")
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "x", "a\xa0b c \x1c d\x00e", "ÉCOLE École İ ΟΔΟΣ é ́ 😀", "w" * 3000]

@@ -27,7 +27,8 @@ def unmarked_site(seed: int, count: int) -> list[tuple[str, str]]:
         menu = "".join(f"<li><a href='/'>{prose(rng, 2)}</a>" for _ in range(rng.randint(3, 9)))
         article = f"<h1>{title}</h1><div><p>{'<p>'.join(paragraphs)}</p><div>{appeal}</div></div>"
         banner = f"<table><tr><td>{rng.choice(adverts)}</table>" * rng.randint(0, 1)
-        page = f"<div><ul>{menu}</ul></div>{banner}<div>{article}</div><div>{rng.choice(adverts)}</div><div><p>{legal}</div>"
+        after = f"<div>{rng.choice(adverts)}</div><div><p>{legal}</div>"
+        page = f"<div><ul>{menu}</ul></div>{banner}<div>{article}</div>{after}"
         site.append((page, " ".join([title, *paragraphs])))
     return site
 
@@ -43,16 +44,19 @@ def test_matching_keeps_order_and_ancestry():
 
 
 def test_templates_are_learned_per_host_in_cohorts(spark):
-    sites = {"https://big.example.invalid": unmarked_site(0, 300), "HTTP://user@Small.example.invalid:81": unmarked_site(1, 6)}
+    big, small = "https://big.example.invalid", "HTTP://user@Small.example.invalid:81"
+    sites = {big: unmarked_site(0, 300), small: unmarked_site(1, 6)}
     pages = [(f"{host}/{n}", *page) for host, site in sites.items() for n, page in enumerate(site)]
-    rows = table(spark, "page_id long, url string, html string", [(n, url, html) for n, (url, html, _) in enumerate(pages)])
-    assert rows_of(extract_main_text(rows, cohort_pages=40)) == [(n, url, text) for n, (url, _, text) in enumerate(pages)]
+    rows = table(spark, "page_id long, url string, html string", [(n, *page[:2]) for n, page in enumerate(pages)])
+    expected = [(n, url, text) for n, (url, _, text) in enumerate(pages)]
+    assert rows_of(extract_main_text(rows, cohort_pages=40)) == expected
 
 
 def test_copies_and_shared_lines_are_not_taken_for_template():
     rng = random.Random(2)
     story, shared = prose(rng, 200), prose(rng, 8)
-    articles = [[story, prose(rng, 4)] for _ in range(20)] + [[story]] * 5 + [[shared, prose(rng, 50)] for _ in range(3)]
+    articles = [[story, prose(rng, 4)] for _ in range(20)] + [[story]] * 5
+    articles += [[shared, prose(rng, 50)] for _ in range(3)]
     pages = [f"<nav>{prose(rng, 3)}</nav><article><p>{'<p>'.join(blocks)}</article>" for blocks in articles]
     assert extracted(*pages) == [" ".join(blocks) for blocks in articles]
     assert extracted(*pages[-3:]) == [" ".join(blocks) for blocks in articles[-3:]]
@@ -64,7 +68,8 @@ def test_copies_and_shared_lines_are_not_taken_for_template():
         ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600;&nbsp; c&amp;amp;<br>d<b>e</b>f\n g", "a&b <p> é😀 c&amp; def g"),
         ("<title>t</title><style>p{}</style><script>'</p><p>x'</script><!-- <p>y --><P TITLE='a>b'>1 < 2", "1 < 2"),
         ("<header><h1>Site</h1></header><div id=cookie-bar>ok</div><main><article><header><h1>T</h1></header><p>a"
-         "<span class='ad'><span>buy</span> now</span></p><aside>s</aside><ul><li>b<li><a href=/x/>c</a></ul><form>f</form>"
+         "<span class='ad'><span>buy</span> now</span></p><aside>s</aside>"
+         "<ul><li>b<li><a href=/x/>c</a></ul><form>f</form>"
          "</article><section class=comments><article>nice</article></section></main><footer>f</footer>", "T a b c"),
         ("<form><div class='layout has-sidebar'><h1>T</h1><p>a<p hidden>b</div></form>", "T a"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><p><b>cut <a href='", "a b c cut"),

@@ -36,7 +36,8 @@ def test_pruning_loses_no_match(spark):
         return " ".join([*words, prose(rng, rng.randint(0, len(words) // 2))])
 
     def document() -> str:
-        parts = [damaged(rng.choice(originals)) if rng.random() < 0.7 else prose(rng, 30) for _ in range(rng.randint(1, 3))]
+        count = rng.randint(1, 3)
+        parts = [damaged(rng.choice(originals)) if rng.random() < 0.7 else prose(rng, 30) for _ in range(count)]
         return rng.choice(["\n", "\n\n", ". ", " "]).join(parts)
 
     texts = [document() for _ in range(600)] + originals
@@ -56,14 +57,16 @@ def test_notices_and_whole_licences_are_named(spark):
         "Copyright (c) 2031 Made-Up Ltd\n" + TEMPLATES["BSD-3-Clause"][0].replace("\n", "\n * "): "BSD-3-Clause",
         "The driver was licensed under the old rules, with all rights that they gave.": None,
     }
-    assert rows_of(scan_licenses(documents(spark, enumerate(cases))), "doc_id", "license") == list(enumerate(cases.values()))
+    found = scan_licenses(documents(spark, enumerate(cases)))
+    assert rows_of(found, "doc_id", "license") == list(enumerate(cases.values()))
 
 
 def test_odd_rows_and_ties(spark):
     rows = [*enumerate(ODD_TEXTS, 10), (1, "free to use"), (1, "free to use"), (1, None), (None, "free to use")]
     found = scan_licenses(documents(spark, rows), {"B": ["Free to use"], "A": ["free, to use"]})
     matched = ("A", 1.0, ["A"])
-    assert rows_of(found) == [(None, *matched), (1, *matched), *((n, None, None, []) for n, _ in rows[: len(ODD_TEXTS)])]
+    unmatched = [(n, None, None, []) for n, _ in rows[: len(ODD_TEXTS)]]
+    assert rows_of(found) == [(None, *matched), (1, *matched), *unmatched]
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(found))
 
 

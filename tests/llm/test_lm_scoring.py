@@ -86,7 +86,8 @@ def test_base_scores_are_exact_and_the_model_prefers_familiar_order(spark, monke
     for row in scores:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == ((row.doc_id or 0) < 0, len(own), np.count_nonzero(own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own), rel=1e-9)
+        base_score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
+        assert row.base_score == pytest.approx(base_score, rel=1e-9)
         assert -math.inf < row.score < 0
     by_id = {row.doc_id: row for row in scores}
     assert by_id[-1].score > by_id[-1].base_score > by_id[-2].score

@@ -43,7 +43,8 @@ def test_thresholds_are_those_of_a_full_sort_and_nest(spark):
             expected.update(n for _, n, _ in queue[:nearest])
         taken = mix.take(docs, share)
         assert Counter(n for (n,) in rows_of(taken, "doc_id")) == expected and smaller <= expected
-        assert taken.columns == docs.columns and "Sort" not in plan_of(taken) and "hashpartitioning" not in plan_of(taken)
+        assert taken.columns == docs.columns
+        assert "Sort" not in plan_of(taken) and "hashpartitioning" not in plan_of(taken)
         smaller = expected
 
 

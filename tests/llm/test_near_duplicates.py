@@ -60,12 +60,12 @@ def test_crowded_nodes_and_large_clusters_are_split_without_losing_links(spark,
 def test_the_threshold_is_inclusive_and_odd_ids_have_defined_results(spark):
     words = random_words(random.Random(2), 200)
     texts = [" ".join(part) for part in (words[:100], words[:80], words[100:], words[100:179])]
-    rows = [*enumerate(texts), (1, texts[1]), (None, texts[0]), (7, texts[2]), (7, "other"), (8, "OTHER")]
+    rows = [*enumerate(texts), (1, texts[1]), (None, texts[0]), (7, texts[2]), (7, "other"), (8, "OTHER"), (2, "")]
     assert rows_of(find_near_duplicates(documents(spark, rows), shingle_words=1), "doc_id", "component_id", "kept") == [
         (None, None, True),
         (0, 0, True),
         *[(1, 0, False)] * 2,
-        (2, 2, True),
+        *[(2, 2, True)] * 2,
         (3, 3, True),
         *[(7, 2, False)] * 2,
         (8, 2, False),

@@ -50,7 +50,8 @@ def test_sequences_hold_every_document_whole_with_little_room_to_spare(spark):
     rows = list(enumerate([*texts, "a " * 255, "a " * 256, "a " * 511, prose(rng, 20_000)]))
     rows += [rows[0], (None, "no id")]
     packed = pack_pieces(cut_pieces(documents(spark, rows), capacity=256), 256, open_bins=200, shard_tokens=80_000)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
     expected = [(n, at // 256, at, *ids[at : at + 256]) for n, ids in encoded for at in range(0, len(ids), 256)]

@@ -31,8 +31,8 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
 
     filtered, unique, mixed, _ = kept
     assert set(filtered) == {n for n, text, *_ in rows if text not in junk}
-    assert unique == Counter([*range(len(good)), 100])
-    assert {mixed[n] / unique[n] for n in unique} <= {0, 1, 2} and mixed != unique and set(mixed) <= set(unique)
+    assert unique == Counter(range(len(good)))
+    assert max(mixed.values()) == 2 and mixed != unique and set(mixed) <= set(unique)
     assert Counter(n for (n,) in rows_of(docs.where("doc_id < 1000 AND piece = 0"), "doc_id")) == mixed
 
 

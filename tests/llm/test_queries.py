@@ -6,6 +6,8 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,7 +22,8 @@ STATED = [name.lower() for name in vars(queries_sql) if name.isupper()]
 def beside(spark, query, table: str, key: str) -> pd.DataFrame:
     """A query's result joined to one of its input tables."""
     folder = sample_dataset("sf0.01")
-    return query(spark, folder).toPandas().merge(pd.read_parquet(f"{folder}/{table}.parquet"), on=key, suffixes=("", "_in"))
+    inputs = pd.read_parquet(f"{folder}/{table}.parquet")
+    return query(spark, folder).toPandas().merge(inputs, on=key, suffixes=("", "_in"))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -74,3 +77,29 @@ def test_piece_checksums_are_those_of_the_tokenizers_ids(spark):
     for row in beside(spark, queries.packed_pieces, "documents", "doc_id").itertuples():
         ids = [*tokenizer.encode(row.text, add_special_tokens=False).ids, 1][row.start : row.start + 4096]
         assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
+ROWS_FROM_NULLS = {
+    **dict.fromkeys(STATED, 3),
+    **dict.fromkeys(["license_scan", "source_mix", "main_text", "quality_scores", "packed_pieces"], 3),
+    "language_model_scores": 3,
+    "top_inner_products": 0,
+}
+
+
+@pytest.fixture(scope="module")
+def nulls_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("nulls")
+    for name in ("documents", "labels", "pages", "embeddings"):
+        schema = pq.read_schema(f"{sample_dataset('sf0.001')}/{name}.parquet")
+        rows = pa.table([pa.nulls(3, field.type) for field in schema], schema=schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ROWS_FROM_NULLS)
+def test_tables_of_nothing_but_nulls(spark, nulls_dir, with_other_cases, name):
+    def check(name: str) -> None:
+        assert len(getattr(queries, name)(spark, nulls_dir).collect()) == ROWS_FROM_NULLS[name]
+
+    with_other_cases(check)

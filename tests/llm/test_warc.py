@@ -58,7 +58,8 @@ def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
     archive = sorted(tmp_path.glob("out/*.warc.zst"))[0].read_bytes()
     magic, size = struct.unpack_from("<II", archive)
     plain = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size])))
-    assert magic == 0x184D2A5D and plain.stream_reader(archive, read_across_frames=True).read().startswith(b"WARC/1.1\r\n")
+    assert magic == 0x184D2A5D
+    assert plain.stream_reader(archive, read_across_frames=True).read().startswith(b"WARC/1.1\r\n")
 
 
 def test_odd_ids_and_urls_and_small_payloads(spark, tmp_path):
@@ -85,7 +86,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
         (b"Length: 12", b"Length: -12", "missing or malformed content-length"),
         (b"Length: 12", b"Length: 11", "block length differs from content-length"),
         (b"some content", b"some contest", "block differs from its digest"),
-        (b"Content-Length", b"WARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\nContent-Length", "payload differs from its digest"),
+        (b"WARC-Date", b"WARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\nWARC-Date", "payload differs from its digest"),
         (b"WARC-Type: ", b"warc-type:\r\n\t", None),
     ],
 )
@@ -112,5 +113,6 @@ def test_a_plain_dictionary_is_loaded_and_needed():
     rng = random.Random(2)
     dictionary = zstandard.train_dictionary(2048, [RECORD + prose(rng, 20).encode() for _ in range(200)])
     frame, content = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD), dictionary.as_bytes()
-    assert errors_in(warc_format.skippable_header(warc_format.DICTIONARY_MAGIC, len(content)) + content + frame) == [None]
+    header = warc_format.skippable_header(warc_format.DICTIONARY_MAGIC, len(content))
+    assert errors_in(header + content + frame) == [None]
     assert "ictionary" in errors_in(frame)[0]

@@ -114,7 +114,7 @@ class AttentionModel:
         seen, stride, shares = self._forward(windows), self.architecture.stride, self._class_shares
         targets = windows[:, -stride:].ravel()
         classes = self._class_of.take(targets)
-        # The logits' gradient is ``misses`` times the classes' shares times ``scale``; narrower arrays take the factors.
+        # The logits' gradient is ``misses`` times the classes' shares times ``scale``. Narrower arrays take both.
         misses, scale = seen.odds, _widened((targets != self.padding_id) / seen.total_odds, seen.hidden)
         misses.ravel()[self._cells_of(classes)] -= seen.total_odds / shares.take(classes)
         d_output = _outer_sum(seen.hidden * scale, misses) * shares
@@ -140,7 +140,8 @@ class AttentionModel:
         return vector[: self._ends[1]].reshape(self._shapes[0]), vector[self._ends[1] :]
 
     def _matrices(self) -> list[np.ndarray]:
-        return [self.parameters[start:end].reshape(shape) for (start, end), shape in zip(pairwise(self._ends), self._shapes)]
+        parts = (self.parameters[start:end] for start, end in pairwise(self._ends))
+        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
     def _cells_of(self, classes: np.ndarray) -> np.ndarray:
         """Where each position's class lies in the flattened odds."""
@@ -160,7 +161,8 @@ class AttentionModel:
         hidden = context @ value
         hidden += current
         odds = _exp(hidden @ output)
-        return _Activations(inputs, keys, queries, attention, scale, context, hidden, odds, _flat(odds) @ self._class_shares)
+        total_odds = _flat(odds) @ self._class_shares
+        return _Activations(inputs, keys, queries, attention, scale, context, hidden, odds, total_odds)
 
 
 class Adagrad:
@@ -220,7 +222,8 @@ def _widened(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left, right = _flat(left), _flat(right)
-    return sum(left[at : at + _PRODUCT_ROWS].T @ right[at : at + _PRODUCT_ROWS] for at in range(0, len(left), _PRODUCT_ROWS))
+    steps = (slice(start, start + _PRODUCT_ROWS) for start in range(0, len(left), _PRODUCT_ROWS))
+    return sum(left[step].T @ right[step] for step in steps)
 
 
 def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:

@@ -53,7 +53,8 @@ class ChosenPath:
 
     def roots(self, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Put ``count`` documents in the root of every tree. Returns a node and a document for each membership."""
-        return np.tile(combine(np.arange(1, self.trees + 1), ~self.seed), count), np.repeat(np.arange(count), self.trees)
+        roots = combine(np.arange(1, self.trees + 1), ~self.seed)
+        return np.tile(roots, count), np.repeat(np.arange(count), len(roots))
 
     def descend(
         self, signatures: np.ndarray, nodes: np.ndarray, documents: np.ndarray, settled: np.ndarray, levels: int

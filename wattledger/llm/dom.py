@@ -11,10 +11,10 @@ MAX_DEPTH = 100
 
 # Kinds of HTML element.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
+    "span strike strong sub sup time tt u var wbr".split()
 )
-_CHILDLESS_TAGS = frozenset("area base body col embed head hr html input link meta param source track".split())
+_CHILDLESS_TAGS = frozenset("area base body col embed head hr html img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form label menu nav select svg video".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -88,7 +88,7 @@ class _TreeBuilder:
         if tag == "br":
             self._texts.append(" ")
         # Inline furniture is a node, so that it can be dropped; so are the tags within it, so that they pair up.
-        elif tag not in INLINE_TAGS or (is_furniture or self._open[-1].tag in INLINE_TAGS) and tag not in ("img", "wbr"):
+        elif tag not in INLINE_TAGS or is_furniture or self._open[-1].tag in INLINE_TAGS:
             self._end_text()
             while tag not in INLINE_TAGS and self._open[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                 self._open.pop()
@@ -143,5 +143,6 @@ def _pruned(node: Node, in_article: bool) -> Node | None:
 
     is_furniture = node.is_furniture or "header" in (node.tag, node.name.removeprefix("site-")) and not in_article
     # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-    wraps_page = "main" in node.landmarks or "h1" in node.landmarks and (node.tag == "form" or "article" in node.landmarks)
+    has_story = "h1" in node.landmarks and (node.tag == "form" or "article" in node.landmarks)
+    wraps_page = "main" in node.landmarks or has_story and node.tag not in ("aside", "footer", "nav")
     return node if node.children and (wraps_page or not is_furniture) else None

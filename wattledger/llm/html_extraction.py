@@ -51,7 +51,8 @@ def _cohorts(batches: Batches, most_pages: int) -> Iterator[list[dict]]:
     members, chars = [], 0
     for batch in slices(batches, "html"):
         for page in batch.to_pylist():
-            if members and (page["cohort"] != members[0]["cohort"] or len(members) == most_pages or chars > COHORT_CHARS):
+            is_full = len(members) == most_pages or chars > COHORT_CHARS
+            if members and (is_full or page["cohort"] != members[0]["cohort"]):
                 yield members
                 members, chars = [], 0
             members.append(page)

@@ -54,7 +54,9 @@ class LatticeHash:
     chance ``recall``. That depends on its distance alone, since a Gaussian projection of any difference is Gaussian.
     """
 
-    def __init__(self, width: int, count: int, min_cosine: float, recall: float, probes: int = 2, seed: int = 0) -> None:
+    def __init__(
+        self, width: int, count: int, min_cosine: float, recall: float, probes: int = 2, seed: int = 0
+    ) -> None:
         random = np.random.default_rng(seed)
         scale = SPREAD / math.sqrt(max(2 - 2 * min_cosine, 1e-9))
         unrelated = _meeting_chance(random, scale * math.sqrt(2), blocks=1, probes=0)
@@ -68,7 +70,8 @@ class LatticeHash:
         """Keys by vector, table and probe; the first probe is its own cell. Vectors of different groups never meet."""
         steps = np.array_split(directions, len(directions) // _VECTORS_PER_STEP + 1)
         points = ((step @ self._projection + self._shift).reshape(-1, self.blocks, 8) for step in steps)
-        keys = np.concatenate([cell_keys(step, self.probes) for step in points]).reshape(len(directions), self.tables, -1)
+        keys = np.concatenate([cell_keys(step, self.probes) for step in points])
+        keys = keys.reshape(len(directions), self.tables, -1)
         return combine(keys, combine(groups[:, None, None], np.arange(self.tables)[:, None])).view(np.int64)
 
 

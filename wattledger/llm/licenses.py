@@ -61,7 +61,8 @@ def match_passages(
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]], min_dice: float) -> DataFrame:
     """One row per template and bigram, with the sizes of the passages that could match the template."""
     rows = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
-    texts = spark.range(1, numPartitions=1).select(F.inline(constant(rows, "array<struct<license string, text string>>")))
+    listed = constant(rows, "array<struct<license string, text string>>")
+    texts = spark.range(1, numPartitions=1).select(F.inline(listed))
     ratio = min_dice / (2 - min_dice) - _TOLERANCE
     return _with_bigrams(texts.withColumn("text", _normalised(F.col("text"))), "license").select(
         "license",
@@ -81,7 +82,8 @@ def _with_bigrams(texts: DataFrame, owner: str) -> DataFrame:
     """Each text's hash as ``passage``, and the hashes of its distinct ``bigrams`` with their number as ``size``."""
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
     split = texts.select(owner, computed_once(passage=F.xxhash64("text"), words=words)).where("array_size(words) > 1")
-    bigrams = F.expr("array_distinct(transform(sequence(1, array_size(words) - 1), i -> xxhash64(words[i - 1], words[i])))")
+    pairs = F.expr("transform(sequence(1, array_size(words) - 1), i -> xxhash64(words[i - 1], words[i]))")
+    bigrams = F.array_distinct(pairs)
     return split.select(owner, "passage", computed_once(bigrams=bigrams)).withColumn("size", F.array_size("bigrams"))
 
 

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattledger.llm.tasks import Batches, Columns, map_batches
 from wattledger.operators.components import connected_components

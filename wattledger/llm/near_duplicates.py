@@ -8,7 +8,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,13 +17,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import quoted
 from wattledger.llm.arrays import binary_matrix, from_binary, to_binary
 from wattledger.llm.chosen_path import TOKEN, ChosenPath
 from wattledger.llm.links import LINK_SCHEMA, component_roots, star_links
 from wattledger.llm.shingles import link_similar_sets, shingle_sets
 from wattledger.llm.tasks import Batches, Columns, map_batches, map_groups, slices
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.sizes import size_of
+from wattledger.operators.ranking import keep_first
+from wattledger.operators.sizes import part_of, size_of
 from wattledger.operators.staging import stage
 
 SHINGLE_WORDS = 5
@@ -43,7 +45,7 @@ _MEMBER_SCHEMA = "node long, doc_id long, pivot long"
 def find_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, recall: float = 0.999
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and whether it is ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable by links) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``. No link is
     ever false, and one at the threshold is found with a chance of about ``recall`` or more.
@@ -66,15 +68,23 @@ def find_near_duplicates(
     links = _confirmed_links(sets, Fraction(threshold).limit_denominator()).union(copies)
     roots = component_roots(stage(links, "links")).withColumnRenamed("node", "doc_id")
     component = F.coalesce("root", "doc_id").alias("component_id")
-    return sketches.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, F.isnull("root").alias("kept"))
+    kept = F.isnull("root").alias("kept")
+    return sketches.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component, kept)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns."""
-    dropped = find_near_duplicates(documents, shingle_words, threshold).where("NOT kept").select("doc_id").distinct()
-    return lookup_join(documents, stage(dropped, "dropped"), ["doc_id"], ["text"], "left_anti").select(documents["*"])
+    """One row of each group, with all its columns: that with the least id, and of a repeated id the longest text."""
+    groups = find_near_duplicates(documents, shingle_words, threshold).dropna(subset="doc_id")
+    ids = groups.groupBy("doc_id", "kept").agg(F.count("*").alias("rows"))
+    ids = stage(ids.where("NOT kept OR rows > 1"), "dropped-or-repeated")
+    matching = partial(lookup_join, documents, on=["doc_id"], spread_by=["text"])
+    kept = matching(part_of(ids, "doc_id"), how="left_anti")
+    if not (repeated := part_of(ids, "doc_id", where="kept")).isEmpty():
+        longest = [F.length("text").desc(), "text"]
+        kept = kept.union(keep_first(matching(repeated, how="left_semi"), ["doc_id"], longest))
+    return kept.select(*map(quoted, documents.columns))
 
 
 def _sketch(documents: DataFrame, shingle_words: int, trees: ChosenPath) -> DataFrame:
@@ -158,7 +168,7 @@ def _full_sets(documents: DataFrame, roots: DataFrame, shingle_words: int) -> Da
     members = roots.select(F.explode(F.array("node", "root")).alias("doc_id"), F.col("root").alias("cluster"))
     texts = lookup_join(documents.select("doc_id", "text"), stage(members.distinct(), "clusters"), ["doc_id"], ["text"])
     sets = map_batches(texts.distinct(), shingle, "doc_id long, cluster long, size long, shingles binary")
-    return stage(sets.withColumn("set_no", F.monotonically_increasing_id()), "sets")
+    return stage(sets.where("size > 0").withColumn("set_no", F.monotonically_increasing_id()), "sets")
 
 
 def _confirmed_links(sets: DataFrame, threshold: Fraction) -> DataFrame:

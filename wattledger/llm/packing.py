@@ -79,7 +79,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, ``length``, ``ids``, ``doc_ids`` and their ``offsets``."""
+    """One row per sequence: ``sequence_id``, ``length``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(
         F.sum("length").alias("length"),

@@ -1,4 +1,4 @@
-"""Splitting texts into words: runs of characters other than space, tab, line feed, vertical tab, form feed and return."""
+"""Splitting texts into words: runs of characters other than the six of ASCII white space."""
 
 from dataclasses import dataclass
 
