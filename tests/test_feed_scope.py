@@ -23,7 +23,8 @@ REPORTS = {
     **{
         report.__name__: ("outages", report)
         for report in (score_suspects, series.rolling_rate, series.episodes, series.gaps, series.capacity_ratings,
-                       series.measure_findings, outlook.state_outlook, sketches.units_in_outage, sketches.outage_quantiles)
+                       series.measure_findings, outlook.state_outlook, sketches.units_in_outage,
+                       sketches.outage_quantiles)
     },
     **{
         report.__name__: ("generator_view", report)

@@ -119,7 +119,11 @@ EXPECTED = {
         (2, day(1), "46_1", 100, 10, 10),
         *((4, day(number), "12_2_1", 100, 0, 0) for number in (1, 2)),
     ],
-    "high_watermark": [(1, "2025-03-03", "2025-03-03", True, 3), (2, "2025-3-1", "2025-03-01", False, 3), (5, None, None, True, 0)],
+    "high_watermark": [
+        (1, "2025-03-03", "2025-03-03", True, 3),
+        (2, "2025-3-1", "2025-03-01", False, 3),
+        (5, None, None, True, 0),
+    ],
     "page_ledger": [
         (1, 1, 0, 2, 1, 1, 1, "2025-03-04", False, False),
         (1, 1, 2, 1, 1, 0, 1, "2025-03-03", False, True),
@@ -162,7 +166,7 @@ EXPECTED = {
         ("7_1", day(1), day(1), 1, 20, 2400, False),
     ],
     "rolling_outage_rate": [
-        *((day(number), "46_1", *window) for number, window in {1: (1, 100), 2: (2, 75), 3: (3, 50), 6: (4, 40)}.items()),
+        *((day(n), "46_1", *window) for n, window in {1: (1, 100), 2: (2, 75), 3: (3, 50), 6: (4, 40)}.items()),
         *((day(1), unit, 1, percent) for unit, percent in {"46_2": 100, "7_1": 200, "orphan": 0}.items()),
         (date(2024, 3, 31), "7_1", 1, 0),
     ],
@@ -180,7 +184,10 @@ EXPECTED = {
         (day(1), "orphan", "zero_capacity", 0, 0, 0),
     ],
     "stream_facility_view": [(1, day(3), "46", 1, 100, 100, 100), (1, day(4), "46", 2, 200, 50, 25)],
-    "stream_unit_status": [(1, "46_1", day(4), "Birch", 100, 40, 40, True), (1, "46_2", day(4), "Birch", 100, 10, 10, True)],
+    "stream_unit_status": [
+        (1, "46_1", day(4), "Birch", 100, 40, 40, True),
+        (1, "46_2", day(4), "Birch", 100, 10, 10, True),
+    ],
     "stream_outage_alerts": [(1, day(3), "46_1", 3, 100, False), (1, day(4), "46_1", 2, 40, True)],
     "stream_quality_windows": [(minute(0), 3, 1, 1, 0), (minute(60), 3, 0, 0, 1)],
     "stream_error_bursts": [(1, minute(55), minute(65), 2, 1), (1, minute(75.5), minute(75.5), 1, 1)],

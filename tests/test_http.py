@@ -51,7 +51,8 @@ def test_a_good_body_is_masked_in_every_form_and_stays_json(spark):
     body = json.dumps(echo("made-up/key")).replace("/", "\\/")
     schema = "feed_id BIGINT, pull_no INT, kind STRING, page_offset BIGINT, endpoint STRING, length INT"
     source = http.PagedSource("made-up/key", connections=1, transport=lambda url, timeout: (200, body))
-    assert json.loads(source.fetch(frame(spark, schema, [(1, 1, "page", 0, URL, 5)])).first().body) == echo("***REDACTED***")
+    (attempt,) = source.fetch(frame(spark, schema, [(1, 1, "page", 0, URL, 5)])).collect()
+    assert json.loads(attempt.body) == echo("***REDACTED***")
 
 
 def test_the_librarys_own_log_is_masked(caplog):

@@ -173,7 +173,8 @@ def test_pages_without_a_valid_row_are_an_error(warehouse, sources):
 def recording(spark, rows: list[dict], pull_no: int = 1, **waves) -> RecordedPull:
     answers = [("count", 0, {"total": len(rows)})]
     answers += [("page", at, {"data": rows[at : at + PAGE_SIZE]}) for at in range(0, len(rows), PAGE_SIZE)]
-    attempts = [(1, pull_no, kind, at, 0, None, 200, json.dumps({"response": body}), None) for kind, at, body in answers]
+    bodies = {(kind, at): json.dumps({"response": response}) for kind, at, response in answers}
+    attempts = [(1, pull_no, *request, 0, None, 200, body, None) for request, body in bodies.items()]
     return RecordedPull(frame(spark, ATTEMPT_SCHEMA, attempts), pull_no, **waves)
 
 

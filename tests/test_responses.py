@@ -76,7 +76,7 @@ def test_no_depth_length_or_escape_changes_what_is_read(spark):
     nested = ["[" * depth + '{"outage": 1.50, "b": 2.50}' + "]" * depth for depth in (17, 100, 50_000)]
     fields = {f'"outage": {text}': text for text in (*nested, "7" * 5000)}
     fields |= {f'"outage": "1", "other": {text}': "1" for text in (nested[-1], "7" * 1200, f'{{"{"k" * 60_000}": 1}}')}
-    fields |= {'"\\u006futage": 1.50': "1.50", '"outag\\u0065":1e3': "1e3", '"outage": "\\ud800", "capacity": 1.50': "?"}
+    fields |= {'"\\u006futage": 1.50': "1.50", '"outag\\u0065":1e3': "1e3", '"outage": "\\ud800", "period": 1.50': "?"}
     bodies = [f'{{"response": {{"data": [{{{text}}}]}}}}' for text in fields]
     entries = responses.page_entries(classified(spark, bodies), "page_offset")
     assert rows_of(entries, "page_offset", "outage") == list(enumerate(fields.values()))
@@ -89,7 +89,8 @@ def test_no_depth_length_or_escape_changes_what_is_read(spark):
 
 def test_ordinary_bodies_are_not_read_by_python(spark, monkeypatch):
     monkeypatch.setattr(responses, "read_body", lambda *_: ("read by Python", None, None))
-    bodies = [f'{{"response": {{"total": 1, "data": [{{"outage": {text}}}]}}}}' for text in ('"1.50\\n"', "12.5", "1.50")]
+    values = ('"1.50\\n"', "12.5", "1.50")
+    bodies = [f'{{"response": {{"total": 1, "data": [{{"outage": {text}}}]}}}}' for text in values]
     rows = [(1, 1, kind, n, 0, None, 200, body, None) for kind in ("count", "page") for n, body in enumerate(bodies)]
     verdicts = responses.classify(frame(spark, ATTEMPT_SCHEMA, rows), ["only in this test"])
     assert set(rows_of(verdicts, "page_offset", "verdict")) == {(0, "ok"), (1, "ok"), (2, "read by Python")}

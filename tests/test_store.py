@@ -65,7 +65,7 @@ def test_a_one_row_upsert_rewrites_only_its_day_and_reports_only_its_own_changes
 
 
 def test_stored_rows_are_not_sorted_or_shuffled_to_meet_a_small_batch(spark):
-    old, new = (stage(landed(spark, (1, "2025-01-01", "46", outage)), label) for outage, label in zip("12", ("old", "new")))
+    old, new = (stage(landed(spark, (1, "2025-01-01", "46", "0")), label) for label in ("old", "new"))
     steps_above_stored_rows = plan_of(upsert_rows(old, new, RAW_KEY, ["row_seq"])).partition("/old-")[0]
     assert "LeftAnti" in steps_above_stored_rows
     assert not [step for step in ("Exchange", "Sort", "Aggregate", "Window") if step in steps_above_stored_rows]
@@ -102,7 +102,8 @@ def test_a_summary_follows_its_table_whichever_job_writes_it(spark, warehouse):
 
 
 def test_a_warehouse_of_months_without_a_record_is_recognised(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), RAW, Partitioning(by_day=False)).overwrite(landed(spark, (1, "2025-01-31", "46", "1")))
+    raw = KeyedTable(spark, str(tmp_path), RAW, Partitioning(by_day=False))
+    raw.overwrite(landed(spark, (1, "2025-01-31", "46", "1")))
     assert not Warehouse(spark, tmp_path).partitioning.by_day
 
 

@@ -25,7 +25,8 @@ def adjusted_rates(outages: DataFrame, passes: int = 10) -> DataFrame:
     levels = ends.withColumn("adjusted_percent", F.col("mean_percent"))
     for _ in range(passes - 1):
         levels = _with_levels(ends, stage(_date_effects(dates, levels), "effects"))
-    return levels.groupBy(*UNIT).agg(*(F.max(name).alias(name) for name in ("readings", "mean_percent", "adjusted_percent")))
+    results = (F.max(name).alias(name) for name in ("readings", "mean_percent", "adjusted_percent"))
+    return levels.groupBy(*UNIT).agg(*results)
 
 
 def _span_ends(outages: DataFrame) -> DataFrame:

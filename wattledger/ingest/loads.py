@@ -50,7 +50,8 @@ class Extract:
     def events(self) -> DataFrame:
         """The retries, skipped rows and failures of the requests that each load needed."""
         retries = events.retries(self.attempts, self._up_to_the_end(self.answers))
-        return retries.union(events.skipped_rows(self._up_to_the_end(self.entries))).union(events.failures(self.summary))
+        skipped = events.skipped_rows(self._up_to_the_end(self.entries))
+        return retries.union(skipped).union(events.failures(self.summary))
 
     def replaced_feeds(self) -> DataFrame:
         """The feeds whose stored rows give way, also to a full load that was cut short: its resume completes it."""
@@ -76,7 +77,8 @@ def extract(plan: DataFrame, pull: Pull, extra_fields: Sequence[str] = ()) -> Ex
 
     answers = pages.select(*REQUEST_KEY, F.col("attempt").alias("answer"))
     answers = answers.union(scans.select(*PULL_KEY, F.lit("count"), F.lit(0), "answer"))
-    return Extract(scan.summarize_scans(scans, pages), entries, count_attempts.union(page_attempts), answers, extra_fields)
+    attempts = count_attempts.union(page_attempts)
+    return Extract(scan.summarize_scans(scans, pages), entries, attempts, answers, extra_fields)
 
 
 def adopt(warehouse: Warehouse, raw: DataFrame, feeds: DataFrame) -> None:
@@ -131,7 +133,8 @@ def run_loads(
 def _store(warehouse: Warehouse, read: Extract) -> None:
     rows, replaced = read.rows(), read.replaced_feeds()
     dropped = rows_of_feeds(periods_of(raw_summary(warehouse)), replaced)
-    partitions = warehouse.raw.partitions_of(rows.select("feed_id", "period").union(dropped.select("feed_id", "period")))
+    periods = rows.select("feed_id", "period").union(dropped.select("feed_id", "period"))
+    partitions = warehouse.raw.partitions_of(periods)
     warehouse.raw.replace_groups(replaced, rows, ARRIVAL_ORDER, partitions)
     warehouse.progress.upsert(progress_after(read.summary, periods_of(raw_summary(warehouse))))
 

@@ -28,7 +28,7 @@ class Pull(Protocol):
         """The attempts for count requests, including those of ``loads``."""
 
     def page_attempts(self, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``scans`` with each ``total`` cut to where the scan is known to end, and the attempts for pages up to there."""
+        """``scans`` with each ``total`` cut to where it is known to end, and the attempts for the pages up to there."""
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,8 @@ def backtest_duration(outages: DataFrame, split: datetime.date = DEFAULT_SPLIT)
     training = examples.where(F.col("recovery_date") < split)
     common = training.groupBy(*SITUATION).agg(F.count_distinct("generator_id", "recovery_date").alias("episodes"))
     common = common.where(F.col("episodes") >= MIN_EPISODES)
-    medians = stage(_median_days(training, SITUATION, "usual_days").join(common, list(SITUATION), "left_semi"), "medians")
+    medians = _median_days(training, SITUATION, "usual_days").join(common, list(SITUATION), "left_semi")
+    medians = stage(medians, "medians")
     baselines = stage(_median_days(training, ["feed_id", "down"], "baseline"), "baselines")
 
     held_out = lookup_join(examples.where(F.col("period_date") >= split), medians, SITUATION, READING_KEY, "left")

@@ -96,5 +96,6 @@ def _fit(count: float, means: np.ndarray, covariances: np.ndarray) -> list[float
     if not covariances[1, 1]:
         return None
     slope = covariances[0, 1] / covariances[1, 1]
-    weights = ridge_weights(covariances[2:, 2:], covariances[0, 2:] - slope * covariances[1, 2:], PRIOR_EXAMPLES / count)
+    with_misses = covariances[0, 2:] - slope * covariances[1, 2:]
+    weights = ridge_weights(covariances[2:, 2:], with_misses, PRIOR_EXAMPLES / count)
     return [means[0] - slope * means[1], slope, -weights @ means[2:], *weights]

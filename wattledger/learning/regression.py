@@ -26,7 +26,8 @@ def product_sums(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     ship_library(rows.sparkSession.sparkContext)
     parts = rows.select("feed_id", *variables).mapInPandas(sum_products, "feed_id long, products array<double>")
     cells = parts.select("feed_id", F.posexplode("products")).groupBy("feed_id", "pos").agg(F.sum("col").alias("total"))
-    return cells.groupBy("feed_id").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("products"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "total")))
+    return cells.groupBy("feed_id").agg(in_order["total"].alias("products"))
 
 
 def moments(products: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

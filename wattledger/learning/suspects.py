@@ -38,7 +38,8 @@ def score_suspects(outages: DataFrame) -> DataFrame:
     odd = stage(_odd_readings(in_range), "odd-readings")
 
     readings = in_range.groupBy("feed_id").agg(F.count("*").alias("fleet_readings"))
-    fleet = stage(odd.groupBy("feed_id", *PATTERN).agg(F.count("*").alias("fleet_cases")).join(readings, "feed_id"), "fleet")
+    cases = odd.groupBy("feed_id", *PATTERN).agg(F.count("*").alias("fleet_cases"))
+    fleet = stage(cases.join(readings, "feed_id"), "fleet")
     odd = odd.withColumn("other_cases", F.count("*").over(Window.partitionBy(*UNIT, *PATTERN)) - 1)
     prior_cases = PRIOR_READINGS * F.col("fleet_cases") / F.col("fleet_readings")
     rate = (F.col("other_cases") + prior_cases) / (F.col("unit_readings") + PRIOR_READINGS)

@@ -47,7 +47,8 @@ def build_model(
             return _build_changes(warehouse, stage(summaries.summarise_raw(raw), "summary"), lambda _: raw, run_id)
 
         def whole_history(feeds: DataFrame) -> Callable[[], None]:
-            return partial(warehouse.outages.replace_groups, feeds, unique_readings(normalize(rows_of_feeds(raw, feeds))))
+            readings = unique_readings(normalize(rows_of_feeds(raw, feeds)))
+            return partial(warehouse.outages.replace_groups, feeds, readings)
 
         return _build(warehouse, gates.unit_catalog(normalize(raw)), whole_history, run_id)
 

@@ -67,7 +67,9 @@ def changed_days(periods: DataFrame, built: DataFrame) -> DataFrame:
     sides = periods.select(*FEED_DAY, RAW_DIGEST).unionByName(
         built.select(*FEED_DAY, F.col(RAW_DIGEST).alias("built_from")), allowMissingColumns=True
     )
-    days = sides.groupBy(*FEED_DAY).agg(F.bit_xor(RAW_DIGEST).alias(RAW_DIGEST), F.max("built_from").alias("built_from"))
+    days = sides.groupBy(*FEED_DAY).agg(
+        F.bit_xor(RAW_DIGEST).alias(RAW_DIGEST), F.max("built_from").alias("built_from")
+    )
     is_current = F.coalesce(F.col(RAW_DIGEST) == F.col("built_from"), F.lit(False))
     return stage(days.where(~is_current).drop("built_from"), "changed-days")
 

@@ -1,5 +1,6 @@
 """How many rows a table has and how much memory they take, measured rather than estimated from file sizes."""
 
+import time
 from collections.abc import Callable
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from wattledger.functions.columns import quoted
 
+_PATIENCE_SECONDS = 60
+
 
 class Size(NamedTuple):
     rows: int = 0
@@ -24,7 +27,8 @@ _most_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 def size_of(table: DataFrame) -> Size:
     """The table's size. It takes one pass, unless this DataFrame was staged or has been measured before."""
     if table not in _sizes:
-        remember(table, measure_during(table, lambda rows: rows.write.format("noop").mode("append").save()))
+        observed = measure_during(table, lambda rows: rows.write.format("noop").mode("append").save())
+        remember(table, observed or Size(*table.select(*_measures(table.schema)).first()))
     return _sizes[table]
 
 
@@ -32,11 +36,18 @@ def fits_within(table: DataFrame, limit_bytes: int) -> bool:
     return _most_bytes.get(table, limit_bytes + 1) <= limit_bytes or size_of(table).bytes <= limit_bytes
 
 
-def measure_during(table: DataFrame, action: Callable[[DataFrame], object]) -> Size:
-    """Run an action that reads every row once, and measure the rows on their way."""
-    size, row = Observation(), _row_bytes(table.schema)
-    measures = ("count(*) AS rows", f"coalesce(sum({row}), 0) AS bytes", f"coalesce(max({row}), 0) AS widest_row")
-    action(table.observe(size, *map(F.expr, measures)))
+def measure_during(table: DataFrame, action: Callable[[DataFrame], object]) -> Size | None:
+    """Run an action that reads every row once, and measure the rows on their way.
+
+    The measures come by Spark's listener bus, which drops events when it is overloaded. There is then no result.
+    """
+    size = Observation()
+    action(table.observe(size, *_measures(table.schema)))
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    while not size._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
     return Size(**size.get)
 
 
@@ -57,6 +68,12 @@ def part_of(table: DataFrame, *columns: str, where: Column | str | None = None)
     return at_most(part, _most_bytes[table]) if table in _most_bytes else part
 
 
+def _measures(schema: StructType) -> list[Column]:
+    row = _row_bytes(schema)
+    measures = ("count(*) AS rows", f"coalesce(sum({row}), 0) AS bytes", f"coalesce(max({row}), 0) AS widest_row")
+    return [F.expr(measure) for measure in measures]
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for a row's size in Spark's format: a word for the null flags and each field, plus what fields point to."""
     extras = (_extra_bytes(prefix + quoted(field.name), field.dataType) for field in schema)

@@ -68,7 +68,8 @@ def slice_groups(
     """
     cells = stage(cells, "cells")
     depth = F.least("_candidates", F.col("last_row") - F.col("_skipped"))
-    way = F.when(depth <= ranking.GROUP_TOP_K_LIMIT, "top-k").when(F.col("_candidates") <= ranking.GROUP_ROW_LIMIT, "task")
+    fits_one_task = F.col("_candidates") <= ranking.GROUP_ROW_LIMIT
+    way = F.when(depth <= ranking.GROUP_TOP_K_LIMIT, "top-k").when(fits_one_task, "task")
     spans = stage(_band_spans(cells, bounds, group).withColumn("_way", way.otherwise("cluster")), "band-spans")
     most_bytes = size_of(cells).bytes + size_of(cells).rows * size_of(spans).widest_row
 
@@ -81,7 +82,8 @@ def slice_groups(
 
     ways = spans.where("_candidates > 0").groupBy("_way").agg(F.max(depth)).collect() or [("top-k", 1)]
     slices = reduce(DataFrame.union, (numbered(*way) for way in ways))
-    slices = slices.withColumn("row_no", F.col("row_no") + F.col("_skipped")).where("row_no BETWEEN first_row AND last_row")
+    slices = slices.withColumn("row_no", F.col("row_no") + F.col("_skipped"))
+    slices = slices.where("row_no BETWEEN first_row AND last_row")
     return slices.select(group, "row_no", *rows.columns), spans.select(group, "total_rows")
 
 

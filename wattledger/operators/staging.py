@@ -24,7 +24,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     size = measure_during(rows, lambda measured: measured.write.mode(mode).parquet(path))
-    return remember(rows.sparkSession.read.schema(rows.schema).parquet(path), size)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return remember(written, size) if size else written
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,7 +1,6 @@
 """Typing and checking raw rows, and building the model from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.model import build, gates, integrity, spellings
 from wattledger.model import normalize as cleaning

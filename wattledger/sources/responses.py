@@ -112,7 +112,8 @@ def failure() -> Column:
 
 def describe(failure: Column) -> Column:
     """A ``failure`` as a line for a report."""
-    return F.when(failure.isNotNull(), F.concat_ws(": ", failure.verdict, failure.status.cast("string"), failure.detail))
+    parts = failure.verdict, failure.status.cast("string"), failure.detail
+    return F.when(failure.isNotNull(), F.concat_ws(": ", *parts))
 
 
 def count_answers(attempts: DataFrame) -> DataFrame:

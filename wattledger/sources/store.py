@@ -159,7 +159,7 @@ class KeyedTable(PartitionedTable):
         self._record_schema()
 
     def recover(self) -> None:
-        """Finish a write that an earlier run left half done. Its folder is then of no more use, but is left in place."""
+        """Finish a write that an earlier run left half done. That run's folder stays, though it is of no more use."""
         for marker in files.matching(self.spark, self._pending_path, f"*/{_UNFINISHED}"):
             folder = f"{self._pending_path}/{marker.partition('/')[0]}"
             rows = self.spark.read.parquet(f"{folder}/rows")
@@ -185,7 +185,11 @@ class KeyedTable(PartitionedTable):
             self._finish(folder, rows, partitions)
 
     def upsert(
-        self, batch: DataFrame, order: Sequence[str] = (), partitions: Partitions | None = None, run_id: str | None = None
+        self,
+        batch: DataFrame,
+        order: Sequence[str] = (),
+        partitions: Partitions | None = None,
+        run_id: str | None = None,
     ) -> None:
         """Replace or add each key of ``batch`` with its last row by ``order``; see ``upsert_rows``. Safe to repeat.
 
@@ -197,7 +201,9 @@ class KeyedTable(PartitionedTable):
         """Replace the stored rows that have a key of ``batch`` by ``combine(those rows, batch)``."""
         self._rewrite(batch, partial(merge_rows, key=self.layout.key, combine=combine), partitions)
 
-    def keep_newest(self, batch: DataFrame, order: Sequence[ColumnOrName], partitions: Partitions | None = None) -> None:
+    def keep_newest(
+        self, batch: DataFrame, order: Sequence[ColumnOrName], partitions: Partitions | None = None
+    ) -> None:
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
         self.merge(batch, lambda stored, new: latest(stored.union(new), self.layout.key, order), partitions)
 
@@ -269,7 +275,7 @@ class Summary(PartitionedTable):
         parts = defaultdict(dict)
         for partition, names in self._table.stored_files().items():
             parts["/".join(step for step in partition.split("/") if not step.startswith(DAY))][partition] = names
-        seals = {f"{part}/_from-{hashlib.sha256(repr(made_of).encode()).hexdigest()}": part for part, made_of in parts.items()}
+        seals = {f"{part}/_from-{hashlib.sha256(repr(parts[part]).encode()).hexdigest()}": part for part in parts}
         if missing := seals.keys() - files.matching(self.spark, self.path, "*/*/_from-*"):
             stale = [seals[seal] for seal in missing]
             rows = self._table.read([partition for part in stale for partition in parts[part]])

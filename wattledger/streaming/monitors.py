@@ -105,7 +105,7 @@ def track_error_bursts(warehouse: Warehouse, log_lines: DataFrame) -> DataStream
 
 
 def _time_around(pieces: DataFrame) -> tuple[Column, Column]:
-    """Whether a burst is within a gap of the time that the pieces span, and the first month in which such a one ends."""
+    """Whether a burst is within a gap of the time that the pieces span, and the first month in which one can end."""
     first, last = pieces.agg(F.min(F.unix_micros("first_at")), F.max(F.unix_micros("last_at"))).first()
     gap = BURST_GAP_SECONDS * 1_000_000
     start, end = F.timestamp_micros(F.lit(first - gap)), F.timestamp_micros(F.lit(last + gap))

@@ -114,7 +114,8 @@ def _found_entities(model: Model, requests: DataFrame) -> DataFrame:
 
     searches = stage(requests.select(*_LISTING, "term").distinct(), "searches")
     found = found_in("generator", model.units()).unionByName(found_in("facility", model.facilities), True)
-    entities = found.groupBy(*model.scope, *TEXT_COLUMNS, *_LISTING).agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    terms = F.sort_array(F.collect_list("term")).alias("terms")
+    entities = found.groupBy(*model.scope, *TEXT_COLUMNS, *_LISTING).agg(terms)
     text = _sort_value({name: F.col(name) for name in TEXT_COLUMNS})
     return entities.withColumns(
         {
@@ -137,6 +138,7 @@ def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Itera
             # Every pass must see the very same sums, down to their last bit.
             rows = stage(rows, "facility-days")
         measures = dict(zip(MEASURES, map(F.col, MEASURES if is_unit else FACILITY_MEASURES)))
+        keys = {name: value if is_unit else F.round(value, SUM_DECIMALS) for name, value in measures.items()}
         return rows.select(
             *model.scope,
             F.lit(is_unit).alias("is_unit"),
@@ -145,7 +147,7 @@ def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Itera
             (F.lit(ANY_DAY) if dates is None else F.unix_date("period_date")).alias("day"),
             "period_date",
             *(value.alias(name) for name, value in measures.items()),
-            *((value if is_unit else F.round(value, SUM_DECIMALS)).alias(f"{name}_key") for name, value in measures.items()),
+            *(key.alias(f"{name}_key") for name, key in keys.items()),
         )
 
     # The calendar bounds the dates, however many requests there are.
