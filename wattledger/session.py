@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import sys
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -26,8 +27,11 @@ CLUSTER_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
-    # Batch jobs want throughput rather than short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # Batch jobs want throughput rather than short pauses. Hadoop starts a process to set each local file's mode.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+    # Listing local folders one by one is quicker than a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Readings compress to a few bytes each, so even one megabyte of a file or shuffle is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
