@@ -34,7 +34,7 @@ def test_gradients_agree_with_finite_differences(model):
 
     def loss_at(index: int, step: float) -> float:
         model.parameters[index] += step
-        loss = -model.log_probabilities(windows).sum() * math.log(10)
+        loss = -model.log_probabilities(windows).sum() * math.log2(10)
         model.parameters[index] -= step
         return loss
 

@@ -8,17 +8,17 @@ counts give the token within its class.
 
 from dataclasses import dataclass
 from itertools import pairwise
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
 
 from wattledger.llm.arrays import offsets_of, row_numbers, run_offsets, spans
 
-# Clipping logits to this keeps exp() finite, at less cost than subtracting each row's maximum.
-_LOGIT_LIMIT = 30.0
-# BLAS multiplies matrices of up to this many rows without first repacking them.
-_PRODUCT_ROWS = 768
+# Logits are in bits. Clipping them to this keeps their powers finite, at less cost than subtracting each row's maximum.
+_LOGIT_LIMIT = 40.0
+# The output layer takes this many positions at a time, which stay in the processor's cache from start to end.
+_OUTPUT_ROWS = 768
 
 
 @dataclass(frozen=True)
@@ -33,21 +33,19 @@ class Architecture:
 
 
 class _Activations(NamedTuple):
-    """Arrays by window and position.
+    """Arrays by window and position. ``attention`` times ``attention_scale`` are the attention weights.
 
-    Neither softmax is divided out, since its rows are the widest arrays here. ``attention`` times ``attention_scale``
-    are the attention weights, and ``odds`` times the classes' shares over ``total_odds`` are their probabilities.
+    No softmax is divided out here, since its rows are the widest arrays; narrower ones take the factor instead.
     """
 
     inputs: np.ndarray
+    current: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attention_scale: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
-    total_odds: np.ndarray
 
 
 class AttentionModel:
@@ -61,7 +59,7 @@ class AttentionModel:
         classes = _frequency_classes(shares, architecture.classes)
         class_shares = np.bincount(classes, shares)
         self._class_of = np.append(classes, 0)
-        self._log_share_of_class = np.append(np.log10(shares / class_shares[classes]), 0)
+        self._log_shares = np.append(np.log10(shares), 0)
         self._class_shares = class_shares.astype(np.float32)
 
         width, window, stride = architecture.width, architecture.window, architecture.stride
@@ -100,39 +98,36 @@ class AttentionModel:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log10 probability of each row's last ``stride`` ids given those before them; 0 for padding."""
         targets = windows[:, -self.architecture.stride :].ravel()
-        seen, classes = self._forward(windows), self._class_of.take(targets)
-        of_class = seen.odds.take(self._cells_of(classes)) * self._class_shares.take(classes) / seen.total_odds
-        logs = (np.log10(of_class) + self._log_share_of_class.take(targets)) * (targets != self.padding_id)
+        hidden, classes = _flat(self._attend(windows).hidden), self._class_of.take(targets)
+        steps = (self._class_odds(hidden[step], classes[step]) for step in _steps(len(targets)))
+        lifts = np.concatenate([odds.take(cells) / totals for odds, totals, cells in steps])
+        logs = (np.log10(lifts) + self._log_shares.take(targets)) * (targets != self.padding_id)
         return logs.reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gradient of the windows' negative natural log likelihood.
+        """The gradient of the windows' negative log2 likelihood.
 
         Returns the ids that were read, a row for the embedding of each, and a vector for all other parameters.
         """
-        _, _, query, value, output = self._matrices()
-        seen, stride, shares = self._forward(windows), self.architecture.stride, self._class_shares
-        targets = windows[:, -stride:].ravel()
-        classes = self._class_of.take(targets)
-        # The logits' gradient is ``misses`` times the classes' shares times ``scale``. Narrower arrays take both.
-        misses, scale = seen.odds, _widened((targets != self.padding_id) / seen.total_odds, seen.hidden)
-        misses.ravel()[self._cells_of(classes)] -= seen.total_odds / shares.take(classes)
-        d_output = _outer_sum(seen.hidden * scale, misses) * shares
-        d_hidden = misses @ (output * shares).T.copy()
-        d_hidden *= scale
-
-        d_context = d_hidden @ value.T.copy()
+        _, _, query, value, _ = self._matrices()
+        seen, stride = self._attend(windows), self.architecture.stride
+        d_hidden, d_output = self._output_gradient(_flat(seen.hidden), windows[:, -stride:].ravel())
+        d_value = _flat(seen.context).T @ d_hidden
+
+        d_context = (d_hidden @ value.T.copy()).reshape(seen.context.shape)
         d_context *= seen.attention_scale
+        d_inputs = seen.attention.swapaxes(1, 2) @ d_context
+        d_context *= log(2)
         d_scores = d_context @ seen.keys
-        d_scores -= _widened(_row_sums(d_context * seen.context), d_scores)
+        d_scores -= _widened(_row_sums(np.multiply(d_context, seen.context, out=seen.context)), d_scores)
         d_scores *= seen.attention
-        d_queries = d_scores @ seen.inputs
-        d_inputs = seen.attention.swapaxes(1, 2) @ d_context
         d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
-        d_inputs[:, -stride:] += d_hidden + d_queries @ query.T.copy()
+        d_queries = _flat(d_scores @ seen.inputs)
+        d_query = _flat(seen.current).T @ d_queries
+        d_hidden += d_queries @ query.T.copy()
+        d_inputs[:, -stride:] += d_hidden.reshape(seen.current.shape)
 
         ids, d_embedding = _sum_by_id(windows[:, :-1].ravel(), _flat(d_inputs))
-        d_query, d_value = _outer_sum(seen.inputs[:, -stride:], d_queries), _outer_sum(seen.context, d_hidden)
         return ids, d_embedding, np.concatenate([d_inputs.sum(axis=0), d_query, d_value, d_output], axis=None)
 
     def split(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,26 +138,38 @@ class AttentionModel:
         parts = (self.parameters[start:end] for start, end in pairwise(self._ends))
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
-    def _cells_of(self, classes: np.ndarray) -> np.ndarray:
-        """Where each position's class lies in the flattened odds."""
-        return np.arange(len(classes)) * len(self._class_shares) + classes
-
-    def _forward(self, windows: np.ndarray) -> _Activations:
-        embedding, position, query, value, output = self._matrices()
+    def _attend(self, windows: np.ndarray) -> _Activations:
+        embedding, position, query, value, _ = self._matrices()
         inputs = embedding.take(windows[:, :-1], axis=0)
         inputs += position
-        current, keys = inputs[:, -self.architecture.stride :], inputs.swapaxes(1, 2).copy()
-        queries = current @ query
-        attention = _exp(queries @ keys)
+        current, keys = inputs[:, -self.architecture.stride :].copy(), inputs.swapaxes(1, 2).copy()
+        queries = (_flat(current) @ query).reshape(current.shape)
+        attention = _powers(queries @ keys)
         attention *= self._causal_mask
         scale = _widened(1 / _row_sums(attention), queries)
         context = attention @ inputs
         context *= scale
-        hidden = context @ value
+        hidden = (_flat(context) @ value).reshape(current.shape)
         hidden += current
-        odds = _exp(hidden @ output)
-        total_odds = _flat(odds) @ self._class_shares
-        return _Activations(inputs, keys, queries, attention, scale, context, hidden, odds, total_odds)
+        return _Activations(inputs, current, keys, queries, attention, scale, context, hidden)
+
+    def _class_odds(self, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Odds, their totals, and where ``classes`` lie in them. A class has its share times its odds over the total."""
+        odds = _powers(hidden @ self.parameters[self._ends[-2] :].reshape(self._shapes[-1]))
+        return odds, odds @ self._class_shares, np.arange(0, odds.size, odds.shape[1]) + classes
+
+    def _output_gradient(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        output, shares, classes = self._matrices()[-1], self._class_shares, self._class_of.take(targets)
+        back, own_shares, is_token = (output * shares).T.copy(), shares.take(classes), targets != self.padding_id
+        d_hidden, d_output = np.empty_like(hidden), np.zeros_like(output)
+        for step in _steps(len(targets)):
+            misses, totals, cells = self._class_odds(hidden[step], classes[step])
+            misses.put(cells, misses.take(cells) - totals / own_shares[step])
+            scale = _widened(is_token[step] / totals, hidden[step])
+            np.multiply(misses @ back, scale, out=d_hidden[step])
+            scale *= hidden[step]
+            d_output += scale.T @ misses
+        return d_hidden, d_output * shares
 
 
 class Adagrad:
@@ -199,10 +206,14 @@ def _frequency_classes(shares: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
+def _steps(count: int) -> list[slice]:
+    return [slice(start, start + _OUTPUT_ROWS) for start in range(0, count, _OUTPUT_ROWS)]
+
+
+def _powers(logits: np.ndarray) -> np.ndarray:
     if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
         np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 # Numpy is slow to loop over short rows. The helpers below give it one long loop or a matrix product instead.
@@ -220,12 +231,6 @@ def _widened(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
     return per_row.repeat(like.shape[-1]).reshape(like.shape)
 
 
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left, right = _flat(left), _flat(right)
-    steps = (slice(start, start + _PRODUCT_ROWS) for start in range(0, len(left), _PRODUCT_ROWS))
-    return sum(left[step].T @ right[step] for step in steps)
-
-
 def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     whole_row = np.dtype((np.void, matrix.strides[0]))
     matrix.view(whole_row).put(places, rows.view(whole_row))
@@ -233,9 +238,13 @@ def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
 
 def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, and the sum of the rows of each."""
-    ordered, width = np.sort(ids), rows.shape[1]
+    # Seen as complex numbers, two columns are added at once.
+    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    ordered, width = np.sort(ids), pairs.shape[1]
     distinct = ordered[run_offsets(ordered)[:-1]].astype(np.intp)
     places = np.empty(distinct[-1] + 1, np.intp)
     places[distinct] = np.arange(len(distinct))
     cells = np.arange(len(distinct) * width).reshape(-1, width).take(places.take(ids), axis=0)
-    return distinct, np.bincount(cells.ravel(), rows.ravel()).astype(rows.dtype).reshape(-1, width)
+    sums = np.zeros(len(distinct) * width, pairs.dtype)
+    np.add.at(sums, cells.ravel(), pairs.ravel())
+    return distinct, sums.view(rows.dtype).reshape(len(distinct), -1)
