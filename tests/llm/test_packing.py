@@ -18,6 +18,7 @@ from wattledger.llm.packing import OpenBins, assemble_sequences, cut_pieces, pac
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(subwords, "CACHED_WORDS", 300)
+    monkeypatch.setattr(subwords, "TABLE_SLOTS", 2000)
     rng, tokenizer = random.Random(0), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     parts = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́\0'sΣİé1.😀", "the", "'ll", "<|endoftext|>", "École", "!?"]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(2000)]

@@ -124,7 +124,7 @@ def featurise(texts: pa.Array) -> Features:
     """
     words = Words.of(texts)
     rows, lengths = row_numbers(words.offsets), np.diff(words.offsets)
-    unigrams, bigrams = _ngram_counts(words.hashes()[words.codes], rows, 0, WORD_SLOTS)
+    unigrams, bigrams = _ngram_counts(words.hashes[words.codes], rows, 0, WORD_SLOTS)
     families = (unigrams, bigrams, *_ngram_counts(_shapes(words, rows), rows, WORD_SLOTS, SHAPE_SLOTS))
     parts = [(keys, np.sqrt(counts / lengths[keys >> _SLOT_BITS])) for keys, counts in families]
 

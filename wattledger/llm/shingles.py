@@ -20,7 +20,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.offsets)
     starts = offsets_of(np.maximum(lengths, width))
     hashes = np.zeros(starts[-1], np.uint64)
-    hashes[spans(starts[:-1], lengths)] = words.hashes()[words.codes]
+    hashes[spans(starts[:-1], lengths)] = words.hashes[words.codes]
     runs = hashes
     for step in range(1, width):
         runs = combine(runs[:-1], hashes[step:])

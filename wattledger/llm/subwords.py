@@ -15,7 +15,9 @@ from wattledger.llm.arrays import from_binary, offsets_of, spans, to_binary
 from wattledger.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS, _LONGEST_CACHED_WORD = 600_000, 64
+CACHED_WORDS, _LONGEST_CACHED_WORD = 450_000, 64
+# A row of the table of recent words holds a word's number of ids and then those ids.
+TABLE_SLOTS, _ROW_WIDTH = 2**20, 8
 _TEXTS_PER_CALL = 256
 
 # The pre-tokenizer of word-level vocabularies, which makes each run of letters a piece of its own.
@@ -50,13 +52,16 @@ class SubwordEncoder:
     """Gives exactly the tokenizer's ids, without added special tokens, as flat ids and offsets.
 
     A tokenizer that drops white space encodes a text as it encodes its words one by one. Most words recur, so
-    remembering their ids saves most of its work. A new word of plain letters needs none of its general text handling
-    and goes straight to its model.
+    remembering their ids saves most of its work. A word is looked for in a table of recent words by its 64-bit hash,
+    which numpy does for a whole batch at once, and then without its punctuation in a dictionary. A new word of plain
+    letters needs none of the tokenizer's general text handling and goes straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._hashes = np.zeros(TABLE_SLOTS, np.uint64)
+        self._rows = np.zeros((TABLE_SLOTS, _ROW_WIDTH), np.min_scalar_type(self.vocabulary_size))
         self._cache: dict[str, bytes] = {}
         spaced, *apart = self._encode([" one\ttwo \n", "one", "two"])
         self._drops_white_space = spaced == b"".join(apart)
@@ -69,9 +74,25 @@ class SubwordEncoder:
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Encode each text as the ids of its words, one word after another."""
-        ids, offsets = _ragged(self._encode_vocabulary(words.vocabulary))
-        lengths = np.diff(offsets)[words.codes]
-        return ids[spans(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        slots = (words.hashes % np.uint64(TABLE_SLOTS)).astype(np.intp)
+        rows, absent = self._rows.take(slots, axis=0), np.flatnonzero(self._hashes.take(slots) != words.hashes)
+        new_ids, offsets = _ragged(self._encode_vocabulary(words.vocabulary.take(absent)))
+        self._enter(words.hashes[absent], slots[absent], new_ids, offsets)
+
+        starts, lengths = np.arange(1, rows.size, _ROW_WIDTH), rows[:, 0].astype(np.intp)
+        starts[absent], lengths[absent] = rows.size + offsets[:-1], np.diff(offsets)
+        starts, lengths = starts.take(words.codes), lengths.take(words.codes)
+        return np.append(rows, new_ids).take(spans(starts, lengths)), offsets_of(lengths)[words.offsets]
+
+    def _enter(self, hashes: np.ndarray, slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Give each slot to the first of its new words that fits a row."""
+        lengths = np.diff(offsets)
+        fitting = np.flatnonzero(lengths < _ROW_WIDTH)
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        rows = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, _ROW_WIDTH)), _ROW_WIDTH)[offsets[chosen]]
+        rows[:, 0] = lengths[chosen]
+        self._hashes[slots], self._rows[slots] = hashes[chosen], rows
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> list[bytes]:
         """Closing punctuation is encoded apart where the tokenizer would split it off, so fewer words are new."""

@@ -29,7 +29,7 @@ class FrequentWords:
 
     def look_up(self, words: Words) -> Columns:
         """Per text: its number of words, the sum of the logs of its frequent words, and the hashes of the others."""
-        hashes = words.hashes().view(np.int64)
+        hashes = words.hashes.view(np.int64)
         logs = np.zeros(len(hashes))
         if len(self.hashes):
             places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
@@ -55,9 +55,11 @@ class UnigramModel:
     @classmethod
     def count(cls, documents: DataFrame) -> "UnigramModel":
         def count_words(batches: Batches) -> Iterator[Columns]:
-            for batch in slices(batches, "text"):
-                words = Words.of(batch["text"], lower=True)
-                yield words.vocabulary, np.bincount(words.codes)
+            for batch in batches:
+                split = (Words.of(part["text"], lower=True) for part in slices([batch], "text"))
+                parts = [pa.table({"word": words.vocabulary, "count": np.bincount(words.codes)}) for words in split]
+                totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+                yield from (part.columns for part in totals.to_batches())
 
         partial = map_batches(documents.select("text"), count_words, "word string, count long")
         counts = stage(partial.groupBy(F.xxhash64("word").alias("word")).agg(F.sum("count").alias("count")), "words")

@@ -1,6 +1,8 @@
 """Splitting texts into words: runs of characters other than the six of ASCII white space."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ class Words:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(lengths))
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """The 64-bit hash of each entry of the vocabulary."""
-        digest = xxhash.xxh64_intdigest
         encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        return np.array([digest(word, _SPARK_SEED) for word in encoded], np.uint64)
+        return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64, len(encoded))
