@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import computed_once, constant
 from wattledger.llm.license_templates import TEMPLATES
 from wattledger.operators.joins import lookup_join
+from wattledger.operators.staging import stage
 
 MIN_DICE = 0.8
 
@@ -39,13 +40,16 @@ def match_passages(
     The passages of a text are the whole of it and each of its paragraphs, lines and sentences. Case, punctuation and
     the spelling of "licence" are ignored. Sets of n and m bigrams have a Dice coefficient of at most
     2 min(n, m) / (n + m), so a passage meets only templates of about its size, and only those that share a bigram.
+    The same bound says how many of a template's bigrams a match can lack. One more than that are its anchors, and a
+    text without any anchor is not even cut into passages.
     """
-    index = _template_index(documents.sparkSession, templates, min_dice)
-    smallest, largest = index.agg(F.min("min_size"), F.max("max_size")).first()
+    index = stage(_template_index(documents.sparkSession, templates, min_dice), "license-bigrams")
+    anchor = F.when(F.col("is_anchor"), F.col("bigram"))
+    smallest, largest, anchors = index.agg(F.min("min_size"), F.max("max_size"), F.collect_set(anchor)).first()
 
-    texts = documents.select("doc_id", computed_once(text=_normalised(F.col("text"))))
+    texts = _with_an_anchor(documents.select("doc_id", computed_once(text=_normalised(F.col("text")))), anchors)
     parts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in PASSAGE_BREAKS)))
-    passages = _with_bigrams(texts.select("doc_id", F.explode(parts).alias("text")), "doc_id")
+    passages = _with_bigrams(texts.select("doc_id", F.explode(parts).alias("text")))
     bigrams = passages.where(F.col("size").between(smallest, largest)).select(
         "doc_id", "passage", "size", F.explode("bigrams").alias("bigram")
     )
@@ -64,27 +68,47 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]],
     listed = constant(rows, "array<struct<license string, text string>>")
     texts = spark.range(1, numPartitions=1).select(F.inline(listed))
     ratio = min_dice / (2 - min_dice) - _TOLERANCE
-    return _with_bigrams(texts.withColumn("text", _normalised(F.col("text"))), "license").select(
+    split = texts.select("license", F.xxhash64("text").alias("template"), _words(_normalised(F.col("text"))))
+    # Long words are rare ones, which makes their bigrams the best anchors.
+    ranked = _each_bigram("transform", "named_struct('chars', length(words[i - 1] || words[i]), 'bigram', {})")
+    sized = split.withColumn("bigrams", F.sort_array(F.array_distinct(ranked), asc=False)["bigram"])
+    size = F.array_size("bigrams")
+    index = sized.select(
         "license",
-        F.col("passage").alias("template"),
-        F.col("size").alias("template_size"),
-        F.ceil(F.col("size") * ratio).alias("min_size"),
-        F.floor(F.col("size") / ratio).alias("max_size"),
-        F.explode("bigrams").alias("bigram"),
+        "template",
+        size.alias("template_size"),
+        F.ceil(size * ratio).alias("min_size"),
+        F.floor(size / ratio).alias("max_size"),
+        F.posexplode("bigrams").alias("place", "bigram"),
     )
+    return index.withColumn("is_anchor", F.expr("place <= template_size - min_size"))
+
+
+def _with_an_anchor(texts: DataFrame, anchors: Sequence[int]) -> DataFrame:
+    has_anchor = _each_bigram("exists", f"{{}} IN ({', '.join(map(str, anchors)) or 'NULL'})")
+    split = texts.select("*", computed_once(words=_words(F.col("text"))))
+    return split.where(has_anchor).drop("words")
 
 
 def _normalised(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
 
 
-def _with_bigrams(texts: DataFrame, owner: str) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words")
+
+
+def _each_bigram(function: str, body: str) -> Column:
+    """Apply an array function to the bigrams of ``words``, whose hash is ``{}`` in ``body``; null if there are none."""
+    places = "if(array_size(words) > 1, sequence(1, array_size(words) - 1), NULL)"
+    return F.expr(f"{function}({places}, i -> {body.format('xxhash64(words[i - 1], words[i])')})")
+
+
+def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Each text's hash as ``passage``, and the hashes of its distinct ``bigrams`` with their number as ``size``."""
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    split = texts.select(owner, computed_once(passage=F.xxhash64("text"), words=words)).where("array_size(words) > 1")
-    pairs = F.expr("transform(sequence(1, array_size(words) - 1), i -> xxhash64(words[i - 1], words[i]))")
-    bigrams = F.array_distinct(pairs)
-    return split.select(owner, "passage", computed_once(bigrams=bigrams)).withColumn("size", F.array_size("bigrams"))
+    split = passages.select("doc_id", computed_once(passage=F.xxhash64("text"), words=_words(F.col("text"))))
+    bigrams = computed_once(bigrams=F.array_distinct(_each_bigram("transform", "{}")))
+    return split.select("doc_id", "passage", bigrams).withColumn("size", F.array_size("bigrams"))
 
 
 def _best_match() -> tuple[Column, Column]:
