@@ -154,7 +154,7 @@ class AttentionModel:
         return _Activations(inputs, current, keys, queries, attention, scale, context, hidden)
 
     def _class_odds(self, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Odds, their totals, and where ``classes`` lie in them. A class has its share times its odds over the total."""
+        """Odds, their totals, and where ``classes`` lie in them. A probability is share times odds over total."""
         odds = _powers(hidden @ self.parameters[self._ends[-2] :].reshape(self._shapes[-1]))
         return odds, odds @ self._class_shares, np.arange(0, odds.size, odds.shape[1]) + classes
 

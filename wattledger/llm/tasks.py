@@ -44,14 +44,15 @@ def map_groups(
 
     Unlike ``applyInArrow`` this makes one call for thousands of small groups. The integer ``key`` is never null, and
     the caller has bounded the size of a group. The number of tasks is fixed, because a few bytes of input can stand
-    for much work.
+    for much work. So is the order of the rows, so that a task that is run again gives the very same result.
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in _whole_groups(batches, key):
             yield from transform(batch, run_offsets(batch[key].to_numpy()))
 
-    return map_batches(rows.repartition(task_count(rows), key).sortWithinPartitions(key), run, schema)
+    ordered = rows.repartition(task_count(rows), key).sortWithinPartitions(key, *rows.drop(key).columns)
+    return map_batches(ordered, run, schema)
 
 
 def task_count(rows: DataFrame) -> int:
