@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattledger.files import scratch_path
+from wattledger.files import scratch_path, scratch_scope
 from wattledger.operators.sizes import measure_during, remember
 
 
@@ -22,6 +22,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
+def stage_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``stage`` the result of ``compute``, and remove whatever that staged on its way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return write_and_read(compute(), path)
+
+
 def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     size = measure_during(rows, lambda measured: measured.write.mode(mode).parquet(path))
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
