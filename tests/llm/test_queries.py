@@ -81,8 +81,8 @@ def test_piece_checksums_are_those_of_the_tokenizers_ids(spark):
 
 ROWS_FROM_NULLS = {
     **dict.fromkeys(STATED, 3),
-    **dict.fromkeys(["license_scan", "source_mix", "main_text", "quality_scores", "packed_pieces"], 3),
-    "language_model_scores": 3,
+    **dict.fromkeys(["source_mix", "main_text", "quality_scores", "language_model_scores", "packed_pieces"], 3),
+    "license_scan": 1,
     "top_inner_products": 0,
 }
 

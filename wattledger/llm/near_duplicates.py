@@ -26,7 +26,7 @@ from wattledger.llm.tasks import Batches, Columns, map_batches, map_groups, slic
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.ranking import keep_first
 from wattledger.operators.sizes import part_of, size_of
-from wattledger.operators.staging import stage
+from wattledger.operators.staging import stage, stage_only_result
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -76,9 +76,12 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the least id, and of a repeated id the longest text."""
-    groups = find_near_duplicates(documents, shingle_words, threshold).dropna(subset="doc_id")
-    ids = groups.groupBy("doc_id", "kept").agg(F.count("*").alias("rows"))
-    ids = stage(ids.where("NOT kept OR rows > 1"), "dropped-or-repeated")
+
+    def dropped_or_repeated() -> DataFrame:
+        groups = find_near_duplicates(documents, shingle_words, threshold).dropna(subset="doc_id")
+        return groups.groupBy("doc_id", "kept").agg(F.count("*").alias("rows")).where("NOT kept OR rows > 1")
+
+    ids = stage_only_result(documents.sparkSession, dropped_or_repeated, "dropped-or-repeated")
     matching = partial(lookup_join, documents, on=["doc_id"], spread_by=["text"])
     kept = matching(part_of(ids, "doc_id"), how="left_anti")
     if not (repeated := part_of(ids, "doc_id", where="kept")).isEmpty():

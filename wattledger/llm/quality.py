@@ -15,6 +15,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.files import scratch_scope
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import combine, from_binary, row_numbers, run_offsets
 from wattledger.llm.tasks import Batches, slices, sum_over_partitions
@@ -99,18 +100,12 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, learner: Ftrl =
     averaged. Null ids and other labels are ignored, and several labels of one document count as their mean. Without
     examples, every text scores 0.5.
     """
-    labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    labels = stage(labels, "labels")
-    examples = lookup_join(documents.select("doc_id", "text"), labels, ["doc_id"], ["text"])
-    tasks = size_of(labels).rows // learner.examples_per_task + 1
-    turn = F.xxhash64("doc_id", "text")
-    examples = examples.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int")).sortWithinPartitions(turn)
-    examples = stage(examples.select("text", "label"), "examples")
-
-    state = np.zeros((2, SLOTS))
-    if total := size_of(examples).rows:
-        for _ in range(learner.passes):
-            shared = documents.sparkSession.sparkContext.broadcast(state)
+    spark, state = documents.sparkSession, np.zeros((2, SLOTS))
+    with scratch_scope(spark):
+        examples = _examples(documents, labels, learner.examples_per_task)
+        total = size_of(examples).rows
+        for _ in range(learner.passes if total else 0):
+            shared = spark.sparkContext.broadcast(state)
             state = _training_pass(examples, shared, learner) / total
             shared.destroy()
     return QualityModel(learner.weights(state))
@@ -164,6 +159,16 @@ def _profile(measures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (rows << _SLOT_BITS) + steps + WORD_SLOTS + SHAPE_SLOTS, np.full(len(rows), 0.5)
 
 
+def _examples(documents: DataFrame, labels: DataFrame, per_task: int) -> DataFrame:
+    """The labelled texts in a fixed pseudo-random order, since an online learner must not meet them sorted."""
+    labels = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    labels = stage(labels, "labels")
+    examples = lookup_join(documents.select("doc_id", "text"), labels, ["doc_id"], ["text"])
+    tasks, turn = size_of(labels).rows // per_task + 1, F.xxhash64("doc_id", "text")
+    examples = examples.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int")).sortWithinPartitions(turn)
+    return stage(examples.select("text", "label"), "examples")
+
+
 def _training_pass(examples: DataFrame, start: Broadcast, learner: Ftrl) -> np.ndarray:
     """The sum of the tasks' final states, each times its number of examples."""
 
