@@ -52,6 +52,14 @@ def test_templates_are_learned_per_host_in_cohorts(spark):
     assert rows_of(extract_main_text(rows, cohort_pages=40)) == expected
 
 
+def test_unmarked_comments_that_outweigh_the_article_are_left_out_of_a_table_layout():
+    rng = random.Random(4)
+    articles = [[prose(rng, 5), prose(rng, 40), prose(rng, 40)] for _ in range(4)]
+    layout = "<table><tr><td>{}<td><h1>{}</h1><p>{}<p>{}<tr><td><div>{}</div><div>{}</div></table>"
+    pages = [layout.format(prose(rng, 9), *blocks, prose(rng, 60), prose(rng, 60)) for blocks in articles]
+    assert extracted(*pages) == [" ".join(blocks) for blocks in articles]
+
+
 def test_copies_and_shared_lines_are_not_taken_for_template():
     rng = random.Random(2)
     story, shared = prose(rng, 200), prose(rng, 8)

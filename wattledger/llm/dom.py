@@ -22,9 +22,10 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 
 # Words in classes, ids and roles that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar sidenav signup "
+    "social sponsor sponsored subscribe topbar topnav widget".split()
 )
 # Classes that begin like this describe an element rather than name it: "has-sidebar", "category-social".
 _DESCRIPTIONS = ("has-", "with-", "no-", "tag-", "category-")

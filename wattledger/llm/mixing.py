@@ -43,7 +43,10 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """Per source and share of the corpus: ``source_size``, ``target``, whole ``epochs`` and the ``threshold``."""
+    """Per source and share of the corpus: ``source_size``, ``target``, whole ``epochs`` and the ``threshold``.
+
+    It applies to any rows of the sources that it was planned for, and leaves out rows of other sources.
+    """
 
     thresholds: DataFrame
     shares: tuple[float, ...]

@@ -17,6 +17,8 @@ WIDEST_LAYOUT = 24
 CONSTANT_SHARE = 0.8
 # The share of an element's varying text that one child must hold to stand for all of it.
 DOMINANT_SHARE = 0.6
+# A child with the title and this many blocks needs less, since unmarked comments can outweigh their article.
+STORY_SHARE, STORY_BLOCKS = 0.25, 3
 MENU_LINK_SHARE = 0.8
 # How many different articles must agree before text within an article counts as template. An ordinary paragraph takes
 # more, because a few articles can share one by chance.
@@ -104,18 +106,31 @@ class Wrapper:
 
     def _content_root(self, node: Node) -> Node:
         """Follow the slots in which the site's pages differ most, down to the element that holds the whole article."""
-        while node.tag != "article" and node.children:
-            marked = [child for child in node.children if child.landmarks - {"h1"}]
-            weights = {child: self._weight(child) for child in marked or node.children}
-            best = max(weights, key=weights.get)
-            rivals = [child for child, weight in weights.items() if weight and child is not best]
-            if weights[best] < DOMINANT_SHARE * sum(weights.values()):
-                break
-            if not marked and (not weights[best] or best.tag in PROSE_TAGS or any(_continues(best, n) for n in rivals)):
-                break
-            node = best
+        while node.tag != "article" and node.children and (child := self._holder_of_article(node)):
+            node = child
         return node
 
+    def _holder_of_article(self, node: Node) -> Node | None:
+        """The one child that holds all of the article, if there is one."""
+        marked = [child for child in node.children if child.landmarks - {"h1"}]
+        weights = {child: self._weight(child) for child in marked or node.children}
+        total, best = sum(weights.values()), max(weights, key=weights.get)
+        if marked:
+            return best if weights[best] >= DOMINANT_SHARE * total else None
+
+        stories = [child for child in node.children if self._is_story(child, node)]
+        if len(stories) == 1:
+            best = stories[0]
+        elif not total or weights[best] < DOMINANT_SHARE * total:
+            return None
+        rivals = (child for child, weight in weights.items() if weight and child is not best)
+        return None if best.tag in PROSE_TAGS or any(_continues(best, rival) for rival in rivals) else best
+
+    def _is_story(self, node: Node, parent: Node) -> bool:
+        """Whether an element has a title with a body of its own, rather than with only a lead or a byline."""
+        is_weighty = self._varying_chars[node] > STORY_SHARE * self._varying_chars[parent]
+        return is_weighty and "h1" in node.landmarks and sum(1 for _ in self._texts(node)) >= STORY_BLOCKS
+
     def _blocks(self, node: Node, is_prose: bool, in_article: bool) -> Iterator[str]:
         in_article |= node.tag == "article"
         constant_from = max(MIN_PROSE_WITNESSES if is_prose else MIN_WITNESSES, CONSTANT_SHARE * self._witnesses)
@@ -129,7 +144,7 @@ class Wrapper:
 
 def _continues(body: Node, sibling: Node) -> bool:
     """Whether a sibling with varying text belongs to the same article: its title, its prose or another section."""
-    is_section = (sibling.tag, sibling.name) == (body.tag, body.name) and (bool(body.name) or body.tag != "div")
+    is_section = (sibling.tag, sibling.name) == (body.tag, body.name) and (bool(body.name) or body.tag == "section")
     return "h1" in sibling.landmarks or sibling.tag in PROSE_TAGS or is_section
 
 
