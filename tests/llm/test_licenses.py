@@ -55,7 +55,7 @@ def test_notices_and_whole_licences_are_named(spark):
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "Copyright 2031 Made-Up Ltd. All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "Copyright (c) 2031 Made-Up Ltd\n" + TEMPLATES["BSD-3-Clause"][0].replace("\n", "\n * "): "BSD-3-Clause",
-        "The driver was licensed under the old rules, with all rights that they gave.": None,
+        "The pilot was licensed under the old rules, with all rights that they gave.": None,
     }
     found = scan_licenses(documents(spark, enumerate(cases)))
     assert rows_of(found, "doc_id", "license") == list(enumerate(cases.values()))
