@@ -33,6 +33,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in transform(batches):
             yield pa.record_batch([_typed(values, field.type) for values, field in zip(columns, fields)], fields)
+        # The process lives on for other tasks, which may need this memory for numpy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
