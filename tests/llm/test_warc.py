@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import struct
+import tracemalloc
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
@@ -103,12 +104,38 @@ def test_an_http_length_is_checked():
 def test_damaged_frames_never_raise():
     frame, rng = frame_of(RECORD), random.Random(1)
     assert errors_in(frame + frame[:-9]) == [None, "archive ends within a frame"]
-    assert errors_in(frame + b"junk" + frame) == [None, "not a Zstandard frame"]
+    assert errors_in(frame + b"junk" + frame) == [None, "not a Zstandard frame", None]
     assert [bool(error) for error in errors_in(frame[:-1] + bytes([frame[-1] ^ 1]) + frame)] == [True, False]
     for place in range(len(frame)):
         assert errors_in(frame[:place] + rng.randbytes(3) + frame[place + 1 :])[0]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 65_536])
+def test_damage_anywhere_in_a_frame_spares_its_neighbours(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_format, "_CHUNK_BYTES", chunk_bytes)
+    before, hit, after = (frame_of(warc_format.format_record(HEADERS, block)) for block in (b"a", b"b", b"c"))
+    for place in range(len(hit)):
+        for damaged in (hit[:place], hit[:place] + bytes([hit[place] ^ 0xFF]) + hit[place + 1 :]):
+            records = warc_format.read_records(io.BytesIO(before + damaged + after))
+            sound = [(offset, record.payload) for offset, record in records if not record.error]
+            assert sound == [(0, b"a"), (len(before + damaged), b"c")]
+
+
+def test_a_frame_is_not_decompressed_beyond_what_it_declares(monkeypatch):
+    monkeypatch.setattr(warc_format, "UNDECLARED_BYTES", 1000)
+    zeros = bytes(50_000_000)
+    flood, long_record = frame_of(zeros), frame_of(warc_format.format_record(HEADERS, bytes(200_000)))
+    dictionary = warc_format.skippable_header(warc_format.DICTIONARY_MAGIC, len(flood)) + flood
+    archive = frame_of(RECORD + zeros) + flood + long_record
+
+    tracemalloc.start()
+    errors = errors_in(archive), errors_in(dictionary)[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert errors[0] == ["block length differs from content-length", "not a WARC record", None]
+    assert errors[1] == "dictionary is too large" and peak < 5_000_000
+
+
 def test_a_plain_dictionary_is_loaded_and_needed():
     rng = random.Random(2)
     dictionary = zstandard.train_dictionary(2048, [RECORD + prose(rng, 20).encode() for _ in range(200)])

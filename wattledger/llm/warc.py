@@ -34,7 +34,8 @@ def read_archives(spark: SparkSession, path: str, opener: Callable[[str], Binary
 
     The columns are ``archive``, ``offset``, ``headers`` (by lower-case name), ``payload``, ``payload_bytes``,
     ``payload_digest`` (base32 SHA-1), ``error``, ``record_type``, ``record_id`` and ``url``. Damage never fails the
-    job: it gives a row with an ``error``. An empty file or folder gives no rows.
+    job: it gives a row with an ``error``, and the records after it are still read. An empty file or folder gives no
+    rows.
 
     Spark hands each task whole compressed files. For archives too large for that, give an ``opener`` that turns a
     file's URI into a stream on the executors.

@@ -16,6 +16,10 @@ import zstandard
 # Magic numbers: of a compressed frame, of the first of the sixteen skippable frames, and of the dictionary's.
 FRAME_MAGIC, SKIPPABLE_MAGIC, DICTIONARY_MAGIC = 0xFD2FB528, 0x184D2A50, 0x184D2A5D
 BLANK_LINE = b"\r\n\r\n"
+# The most that is decompressed for a dictionary or a record's header. A record's block may be as long as it declares.
+UNDECLARED_BYTES = 16 * 1024 * 1024
+_CHUNK_BYTES = 64 * 1024
+_FRAME_START = struct.pack("<I", FRAME_MAGIC)
 
 # The fields that every record has, and their forms.
 _REQUIRED_FIELDS = {
@@ -42,6 +46,41 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class _Cursor:
+    """Reads a stream ahead of ``offset`` and keeps those bytes, so that they can be searched if they prove damaged."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.offset = 0
+        self._stream, self._held, self._used = stream, bytearray(), 0
+
+    def at_end(self) -> bool:
+        return not self._held and not self._fetch()
+
+    def read(self, size: int) -> bytes:
+        start, self._used = self._used, self._used + size
+        while len(self._held) < self._used:
+            if not self._fetch():
+                raise DamagedArchiveError("archive ends within a frame")
+        return bytes(self._held[start : self._used])
+
+    def advance(self, size: int) -> None:
+        del self._held[:size]
+        self.offset, self._used = self.offset + size, 0
+
+    def advance_to_next_frame(self) -> None:
+        self.advance(1)
+        while (found := self._held.find(_FRAME_START)) < 0:
+            self.advance(max(len(self._held) - len(_FRAME_START) + 1, 0))
+            if not self._fetch():
+                found = len(self._held)
+                break
+        self.advance(found)
+
+    def _fetch(self) -> bool:
+        self._held += (chunk := self._stream.read(_CHUNK_BYTES))
+        return bool(chunk)
+
+
 def digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -60,19 +99,21 @@ def skippable_header(magic: int, size: int) -> bytes:
 def read_records(stream: BinaryIO) -> Iterator[tuple[int, Record]]:
     """Each record of an archive with the offset of its frame, one frame in memory at a time.
 
-    A damaged record is reported and the next one read. Where frames can no longer be told apart, one last error stands
-    for the rest of the archive.
+    Damage is reported at its offset and costs only the records that it touches. The extent of a damaged frame cannot
+    be trusted, so reading goes on at the next magic number after its start.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    try:
-        while frame := _next_frame(stream):
+    decompressor, cursor = zstandard.ZstdDecompressor(), _Cursor(stream)
+    while not cursor.at_end():
+        try:
+            frame = _next_frame(cursor)
             if _magic(frame) == FRAME_MAGIC:
-                yield offset, _decode(frame, decompressor)
-            elif _magic(frame) == DICTIONARY_MAGIC and offset == 0:
+                yield cursor.offset, _decode(frame, decompressor)
+            elif _magic(frame) == DICTIONARY_MAGIC and cursor.offset == 0:
                 decompressor = zstandard.ZstdDecompressor(_load_dictionary(frame[8:]))
-            offset += len(frame)
-    except (DamagedArchiveError, zstandard.ZstdError) as error:
-        yield offset, Record(error=str(error))
+            cursor.advance(len(frame))
+        except (DamagedArchiveError, zstandard.ZstdError) as error:
+            yield cursor.offset, Record(error=str(error))
+            cursor.advance_to_next_frame()
 
 
 def parse_record(content: bytes) -> Record:
@@ -127,44 +168,51 @@ def _declared_digest(headers: Mapping[str, str], name: str) -> str | None:
 
 
 def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> Record:
-    try:
-        return parse_record(decompressor.decompressobj().decompress(frame))
-    except zstandard.ZstdError as error:
-        return Record(error=str(error))
+    """A few bytes of a frame can stand for gigabytes, so a long one is decompressed only as far as it declares."""
+    content = _inflate(frame, decompressor, UNDECLARED_BYTES)
+    if len(content) > UNDECLARED_BYTES:
+        head, ending, _ = content.partition(BLANK_LINE)
+        if ending and _LENGTH.fullmatch(length := _parse_head(head)[1].get("content-length", "")):
+            content = _inflate(frame, decompressor, len(head) + int(length) + 2 * len(BLANK_LINE))
+    return parse_record(content)
+
+
+def _inflate(frame: bytes, decompressor: zstandard.ZstdDecompressor, limit: int) -> bytes:
+    """A frame's content, or enough of it to show that it is longer than ``limit``."""
+    chunks, size = [], 0
+    with decompressor.stream_reader(frame) as reader:
+        while size <= limit and (chunk := reader.read(_CHUNK_BYTES)):
+            chunks.append(chunk)
+            size += len(chunk)
+    return b"".join(chunks)
 
 
 def _load_dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
     if _magic(content) == FRAME_MAGIC:
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        content = _inflate(content, zstandard.ZstdDecompressor(), UNDECLARED_BYTES)
+    if len(content) > UNDECLARED_BYTES:
+        raise DamagedArchiveError("dictionary is too large")
     return zstandard.ZstdCompressionDict(content)
 
 
-def _next_frame(stream: BinaryIO) -> bytes:
-    """The next frame's bytes, or none at the end. Its extent comes from its block headers, without decompressing."""
-    if not (start := stream.read(1)):
-        return b""
-    start += _read(stream, 3)
+def _next_frame(cursor: _Cursor) -> bytes:
+    """The bytes of the frame at the cursor. Its extent comes from its block headers, without decompressing."""
+    start = cursor.read(4)
     if _magic(start) & ~0xF == SKIPPABLE_MAGIC:
-        size = _read(stream, 4)
-        return start + size + _read(stream, int.from_bytes(size, "little"))
+        size = cursor.read(4)
+        return start + size + cursor.read(int.from_bytes(size, "little"))
     if _magic(start) != FRAME_MAGIC:
         raise DamagedArchiveError("not a Zstandard frame")
 
-    start += _read(stream, 1)
-    parts, is_last = [start, _read(stream, zstandard.frame_header_size(start) - len(start))], False
+    start += cursor.read(1)
+    parts, is_last = [start, cursor.read(zstandard.frame_header_size(start) - len(start))], False
     while not is_last:
-        header = _read(stream, 3)
+        header = cursor.read(3)
         bits = int.from_bytes(header, "little")
         is_last, is_run, size = bits & 1, (bits >> 1 & 3) == 1, bits >> 3
-        parts += header, _read(stream, 1 if is_run else size)
+        parts += header, cursor.read(1 if is_run else size)
     has_checksum = start[4] & 4
-    return b"".join([*parts, _read(stream, 4 if has_checksum else 0)])
-
-
-def _read(stream: BinaryIO, size: int) -> bytes:
-    if len(content := stream.read(size)) < size:
-        raise DamagedArchiveError("archive ends within a frame")
-    return content
+    return b"".join([*parts, cursor.read(4 if has_checksum else 0)])
 
 
 def _magic(frame: bytes) -> int:
