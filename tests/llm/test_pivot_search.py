@@ -43,6 +43,16 @@ def test_most_of_a_clustered_block_is_never_scored():
     assert scores.tolist() == sorted(vectors[1:] @ vectors[0], reverse=True)[:5] and scored < 400
 
 
+def test_scores_from_earlier_blocks_eliminate_a_far_block_but_keep_ties():
+    rng = np.random.default_rng(2)
+    centres = rng.choice([-100, 100], (2, 64))
+    near, far = (centre + rng.integers(-3, 4, (500, 64)) for centre in centres)
+    queries, block = (Block.of(np.arange(500), rows, pivot_distances(rows, centres)) for rows in (near, far))
+    _, scores, _ = queries.top(queries, 0, 5)
+    assert block.top(queries, 0, 5)[2] > 100 and block.top(queries, 0, 5, floor=scores[-1])[2] == 0
+    assert queries.top(queries, 0, 5, floor=scores[-1])[1].tolist() == scores.tolist()
+
+
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [3e38, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable, 10)] + [(None, [1.0, 1.0], 1)]

@@ -25,6 +25,7 @@ PIVOTS = 32
 # Pivots are picked from this many rows. They only decide how much is eliminated, never the result.
 PIVOT_SAMPLE = 2048
 BLOCK_ROWS, BLOCK_QUERIES = 4096, 4096
+_NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -58,21 +59,16 @@ class PivotIndex:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows, or all if there are fewer.
 
         Ties go to the smaller vec_id, and rows with the query's own id are no candidates. Repeated rows each count,
-        as queries and as candidates. Each block of queries meets each block of the index in one task, which passes on
-        only its ``k`` best per query.
+        as queries and as candidates. Each block of queries meets each block of the index in one tile. A task takes
+        each query's best scores along from tile to tile, so it eliminates more and passes on less the further it gets.
         """
         queries = _with_distances(queries, self.pivots)
         rows, columns = size_of(queries).rows // BLOCK_QUERIES + 1, size_of(self.table).rows // BLOCK_ROWS + 1
         asked = queries.withColumns({"is_query": F.lit(True), "row": _block(rows), "column": _every_block(columns)})
         held = self.table.withColumns({"is_query": F.lit(False), "row": _every_block(rows), "column": _block(columns)})
         tiles = asked.unionByName(held).withColumn("tile", F.col("row") * columns + F.col("column"))
-        width = self.pivots.shape[1]
-
-        def search_tiles(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
-            for first, end in pairwise(offsets.tolist()):
-                yield from _search_tile(batch.slice(first, end - first), width, k)
-
-        best = map_groups(tiles, "tile", search_tiles, "query_no long, query_id long, vec_id long, score long")
+        search = _TileSearch(self.pivots.shape[1], k)
+        best = map_groups(tiles, "tile", search, "query_no long, query_id long, vec_id long, score long")
         ranked = top_per_group(best, ["query_no"], [F.desc("score"), "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -89,28 +85,60 @@ class Block(NamedTuple):
     def of(cls, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> "Block":
         return cls(ids, vectors, (vectors**2).sum(axis=1).astype(np.float64), np.ascontiguousarray(distances.T))
 
-    def top(self, queries: "Block", query: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of one query's ``k`` best vectors, and how many scores had to be computed."""
+    def top(self, queries: "Block", query: int, k: int, floor: int = _NO_SCORE) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of a query's ``k`` best vectors that reach ``floor``, and how many had to be scored."""
         to_pivots = queries.distances[:, query, None]
         gaps = self.distances - to_pivots
         least_distance = np.abs(gaps, out=gaps).max(axis=0)
         squares = self.squares + queries.squares[query]
         # The margin is far above any rounding error in the distances, so the bound never falls below a score.
         bounds = (squares - least_distance**2) / 2 + 1e-9 * (squares + to_pivots.max() ** 2)
-        order = np.argsort(-bounds)
-        order = order[self.ids[order] != queries.ids[query]]
+        order = np.flatnonzero((bounds >= floor) & (self.ids != queries.ids[query]))
+        order = order[np.argsort(-bounds[order])]
 
         ids, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             step = order[done : done + max(4 * k, done // 2)]
             found = self.vectors.take(step, axis=0) @ queries.vectors[query]
-            contends = slice(None) if len(ids) < k else found >= scores[-1]
+            contends = found >= (floor if len(ids) < k else scores[-1])
             ids, scores = np.append(ids, self.ids[step[contends]]), np.append(scores, found[contends])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, done = ids[best], scores[best], done + len(step)
         return ids, scores, done
 
 
+class _TileSearch:
+    """One task's way through its tiles. Those of one block of queries come in a row, so it remembers only that one."""
+
+    def __init__(self, width: int, k: int) -> None:
+        self._width, self._k = width, k
+        self._query_numbers, self._best_scores = np.empty(0, np.int64), np.empty((0, k), np.int64)
+
+    def __call__(self, batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+        for first, end in pairwise(offsets.tolist()):
+            tile = batch.slice(first, end - first)
+            is_query = tile["is_query"].to_numpy(zero_copy_only=False)
+            if is_query.any() and not is_query.all():
+                yield self._search(tile.filter(is_query), self._block_of(tile.filter(~is_query)))
+
+    def _search(self, asked: pa.RecordBatch, block: Block) -> Columns:
+        queries, numbers = self._block_of(asked), asked["row_no"].to_numpy()
+        if not np.array_equal(numbers, self._query_numbers):
+            self._query_numbers, self._best_scores = numbers, np.full((len(numbers), self._k), _NO_SCORE)
+        found = []
+        for query, best in enumerate(self._best_scores):
+            ids, scores, _ = block.top(queries, query, self._k, floor=best[0])
+            best[:] = np.sort(np.append(best, scores))[-self._k :]
+            found.append((ids, scores))
+        ids, scores = zip(*found)
+        counts = list(map(len, ids))
+        return numbers.repeat(counts), queries.ids.repeat(counts), np.concatenate(ids), np.concatenate(scores)
+
+    def _block_of(self, rows: pa.RecordBatch) -> Block:
+        vectors = padded_matrix(rows["vector"], self._width)
+        return Block.of(rows["vec_id"].to_numpy(), vectors, binary_matrix(rows["distances"], float))
+
+
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
     return np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
@@ -137,17 +165,6 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return stage(measured.withColumn("row_no", F.monotonically_increasing_id()), "pivot-table")
 
 
-def _search_tile(tile: pa.RecordBatch, width: int, k: int) -> Iterator[Columns]:
-    is_query = tile["is_query"].to_numpy(zero_copy_only=False)
-    if is_query.all() or not is_query.any():
-        return
-    columns = tile["vec_id"].to_numpy(), padded_matrix(tile["vector"], width), binary_matrix(tile["distances"], float)
-    queries, block = (Block.of(*(column[rows] for column in columns)) for rows in (is_query, ~is_query))
-    ids, scores, _ = zip(*(block.top(queries, query, k) for query in range(len(queries.ids))))
-    asked = np.repeat(np.flatnonzero(is_query), list(map(len, ids)))
-    yield tile["row_no"].take(asked), tile["vec_id"].take(asked), np.concatenate(ids), np.concatenate(scores)
-
-
 def _block(count: int) -> Column:
     return F.pmod(F.xxhash64("row_no"), F.lit(count))
 
