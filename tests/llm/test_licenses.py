@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -18,6 +19,9 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 def brute_force(text: str, templates: list[tuple[str, set]]) -> tuple:
     passages = [text, *(part for pattern in PASSAGE_BREAKS for part in re.split(pattern, text))]
+    known = set().union(*(wanted for _, wanted in templates))
+    runs = groupby(text.split("\n"), lambda line: bool(bigrams(line)) and known.isdisjoint(bigrams(line)))
+    passages += [" ".join(lines) for is_foreign, lines in runs if not is_foreign]
     closest = (
         min((-2 * len(found & wanted) / (len(found) + len(wanted)), name) for name, wanted in templates)
         for found in map(bigrams, passages)
@@ -61,6 +65,20 @@ def test_notices_and_whole_licences_are_named(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(cases.values()))
 
 
+def test_a_licence_of_many_paragraphs_is_found_within_a_longer_file(spark):
+    rng = random.Random(2)
+    longest = {name: max(wordings, key=len) for name, wordings in TEMPLATES.items()}
+    body = "\n".join(prose(rng, 12) for _ in range(100))
+    files = [
+        (name, "\n".join([body, *(margin + line for line in text.split("\n")), body]))
+        for name, text in longest.items()
+        for margin in ("", "# ", " * ")
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in files)))
+    assert rows_of(found, "doc_id", "dice") == [(n, 1.0) for n in range(len(files))]
+    assert all(files[n][0] in names for n, names in rows_of(found, "doc_id", "licenses"))
+
+
 def test_odd_rows_and_ties(spark):
     rows = [*enumerate(ODD_TEXTS, 10), (1, "free to use"), (1, "free to use"), (1, None), (None, "free to use")]
     found = scan_licenses(documents(spark, rows), {"B": ["Free to use"], "A": ["free, to use"]})

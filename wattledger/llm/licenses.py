@@ -37,18 +37,22 @@ def match_passages(
 ) -> DataFrame:
     """``doc_id``, ``license`` and ``dice`` of the closest template of each passage that reaches ``min_dice``.
 
-    The passages of a text are the whole of it and each of its paragraphs, lines and sentences. Case, punctuation and
-    the spelling of "licence" are ignored. Sets of n and m bigrams have a Dice coefficient of at most
-    2 min(n, m) / (n + m), so a passage meets only templates of about its size, and only those that share a bigram.
-    The same bound says how many of a template's bigrams a match can lack. One more than that are its anchors, and a
-    text without any anchor is not even cut into passages.
+    The passages of a text are the whole of it, each of its paragraphs, lines and sentences, and each stretch of lines
+    that all hold a bigram of some template. A stretch finds a licence of many paragraphs within a longer file, also
+    in a comment block. Case, punctuation and the spelling of "licence" are ignored.
+
+    Sets of n and m bigrams have a Dice coefficient of at most 2 min(n, m) / (n + m), so a passage meets only templates
+    of about its size, and only those that share a bigram. The same bound says how many of a template's bigrams a match
+    can lack. One more than that are its anchors, and a text without any anchor is not even cut into passages.
     """
     index = stage(_template_index(documents.sparkSession, templates, min_dice), "license-bigrams")
     anchor = F.when(F.col("is_anchor"), F.col("bigram"))
-    smallest, largest, anchors = index.agg(F.min("min_size"), F.max("max_size"), F.collect_set(anchor)).first()
+    overview = index.agg(F.min("min_size"), F.max("max_size"), F.collect_set(anchor), F.collect_set("bigram"))
+    smallest, largest, anchors, known = overview.first()
 
     texts = _with_an_anchor(documents.select("doc_id", computed_once(text=_normalised(F.col("text")))), anchors)
-    parts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in PASSAGE_BREAKS)))
+    cuts = (F.split("text", pattern) for pattern in PASSAGE_BREAKS)
+    parts = F.array_distinct(F.concat(F.array("text"), *cuts, _stretches(known)))
     passages = _with_bigrams(texts.select("doc_id", F.explode(parts).alias("text")))
     bigrams = passages.where(F.col("size").between(smallest, largest)).select(
         "doc_id", "passage", "size", F.explode("bigrams").alias("bigram")
@@ -70,7 +74,7 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]],
     ratio = min_dice / (2 - min_dice) - _TOLERANCE
     split = texts.select("license", F.xxhash64("text").alias("template"), _words(_normalised(F.col("text"))))
     # Long words are rare ones, which makes their bigrams the best anchors.
-    ranked = _each_bigram("transform", "named_struct('chars', length(words[i - 1] || words[i]), 'bigram', {})")
+    ranked = F.expr(_each_bigram("transform", "named_struct('chars', length(words[i - 1] || words[i]), 'bigram', {})"))
     sized = split.withColumn("bigrams", F.sort_array(F.array_distinct(ranked), asc=False)["bigram"])
     size = F.array_size("bigrams")
     index = sized.select(
@@ -85,9 +89,19 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]],
 
 
 def _with_an_anchor(texts: DataFrame, anchors: Sequence[int]) -> DataFrame:
-    has_anchor = _each_bigram("exists", f"{{}} IN ({', '.join(map(str, anchors)) or 'NULL'})")
     split = texts.select("*", computed_once(words=_words(F.col("text"))))
-    return split.where(has_anchor).drop("words")
+    return split.where(_has_a_bigram(anchors)).drop("words")
+
+
+def _stretches(known: Sequence[int]) -> Column:
+    """``text`` cut at the lines that have bigrams but no ``known`` one."""
+    lines = f"transform(split(text, '\\n'), line -> regexp_extract_all(line, r'{WORD_PATTERN}', 0))"
+    marked = f"transform({lines}, words -> if(NOT {_has_a_bigram(known)}, '\\n', array_join(words, ' ')))"
+    return F.split(F.array_join(F.expr(marked), " "), "\n")
+
+
+def _has_a_bigram(hashes: Sequence[int]) -> str:
+    return _each_bigram("exists", f"{{}} IN ({', '.join(map(str, hashes)) or 'NULL'})")
 
 
 def _normalised(text: Column) -> Column:
@@ -98,16 +112,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words")
 
 
-def _each_bigram(function: str, body: str) -> Column:
-    """Apply an array function to the bigrams of ``words``, whose hash is ``{}`` in ``body``; null if there are none."""
+def _each_bigram(function: str, body: str) -> str:
+    """SQL for an array function over the bigrams of ``words``, whose hash is ``{}`` in ``body``; null without any."""
     places = "if(array_size(words) > 1, sequence(1, array_size(words) - 1), NULL)"
-    return F.expr(f"{function}({places}, i -> {body.format('xxhash64(words[i - 1], words[i])')})")
+    return f"{function}({places}, i -> {body.format('xxhash64(words[i - 1], words[i])')})"
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Each text's hash as ``passage``, and the hashes of its distinct ``bigrams`` with their number as ``size``."""
     split = passages.select("doc_id", computed_once(passage=F.xxhash64("text"), words=_words(F.col("text"))))
-    bigrams = computed_once(bigrams=F.array_distinct(_each_bigram("transform", "{}")))
+    bigrams = computed_once(bigrams=F.array_distinct(F.expr(_each_bigram("transform", "{}"))))
     return split.select("doc_id", "passage", bigrams).withColumn("size", F.array_size("bigrams"))
 
 
