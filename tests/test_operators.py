@@ -55,6 +55,14 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_huge, how):
     assert rows_of(joined) == rows_of(table.join(lookup, "key", how))
 
 
+def test_working_columns_never_displace_a_callers_own(spark, rows, as_if_huge):
+    own = {name: F.lit(name) for name in ("_place", "_SALT", "_salt_", "_salts")}
+    table = frame(spark, SCHEMA, rows).withColumns(own)
+    joined = joins.lookup_join(table, frame(spark, "key STRING", [("hot",)]), ["key"], ["position"])
+    first = ranking.keep_first(joined, ["key"], ["position"])
+    assert first.columns == table.columns and rows_of(first, *own) == [tuple(own)]
+
+
 def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark):
     assert joins.fits_broadcast(spark.range(100_000))
     assert not joins.fits_broadcast(spark.range(100).withColumn("name", F.repeat(F.lit("x"), 1_000_000)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import unused_name
 from wattledger.operators.sizes import fits_within
 from wattledger.operators.staging import stage
 
@@ -63,12 +64,13 @@ def substring_join(rows: DataFrame, texts: Column, terms: DataFrame, term: str)
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-    hot_keys = F.broadcast(stage(sizes.orderBy(F.desc("_salts")).limit(HOT_KEYS), "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
+    salt, count = (unused_name(name, [*rows.columns, *lookup.columns]) for name in ("_salt", "_salts"))
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(count)).where(F.col(count) > 1)
+    hot_keys = F.broadcast(stage(sizes.orderBy(F.desc(count)).limit(HOT_KEYS), "hot-keys"))
+    salts = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(on), "left").withColumn("_salt", salt).drop("_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot_keys, list(on), "left").withColumn(salt, value).drop(count)
 
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*on, salt], how).drop(salt)

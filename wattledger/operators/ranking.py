@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, constant
+from wattledger.functions.columns import ColumnOrName, constant, unused_name
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.staging import stage
 
@@ -33,7 +33,8 @@ def top_per_group(
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the first in ``order``, which may mix ascending and descending columns."""
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
+    place = unused_name("_place", rows.columns)
+    return top_per_group(rows, key, order, 1, place).drop(place)
 
 
 def number_rows(
