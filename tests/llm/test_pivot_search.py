@@ -53,6 +53,13 @@ def test_scores_from_earlier_blocks_eliminate_a_far_block_but_keep_ties():
     assert queries.top(queries, 0, 5, floor=scores[-1])[1].tolist() == scores.tolist()
 
 
+@pytest.mark.parametrize("largest", [127, 128, 2**15, 2**31])
+def test_scores_are_exact_at_the_edges_of_narrow_types(largest):
+    vectors = np.array([[largest, 1], [largest, 1], [-largest, 0]])
+    block = Block.of(np.arange(3), vectors, pivot_distances(vectors, vectors))
+    assert block.top(block, 0, 2)[1].tolist() == [largest**2 + 1, -(largest**2)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [3e38, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable, 10)] + [(None, [1.0, 1.0], 1)]

@@ -83,11 +83,13 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> "Block":
-        return cls(ids, vectors, (vectors**2).sum(axis=1).astype(np.float64), np.ascontiguousarray(distances.T))
+        """Vectors are held in the narrowest type that fits, so that a block stays in the processor's cache."""
+        narrow = vectors.astype(np.min_scalar_type(-np.abs(vectors).max(initial=0) - 1))
+        return cls(ids, narrow, (vectors**2).sum(axis=1).astype(np.float64), np.ascontiguousarray(distances.T))
 
     def top(self, queries: "Block", query: int, k: int, floor: int = _NO_SCORE) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of a query's ``k`` best vectors that reach ``floor``, and how many had to be scored."""
-        to_pivots = queries.distances[:, query, None]
+        vector, to_pivots = queries.vectors[query].astype(np.int64), queries.distances[:, query, None]
         gaps = self.distances - to_pivots
         least_distance = np.abs(gaps, out=gaps).max(axis=0)
         squares = self.squares + queries.squares[query]
@@ -99,11 +101,15 @@ class Block(NamedTuple):
         ids, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
             step = order[done : done + max(4 * k, done // 2)]
-            found = self.vectors.take(step, axis=0) @ queries.vectors[query]
-            contends = found >= (floor if len(ids) < k else scores[-1])
-            ids, scores = np.append(ids, self.ids[step[contends]]), np.append(scores, found[contends])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, done = ids[best], scores[best], done + len(step)
+            # For integers, einsum is faster than a matrix product.
+            found = np.einsum("ij,j", self.vectors.take(step, axis=0), vector)
+            (contenders,) = (found >= (floor if len(ids) < k else scores[-1])).nonzero()
+            if len(contenders):
+                ids = np.concatenate((ids, self.ids[step[contenders]]))
+                scores = np.concatenate((scores, found[contenders]))
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+            done += len(step)
         return ids, scores, done
 
 
