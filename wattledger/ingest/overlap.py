@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.ingest.progress import watermarks
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.staging import stage
+from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.schemas import PULL_KEY, PULL_ORDER
 
 
@@ -21,7 +22,8 @@ def with_stored_cutoff(rows: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def newest_per_pull(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(*PULL_KEY).agg(F.max("period").alias("newest_period"))
+    """Each pull's ``newest_period``, and the ``oldest_period`` that tells whether it has late rows."""
+    return valid.groupBy(*PULL_KEY).agg(F.max("period").alias("newest_period"), F.min("period").alias("oldest_period"))
 
 
 def newest_stored(raw: DataFrame) -> DataFrame:
@@ -29,11 +31,15 @@ def newest_stored(raw: DataFrame) -> DataFrame:
     return newest_per_pull(raw.withColumn("pull_no", F.lit(None).cast("int")))
 
 
-def with_pull_cutoff(rows: DataFrame, newest: DataFrame) -> DataFrame:
+def with_pull_cutoff(rows: DataFrame, newest: DataFrame, pulls: DataFrame | None = None) -> DataFrame:
     """Add the ``cutoff`` of each row's pull: the greatest ``newest_period`` of its feed's earlier pulls.
 
-    The running maximum is taken over one row per pull, not over the feed's rows.
+    The running maximum is taken over one row per pull, not over the feed's rows. Given ``pulls``, the
+    ``newest_per_pull`` of the rows, a cutoff that every row of its pull reaches is left null. That turns away the same
+    rows, and only pulls with late rows are looked up.
     """
     earlier = Window.partitionBy("feed_id").orderBy("pull_no").rowsBetween(Window.unboundedPreceding, -1)
     cutoffs = newest.select(*PULL_KEY, F.max("newest_period").over(earlier).alias("cutoff"))
-    return lookup_join(rows, stage(cutoffs, "cutoffs"), PULL_KEY, ["row_seq"], "left")
+    if pulls is not None:
+        cutoffs = cutoffs.join(pulls, list(PULL_KEY)).where(~reaches_cutoff("oldest_period")).select(*cutoffs.columns)
+    return lookup_join(rows, stage(in_small_tasks(cutoffs), "cutoffs"), PULL_KEY, ["row_seq"], "left")

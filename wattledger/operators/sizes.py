@@ -5,13 +5,14 @@ from collections.abc import Callable
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wattledger.functions.columns import quoted
 
 _PATIENCE_SECONDS = 60
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 class Size(NamedTuple):
@@ -68,6 +69,19 @@ def part_of(table: DataFrame, *columns: str, where: Column | str | None = None)
     return at_most(part, _most_bytes[table]) if table in _most_bytes else part
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The stored bytes that a table is computed from, as far as Spark knows them without a job."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    # Other kinds of source have no size until the query is optimized.
+    sized = (source for source in sources if source.nodeName() in ("LogicalRelation", "LogicalRDD"))
+    return sum(size for source in sized if (size := int(source.stats().sizeInBytes())) < _UNKNOWN_BYTES)
+
+
+def bytes_in_setting(spark: SparkSession, name: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 def _measures(schema: StructType) -> list[Column]:
     row = _row_bytes(schema)
     measures = ("count(*) AS rows", f"coalesce(sum({row}), 0) AS bytes", f"coalesce(max({row}), 0) AS widest_row")

@@ -20,6 +20,7 @@ from wattledger.functions.columns import ColumnOrName
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import Combine, latest, merge_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
+from wattledger.operators.task_sizes import in_small_tasks, read_in_small_splits
 from wattledger.schemas import require_columns
 from wattledger.sources.partitioning import DAY, SHARD, Partitioning
 
@@ -67,7 +68,7 @@ class PartitionedTable:
     def scan(self) -> DataFrame:
         """All rows with their partition columns; no rows if the table has not been created."""
         schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in self._partition_columns)])
-        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)
+        return self._scan(schema, self.path) if self.exists() else no_rows(self.spark, schema)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions without even listing the others."""
@@ -75,7 +76,7 @@ class PartitionedTable:
         folders = [folder for folder in folders if files.exists(self.spark, folder)] if self.exists() else []
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._scan(self.schema, *folders, recursiveFileLookup=True)
 
     def scan_shards_of(self, feeds: DataFrame) -> DataFrame:
         """``scan`` of the shards that hold ``feeds``, so that work on a few feeds does not read them all."""
@@ -88,7 +89,7 @@ class PartitionedTable:
         """The partitions in which ``rows`` belong. For a table with only one, that costs no job."""
         if self.layout.day is None and self.partitioning.feed_shards == 1:
             return {f"{SHARD}=0"}
-        found = rows.select(*self._partition_columns.values()).distinct().collect()
+        found = in_small_tasks(rows).select(*self._partition_columns.values()).distinct().collect()
         return {"/".join(f"{name}={value}" for name, value in zip(self._partition_columns, row)) for row in found}
 
     def stored_files(self) -> dict[str, list[str]]:
@@ -105,6 +106,9 @@ class PartitionedTable:
         dates = self.partitioning.date_columns(self.layout.day()) if self.layout.day else {}
         return dates | ({SHARD: self.partitioning.shard_of(F.col("feed_id"))} if "feed_id" in self.layout.key else {})
 
+    def _scan(self, schema: StructType, *folders: str, **options: bool) -> DataFrame:
+        return read_in_small_splits(self.spark, lambda own: own.read.schema(schema).parquet(*folders, **options))
+
     def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
         declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))
         fields = dict.fromkeys(self._partition_columns)
@@ -120,7 +124,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, partition_columns: dict[str, Column]) -> None:
         """Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks."""
         file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
-        filed = rows.withColumns(partition_columns).hint("rebalance", *partition_columns)
+        filed = in_small_tasks(rows).withColumns(partition_columns).hint("rebalance", *partition_columns)
         writer = filed.sortWithinPartitions(*partition_columns, *file_order).write.partitionBy(*partition_columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -162,7 +166,7 @@ class KeyedTable(PartitionedTable):
         """Finish a write that an earlier run left half done. That run's folder stays, though it is of no more use."""
         for marker in files.matching(self.spark, self._pending_path, f"*/{_UNFINISHED}"):
             folder = f"{self._pending_path}/{marker.partition('/')[0]}"
-            rows = self.spark.read.parquet(f"{folder}/rows")
+            rows = self._scan(self.spark.read.parquet(f"{folder}/rows").schema, f"{folder}/rows")
             self.schema = self._schema_with(rows.schema)
             self._finish(folder, rows, json.loads(files.read_text(self.spark, f"{folder}/{_UNFINISHED}")))
 
@@ -180,7 +184,7 @@ class KeyedTable(PartitionedTable):
             self._swap_in(self._conform(rows), ())
             return
         with files.folder_until_success(self.spark, self._pending_path) as folder:
-            rows = write_and_read(self._conform(rows), f"{folder}/rows")
+            rows = write_and_read(in_small_tasks(self._conform(rows)), f"{folder}/rows")
             files.write_new(self.spark, f"{folder}/{_UNFINISHED}", json.dumps(sorted(partitions)).encode())
             self._finish(folder, rows, partitions)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger import files
 from wattledger.operators.staging import side_by_side
+from wattledger.operators.task_sizes import read_in_small_splits
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -16,11 +17,11 @@ def read_landing(spark: SparkSession, path: str, schema: str, files_per_batch: i
         # The file source takes only folders and patterns, so this makes a pattern with one match.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest it has seen, such as a restored one.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch is not None:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return read_in_small_splits(spark, lambda own: own.readStream.schema(schema).options(**options).parquet(path))
 
 
 def for_each_batch(

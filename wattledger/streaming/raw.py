@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattledger.ingest import overlap
 from wattledger.ingest.validation import split_valid
 from wattledger.operators.staging import side_by_side, stage
+from wattledger.operators.task_sizes import in_small_tasks, is_large
 from wattledger.schemas import ARRIVAL_ORDER, DELIVERY_KEY, PAGE_KEY, PULL_KEY, PULL_ORDER
 from wattledger.sources import responses
 from wattledger.sources.store import Layout
@@ -46,11 +47,14 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
     def store(valid: DataFrame) -> None:
         periods.recover()
         warehouse.raw.recover()
-        newest = overlap.newest_per_pull(valid)
+        newest = pulls = stage(in_small_tasks(overlap.newest_per_pull(valid)), "pulls")
         if periods.read().isEmpty():
             newest = overlap.newest_stored(warehouse.raw.read()).union(newest)
         periods.keep_newest(newest, ["newest_period"])
-        accepted = overlap.with_pull_cutoff(valid, periods.read()).where(overlap.reaches_cutoff())
+        accepted = overlap.with_pull_cutoff(valid, periods.read(), pulls).where(overlap.reaches_cutoff())
+        if is_large(accepted):
+            # The merge reads its batch several times, and each time would join it again.
+            accepted = stage(in_small_tasks(accepted.drop("cutoff")), "accepted")
         warehouse.raw.keep_newest(accepted, _landing_order())
 
     return _for_valid_rows(warehouse, "incremental", landed, store)
