@@ -4,12 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql
 from wattledger.ingest import overlap
-from wattledger.operators import task_sizes
+from wattledger.ingest.landed import merge_landed
+from wattledger.operators import merge, ranking, task_sizes
+from wattledger.operators.staging import stage
 from wattledger.plans import streams, streams_sql
 from wattledger.schemas import LANDED_ROW_SCHEMA
+from wattledger.sources.dataset import read_landed, read_raw
 from wattledger.streaming.landing import drain, for_each_batch, read_landing
 
 
@@ -59,3 +63,19 @@ def test_streamed_pulls_are_stored_by_many_tasks(coarse, awkward_dir, store_plan
     result = streams.stream_overlap_upsert(coarse, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_OVERLAP_UPSERT))
     assert min(shuffle_widths(*store_plans[-2:])) > 1
+
+
+def test_a_merge_with_extra_fields_shuffles_its_rows_once(spark, awkward_dir, warehouse, store_plans):
+    warehouse.raw.overwrite(read_raw(spark, awkward_dir))
+    store_plans.clear()
+    merge_landed(warehouse, read_landed(spark, awkward_dir), ["unit", "remark"])
+    assert len(shuffle_widths(*store_plans)) == 1
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(10_000, 1), (50, 2)])
+def test_a_crowded_key_is_reduced_before_it_reaches_one_task(coarse, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", limit)
+    batch = stage(coarse.range(2_000).withColumn("key", F.lit(1)), "batch")
+    merged = merge.upsert_rows(batch.where("id = 0"), batch, ["key"], ["id"], ranges={"half": F.col("key") % 2})
+    assert plan_of(merged).count("Exchange") == shuffles
+    assert rows_of(merged) == [(1_999, 1)]

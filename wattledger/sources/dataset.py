@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger import files, schemas
 from wattledger.errors import MissingTableError, ModelNotBuiltError
 from wattledger.model.tables import Model
+from wattledger.operators.task_sizes import read_in_small_splits
 
 DECLARED_SCHEMAS = {
     "feeds": schemas.FEED_SCHEMA,
@@ -30,19 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_readings(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a table of readings, which are far larger in memory than in their files."""
+    return read_in_small_splits(spark, lambda own: read_table(own, data_dir, name))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str = "raw_readings") -> DataFrame:
     """The feed id and seven fields of a table of raw rows.
 
     Sources shape these tables, so the columns are checked in the files: an imposed schema would read an absent
     one as null.
     """
-    rows = schemas.require_columns(read_table(spark, data_dir, name), schemas.RAW_COLUMNS, f"Table {name}")
+    rows = schemas.require_columns(read_readings(spark, data_dir, name), schemas.RAW_COLUMNS, f"Table {name}")
     return rows.select(*schemas.RAW_COLUMNS)
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unchecked rows of daily pulls as they landed, with any extra fields."""
-    rows = read_table(spark, data_dir, "landed_rows")
+    rows = read_readings(spark, data_dir, "landed_rows")
     return schemas.require_columns(rows, [*schemas.DELIVERY_KEY, *schemas.RAW_FIELDS], "Table landed_rows")
 
 

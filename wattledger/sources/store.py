@@ -121,17 +121,19 @@ class PartitionedTable:
         required = StructType.fromDDL(self.layout.columns).names
         return require_columns(rows, required, f"A write to {self.layout.name}").to(self.schema)
 
-    def _write(self, rows: DataFrame, partition_columns: dict[str, Column]) -> None:
+    def _write(self, rows: DataFrame, partition_columns: dict[str, Column], gathered: bool = False) -> None:
         """Rebalancing gathers each partition into files of a useful size and splits a large one over many tasks."""
         file_order = self.layout.file_order() if self.layout.file_order else self.layout.key
-        filed = in_small_tasks(rows).withColumns(partition_columns).hint("rebalance", *partition_columns)
+        filed = in_small_tasks(rows).withColumns(partition_columns)
+        if not gathered:
+            filed = filed.hint("rebalance", *partition_columns)
         writer = filed.sortWithinPartitions(*partition_columns, *file_order).write.partitionBy(*partition_columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _swap_in(self, rows: DataFrame, partitions: Partitions) -> None:
+    def _swap_in(self, rows: DataFrame, partitions: Partitions, gathered: bool = False) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in."""
         before = self.stored_files() if partitions else {}
-        self._write(rows, self._partition_columns)
+        self._write(rows, self._partition_columns, gathered)
         # A dynamic overwrite passes over a partition for which there are no rows.
         after = self.stored_files() if before else {}
         for partition in partitions:
@@ -176,17 +178,20 @@ class KeyedTable(PartitionedTable):
         self.schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
         self.overwrite_partitions(rows, self.stored_files())
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Partitions = ()) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in."""
+    def overwrite_partitions(self, rows: DataFrame, partitions: Partitions = (), gathered: bool = False) -> None:
+        """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in.
+
+        Rows that are already ``gathered`` in ranges of the partition columns are not shuffled again.
+        """
         self.recover()
         if not self.exists():
             self._record_schema()
-            self._swap_in(self._conform(rows), ())
+            self._swap_in(self._conform(rows), (), gathered)
             return
         with files.folder_until_success(self.spark, self._pending_path) as folder:
             rows = write_and_read(in_small_tasks(self._conform(rows)), f"{folder}/rows")
             files.write_new(self.spark, f"{folder}/{_UNFINISHED}", json.dumps(sorted(partitions)).encode())
-            self._finish(folder, rows, partitions)
+            self._finish(folder, rows, partitions, gathered)
 
     def upsert(
         self,
@@ -199,7 +204,8 @@ class KeyedTable(PartitionedTable):
 
         A caller that can name ``partitions`` that include all of the batch's saves a pass over the batch.
         """
-        self._rewrite(batch, partial(upsert_rows, key=self.layout.key, order=order, run_id=run_id), partitions)
+        upsert = partial(upsert_rows, key=self.layout.key, order=order, run_id=run_id, ranges=self._partition_columns)
+        self._rewrite(batch, upsert, partitions, gathered=True)
 
     def merge(self, batch: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
         """Replace the stored rows that have a key of ``batch`` by ``combine(those rows, batch)``."""
@@ -232,19 +238,21 @@ class KeyedTable(PartitionedTable):
             merged = upsert_rows(kept, new, self.layout.key, upsert_order) if upsert_order else kept.union(new)
             self.overwrite_partitions(merged, partitions)
 
-    def _rewrite(self, batch: DataFrame, combine: Combine, partitions: Partitions | None) -> None:
+    def _rewrite(
+        self, batch: DataFrame, combine: Combine, partitions: Partitions | None, gathered: bool = False
+    ) -> None:
         self.recover()
         partitions = self.partitions_of(batch) if partitions is None else partitions
         if partitions:
-            self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)))
+            self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)), (), gathered)
 
     @property
     def _pending_path(self) -> str:
         return f"{self.root}/_pending/{self.layout.name}"
 
-    def _finish(self, folder: str, rows: DataFrame, partitions: Partitions) -> None:
+    def _finish(self, folder: str, rows: DataFrame, partitions: Partitions, gathered: bool = False) -> None:
         self._record_schema()
-        self._swap_in(rows, partitions)
+        self._swap_in(rows, partitions, gathered)
         files.rename(self.spark, f"{folder}/{_UNFINISHED}", f"{folder}/{_FINISHED}")
 
     def _recorded_schema(self) -> tuple[str, StructType | None]:
