@@ -11,7 +11,7 @@ from wattledger.ingest import overlap
 from wattledger.ingest.landed import merge_landed
 from wattledger.operators import merge, ranking, task_sizes
 from wattledger.operators.staging import stage
-from wattledger.plans import streams, streams_sql
+from wattledger.plans import raw, raw_sql, streams, streams_sql
 from wattledger.schemas import LANDED_ROW_SCHEMA
 from wattledger.sources.dataset import read_landed, read_raw
 from wattledger.streaming.landing import drain, for_each_batch, read_landing
@@ -44,6 +44,11 @@ def shuffle_widths(*plans: str) -> list[int]:
     return [int(count) for plan in plans for count in re.findall(r"Exchange \w+partitioning\(.*, (\d+)\), ", plan)]
 
 
+def assert_right_and_spread(result, expected) -> None:
+    assert min(shuffle_widths(plan_of(result))) > 1
+    assert_same_table(result.toArrow(), expected)
+
+
 def test_a_stream_is_read_in_small_splits_and_the_session_keeps_its_settings(coarse, awkward_dir, warehouse):
     settings, splits = coarse.conf.getAll, []
     stream = read_landing(coarse, f"{awkward_dir}/landed_rows.parquet", LANDED_ROW_SCHEMA)
@@ -79,3 +84,8 @@ def test_a_crowded_key_is_reduced_before_it_reaches_one_task(coarse, monkeypatch
     merged = merge.upsert_rows(batch.where("id = 0"), batch, ["key"], ["id"], ranges={"half": F.col("key") % 2})
     assert plan_of(merged).count("Exchange") == shuffles
     assert rows_of(merged) == [(1_999, 1)]
+
+
+def test_double_deliveries_in_the_overlap_are_dropped_by_many_tasks(coarse, awkward_dir):
+    assert_right_and_spread(raw.overlap_filter(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.OVERLAP_FILTER))
+    assert read_landed(coarse, awkward_dir).rdd.getNumPartitions() > 1

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.ingest import landed, overlap, validation
 from wattledger.operators.merge import change_in_run, union_as_text
 from wattledger.operators.ranking import number_rows
+from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.schemas import DELIVERY_KEY, PULL_ORDER, RAW_COLUMNS, RAW_FIELDS
 from wattledger.sources import warehouse as layouts
 from wattledger.sources.dataset import read_landed, read_raw
@@ -64,7 +65,7 @@ def relaxed_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid landed rows from each feed's last stored day on."""
     rows = overlap.with_stored_cutoff(validation.valid_rows(read_landed(spark, data_dir)), read_raw(spark, data_dir))
-    return rows.where(overlap.reaches_cutoff()).select(*DELIVERY_KEY, *RAW_FIELDS, "cutoff").distinct()
+    return in_small_tasks(rows.where(overlap.reaches_cutoff()).select(*DELIVERY_KEY, *RAW_FIELDS, "cutoff").distinct())
 
 
 def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
