@@ -1,7 +1,9 @@
 """Larger tables get more tasks rather than larger ones, and their rows are not moved more often than needed."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -89,3 +91,19 @@ def test_a_crowded_key_is_reduced_before_it_reaches_one_task(coarse, monkeypatch
 def test_double_deliveries_in_the_overlap_are_dropped_by_many_tasks(coarse, awkward_dir):
     assert_right_and_spread(raw.overlap_filter(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.OVERLAP_FILTER))
     assert read_landed(coarse, awkward_dir).rdd.getNumPartitions() > 1
+
+
+def test_stored_files_are_compressed_tightly(spark, awkward_dir, warehouse):
+    merge_landed(warehouse, read_landed(spark, awkward_dir))
+    groups = [pq.read_metadata(path).row_group(0) for path in Path(warehouse.raw.path).rglob("*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("order", [["version"], []])
+def test_an_upsert_in_ranges_marks_and_keeps_the_same_rows_as_one_by_joins(spark, order):
+    def table(*rows):
+        return frame(spark, f"key INT, version INT, {merge.CHANGE_COLUMNS}", [(*row, "a", "b") for row in rows])
+
+    stored, batch = table((1, 9), (2, 1), (2, 1), (None, 1)), table((1, 2), (1, None), (3, 1), (None, 2), (None, 3))
+    arguments = (stored, batch, ["key"], order, "run")
+    assert rows_of(merge.upsert_rows(*arguments, {"half": F.col("key") % 2})) == rows_of(merge.upsert_rows(*arguments))

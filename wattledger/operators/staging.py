@@ -29,8 +29,8 @@ def stage_only_result(spark: SparkSession, compute: Callable[[], DataFrame], lab
         return write_and_read(compute(), path)
 
 
-def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    size = measure_during(rows, lambda measured: measured.write.mode(mode).parquet(path))
+def write_and_read(rows: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
+    size = measure_during(rows, lambda measured: measured.write.mode(mode).parquet(path, **options))
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return remember(written, size) if size else written
 

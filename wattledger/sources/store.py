@@ -30,6 +30,9 @@ Partitions = Collection[str]
 # The states of the file that lists the partitions of a pending write.
 _UNFINISHED, _FINISHED = "unfinished.json", "finished.json"
 
+# A day's file holds most names only once, so Parquet's dictionaries save little and the codec has to.
+CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -128,7 +131,7 @@ class PartitionedTable:
         if not gathered:
             filed = filed.hint("rebalance", *partition_columns)
         writer = filed.sortWithinPartitions(*partition_columns, *file_order).write.partitionBy(*partition_columns)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path, compression=CODEC)
 
     def _swap_in(self, rows: DataFrame, partitions: Partitions, gathered: bool = False) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in."""
@@ -189,7 +192,7 @@ class KeyedTable(PartitionedTable):
             self._swap_in(self._conform(rows), (), gathered)
             return
         with files.folder_until_success(self.spark, self._pending_path) as folder:
-            rows = write_and_read(in_small_tasks(self._conform(rows)), f"{folder}/rows")
+            rows = write_and_read(in_small_tasks(self._conform(rows)), f"{folder}/rows", compression=CODEC)
             files.write_new(self.spark, f"{folder}/{_UNFINISHED}", json.dumps(sorted(partitions)).encode())
             self._finish(folder, rows, partitions, gathered)
 
