@@ -107,3 +107,9 @@ def test_an_upsert_in_ranges_marks_and_keeps_the_same_rows_as_one_by_joins(spark
     stored, batch = table((1, 9), (2, 1), (2, 1), (None, 1)), table((1, 2), (1, None), (3, 1), (None, 2), (None, 3))
     arguments = (stored, batch, ["key"], order, "run")
     assert rows_of(merge.upsert_rows(*arguments, {"half": F.col("key") % 2})) == rows_of(merge.upsert_rows(*arguments))
+
+
+def test_a_streamed_batch_is_shuffled_once_on_its_way_into_the_table(spark, awkward_dir, store_plans):
+    result = streams.stream_upsert(spark, awkward_dir)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_UPSERT))
+    assert len(shuffle_widths(*store_plans[-2:])) == 1

@@ -66,6 +66,13 @@ def upsert_rows(
     return stored.join(batch.select(*key).distinct(), list(key), "left_anti").unionByName(new)
 
 
+def newest_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], ranges: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``upsert_rows`` with ``ranges``, but a stored row competes with the batch's by ``order``."""
+    return _merge_in_ranges(stored, batch, key, order, ranges, batch_wins=False)
+
+
 def change_in_run(run_id: str) -> Column:
     """Whether the upsert of that run ``inserted``, ``replaced`` or ``kept`` a row, whatever earlier runs did to it."""
     return F.when(F.col("changed_by") == run_id, F.col("last_change")).otherwise("kept")

@@ -18,7 +18,7 @@ from wattledger import files
 from wattledger.errors import MissingTableError
 from wattledger.functions.columns import ColumnOrName
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.merge import Combine, latest, merge_rows, upsert_rows
+from wattledger.operators.merge import Combine, merge_rows, newest_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
 from wattledger.operators.task_sizes import in_small_tasks, read_in_small_splits
 from wattledger.schemas import require_columns
@@ -218,7 +218,8 @@ class KeyedTable(PartitionedTable):
         self, batch: DataFrame, order: Sequence[ColumnOrName], partitions: Partitions | None = None
     ) -> None:
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
-        self.merge(batch, lambda stored, new: latest(stored.union(new), self.layout.key, order), partitions)
+        newest = partial(newest_rows, key=self.layout.key, order=order, ranges=self._partition_columns)
+        self._rewrite(batch, newest, partitions, gathered=True)
 
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = (), partitions: Partitions | None = None
