@@ -113,3 +113,7 @@ def test_a_streamed_batch_is_shuffled_once_on_its_way_into_the_table(spark, awkw
     result = streams.stream_upsert(spark, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_UPSERT))
     assert len(shuffle_widths(*store_plans[-2:])) == 1
+
+
+def test_last_rows_are_chosen_by_many_tasks(coarse, awkward_dir):
+    assert_right_and_spread(raw.raw_keep_last(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.RAW_KEEP_LAST))

@@ -35,9 +35,8 @@ def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid landed row of every raw key, with the pull and position in which it came."""
-    return landed.latest_rows(read_landed(spark, data_dir).select(*RAW_COLUMNS, *PULL_ORDER)).select(
-        *RAW_COLUMNS, *PULL_ORDER
-    )
+    rows = landed.latest_rows(read_landed(spark, data_dir).select(*RAW_COLUMNS, *PULL_ORDER))
+    return in_small_tasks(rows.select(*RAW_COLUMNS, *PULL_ORDER))
 
 
 def raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
