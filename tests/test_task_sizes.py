@@ -117,3 +117,8 @@ def test_a_streamed_batch_is_shuffled_once_on_its_way_into_the_table(spark, awkw
 
 def test_last_rows_are_chosen_by_many_tasks(coarse, awkward_dir):
     assert_right_and_spread(raw.raw_keep_last(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.RAW_KEEP_LAST))
+
+
+def test_a_snapshot_is_built_by_many_tasks(coarse, awkward_dir, store_plans):
+    assert_same_table(raw.raw_snapshot(coarse, awkward_dir).toArrow(), run_sql(awkward_dir, raw_sql.RAW_SNAPSHOT))
+    assert min(shuffle_widths(*store_plans)) > 1
