@@ -122,3 +122,7 @@ def test_last_rows_are_chosen_by_many_tasks(coarse, awkward_dir):
 def test_a_snapshot_is_built_by_many_tasks(coarse, awkward_dir, store_plans):
     assert_same_table(raw.raw_snapshot(coarse, awkward_dir).toArrow(), run_sql(awkward_dir, raw_sql.RAW_SNAPSHOT))
     assert min(shuffle_widths(*store_plans)) > 1
+
+
+def test_late_rows_are_listed_by_many_tasks(coarse, awkward_dir):
+    assert_right_and_spread(raw.ignored_revisions(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.IGNORED_REVISIONS))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.ingest import landed, overlap, validation
 from wattledger.operators.merge import change_in_run, union_as_text
 from wattledger.operators.ranking import number_rows
+from wattledger.operators.staging import stage
 from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.schemas import DELIVERY_KEY, PULL_ORDER, RAW_COLUMNS, RAW_FIELDS
 from wattledger.sources import warehouse as layouts
@@ -70,9 +71,10 @@ def overlap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late rows that incremental loads skip. Many of them mean that a feed needs a full load."""
     valid = validation.valid_rows(read_landed(spark, data_dir))
-    newest = overlap.newest_stored(read_raw(spark, data_dir)).union(overlap.newest_per_pull(valid))
-    late = overlap.with_pull_cutoff(valid, newest).where(~overlap.reaches_cutoff())
-    return late.select(*DELIVERY_KEY, "period", "facility", "generator", "cutoff").distinct()
+    pulls = stage(in_small_tasks(overlap.newest_per_pull(valid)), "pulls")
+    newest = overlap.newest_stored(read_raw(spark, data_dir)).union(pulls)
+    late = overlap.with_pull_cutoff(valid, newest, pulls).where(~overlap.reaches_cutoff())
+    return in_small_tasks(late.select(*DELIVERY_KEY, "period", "facility", "generator", "cutoff").distinct())
 
 
 def storage_order(spark: SparkSession, data_dir: str) -> DataFrame:
