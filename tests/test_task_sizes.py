@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql
 from wattledger.ingest import overlap
 from wattledger.ingest.landed import merge_landed
+from wattledger.model import summaries
 from wattledger.operators import merge, ranking, task_sizes
 from wattledger.operators.staging import stage
-from wattledger.plans import raw, raw_sql, streams, streams_sql
+from wattledger.plans import loads, loads_sql, raw, raw_sql, streams, streams_sql
 from wattledger.schemas import LANDED_ROW_SCHEMA
 from wattledger.sources.dataset import read_landed, read_raw
 from wattledger.streaming.landing import drain, for_each_batch, read_landing
@@ -126,3 +127,11 @@ def test_a_snapshot_is_built_by_many_tasks(coarse, awkward_dir, store_plans):
 
 def test_late_rows_are_listed_by_many_tasks(coarse, awkward_dir):
     assert_right_and_spread(raw.ignored_revisions(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.IGNORED_REVISIONS))
+
+
+def test_a_refresh_types_the_raw_table_for_its_gates_only_after_the_load(coarse, awkward_dir, monkeypatch):
+    passes, summarise = [], summaries.summarise_raw
+    monkeypatch.setattr(task_sizes, "TASK_BYTES", 65_536)
+    monkeypatch.setattr(summaries, "summarise_raw", lambda rows: passes.append(rows) or summarise(rows))
+    assert_same_table(loads.refresh(coarse, awkward_dir).toArrow(), run_sql(awkward_dir, loads_sql.REFRESH))
+    assert len(passes) == 1

@@ -15,11 +15,12 @@ from wattledger.functions.columns import quoted
 from wattledger.ingest import events, scan
 from wattledger.ingest.progress import FULL, INCREMENTAL, REJECT, parse_progress, plan_loads, watermarks
 from wattledger.ingest.pulls import Pull
-from wattledger.model.summaries import periods_of, raw_summary
+from wattledger.model.summaries import stored_periods
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import differences, latest
 from wattledger.operators.sizes import part_of
 from wattledger.operators.staging import side_by_side, stage
+from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.reporting import warn_about
 from wattledger.schemas import ARRIVAL_ORDER, PULL_KEY, RAW_COLUMNS, RAW_KEY, REQUEST_KEY, check_extra_fields
 from wattledger.sources import responses
@@ -72,7 +73,7 @@ def extract(plan: DataFrame, pull: Pull, extra_fields: Sequence[str] = ()) -> Ex
     )
     scans = stage(loads.join(counts, list(PULL_KEY), "left"), "scans")
     cut_scans, page_attempts = pull.page_attempts(scans)
-    entries = stage(scan.scanned_entries(cut_scans, page_attempts, extra_fields), "entries")
+    entries = stage(in_small_tasks(scan.scanned_entries(cut_scans, page_attempts, extra_fields)), "entries")
     pages = stage(scan.tally_pages(entries).drop("newest_period"), "pages")
 
     answers = pages.select(*REQUEST_KEY, F.col("attempt").alias("answer"))
@@ -105,7 +106,7 @@ def plan_full_loads(feeds: DataFrame) -> DataFrame:
 def plan_next_loads(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
     """The plan that follows from the feeds' requests and from what the warehouse has saved."""
     warehouse.progress.recover()
-    return plan_loads(feeds, warehouse.progress.read(), periods_of(raw_summary(warehouse)))
+    return plan_loads(feeds, warehouse.progress.read(), stored_periods(warehouse))
 
 
 def run_loads(
@@ -132,11 +133,11 @@ def run_loads(
 
 def _store(warehouse: Warehouse, read: Extract) -> None:
     rows, replaced = read.rows(), read.replaced_feeds()
-    dropped = rows_of_feeds(periods_of(raw_summary(warehouse)), replaced)
+    dropped = rows_of_feeds(stored_periods(warehouse), replaced)
     periods = rows.select("feed_id", "period").union(dropped.select("feed_id", "period"))
     partitions = warehouse.raw.partitions_of(periods)
     warehouse.raw.replace_groups(replaced, rows, ARRIVAL_ORDER, partitions)
-    warehouse.progress.upsert(progress_after(read.summary, periods_of(raw_summary(warehouse))))
+    warehouse.progress.upsert(progress_after(read.summary, stored_periods(warehouse)))
 
 
 def progress_after(summary: DataFrame, raw: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ def _build_changes(
         sides = (summaries.periods_of(summary), summaries.reading_summary(warehouse))
         changes = summaries.changed_days(*(rows_of_feeds(side, feeds) for side in sides))
         partitions, days = warehouse.outages.partitions_of(changes), part_of(changes, *summaries.FEED_DAY)
-        rows = lookup_join(normalize(raw_in(partitions).select(*RAW_COLUMNS)), changes, days.columns, ["generator_id"])
+        raw = rows_of_feeds(raw_in(partitions).select(*RAW_COLUMNS), feeds)
+        rows = lookup_join(normalize(raw), changes, days.columns, ["generator_id"])
         return partial(warehouse.outages.replace_groups, days, unique_readings(rows), partitions=partitions)
 
     return _build(warehouse, summaries.catalog_of(summary), changed_days, run_id)

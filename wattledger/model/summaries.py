@@ -7,6 +7,7 @@ depends on content alone, comparing the two summaries always shows which days of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.casts import strict_date
 from wattledger.functions.dates import month_start
 from wattledger.model import gates
 from wattledger.model.normalize import normalize
@@ -24,6 +25,9 @@ RAW_SUMMARY = Layout(
     ("is_unit", "feed_id", "month_start", "period", *gates.IDENTITY),
     day=lambda: F.col("month_start"),
 )
+PERIOD_SUMMARY = Layout(
+    "period_summary", "feed_id BIGINT, period STRING", ("feed_id", "period"), day=lambda: strict_date("period")
+)
 READING_SUMMARY = Layout(
     "reading_summary", f"feed_id BIGINT, period_date DATE, readings BIGINT, {RAW_DIGEST} BIGINT", FEED_DAY, reading_date
 )
@@ -34,6 +38,11 @@ def raw_summary(warehouse: Warehouse) -> DataFrame:
     return Summary(warehouse.raw, RAW_SUMMARY, summarise_raw).current()
 
 
+def stored_periods(warehouse: Warehouse) -> DataFrame:
+    """Each feed's periods in the raw table. Loads need no more, and unlike ``raw_summary`` this types no row."""
+    return Summary(warehouse.raw, PERIOD_SUMMARY, lambda raw: raw.select(*PERIOD_SUMMARY.key).distinct()).current()
+
+
 def reading_summary(warehouse: Warehouse) -> DataFrame:
     """Per feed and day, the number of ``readings`` and the digest that they were built from, if they share one."""
     return Summary(warehouse.outages, READING_SUMMARY, _summarise_readings).current()

@@ -9,7 +9,7 @@ from wattledger.ingest.pulls import RecordedPull
 from wattledger.ingest.scan import COMPLETE, INTERRUPTED
 from wattledger.refresh import LOAD_COUNTERS, TABLE_SIZES, refresh_feeds
 from wattledger.schemas import RAW_COLUMNS, RAW_KEY
-from wattledger.sources.dataset import read_landed, read_raw, read_table
+from wattledger.sources.dataset import read_landed, read_raw, read_readings, read_table
 from wattledger.sources.warehouse import Warehouse
 
 
@@ -125,7 +125,7 @@ def _automatic(feeds: DataFrame) -> DataFrame:
 
 
 def _pull(spark: SparkSession, data_dir: str, pull_no: int = 1) -> RecordedPull:
-    return RecordedPull(read_table(spark, data_dir, "feed_pages"), pull_no)
+    return RecordedPull(read_readings(spark, data_dir, "feed_pages"), pull_no)
 
 
 def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
