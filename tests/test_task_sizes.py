@@ -135,3 +135,9 @@ def test_a_refresh_types_the_raw_table_for_its_gates_only_after_the_load(coarse,
     monkeypatch.setattr(summaries, "summarise_raw", lambda rows: passes.append(rows) or summarise(rows))
     assert_same_table(loads.refresh(coarse, awkward_dir).toArrow(), run_sql(awkward_dir, loads_sql.REFRESH))
     assert len(passes) == 1
+
+
+def test_hourly_quality_is_journalled_and_counted_by_many_tasks(coarse, awkward_dir, store_plans):
+    result = streams.stream_quality_windows(coarse, awkward_dir)
+    assert_same_table(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_QUALITY_WINDOWS))
+    assert min(shuffle_widths(*store_plans)) > 1

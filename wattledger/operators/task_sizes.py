@@ -18,9 +18,12 @@ TASK_BYTES = 8 * 1024 * 1024
 FILES_PER_TASK = 32
 
 
-def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
-    """``read(spark)``, a scan or stream of files, cut into splits of at most ``TASK_BYTES`` wherever it is used."""
-    return _moved_to(spark, read(_session_like(spark, 1)))
+def read_in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame], density: int = 1) -> DataFrame:
+    """``read(spark)``, a scan or stream of files, cut into splits of at most ``TASK_BYTES`` wherever it is used.
+
+    Files with ``density`` times as many rows per byte as readings have get splits that many times smaller.
+    """
+    return _moved_to(spark, read(_session_like(spark, TASK_BYTES // density, 1)))
 
 
 def in_small_tasks(rows: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
         return rows
     partitions = 2 * input_bytes(rows) // TASK_BYTES
     # Powers of two let inputs of a similar size share a session.
-    return _moved_to(_session_like(rows.sparkSession, 2 ** partitions.bit_length()), rows)
+    return _moved_to(_session_like(rows.sparkSession, TASK_BYTES, 2 ** partitions.bit_length()), rows)
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -37,8 +40,8 @@ def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) > TASK_BYTES
 
 
-def _session_like(spark: SparkSession, least_partitions: int) -> SparkSession:
-    return _session_with(spark, frozenset(spark.conf.getAll.items()), TASK_BYTES, least_partitions)
+def _session_like(spark: SparkSession, task_bytes: int, least_partitions: int) -> SparkSession:
+    return _session_with(spark, frozenset(spark.conf.getAll.items()), task_bytes, least_partitions)
 
 
 @lru_cache(maxsize=32)

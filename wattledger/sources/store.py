@@ -39,7 +39,8 @@ class Layout:
     """What a table holds. Rows written to it need all of ``columns`` but no ``optional`` column.
 
     ``day`` gives the date under which a row is filed. It must follow from the key, so that a key never changes
-    partition. A table without one has no history, and is rewritten a shard at a time.
+    partition. A table without one has no history, and is rewritten a shard at a time. For ``density``, see
+    ``read_in_small_splits``.
     """
 
     name: str
@@ -49,6 +50,7 @@ class Layout:
     optional: str = ""
     file_order: Callable[[], Sequence[Column | str]] | None = None
     keeps_extra_columns: bool = False
+    density: int = 1
 
 
 class PartitionedTable:
@@ -110,7 +112,9 @@ class PartitionedTable:
         return dates | ({SHARD: self.partitioning.shard_of(F.col("feed_id"))} if "feed_id" in self.layout.key else {})
 
     def _scan(self, schema: StructType, *folders: str, **options: bool) -> DataFrame:
-        return read_in_small_splits(self.spark, lambda own: own.read.schema(schema).parquet(*folders, **options))
+        return read_in_small_splits(
+            self.spark, lambda own: own.read.schema(schema).parquet(*folders, **options), self.layout.density
+        )
 
     def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
         declared = StructType.fromDDL(", ".join(filter(None, [self.layout.columns, self.layout.optional])))

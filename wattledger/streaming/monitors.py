@@ -32,6 +32,8 @@ DELIVERIES = Layout(
     "window_start TIMESTAMP, feed_id BIGINT, pull_no INT, row_seq BIGINT, valid BOOLEAN, usable BOOLEAN",
     HOURLY_QUALITY.key,
     day=HOURLY_QUALITY.day,
+    # A delivery takes under two bytes in a file, and an entry of a hash table when copies are counted.
+    density=8,
 )
 ERROR_BURSTS = Layout(
     "error_bursts",
