@@ -1,6 +1,7 @@
 """Larger tables get more tasks rather than larger ones, and their rows are not moved more often than needed."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +13,14 @@ from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql
 from wattledger.ingest import overlap
 from wattledger.ingest.landed import merge_landed
 from wattledger.model import summaries
-from wattledger.operators import merge, ranking, task_sizes
+from wattledger.model.tables import Model
+from wattledger.operators import joins, merge, ranking, task_sizes
 from wattledger.operators.staging import stage
 from wattledger.plans import loads, loads_sql, raw, raw_sql, streams, streams_sql
-from wattledger.schemas import LANDED_ROW_SCHEMA
+from wattledger.schemas import FACILITY_SCHEMA, GENERATOR_SCHEMA, LANDED_ROW_SCHEMA, OUTAGE_SCHEMA, VIEW_REQUEST_SCHEMA
 from wattledger.sources.dataset import read_landed, read_raw
 from wattledger.streaming.landing import drain, for_each_batch, read_landing
+from wattledger.views import saved
 
 
 @pytest.fixture
@@ -141,3 +144,19 @@ def test_hourly_quality_is_journalled_and_counted_by_many_tasks(coarse, awkward_
     result = streams.stream_quality_windows(coarse, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_QUALITY_WINDOWS))
     assert min(shuffle_widths(*store_plans)) > 1
+
+
+def test_many_sort_columns_do_not_force_a_shuffle_of_the_readings(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    units = [(f"7_{code}", "7", str(code)) for code in range(100)]
+    model = Model(
+        frame(session, FACILITY_SCHEMA, [("7", "Birch Point")]),
+        frame(session, GENERATOR_SCHEMA, units),
+        frame(session, OUTAGE_SCHEMA, [(date(2025, 1, 1), unit, 100.0, 0.0, 0.0) for unit, _, _ in units]),
+    )
+    requests = [(no, "generator", None, None, 1, 1, name, "asc") for no, name in enumerate(saved.TEXT_COLUMNS)]
+    answers = saved.answer_requests(model, frame(session, VIEW_REQUEST_SCHEMA, requests))
+    assert not re.search(r"Exchange hashpartitioning\(.*entity_id", plan_of(answers))
+    assert rows_of(answers, "total_items", "generator_id") == [(100, "7_0")] * len(requests)

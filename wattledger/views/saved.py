@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.measures import SUM_DECIMALS
 from wattledger.model.tables import Model
-from wattledger.operators.joins import broadcast_if_small, substring_join
+from wattledger.operators.joins import broadcast_if_small, lookup_join, substring_join
 from wattledger.operators.sizes import part_of
 from wattledger.operators.slices import band_of, slice_groups
 from wattledger.operators.staging import side_by_side, stage
+from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.reporting import warn_about
 from wattledger.schemas import FACILITY_COLUMNS, FACILITY_MEASURES, GENERATOR_VIEW_COLUMNS, MEASURES
 from wattledger.views.pages import page_of
@@ -99,8 +100,9 @@ def _listed_rows(model: Model, requests: DataFrame, with_sums: bool) -> tuple[Da
         lambda: stage(_found_entities(model, requests), "entities"),
         lambda: reduce(DataFrame.union, _daily_measures(model, requests, with_sums)),
     )
-    described = part_of(entities, *(name for name in entities.columns if name != "terms"))
-    rows = measures.join(broadcast_if_small(described), [*model.scope, "is_unit", "is_dated", "entity_id"])
+    described, listings = _profiles(entities, model.scope)
+    rows = measures.join(broadcast_if_small(described), [*model.scope, "is_unit", "entity_id"])
+    rows = lookup_join(rows, listings, ["profile", "is_dated"], ["entity_id", "period_date"]).drop("profile")
     searches = entities.select("audience", *_LISTING, F.explode("terms").alias("term")).distinct()
     return rows, searches.join(requests, [*_LISTING, "term"]).select("audience", "day", "request_id", "direction")
 
@@ -116,16 +118,27 @@ def _found_entities(model: Model, requests: DataFrame) -> DataFrame:
     found = found_in("generator", model.units()).unionByName(found_in("facility", model.facilities), True)
     terms = F.sort_array(F.collect_list("term")).alias("terms")
     entities = found.groupBy(*model.scope, *TEXT_COLUMNS, *_LISTING).agg(terms)
-    text = _sort_value({name: F.col(name) for name in TEXT_COLUMNS})
-    return entities.withColumns(
+    return entities.withColumn("audience", F.xxhash64(*_LISTING, "terms"))
+
+
+def _profiles(entities: DataFrame, scope: tuple[str, ...]) -> list[DataFrame]:
+    """Each unit or facility once, with the ``profile`` that stands for its audiences; and each profile's listings.
+
+    Names are not repeated per listing, so these two can be broadcast long after ``entities`` has outgrown that.
+    """
+    listings = F.sort_array(F.collect_list(F.struct("is_dated", "sort_column", "audience")))
+    profiled = entities.groupBy(*scope, "is_unit", *TEXT_COLUMNS).agg(listings.alias("listings")).withColumns(
         {
-            "audience": F.xxhash64(*_LISTING, "terms"),
+            "profile": F.xxhash64("listings"),
             "entity_id": F.coalesce("generator_id", "facility_id"),
-            "text_key": text,
-            "text_band": band_of(text, "string"),
             "name_band": band_of(F.col("facility_name"), "string"),
         }
     )
+    return side_by_side(
+        entities.sparkSession,
+        lambda: stage(profiled.drop("listings"), "described"),
+        lambda: stage(profiled.select("profile", F.inline("listings")).distinct(), "listings"),
+    )
 
 
 def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Iterator[DataFrame]:
@@ -136,7 +149,7 @@ def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Itera
         rows = source.outages if is_unit else source.facility_view()
         if with_sums and not is_unit:
             # Every pass must see the very same sums, down to their last bit.
-            rows = stage(rows, "facility-days")
+            rows = stage(in_small_tasks(rows), "facility-days")
         measures = dict(zip(MEASURES, map(F.col, MEASURES if is_unit else FACILITY_MEASURES)))
         keys = {name: value if is_unit else F.round(value, SUM_DECIMALS) for name, value in measures.items()}
         return rows.select(
@@ -156,15 +169,16 @@ def _daily_measures(model: Model, requests: DataFrame, with_sums: bool) -> Itera
 
 
 def _with_sort_keys(rows: DataFrame) -> DataFrame:
-    """Add a measure or date as ``number_key``, and any sort key coarsely as ``key_band``.
+    """Add a measure or date as ``number_key``, a text as ``text_key``, and any sort key coarsely as ``key_band``.
 
     Most measures are 0 and tie, so that band is divided further by the first tie-breaker.
     """
     measure = _sort_value({name: F.col(f"{name}_key") for name in MEASURES})
     day = _sort_value({"period_date": F.unix_date("period_date")})
-    return rows.withColumn("number_key", F.coalesce(measure, day)).withColumns(
+    text = _sort_value({name: F.col(name) for name in TEXT_COLUMNS})
+    return rows.withColumns({"number_key": F.coalesce(measure, day), "text_key": text}).withColumns(
         {
-            "key_band": F.coalesce("text_band", day, band_of(F.col("number_key"), "double")),
+            "key_band": F.coalesce(band_of(F.col("text_key"), "string"), day, band_of(F.col("number_key"), "double")),
             "tie_band": F.when(F.col("number_key") == 0, F.col("name_band")).otherwise(0),
         }
     )
