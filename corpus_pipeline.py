@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter by quality, drop near duplicates, mix the sources, pack.
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written as Parquet and read again as the next stage's
-``docs``, so a lost executor costs no more than part of one stage.
+``docs``, so a lost executor costs no more than part of one stage. Stages that send texts to Python lower the size of
+the session's Arrow batches; see ``limit_batch_bytes``.
 """
 
 import argparse
@@ -13,6 +14,7 @@ from wattledger.llm.mixing import measure_documents
 from wattledger.llm.near_duplicates import drop_near_duplicates
 from wattledger.llm.quality import MIN_SCORE, train_quality_model
 from wattledger.llm.queries import MIX_SHARE, plan_training_mix
+from wattledger.llm.tasks import limit_batch_bytes
 from wattledger.operators.staging import stage
 from wattledger.session import build_session
 from wattledger.sources.dataset import read_table
@@ -23,6 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is judged as an empty one, and repeated rows alike. If no document has a label, all are kept.
     """
+    limit_batch_bytes(spark)
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= MIN_SCORE)
 
@@ -32,6 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without words or id are all kept. Of rows that share an id, at most one stays.
     """
+    limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that the mix took twice is packed twice. A null or empty text is its end token alone.
     """
+    limit_batch_bytes(spark)
     return packing.pack_pieces(packing.cut_pieces(docs))
 
 

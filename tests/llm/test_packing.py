@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -30,6 +31,24 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
         assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_an_encoder_does_not_grow_with_the_words_it_has_seen():
+    rng, encoder = random.Random(0), subwords.SubwordEncoder(Tokenizer.from_file(subwords.default_tokenizer_path()))
+    encoder.encode_texts(pa.array([prose(rng, 100)]))
+    objects = sys.getallocatedblocks()
+    encoder.encode_texts(pa.array([prose(rng, 50_000)]))
+    assert sys.getallocatedblocks() - objects < 5_000
+
+
+def test_packing_looks_as_far_ahead_in_small_batches(spark):
+    def places(batch_rows: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        pieces = session.range(0, 300, 1, 1).selectExpr("id", "id * 37 % 100 + 1 AS length")
+        return rows_of(pack_pieces(pieces, capacity=100, lookahead=64))
+
+    assert places(7) == places(10_000)
+
+
 @pytest.mark.parametrize("limit", [1, 4, 50])
 def test_the_bitset_places_like_a_list_of_open_bins(limit):
     rng, bins, free, used = random.Random(limit), OpenBins(100, limit), [], Counter()

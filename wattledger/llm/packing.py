@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.llm.arrays import offsets_of, row_numbers, to_binary
 from wattledger.llm.subwords import default_tokenizer_path, load_encoder
-from wattledger.llm.tasks import Batches, Columns, map_batches, slices
+from wattledger.llm.tasks import Batches, Columns, map_batches, runs_of, slices
 from wattledger.operators.staging import stage
 
 SEQUENCE_LENGTH = 4096
@@ -66,10 +66,10 @@ def pack_pieces(
 
     def pack(batches: Batches) -> Iterator[Columns]:
         bins = OpenBins(capacity, open_bins, first_id=TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        for batch in batches:
+        for batch in runs_of(batches, lookahead):
             lengths = batch["length"].fill_null(0).to_numpy()
             places = [(None, None)] * len(lengths)
-            for row in np.lexsort((-lengths, np.arange(len(lengths)) // lookahead)).tolist():
+            for row in np.argsort(-lengths, kind="stable").tolist():
                 if 1 <= (length := int(lengths[row])) <= capacity:
                     places[row] = bins.place(length)
             yield *batch.columns, *zip(*places)

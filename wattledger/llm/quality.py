@@ -86,9 +86,12 @@ class QualityModel:
         weights = context.broadcast(self.weights)
 
         @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.record_batch({"text": texts})], "text")
-            return pa.array(np.concatenate([_predict(weights.value, featurise(part["text"])) for part in parts]))
+        def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in columns:
+                parts = slices([pa.record_batch({"text": texts})], "text")
+                yield pa.array(np.concatenate([_predict(weights.value, featurise(part["text"])) for part in parts]))
+            # The worker may now sit idle for stages on end, beside a JVM that needs this memory.
+            pa.default_memory_pool().release_unused()
 
         return quality(text)
 

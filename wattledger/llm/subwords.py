@@ -2,9 +2,9 @@
 
 import json
 import os
-import re
-from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from wattledger.llm.arrays import from_binary, offsets_of, spans, to_binary
 from wattledger.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS, _LONGEST_CACHED_WORD = 450_000, 64
-# A row of the table of recent words holds a word's number of ids and then those ids.
-TABLE_SLOTS, _ROW_WIDTH = 2**20, 8
+# The slots and row widths of the tables of whole words and of their parts. Together they take 43 MB for 16-bit ids.
+CACHED_WORDS, _WORD_WIDTH = 450_000, 16
+TABLE_SLOTS, _PART_WIDTH = 2**20, 8
 _TEXTS_PER_CALL = 256
 
 # The pre-tokenizer of word-level vocabularies, which makes each run of letters a piece of its own.
@@ -31,10 +31,12 @@ _WORD_SPLITTING = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PLAIN_WORD, _FINAL_LETTER = f"^[{_LATIN_LETTERS}]+$", f"[{_LATIN_LETTERS}]$"
 _CLOSING_MARKS = ".,;:!?)\"#$%&*"
 
+# Flat ids, and the offsets at which those of each text start.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -52,81 +54,99 @@ class SubwordEncoder:
     """Gives exactly the tokenizer's ids, without added special tokens, as flat ids and offsets.
 
     A tokenizer that drops white space encodes a text as it encodes its words one by one. Most words recur, so
-    remembering their ids saves most of its work. A word is looked for in a table of recent words by its 64-bit hash,
-    which numpy does for a whole batch at once, and then without its punctuation in a dictionary. A new word of plain
-    letters needs none of the tokenizer's general text handling and goes straight to its model.
+    remembering their ids saves most of its work. A word is looked for in a table of recent words, and then without its
+    punctuation in a table of recent parts. A new word of plain letters needs none of the tokenizer's general text
+    handling and goes straight to its model.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._hashes = np.zeros(TABLE_SLOTS, np.uint64)
-        self._rows = np.zeros((TABLE_SLOTS, _ROW_WIDTH), np.min_scalar_type(self.vocabulary_size))
-        self._cache: dict[str, bytes] = {}
-        spaced, *apart = self._encode([" one\ttwo \n", "one", "two"])
-        self._drops_white_space = spaced == b"".join(apart)
+        self._tokenizer = tokenizer
+        self._words = _IdTable(CACHED_WORDS, _WORD_WIDTH, self.vocabulary_size)
+        self._parts = _IdTable(TABLE_SLOTS, _PART_WIDTH, self.vocabulary_size)
+        spaced, one, two = self._encode([" one\ttwo \n", "one", "two"])
+        self._drops_white_space = spaced == one + two
         self._letters = _model_spellings(tokenizer)
 
-    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_texts(self, texts: pa.Array) -> Encoded:
         if self._drops_white_space:
             return self.encode_words(Words.of(texts))
-        return _ragged(self._encode(texts.fill_null("").to_pylist()))
+        return _ragged(map(self._encode, _calls(texts.fill_null(""))))
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: Words) -> Encoded:
         """Encode each text as the ids of its words, one word after another."""
-        slots = (words.hashes % np.uint64(TABLE_SLOTS)).astype(np.intp)
+        return self._words.encode(words, self._encode_vocabulary)
+
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> Encoded:
+        if self._letters:
+            return self._parts.encode(_stems_and_marks(vocabulary), self._encode_new)
+        return _ragged(map(self._encode, _calls(vocabulary)))
+
+    def _encode_new(self, words: pa.Array) -> Encoded:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        # Plain words go first, and those in ASCII stay together because Python translates them far faster.
+        order = np.lexsort((pc.string_is_ascii(words).to_numpy(zero_copy_only=False), ~is_plain))
+        plain, others = (_calls(words.take(part)) for part in np.split(order, [is_plain.sum()]))
+        ids, offsets = _ragged(chain(map(self._encode_plain, plain), map(self._encode, others)))
+        return from_binary(to_binary(ids, offsets).take(np.argsort(order, kind="stable")), np.uint32)
+
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        spellings = " ".join(words).translate(self._letters).split(" ")
+        return [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spellings)]
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class _IdTable:
+    """The ids of recent words by their 64-bit hashes, which numpy looks up for a whole batch at once.
+
+    Its size is fixed, because it stays in a worker between tasks. A row holds a word's number of ids, then those ids.
+    """
+
+    def __init__(self, slots: int, width: int, vocabulary_size: int) -> None:
+        self._width = width
+        self._hashes = np.zeros(slots, np.uint64)
+        self._rows = np.zeros((slots, width), np.min_scalar_type(vocabulary_size))
+
+    def encode(self, words: Words, encode_absent: Callable[[pa.Array], Encoded]) -> Encoded:
+        slots = (words.hashes % np.uint64(len(self._hashes))).astype(np.intp)
         rows, absent = self._rows.take(slots, axis=0), np.flatnonzero(self._hashes.take(slots) != words.hashes)
-        new_ids, offsets = _ragged(self._encode_vocabulary(words.vocabulary.take(absent)))
+        new_ids, offsets = encode_absent(words.vocabulary.take(absent))
         self._enter(words.hashes[absent], slots[absent], new_ids, offsets)
 
-        starts, lengths = np.arange(1, rows.size, _ROW_WIDTH), rows[:, 0].astype(np.intp)
+        starts, lengths = np.arange(1, rows.size, self._width), rows[:, 0].astype(np.intp)
         starts[absent], lengths[absent] = rows.size + offsets[:-1], np.diff(offsets)
-        starts, lengths = starts.take(words.codes), lengths.take(words.codes)
-        return np.append(rows, new_ids).take(spans(starts, lengths)), offsets_of(lengths)[words.offsets]
+        entries = to_binary(np.append(rows, new_ids).take(spans(starts, lengths)), offsets_of(lengths))
+        ids, word_offsets = from_binary(entries.take(words.codes), np.uint32)
+        return ids, word_offsets[words.offsets]
 
     def _enter(self, hashes: np.ndarray, slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
         """Give each slot to the first of its new words that fits a row."""
         lengths = np.diff(offsets)
-        fitting = np.flatnonzero(lengths < _ROW_WIDTH)
+        fitting = np.flatnonzero(lengths < self._width)
         slots, firsts = np.unique(slots[fitting], return_index=True)
         chosen = fitting[firsts]
-        rows = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, _ROW_WIDTH)), _ROW_WIDTH)[offsets[chosen]]
+        rows = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, self._width)), self._width)[offsets[chosen]]
         rows[:, 0] = lengths[chosen]
         self._hashes[slots], self._rows[slots] = hashes[chosen], rows
 
-    def _encode_vocabulary(self, vocabulary: pa.Array) -> list[bytes]:
-        """Closing punctuation is encoded apart where the tokenizer would split it off, so fewer words are new."""
-        if not self._letters:
-            return self._look_up(vocabulary)
-        stems = pc.ascii_rtrim(vocabulary, _CLOSING_MARKS)
-        lengths, whole = pc.binary_length(stems).to_numpy(), pc.binary_length(vocabulary).to_numpy()
-        content, offsets = from_binary(vocabulary, np.uint8)
-        marks_at = offsets[:-1] + lengths
-        is_split = (0 < lengths) & (lengths < whole) & _IS_ASCII_LETTER[content[marks_at - 1]]
-        mark_lengths = (whole - lengths)[is_split]
-        marks = to_binary(content[spans(marks_at[is_split], mark_lengths)], offsets_of(mark_lengths))
-        encoded = self._look_up(pc.if_else(is_split, stems, vocabulary))
-        for index, ids in zip(np.flatnonzero(is_split).tolist(), self._look_up(marks.cast(pa.large_string()))):
-            encoded[index] += ids
-        return encoded
-
-    def _look_up(self, vocabulary: pa.Array) -> list[bytes]:
-        known = self._cache.get
-        return [known(word) or self._encode_new(word) for word in vocabulary.to_numpy(zero_copy_only=False).tolist()]
-
-    def _encode_new(self, word: str) -> bytes:
-        if self._letters and _PLAIN_WORD.fullmatch(word):
-            ids = array("I", [token.id for token in self._model.tokenize(word.translate(self._letters))]).tobytes()
-        else:
-            (ids,) = self._encode([word])
-        if len(self._cache) < CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self._cache[word] = ids
-        return ids
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        results = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return [array("I", encoding.ids).tobytes() for result in results for encoding in result]
+
+def _stems_and_marks(vocabulary: pa.Array) -> Words:
+    """Each word's parts. Closing punctuation is one where the tokenizer would split it off, so fewer words are new."""
+    stems = pc.ascii_rtrim(vocabulary, _CLOSING_MARKS)
+    lengths, whole = pc.binary_length(stems).to_numpy(), pc.binary_length(vocabulary).to_numpy()
+    content, offsets = from_binary(vocabulary, np.uint8)
+    marks_at = offsets[:-1] + lengths
+    is_split = lengths < whole
+    after_letter = pc.match_substring_regex(stems.filter(is_split), _FINAL_LETTER)
+    is_split[np.flatnonzero(is_split)] = after_letter.to_numpy(zero_copy_only=False)
+    mark_lengths = (whole - lengths)[is_split]
+    marks = to_binary(content[spans(marks_at[is_split], mark_lengths)], offsets_of(mark_lengths))
+    parts = pa.concat_arrays([pc.if_else(is_split, stems, vocabulary), marks.cast(stems.type)]).dictionary_encode()
+    stem_codes, mark_codes = np.split(parts.indices.to_numpy(), [len(stems)])
+    codes = np.insert(stem_codes, np.flatnonzero(is_split) + 1, mark_codes)
+    return Words(parts.dictionary, codes, offsets_of(1 + is_split))
 
 
 def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
@@ -139,6 +159,14 @@ def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     return {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
 
 
-def _ragged(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths)
+def _calls(texts: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        yield texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
+
+def _ragged(calls: Iterable[list[list[int]]]) -> Encoded:
+    ids, lengths = [np.empty(0, np.uint32)], []
+    for encoded in calls:
+        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        lengths.extend(map(len, encoded))
+    return np.concatenate(ids), offsets_of(lengths)

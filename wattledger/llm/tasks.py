@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattledger.llm.arrays import run_offsets
+from wattledger.operators.sizes import bytes_in_setting
 from wattledger.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -19,9 +20,20 @@ Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 # Texts are worked on in slices of about this size, which keeps the arrays made from them in the tens of megabytes.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 2 * SLICE_BYTES
 VECTOR_BLOCK = 16_384
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """From now on, have the session send rows to Python in batches of about ``BATCH_BYTES``. A row is never cut.
+
+    Spark's own limit is 64 MB, and a task holds several copies of its batch outside the heap, where nothing spills.
+    The setting stays because plans read it when they run.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, min(BATCH_BYTES, bytes_in_setting(spark, setting)))
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -69,6 +81,19 @@ def slices(batches: Batches, column: str) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def runs_of(batches: Batches, rows: int) -> Batches:
+    """The same rows in batches of exactly ``rows``, but for the last, wherever Spark has cut them."""
+    held, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= rows:
+            yield pa.concat_batches([*held, batch.slice(0, rows - count)])
+            batch, held, count = batch.slice(rows - count), [], 0
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(held)
+
+
 def sum_over_partitions(rows: DataFrame, summarise: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors of ``size`` numbers that ``summarise`` makes of each partition.
 
