@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
-from tests.support import rows_of
-from wattledger.llm import unigrams
+from tests.support import plan_of, rows_of
+from wattledger.llm import attention, unigrams
 from wattledger.llm.arrays import offsets_of
 from wattledger.llm.attention import Adagrad, Architecture, AttentionModel
 from wattledger.llm.lm_scoring import score_corpus
@@ -42,6 +43,19 @@ def test_gradients_agree_with_finite_differences(model):
     assert gradient == pytest.approx(differences, abs=1e-5)
 
 
+@pytest.mark.parametrize("stretch", [1, 10])
+def test_both_exponentials_give_the_same_model_even_where_logits_are_clipped(model, monkeypatch, stretch):
+    model.parameters *= stretch
+    windows, _ = model.windows(np.random.default_rng(0).integers(0, 20, 23), np.array([0, 9, 9, 23]))
+
+    def results(exponential: np.ufunc, units_per_bit: float) -> np.ndarray:
+        monkeypatch.setattr(attention, "_EXP", exponential)
+        monkeypatch.setattr(attention, "_UNITS_PER_BIT", units_per_bit)
+        return np.concatenate([model.log_probabilities(windows), *model.gradient(windows)], axis=None)
+
+    assert results(np.exp, math.log(2)) == pytest.approx(results(np.exp2, 1.0), rel=1e-7, abs=1e-7)
+
+
 def test_predictions_add_up_to_one_and_ignore_later_tokens(model):
     windows = np.tile(np.arange(9), (21, 1))
     windows[:, 6] = np.arange(21)
@@ -93,6 +107,11 @@ def test_base_scores_are_exact_and_the_model_prefers_familiar_order(spark, monke
     assert by_id[-1].score > by_id[-1].base_score > by_id[-2].score
 
 
+def test_rare_words_are_read_only_once(spark):
+    scores = score_corpus(documents(spark, [(1, "a b"), (2, "b c")]), F.col("doc_id") == 2)
+    assert len(re.findall("ReadSchema: .*rare_words", plan_of(scores))) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b")]])
 def test_nothing_to_learn_from(spark, rows):
     scores = score_corpus(documents(spark, rows), F.lit(True))

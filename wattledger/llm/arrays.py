@@ -34,6 +34,13 @@ def row_numbers(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def row_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row; 0 if it is empty."""
+    totals, filled = np.zeros(len(offsets) - 1, values.dtype), np.diff(offsets) > 0
+    totals[filled] = np.add.reduceat(values, offsets[:-1][filled])
+    return totals
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start`` to ``start + length - 1`` of every span, one span after another."""
     offsets = offsets_of(lengths)

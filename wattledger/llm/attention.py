@@ -6,17 +6,23 @@ key projections only ever act as their product, which is one matrix here. The so
 counts give the token within its class.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
-from wattledger.llm.arrays import offsets_of, row_numbers, run_offsets, spans
+from wattledger.llm.arrays import offsets_of, row_numbers, run_offsets
 
 # Logits are in bits. Clipping them to this keeps their powers finite, at less cost than subtracting each row's maximum.
 _LOGIT_LIMIT = 40.0
+# Numpy vectorises exp2 on some processors only. On the others exp is twice as fast, so logits are scaled to nats.
+_HAS_FAST_EXP2 = any("baseline" not in loop["current"] for loop in opt_func_info("^exp2$").get("exp2", {}).values())
+_EXP, _UNITS_PER_BIT = (np.exp2, 1.0) if _HAS_FAST_EXP2 else (np.exp, log(2))
 # The output layer takes this many positions at a time, which stay in the processor's cache from start to end.
 _OUTPUT_ROWS = 768
 
@@ -78,9 +84,11 @@ class AttentionModel:
         window, stride = self.architecture.window, self.architecture.stride
         lengths = np.diff(offsets) + 1
         rows, lead = -(-lengths // stride), window + 1 - stride
-        starts = offsets_of(lead + rows * stride)
-        padded = np.full(starts[-1], self.padding_id, np.int32)
-        padded[spans(starts[:-1] + lead, lengths)] = np.insert(ids.astype(np.int32), offsets[1:], self.end_id)
+        runs = np.column_stack([np.full_like(rows, lead), lengths - 1, rows * stride - lengths + 1]).ravel()
+        is_id = np.tile([False, True, False], len(rows)).repeat(runs)
+        padded = np.full(len(is_id), self.padding_id, np.int32)
+        padded[is_id] = ids
+        padded[offsets_of(runs)[2::3]] = self.end_id
         texts = row_numbers(offsets_of(rows))
         firsts = np.arange(len(texts)) * stride + texts * lead
         return np.lib.stride_tricks.sliding_window_view(padded, window + 1)[firsts], texts
@@ -88,7 +96,7 @@ class AttentionModel:
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows, texts = self.windows(ids, offsets)
-        scores = [self.log_probabilities(batch).sum(axis=1) for batch in self.batches(windows)]
+        scores = [_row_sums(self.log_probabilities(batch)) for batch in self.batches(windows)]
         return np.bincount(texts, np.concatenate(scores))
 
     def batches(self, windows: np.ndarray) -> list[np.ndarray]:
@@ -97,11 +105,11 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The log10 probability of each row's last ``stride`` ids given those before them; 0 for padding."""
-        targets = windows[:, -self.architecture.stride :].ravel()
-        hidden, classes = _flat(self._attend(windows).hidden), self._class_of.take(targets)
-        steps = (self._class_odds(hidden[step], classes[step]) for step in _steps(len(targets)))
-        lifts = np.concatenate([odds.take(cells) / totals for odds, totals, cells in steps])
-        logs = (np.log10(lifts) + self._log_shares.take(targets)) * (targets != self.padding_id)
+        targets = windows[:, -self.architecture.stride :].astype(np.intp).ravel()
+        steps = self._class_odds(_flat(self._attend(windows).hidden), self._class_of.take(targets))
+        lifts = np.concatenate([odds.take(cells) / totals for _, odds, totals, cells in steps])
+        logs = self._log_shares.take(targets) + np.log(lifts) / np.log(10)
+        logs[targets == self.padding_id] = 0
         return logs.reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,20 +119,21 @@ class AttentionModel:
         """
         _, _, query, value, _ = self._matrices()
         seen, stride = self._attend(windows), self.architecture.stride
-        d_hidden, d_output = self._output_gradient(_flat(seen.hidden), windows[:, -stride:].ravel())
+        targets = windows[:, -stride:].astype(np.intp).ravel()
+        d_hidden, d_output = self._output_gradient(_flat(seen.hidden), targets)
         d_value = _flat(seen.context).T @ d_hidden
 
         d_context = (d_hidden @ value.T.copy()).reshape(seen.context.shape)
         d_context *= seen.attention_scale
         d_inputs = seen.attention.swapaxes(1, 2) @ d_context
-        d_context *= log(2)
+        d_context *= log(2) / _UNITS_PER_BIT
         d_scores = d_context @ seen.keys
         d_scores -= _widened(_row_sums(np.multiply(d_context, seen.context, out=seen.context)), d_scores)
         d_scores *= seen.attention
         d_inputs += d_scores.swapaxes(1, 2) @ seen.queries
         d_queries = _flat(d_scores @ seen.inputs)
-        d_query = _flat(seen.current).T @ d_queries
-        d_hidden += d_queries @ query.T.copy()
+        d_query = _flat(seen.current).T @ d_queries * _UNITS_PER_BIT
+        d_hidden += d_queries @ (query * _UNITS_PER_BIT).T.copy()
         d_inputs[:, -stride:] += d_hidden.reshape(seen.current.shape)
 
         ids, d_embedding = _sum_by_id(windows[:, :-1].ravel(), _flat(d_inputs))
@@ -143,7 +152,7 @@ class AttentionModel:
         inputs = embedding.take(windows[:, :-1], axis=0)
         inputs += position
         current, keys = inputs[:, -self.architecture.stride :].copy(), inputs.swapaxes(1, 2).copy()
-        queries = (_flat(current) @ query).reshape(current.shape)
+        queries = (_flat(current) @ (query * _UNITS_PER_BIT)).reshape(current.shape)
         attention = _powers(queries @ keys)
         attention *= self._causal_mask
         scale = _widened(1 / _row_sums(attention), queries)
@@ -153,23 +162,27 @@ class AttentionModel:
         hidden += current
         return _Activations(inputs, current, keys, queries, attention, scale, context, hidden)
 
-    def _class_odds(self, hidden: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Odds, their totals, and where ``classes`` lie in them. A probability is share times odds over total."""
-        odds = _powers(hidden @ self.parameters[self._ends[-2] :].reshape(self._shapes[-1]))
-        return odds, odds @ self._class_shares, np.arange(0, odds.size, odds.shape[1]) + classes
+    def _class_odds(self, hidden: np.ndarray, classes: np.ndarray) -> Iterator[tuple]:
+        """Per step of rows: its slice, the odds, their totals, and where ``classes`` lie in the odds.
+
+        A probability is share times odds over total.
+        """
+        output = self.parameters[self._ends[-2] :].reshape(self._shapes[-1]) * _UNITS_PER_BIT
+        for step in _steps(len(hidden)):
+            odds = _powers(hidden[step] @ output)
+            yield step, odds, odds @ self._class_shares, _row_starts(*odds.shape) + classes[step]
 
     def _output_gradient(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         output, shares, classes = self._matrices()[-1], self._class_shares, self._class_of.take(targets)
         back, own_shares, is_token = (output * shares).T.copy(), shares.take(classes), targets != self.padding_id
-        d_hidden, d_output = np.empty_like(hidden), np.zeros_like(output)
-        for step in _steps(len(targets)):
-            misses, totals, cells = self._class_odds(hidden[step], classes[step])
-            misses.put(cells, misses.take(cells) - totals / own_shares[step])
+        d_hidden, d_back = np.empty_like(hidden), np.zeros_like(back)
+        for step, misses, totals, cells in self._class_odds(hidden, classes):
+            misses.ravel()[cells] -= totals / own_shares[step]
             scale = _widened(is_token[step] / totals, hidden[step])
             np.multiply(misses @ back, scale, out=d_hidden[step])
             scale *= hidden[step]
-            d_output += scale.T @ misses
-        return d_hidden, d_output * shares
+            d_back += misses.T @ scale
+        return d_hidden, d_back.T * shares
 
 
 class Adagrad:
@@ -184,7 +197,7 @@ class Adagrad:
         embedding, others = self._model.split(self._model.parameters)
         embedding_squares, other_squares = self._model.split(self._squares)
         windows, _ = self._model.windows(ids, offsets)
-        for batch in self._model.batches(windows[self._random.permutation(len(windows))]):
+        for batch in self._model.batches(windows.take(self._random.permutation(len(windows)), axis=0)):
             read, d_embedding, d_others = self._model.gradient(batch)
             squares = embedding_squares.take(read, axis=0) + d_embedding**2
             _put_rows(embedding_squares, read, squares)
@@ -211,9 +224,15 @@ def _steps(count: int) -> list[slice]:
 
 
 def _powers(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp2(logits, out=logits)
+    limit = _LOGIT_LIMIT * _UNITS_PER_BIT
+    if max(logits.max(), -logits.min()) > limit:
+        np.clip(logits, -limit, limit, out=logits)
+    return _EXP(logits, out=logits)
+
+
+@lru_cache(maxsize=8)
+def _row_starts(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows) * width
 
 
 # Numpy is slow to loop over short rows. The helpers below give it one long loop or a matrix product instead.

@@ -1,6 +1,8 @@
 """Running numpy code on Arrow batches inside Spark tasks, with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -47,6 +49,7 @@ def map_batches(
             yield pa.record_batch([_typed(values, field.type) for values, field in zip(columns, fields)], fields)
         # The process lives on for other tasks, which may need this memory for numpy instead.
         pa.default_memory_pool().release_unused()
+        _freeze_imports()
 
     return rows.mapInArrow(run, schema)
 
@@ -119,6 +122,13 @@ def sum_over_partitions(rows: DataFrame, summarise: Callable[[Batches], np.ndarr
     return total(map_batches(dealt, lambda batches: blocks(total(batches)), schema).toArrow().to_batches())
 
 
+@cache
+def _freeze_imports() -> None:
+    """Keep the loaded libraries out of the full garbage collection that a worker runs after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _typed(values: np.ndarray | pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import offsets_of, row_numbers
+from wattledger.llm.arrays import row_totals
 from wattledger.llm.tasks import Batches, Columns, map_batches, slices
 from wattledger.llm.words import Words
 from wattledger.operators.sizes import size_of
@@ -17,7 +17,7 @@ from wattledger.operators.staging import stage
 
 FREQUENT_WORDS = 2**18
 # The columns that ``FrequentWords.look_up`` gives and ``UnigramModel.finish`` takes.
-PARTIAL_SCHEMA = "n_words long, frequent_logs double, rare_words array<long>"
+PARTIAL_SCHEMA = "n_words long, frequent long, frequent_logs double, rare_words array<long>"
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,18 @@ class FrequentWords:
     logs: np.ndarray
 
     def look_up(self, words: Words) -> Columns:
-        """Per text: its number of words, the sum of the logs of its frequent words, and the hashes of the others."""
+        """Per text: its numbers of all and of frequent words, the sum of the latter's logs, and the others' hashes."""
         hashes = words.hashes.view(np.int64)
         logs = np.zeros(len(hashes))
         if len(self.hashes):
-            places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-            logs = np.where(self.hashes[places] == hashes, self.logs[places], 0)
-        logs, lengths = logs[words.codes], np.diff(words.offsets)
-        is_rare = logs == 0
-        rare = pa.LargeListArray.from_arrays(offsets_of(is_rare)[words.offsets], hashes[words.codes[is_rare]])
-        return lengths, np.bincount(row_numbers(words.offsets), logs, len(lengths)), rare
+            order = np.argsort(hashes)
+            places = np.searchsorted(self.hashes, hashes[order]).clip(max=len(self.hashes) - 1)
+            logs[order] = np.where(self.hashes[places] == hashes[order], self.logs[places], 0)
+        logs, lengths = logs.take(words.codes), np.diff(words.offsets)
+        rare_at = np.flatnonzero(logs == 0)
+        rare_offsets = np.searchsorted(rare_at, words.offsets)
+        rare = pa.LargeListArray.from_arrays(rare_offsets, hashes[words.codes[rare_at]])
+        return lengths, lengths - np.diff(rare_offsets), row_totals(logs, words.offsets), rare
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,7 @@ class UnigramModel:
         """``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` for each unique ``key`` of looked-up texts."""
         rare = partial.select(key, F.explode("rare_words").alias("word")).join(self.counts, "word")
         sums = rare.groupBy(key).agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
-        frequent = (F.col("n_words") - F.array_size("rare_words")).alias("frequent")
-        texts = partial.select(key, "n_words", "frequent_logs", frequent).join(sums, key, "left").fillna(0)
+        texts = partial.select(key, "n_words", "frequent_logs", "frequent").join(sums, key, "left").fillna(0)
 
         distinct = size_of(self.counts).rows + bool(self.texts)
         n_tokens = F.col("n_words") + 1

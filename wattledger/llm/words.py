@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
-from wattledger.llm.arrays import offsets_of
+from wattledger.llm.arrays import from_binary, offsets_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The seed of Spark's xxhash64, so that a word has the same hash in a task and in SQL.
@@ -47,5 +47,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """The 64-bit hash of each entry of the vocabulary."""
-        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        # Splitting one text makes the bytes objects several times faster than Arrow's conversion does.
+        spaced = pc.binary_replace_slice(self.vocabulary, 0, 0, " ")
+        encoded = from_binary(spaced, np.uint8)[0].tobytes().split()
         return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64, len(encoded))
