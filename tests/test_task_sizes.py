@@ -128,6 +128,23 @@ def test_a_snapshot_is_built_by_many_tasks(coarse, awkward_dir, store_plans):
     assert min(shuffle_widths(*store_plans)) > 1
 
 
+def test_a_snapshot_sorts_its_rows_only_after_its_one_shuffle(coarse, awkward_dir, store_plans):
+    raw.raw_snapshot(coarse, awkward_dir)
+    for plan in (store_plans[-1], plan_of(raw.raw_keep_last(coarse, awkward_dir))):
+        assert plan.count("Exchange") == 1
+        assert "Sort" not in plan.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_the_last_row_of_a_crowded_key_is_found_without_sorting_a_split(coarse, monkeypatch, in_ranges):
+    monkeypatch.setattr(ranking, "GROUP_ROW_LIMIT", 50)
+    rows = stage(coarse.range(2_000).withColumn("key", F.when(F.col("id") > 2, 1)), "versions")
+    last = merge.latest_after_shuffle(rows, ["key"], ["id"], {"half": F.col("key") % 2} if in_ranges else None)
+    *_, spread, scan = plan_of(last).split("Exchange")
+    assert "WindowGroupLimit" in spread and "Sort" not in scan
+    assert set(map(tuple, last.collect())) == {(2, None), (1_999, 1)}
+
+
 def test_late_rows_are_listed_by_many_tasks(coarse, awkward_dir):
     assert_right_and_spread(raw.ignored_revisions(coarse, awkward_dir), run_sql(awkward_dir, raw_sql.IGNORED_REVISIONS))
 

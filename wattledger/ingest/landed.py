@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wattledger.ingest.validation import valid_rows
-from wattledger.operators.merge import latest
+from wattledger.operators.merge import latest_after_shuffle
 from wattledger.schemas import PULL_ORDER, RAW_KEY, check_extra_fields
 from wattledger.sources.warehouse import Warehouse, new_run_id
 
 
 def latest_rows(landed: DataFrame) -> DataFrame:
     """Per raw key the last valid row in pull order. An invalid revision never hides a valid earlier row."""
-    return latest(valid_rows(landed.drop("landed_at")), RAW_KEY, PULL_ORDER)
+    return latest_after_shuffle(valid_rows(landed.drop("landed_at")), RAW_KEY, PULL_ORDER)
 
 
 def rebuild_raw(warehouse: Warehouse, landed: DataFrame) -> bool:
@@ -20,9 +20,10 @@ def rebuild_raw(warehouse: Warehouse, landed: DataFrame) -> bool:
 
     If no row is valid the table is left alone and the result is false.
     """
-    if valid_rows(landed).isEmpty():
+    valid = valid_rows(landed.drop("landed_at"))
+    if valid.isEmpty():
         return False
-    warehouse.raw.overwrite(latest_rows(landed))
+    warehouse.raw.overwrite(valid, PULL_ORDER)
     return True
 
 

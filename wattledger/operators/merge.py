@@ -25,6 +25,22 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -
     return keep_first(rows, key, [F.desc(column) for column in order])
 
 
+def latest_after_shuffle(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], ranges: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``latest`` for rows from files of any make. For ``ranges``, see ``upsert_rows``.
+
+    ``latest`` sorts each split where it is read, and no split is smaller than a Parquet row group, which may hold tens
+    of millions of rows. Here only shuffled partitions are sorted. A crowded key is first reduced by many tasks.
+    """
+    if _has_crowded_key(rows, key):
+        rows = latest(rows.repartition(*key, *order), key, order)
+    if not ranges:
+        return latest(rows.repartition(*key), key, order)
+    placed = rows.withColumns(dict(ranges)).repartitionByRange(*ranges, *key)
+    return latest(placed, [*ranges, *key], order).drop(*ranges)
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """One whole row per ``key``: the one with the greatest ``order`` values, where null is least.
 

@@ -18,7 +18,7 @@ from wattledger import files
 from wattledger.errors import MissingTableError
 from wattledger.functions.columns import ColumnOrName
 from wattledger.operators.joins import lookup_join
-from wattledger.operators.merge import Combine, merge_rows, newest_rows, upsert_rows
+from wattledger.operators.merge import Combine, latest_after_shuffle, merge_rows, newest_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
 from wattledger.operators.task_sizes import in_small_tasks, read_in_small_splits
 from wattledger.schemas import require_columns
@@ -179,11 +179,13 @@ class KeyedTable(PartitionedTable):
             self.schema = self._schema_with(rows.schema)
             self._finish(folder, rows, json.loads(files.read_text(self.spark, f"{folder}/{_UNFINISHED}")))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must be unique per key, the whole table."""
+    def overwrite(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Make each key's last row by ``order`` the whole table. Without an order, ``rows`` must be unique per key."""
         self.recover()
         self.schema = self._schema_with(rows.schema if self.layout.keeps_extra_columns else ())
-        self.overwrite_partitions(rows, self.stored_files())
+        if order:
+            rows = latest_after_shuffle(rows, self.layout.key, order, self._partition_columns)
+        self.overwrite_partitions(rows, self.stored_files(), gathered=bool(order))
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Partitions = (), gathered: bool = False) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other partition that they fall in.
