@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, any_of, unused_name
 from wattledger.operators import ranking
+from wattledger.operators.census import Census, deal_out, sample_share
 from wattledger.operators.ranking import keep_first
 from wattledger.operators.task_sizes import in_small_tasks, is_large
 from wattledger.schemas import require_columns
@@ -14,9 +15,6 @@ from wattledger.schemas import require_columns
 # The columns in which a table notes what an upsert did to a row, and in which run.
 CHANGE_COLUMNS = "last_change STRING, changed_by STRING"
 
-# How many rows a key of GROUP_ROW_LIMIT rows has, on average, in the sample that looks for such keys.
-_CROWD_IN_SAMPLE = 100
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -63,6 +61,7 @@ def upsert_rows(
     order: Sequence[str] = (),
     run_id: str | None = None,
     ranges: Mapping[str, Column] | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """``stored`` with each key of ``batch`` replaced or added. Without an ``order``, the batch's keys are unique.
 
@@ -70,10 +69,11 @@ def upsert_rows(
     marked for ``change_in_run``.
 
     ``ranges`` are named values that follow from the key, for a caller who needs the result gathered by them. All rows
-    must then move anyway, so both tables meet in that one shuffle and nothing is joined.
+    must then move anyway, so both tables meet in that one shuffle and are not joined. Given a ``census`` of both
+    together, by those ranges and a part of the key, each is read only once.
     """
     if ranges:
-        return _merge_in_ranges(stored, batch, key, order, ranges, batch_wins=True, run_id=run_id)
+        return _merge_in_ranges(stored, batch, key, order, ranges, census, batch_wins=True, run_id=run_id)
     new = latest(batch, key, order) if order else batch
     if run_id:
         known = new.join(stored.select(*key, F.lit("replaced").alias("_change")), list(key), "left")
@@ -83,10 +83,15 @@ def upsert_rows(
 
 
 def newest_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], ranges: Mapping[str, Column]
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    ranges: Mapping[str, Column],
+    census: Census | None = None,
 ) -> DataFrame:
     """Like ``upsert_rows`` with ``ranges``, but a stored row competes with the batch's by ``order``."""
-    return _merge_in_ranges(stored, batch, key, order, ranges, batch_wins=False)
+    return _merge_in_ranges(stored, batch, key, order, ranges, census, batch_wins=False)
 
 
 def change_in_run(run_id: str) -> Column:
@@ -132,11 +137,12 @@ def _merge_in_ranges(
     key: Sequence[str],
     order: Sequence[ColumnOrName],
     ranges: Mapping[str, Column],
+    census: Census | None,
     batch_wins: bool,
     run_id: str | None = None,
 ) -> DataFrame:
     """Settle each key of ``batch`` in one shuffle by ``ranges`` and key, which splits a large range over many tasks."""
-    if order and _has_crowded_key(batch, key):
+    if order and _has_crowded_key(batch, key, census):
         batch = latest(batch, key, order)
     is_new, apart, wins, has_new, all_new = working = [
         unused_name(name, stored.columns) for name in ("_is_new", "_apart", "_wins", "_has_new", "_all_new")
@@ -144,10 +150,14 @@ def _merge_in_ranges(
     rows = stored.withColumn(is_new, F.lit(False)).unionByName(batch.withColumn(is_new, F.lit(True)))
     # As in a join, a key with a null matches no row of the other table.
     rows = rows.withColumns({**ranges, apart: F.col(is_new) & any_of(F.col(name).isNull() for name in key)})
+    if census and census.is_even():
+        rows, places = deal_out(rows, list(ranges), census)
+    else:
+        rows, places = rows.repartitionByRange(*ranges, *key), list(ranges)
     precedence = [is_new, *order] if batch_wins else order
-    versions = Window.partitionBy(*ranges, *key, apart).orderBy(*map(F.desc, precedence))
+    versions = Window.partitionBy(*places, *key, apart).orderBy(*map(F.desc, precedence))
     whole = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.repartitionByRange(*ranges, *key).withColumns(
+    rows = rows.withColumns(
         {
             wins: F.row_number().over(versions) == 1 if order else F.col(is_new),
             has_new: F.max(is_new).over(whole),
@@ -157,13 +167,15 @@ def _merge_in_ranges(
     if run_id:
         marks = {"last_change": F.when(F.col(all_new), "inserted").otherwise("replaced"), "changed_by": F.lit(run_id)}
         rows = rows.withColumns({name: F.when(F.col(is_new), marks[name]).otherwise(F.col(name)) for name in marks})
-    return rows.where(F.col(wins) | ~F.col(has_new)).drop(*working, *ranges)
+    return rows.where(F.col(wins) | ~F.col(has_new)).drop(*working, *places)
 
 
-def _has_crowded_key(rows: DataFrame, key: Sequence[str]) -> bool:
+def _has_crowded_key(rows: DataFrame, key: Sequence[str], census: Census | None = None) -> bool:
     """Whether a key seems to have more rows than one task should sort. This only chooses between two exact plans."""
     if not is_large(rows):
         return False
-    share = min(1.0, _CROWD_IN_SAMPLE / ranking.GROUP_ROW_LIMIT)
+    if census:
+        return census.largest_group > ranking.GROUP_ROW_LIMIT
+    share = sample_share()
     sizes = rows.select(*key).sample(share, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
     return not in_small_tasks(sizes).where(F.col("count") > share * ranking.GROUP_ROW_LIMIT).isEmpty()

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from wattledger import files
 from wattledger.errors import MissingTableError
 from wattledger.functions.columns import ColumnOrName
+from wattledger.operators.census import Census, take_census
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import Combine, latest_after_shuffle, merge_rows, newest_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
@@ -41,6 +42,9 @@ class Layout:
     ``day`` gives the date under which a row is filed. It must follow from the key, so that a key never changes
     partition. A table without one has no history, and is rewritten a shard at a time. For ``density``, see
     ``read_in_small_splits``.
+
+    A table that names a ``group`` plans its merges from a ``Census``. That is a part of the key which decides the
+    partition, and whose few rows have so much in common that they compress better together.
     """
 
     name: str
@@ -51,6 +55,7 @@ class Layout:
     file_order: Callable[[], Sequence[Column | str]] | None = None
     keeps_extra_columns: bool = False
     density: int = 1
+    group: tuple[str, ...] = ()
 
 
 class PartitionedTable:
@@ -90,11 +95,12 @@ class PartitionedTable:
         shards = [shard for (shard,) in feeds.select(self._partition_columns[SHARD]).distinct().collect()]
         return self.scan().where(F.col(SHARD).isin(shards))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` belong. For a table with only one, that costs no job."""
+    def partitions_of(self, rows: DataFrame, census: Census | None = None) -> set[str]:
+        """The partitions in which ``rows`` belong. With their ``census`` or a single partition, no job is run."""
         if self.layout.day is None and self.partitioning.feed_shards == 1:
             return {f"{SHARD}=0"}
-        found = in_small_tasks(rows).select(*self._partition_columns.values()).distinct().collect()
+        columns = self._partition_columns.values()
+        found = census.rows if census else in_small_tasks(rows).select(*columns).distinct().collect()
         return {"/".join(f"{name}={value}" for name, value in zip(self._partition_columns, row)) for row in found}
 
     def stored_files(self) -> dict[str, list[str]]:
@@ -111,9 +117,9 @@ class PartitionedTable:
         dates = self.partitioning.date_columns(self.layout.day()) if self.layout.day else {}
         return dates | ({SHARD: self.partitioning.shard_of(F.col("feed_id"))} if "feed_id" in self.layout.key else {})
 
-    def _scan(self, schema: StructType, *folders: str, **options: bool) -> DataFrame:
+    def _scan(self, schema: StructType, *folders: str, density: int = 1, **options: bool) -> DataFrame:
         return read_in_small_splits(
-            self.spark, lambda own: own.read.schema(schema).parquet(*folders, **options), self.layout.density
+            self.spark, lambda own: own.read.schema(schema).parquet(*folders, **options), density * self.layout.density
         )
 
     def _schema_with(self, other_fields: Sequence[StructField]) -> StructType:
@@ -199,6 +205,9 @@ class KeyedTable(PartitionedTable):
             return
         with files.folder_until_success(self.spark, self._pending_path) as folder:
             rows = write_and_read(in_small_tasks(self._conform(rows)), f"{folder}/rows", compression=CODEC)
+            if gathered and self.layout.group:
+                # These rows are sorted where they are read, and files that span days hold about twice as many per byte.
+                rows = self._scan(rows.schema, f"{folder}/rows", density=2)
             files.write_new(self.spark, f"{folder}/{_UNFINISHED}", json.dumps(sorted(partitions)).encode())
             self._finish(folder, rows, partitions, gathered)
 
@@ -252,9 +261,16 @@ class KeyedTable(PartitionedTable):
         self, batch: DataFrame, combine: Combine, partitions: Partitions | None, gathered: bool = False
     ) -> None:
         self.recover()
-        partitions = self.partitions_of(batch) if partitions is None else partitions
+        census = self._census_of(batch) if gathered and self.layout.group and partitions is None else None
+        partitions = self.partitions_of(batch, census) if partitions is None else partitions
         if partitions:
-            self.overwrite_partitions(combine(self.read(partitions), self._conform(batch)), (), gathered)
+            stored = self.read(partitions)
+            if census:
+                combine = partial(combine, census=census + self._census_of(stored))
+            self.overwrite_partitions(combine(stored, self._conform(batch)), (), gathered)
+
+    def _census_of(self, rows: DataFrame) -> Census:
+        return take_census(rows, self.layout.group, self._partition_columns)
 
     @property
     def _pending_path(self) -> str:

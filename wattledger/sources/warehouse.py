@@ -46,6 +46,7 @@ RAW = Layout(
     optional=f"pull_no INT, page_offset BIGINT, attempt INT, row_seq BIGINT, {CHANGE_COLUMNS}",
     file_order=lambda: ["feed_id", *storage_order()],
     keeps_extra_columns=True,
+    group=("feed_id", "period", "facility"),
 )
 PROGRESS = Layout(
     "progress",
