@@ -10,7 +10,9 @@ from tests.support import frame, plan_of, rows_of, write_table
 from wattledger.ingest.landed import merge_landed
 from wattledger.operators import census, merge, ranking, task_sizes
 from wattledger.operators.staging import stage
-from wattledger.schemas import LANDED_ROW_SCHEMA
+from wattledger.schemas import DELIVERY_KEY, LANDED_ROW_SCHEMA
+from wattledger.streaming import raw
+from wattledger.streaming.landing import drain, read_landing
 
 BATCH_ROWS = 3_000
 
@@ -46,6 +48,25 @@ def test_a_merge_reads_its_batch_once_to_count_it_and_once_to_store_it(spark, wa
     assert warehouse.raw.read().count() == 31
 
 
+def test_a_stream_finds_its_rejects_in_the_pass_that_counts_its_batch(spark, warehouse, landing):
+    job = raw.upsert_landed_rows(warehouse, read_landing(spark, landing, LANDED_ROW_SCHEMA))
+    assert passes_over_batch(spark, lambda: drain(job)) == 2
+    assert rows_of(warehouse.raw.read(), "row_seq") == [(no,) for no in range(BATCH_ROWS - 30, BATCH_ROWS)]
+
+
+@pytest.mark.parametrize("make_job", [raw.upsert_landed_rows, raw.upsert_incremental_pulls])
+def test_streams_take_empty_batches_null_keys_and_repeated_rows(spark, warehouse, tmp_path, make_job):
+    invalid = [reading(1, None), reading(1, None), reading(2, "", " ", pull_no=None)]
+    valid = [reading(3, "soon"), reading(3, "soon"), reading(4, "2025-03-01", feed_id=None, pull_no=None)]
+    (folder := tmp_path / "odd").mkdir()
+    for number, rows in enumerate(([], invalid, valid)):
+        write_table(folder / f"{number}.parquet", LANDED_ROW_SCHEMA, rows)
+    drain(make_job(warehouse, read_landing(spark, str(folder), LANDED_ROW_SCHEMA, files_per_batch=1)))
+    assert rows_of(warehouse.raw.read(), *DELIVERY_KEY) == [(None, None, 4), (1, 1, 3)]
+    rejects = rows_of(warehouse.log(raw.LANDED_REJECT_LOG).read(), *DELIVERY_KEY, "missing_fields")
+    assert rejects == [(1, None, 2, "period, facility"), (1, 1, 1, "period")]
+
+
 @pytest.mark.parametrize("least_task_rows", [0, 1_000])
 @pytest.mark.parametrize("order", [["version"], []])
 def test_a_census_changes_nothing_for_null_keys_and_repeated_rows(spark, monkeypatch, order, least_task_rows):

@@ -23,7 +23,20 @@ def valid_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_valid())
 
 
-def split_valid(rows: DataFrame, *position: str) -> tuple[DataFrame, DataFrame]:
-    """The valid rows unchanged, and one reject with its ``missing_fields`` per ``position`` of the others."""
+def split_valid(rows: DataFrame, *position: str, **count_by: Column) -> tuple[DataFrame, DataFrame]:
+    """The valid rows unchanged, and one reject with its ``missing_fields`` per ``position`` of the others.
+
+    Given columns to ``count_by``, the pass that finds the rejects counts the valid rows too. The second table then
+    also has a row with the ``count`` of each of their values, in which ``missing_fields`` is null.
+    """
+    if count_by:
+        return valid_rows(rows), _rejects_and_counts(rows, position, count_by)
     rejects = rows.where(~is_valid()).select(*position, missing_fields().alias("missing_fields"))
     return valid_rows(rows), rejects.distinct()
+
+
+def _rejects_and_counts(rows: DataFrame, position: tuple[str, ...], count_by: dict[str, Column]) -> DataFrame:
+    reject = {name: F.col(name) for name in position} | {"missing_fields": missing_fields()}
+    names = list(reject | count_by)
+    columns = [F.when(F.col("is_valid"), count_by.get(name)).otherwise(reject.get(name)).alias(name) for name in names]
+    return rows.withColumn("is_valid", is_valid()).select(*columns).groupBy(*names).count()

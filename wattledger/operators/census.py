@@ -20,6 +20,7 @@ from wattledger.operators.task_sizes import in_small_tasks
 
 # How many rows a key of GROUP_ROW_LIMIT rows has, on average, in the sample that looks for such keys.
 _CROWD_IN_SAMPLE = 100
+SAMPLED_GROUP = "sampled_group"
 
 # Readings that take some 50 MB in a sort, and those that take about 1 MB in a shuffle.
 MOST_TASK_ROWS = 250_000
@@ -47,11 +48,20 @@ def sample_share() -> float:
     return min(1.0, _CROWD_IN_SAMPLE / ranking.GROUP_ROW_LIMIT)
 
 
+def census_columns(group: Sequence[str], ranges: Mapping[str, Column]) -> dict[str, Column]:
+    """What a census counts rows by: their ranges and, for a sample of them, a hash of their group."""
+    return {**ranges, SAMPLED_GROUP: F.when(F.rand(seed=0) < sample_share(), F.xxhash64(*group))}
+
+
 def take_census(rows: DataFrame, group: Sequence[str], ranges: Mapping[str, Column]) -> Census:
     """Count ``rows`` by ``ranges``: named values that follow from ``group`` and are never null."""
-    sampled = F.when(F.rand(seed=0) < sample_share(), F.xxhash64(*group))
-    counts = rows.withColumns({**ranges, "sampled_group": sampled}).groupBy(*ranges, "sampled_group").count()
-    in_sample = F.when(F.col("sampled_group").isNotNull(), F.col("count")).otherwise(0)
+    columns = census_columns(group, ranges)
+    return census_of_counts(rows.withColumns(columns).groupBy(*columns).count(), group, list(ranges))
+
+
+def census_of_counts(counts: DataFrame, group: Sequence[str], ranges: Sequence[str]) -> Census:
+    """The census of rows that have already been counted, with one ``count`` per value of ``census_columns``."""
+    in_sample = F.when(F.col(SAMPLED_GROUP).isNotNull(), F.col("count")).otherwise(0)
     found = in_small_tasks(counts.groupBy(*ranges).agg(F.sum("count"), F.max(in_sample))).collect()
     sizes = Counter({tuple(values): count for *values, count, _ in found})
     return Census(group, sizes, max((most for *_, most in found), default=0) / sample_share())

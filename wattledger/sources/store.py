@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from wattledger import files
 from wattledger.errors import MissingTableError
 from wattledger.functions.columns import ColumnOrName
-from wattledger.operators.census import Census, take_census
+from wattledger.operators.census import Census, census_columns, census_of_counts, take_census
 from wattledger.operators.joins import lookup_join
 from wattledger.operators.merge import Combine, latest_after_shuffle, merge_rows, newest_rows, upsert_rows
 from wattledger.operators.staging import no_rows, write_and_read
@@ -230,11 +230,23 @@ class KeyedTable(PartitionedTable):
         self._rewrite(batch, partial(merge_rows, key=self.layout.key, combine=combine), partitions)
 
     def keep_newest(
-        self, batch: DataFrame, order: Sequence[ColumnOrName], partitions: Partitions | None = None
+        self,
+        batch: DataFrame,
+        order: Sequence[ColumnOrName],
+        partitions: Partitions | None = None,
+        counts: DataFrame | None = None,
     ) -> None:
-        """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order."""
+        """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order.
+
+        A caller that has the ``counts`` of all of the batch's rows by ``counted_by`` saves a pass over the batch.
+        """
         newest = partial(newest_rows, key=self.layout.key, order=order, ranges=self._partition_columns)
-        self._rewrite(batch, newest, partitions, gathered=True)
+        census = None if counts is None else self._census_from(counts)
+        self._rewrite(batch, newest, partitions, gathered=True, census=census)
+
+    def counted_by(self) -> dict[str, Column]:
+        """The columns by which a batch is counted to plan its merge, if the layout names a ``group``."""
+        return census_columns(self.layout.group, self._partition_columns)
 
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, upsert_order: Sequence[str] = (), partitions: Partitions | None = None
@@ -258,10 +270,16 @@ class KeyedTable(PartitionedTable):
             self.overwrite_partitions(merged, partitions)
 
     def _rewrite(
-        self, batch: DataFrame, combine: Combine, partitions: Partitions | None, gathered: bool = False
+        self,
+        batch: DataFrame,
+        combine: Combine,
+        partitions: Partitions | None,
+        gathered: bool = False,
+        census: Census | None = None,
     ) -> None:
         self.recover()
-        census = self._census_of(batch) if gathered and self.layout.group and partitions is None else None
+        if gathered and self.layout.group and partitions is None:
+            census = census or self._census_of(batch)
         partitions = self.partitions_of(batch, census) if partitions is None else partitions
         if partitions:
             stored = self.read(partitions)
@@ -272,6 +290,9 @@ class KeyedTable(PartitionedTable):
     def _census_of(self, rows: DataFrame) -> Census:
         return take_census(rows, self.layout.group, self._partition_columns)
 
+    def _census_from(self, counts: DataFrame) -> Census:
+        return census_of_counts(counts, self.layout.group, list(self._partition_columns))
+
     @property
     def _pending_path(self) -> str:
         return f"{self.root}/_pending/{self.layout.name}"

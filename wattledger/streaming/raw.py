@@ -29,10 +29,10 @@ def upsert_landed_rows(warehouse: Warehouse, landed: DataFrame) -> DataStreamWri
     A landed row always beats one that was loaded from a page, since loads may number their pulls differently.
     """
 
-    def store(valid: DataFrame) -> None:
-        warehouse.raw.keep_newest(valid, _landing_order())
+    def store(valid: DataFrame, counts: DataFrame) -> None:
+        warehouse.raw.keep_newest(valid, _landing_order(), counts=counts)
 
-    return _for_valid_rows(warehouse, "upsert", landed, store)
+    return _for_valid_rows(warehouse, "upsert", landed, store, warehouse.raw.counted_by())
 
 
 def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
@@ -44,7 +44,7 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
     """
     periods = warehouse.table(PULL_PERIODS)
 
-    def store(valid: DataFrame) -> None:
+    def store(valid: DataFrame, counts: DataFrame) -> None:
         periods.recover()
         warehouse.raw.recover()
         newest = pulls = stage(in_small_tasks(overlap.newest_per_pull(valid)), "pulls")
@@ -57,7 +57,7 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
             accepted = stage(in_small_tasks(accepted.drop("cutoff")), "accepted")
         warehouse.raw.keep_newest(accepted, _landing_order())
 
-    return _for_valid_rows(warehouse, "incremental", landed, store)
+    return _for_valid_rows(warehouse, "incremental", landed, store, {"feed_id": F.col("feed_id")})
 
 
 def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
@@ -87,14 +87,23 @@ def _landing_order() -> list[Column | str]:
 
 
 def _for_valid_rows(
-    warehouse: Warehouse, name: str, landed: DataFrame, store: Callable[[DataFrame], None]
+    warehouse: Warehouse,
+    name: str,
+    landed: DataFrame,
+    store: Callable[[DataFrame, DataFrame], None],
+    count_by: dict[str, Column],
 ) -> DataStreamWriter:
-    """A job that gives each batch's valid rows to ``store`` and logs the others."""
+    """A job that gives each batch's valid rows and their counts by ``count_by`` to ``store``, and logs the others."""
 
     def apply(batch: DataFrame, run_id: str) -> None:
-        valid, rejects = split_valid(batch, *DELIVERY_KEY)
+        valid, checked = split_valid(batch, *DELIVERY_KEY, **count_by)
+        checked = stage(in_small_tasks(checked), "checked")
+        rejects = checked.where("missing_fields IS NOT NULL").select(*DELIVERY_KEY, "missing_fields")
+        counts = checked.where("missing_fields IS NULL").select(*count_by, "count")
         side_by_side(
-            warehouse.spark, lambda: store(valid), lambda: warehouse.log(LANDED_REJECT_LOG).write(run_id, rejects)
+            warehouse.spark,
+            lambda: store(valid, counts),
+            lambda: warehouse.log(LANDED_REJECT_LOG).write(run_id, rejects),
         )
 
     return for_each_batch(warehouse, name, landed, apply)
