@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of, write_table
 from wattledger.ingest.landed import merge_landed
-from wattledger.operators import census, merge, ranking, task_sizes
+from wattledger.operators import census, joins, merge, ranking, task_sizes
 from wattledger.operators.staging import stage
 from wattledger.schemas import DELIVERY_KEY, LANDED_ROW_SCHEMA
 from wattledger.streaming import raw
@@ -54,6 +54,25 @@ def test_a_stream_finds_its_rejects_in_the_pass_that_counts_its_batch(spark, war
     assert rows_of(warehouse.raw.read(), "row_seq") == [(no,) for no in range(BATCH_ROWS - 30, BATCH_ROWS)]
 
 
+def test_incremental_pulls_take_their_cutoffs_from_the_counts_of_the_batch(spark, warehouse, landing):
+    job = raw.upsert_incremental_pulls(warehouse, read_landing(spark, landing, LANDED_ROW_SCHEMA))
+    assert passes_over_batch(spark, lambda: drain(job)) == 2
+    assert warehouse.raw.read().count() == 30
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_day_with_nothing_but_late_rows_is_not_rewritten(spark, warehouse, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    warehouse.raw.overwrite(frame(spark, LANDED_ROW_SCHEMA, [reading(0, "2025-03-01"), reading(1, "2025-03-02", "7")]))
+    before = warehouse.raw.stored_files()
+    rows = [reading(day + 1, f"2025-03-0{day}") for day in (1, 2, 3)] + [reading(5, "2025-03-02", pull_no=2)]
+    write_table(tmp_path / "late.parquet", LANDED_ROW_SCHEMA, rows)
+    landed = read_landing(spark, str(tmp_path / "late.parquet"), LANDED_ROW_SCHEMA)
+    drain(raw.upsert_incremental_pulls(warehouse, landed))
+    assert rows_of(warehouse.raw.read(), "row_seq") == [(0,), (1,), (3,), (4,)]
+    assert [warehouse.raw.stored_files()[day] == names for day, names in before.items()] == [True, False]
+
+
 @pytest.mark.parametrize("make_job", [raw.upsert_landed_rows, raw.upsert_incremental_pulls])
 def test_streams_take_empty_batches_null_keys_and_repeated_rows(spark, warehouse, tmp_path, make_job):
     invalid = [reading(1, None), reading(1, None), reading(2, "", " ", pull_no=None)]

stream_overlap_upsert: take cutoffs from the batch's counts

Symptom: A batch was scanned for rejects, for each pull's periods and for its accepted rows, which were then written out and read four more times.
Evidence: Three stages read all 7,291,058 landed rows, and four read a staged copy of the 6,888,325 accepted ones.
Fix: The pass that finds the rejects counts valid rows by pull and period; the cutoffs and the merge's plan follow from those counts, so the merge filters the batch as it reads it and no copy is staged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2195 -> 1854 s, shuffle 5.15 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 12489 -> 10928 s, shuffle 52.12 -> 56.81 GB, spill 0.00 -> 0.00 GB, read 45.44 -> 27.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 520 MB; with hot keys, at 1 GB of input CPU 2161 -> 1927 s, shuffle 5.36 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -31,8 +31,8 @@ def newest_stored(raw: DataFrame) -> DataFrame:
     return newest_per_pull(raw.withColumn("pull_no", F.lit(None).cast("int")))
 
 
-def with_pull_cutoff(rows: DataFrame, newest: DataFrame, pulls: DataFrame | None = None) -> DataFrame:
-    """Add the ``cutoff`` of each row's pull: the greatest ``newest_period`` of its feed's earlier pulls.
+def pull_cutoffs(newest: DataFrame, pulls: DataFrame | None = None) -> DataFrame:
+    """The ``cutoff`` of each pull: the greatest ``newest_period`` of its feed's earlier pulls.
 
     The running maximum is taken over one row per pull, not over the feed's rows. Given ``pulls``, the
     ``newest_per_pull`` of the rows, a cutoff that every row of its pull reaches is left null. That turns away the same
@@ -42,4 +42,15 @@ def with_pull_cutoff(rows: DataFrame, newest: DataFrame, pulls: DataFrame | None
     cutoffs = newest.select(*PULL_KEY, F.max("newest_period").over(earlier).alias("cutoff"))
     if pulls is not None:
         cutoffs = cutoffs.join(pulls, list(PULL_KEY)).where(~reaches_cutoff("oldest_period")).select(*cutoffs.columns)
-    return lookup_join(rows, stage(in_small_tasks(cutoffs), "cutoffs"), PULL_KEY, ["row_seq"], "left")
+    return stage(in_small_tasks(cutoffs), "cutoffs")
+
+
+def with_pull_cutoff(
+    rows: DataFrame, newest: DataFrame, pulls: DataFrame | None = None, spread_by: str = "row_seq"
+) -> DataFrame:
+    """Add the ``cutoff`` of each row's pull; see ``pull_cutoffs``, and ``lookup_join`` for ``spread_by``.
+
+    To look up several tables without working the cutoffs out again, pass the ``pull_cutoffs`` as ``newest``.
+    """
+    cutoffs = newest if "cutoff" in newest.columns else pull_cutoffs(newest, pulls)
+    return lookup_join(rows, cutoffs, PULL_KEY, [spread_by], "left")

@@ -238,7 +238,8 @@ class KeyedTable(PartitionedTable):
     ) -> None:
         """Like ``upsert``, but a stored row beats older batch rows, so batches may come in any order.
 
-        A caller that has the ``counts`` of all of the batch's rows by ``counted_by`` saves a pass over the batch.
+        A caller that has the ``counts`` of all of the batch's rows by ``counted_by`` saves a pass over the batch. In
+        place of the partition columns, the rows may be counted by any columns from which those follow.
         """
         newest = partial(newest_rows, key=self.layout.key, order=order, ranges=self._partition_columns)
         census = None if counts is None else self._census_from(counts)
@@ -291,6 +292,9 @@ class KeyedTable(PartitionedTable):
         return take_census(rows, self.layout.group, self._partition_columns)
 
     def _census_from(self, counts: DataFrame) -> Census:
+        if not set(self._partition_columns) <= set(counts.columns):
+            filed = counts.withColumns(self._partition_columns)
+            counts = filed.groupBy(*self.counted_by()).agg(F.sum("count").alias("count"))
         return census_of_counts(counts, self.layout.group, list(self._partition_columns))
 
     @property

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.ingest import overlap
 from wattledger.ingest.validation import split_valid
+from wattledger.operators.census import census_columns
 from wattledger.operators.staging import side_by_side, stage
-from wattledger.operators.task_sizes import in_small_tasks, is_large
+from wattledger.operators.task_sizes import in_small_tasks
 from wattledger.schemas import ARRIVAL_ORDER, DELIVERY_KEY, PAGE_KEY, PULL_KEY, PULL_ORDER
 from wattledger.sources import responses
 from wattledger.sources.store import Layout
@@ -41,23 +42,26 @@ def upsert_incremental_pulls(warehouse: Warehouse, landed: DataFrame) -> DataStr
     Pulls must land in rising order, whole or in pieces. The newest period of every pull is saved, beginning
     with that of the table as the first batch finds it. A pull's cutoff comes from the earlier pulls' entries
     alone, so neither its own pieces nor a replay over a half-updated table can move it.
+
+    A row's fate follows from its pull and period. So the cutoffs and the plan of the merge come from the batch's
+    counts by those, and only the merge itself reads the rows again.
     """
     periods = warehouse.table(PULL_PERIODS)
 
     def store(valid: DataFrame, counts: DataFrame) -> None:
         periods.recover()
         warehouse.raw.recover()
-        newest = pulls = stage(in_small_tasks(overlap.newest_per_pull(valid)), "pulls")
+        newest = pulls = stage(in_small_tasks(overlap.newest_per_pull(counts)), "pulls")
         if periods.read().isEmpty():
             newest = overlap.newest_stored(warehouse.raw.read()).union(newest)
         periods.keep_newest(newest, ["newest_period"])
-        accepted = overlap.with_pull_cutoff(valid, periods.read(), pulls).where(overlap.reaches_cutoff())
-        if is_large(accepted):
-            # The merge reads its batch several times, and each time would join it again.
-            accepted = stage(in_small_tasks(accepted.drop("cutoff")), "accepted")
-        warehouse.raw.keep_newest(accepted, _landing_order())
+        cutoffs = overlap.pull_cutoffs(periods.read(), pulls)
+        accepted = overlap.with_pull_cutoff(valid, cutoffs).where(overlap.reaches_cutoff())
+        counts = overlap.with_pull_cutoff(counts, cutoffs, spread_by="period").where(overlap.reaches_cutoff())
+        warehouse.raw.keep_newest(accepted, _landing_order(), counts=counts)
 
-    return _for_valid_rows(warehouse, "incremental", landed, store, {"feed_id": F.col("feed_id")})
+    count_by = census_columns(warehouse.raw.layout.group, {name: F.col(name) for name in (*PULL_KEY, "period")})
+    return _for_valid_rows(warehouse, "incremental", landed, store, count_by)
 
 
 def ingest_pages(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
